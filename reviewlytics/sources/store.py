@@ -1,0 +1,153 @@
+"""Parquet tables that change all together or not at all.
+
+Spark writes every change to a new folder. The change takes effect when a small numbered commit
+file appears that lists the folders of each table::
+
+    <location>/reviews/<random>/part-*.parquet
+    <location>/commits/000000000007.json
+
+A job that stops earlier leaves files that no reader looks at. Nothing is ever overwritten or
+deleted, so DataFrames on an older commit stay valid. One job should write at a time.
+"""
+
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reviewlytics.sources import files
+from reviewlytics.sources.outputs import save
+
+
+class Store:
+    """The tables under one location. A table that was never written is empty."""
+
+    def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, StructType]):
+        self.spark = spark
+        self.location = location
+        self.tables = tables
+        self._commits = files.join(location, "commits")
+        self._version = 0
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far.
+
+        Commits are numbered without gaps, so the last is found in a few probes of growing
+        stride rather than by listing a long history.
+        """
+        stride = 1
+        while stride:
+            if files.exists(self.spark, self._commit_path(self._version + stride)):
+                self._version += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._version
+
+    def snapshot(self) -> "Snapshot":
+        """All tables and marks as of the last commit."""
+        return Snapshot(self, self.version)
+
+    def read(self, table: str) -> DataFrame:
+        """One table as of the last commit."""
+        return self.snapshot().read(table)
+
+    @contextmanager
+    def update(self) -> Iterator["Update"]:
+        """Commit the changes made in the block, unless it raises or changes nothing."""
+        update = Update(self, self.version)
+        before = update.as_json()
+        yield update
+        after = update.as_json()
+        if after != before:
+            files.publish_text(self.spark, self._commits, _commit_name(update.version + 1), after)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the last commit does not list, for a retention policy to expire."""
+        used = self.snapshot().folders
+        return [
+            files.join(self.location, table, name)
+            for table in self.tables
+            for name in files.names(self.spark, files.join(self.location, table))
+            if name not in used.get(table, [])
+        ]
+
+    def read_commit(self, version: int) -> dict[str, Any]:
+        """The content of a commit file; version 0 is the empty store."""
+        if version == 0:
+            return {"folders": {}, "adopted": {}, "marks": {}}
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+
+    def _commit_path(self, version: int) -> str:
+        return files.join(self._commits, _commit_name(version))
+
+
+class Snapshot:
+    """The tables at one commit, with the small values (``marks``) committed beside them."""
+
+    def __init__(self, store: Store, version: int):
+        commit = store.read_commit(version)
+        self.store = store
+        self.version = version
+        self.folders: dict[str, list[str]] = commit["folders"]
+        self.adopted: dict[str, list[str]] = commit["adopted"]
+        self.marks: dict[str, Any] = commit["marks"]
+
+    def read(self, table: str) -> DataFrame:
+        """The table's rows under its declared schema."""
+        store = self.store
+        own = [files.join(store.location, table, name) for name in self.folders.get(table, [])]
+        reader = store.spark.read.schema(store.tables[table])
+        return reader.parquet(*self.adopted.get(table, []), *own)
+
+    def as_json(self) -> str:
+        """The text of a commit file for this state."""
+        commit = {"folders": self.folders, "adopted": self.adopted, "marks": self.marks}
+        return json.dumps(commit, indent=1)
+
+
+class Update(Snapshot):
+    """A commit in the making. It reads its own changes; nobody else sees them yet."""
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows and return them as written.
+
+        Columns beyond the table's schema are saved and returned, but are not part of the table.
+        """
+        name = uuid4().hex
+        written = save(rows, files.join(self.store.location, table, name))
+        self.folders.setdefault(table, []).append(name)
+        return written
+
+    def withdraw(self, table: str) -> None:
+        """Take back the last ``append``, such as one that turned out to hold no rows."""
+        self.folders[table].pop()
+        if not self.folders[table]:
+            del self.folders[table]
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return them as written. They may derive from it."""
+        written = self.append(table, rows)
+        self.folders[table] = self.folders[table][-1:]
+        self.adopted.pop(table, None)
+        return written
+
+    def clear(self, table: str) -> None:
+        """Leave the table without rows."""
+        self.folders.pop(table, None)
+        self.adopted.pop(table, None)
+
+    def adopt(self, table: str, path: str) -> None:
+        """Take existing Parquet data into the table where it lies, without copying it."""
+        files.require(self.store.spark, path, f"the {table} table")
+        system, location = files.resolve(self.store.spark, path)
+        self.adopted.setdefault(table, []).append(system.makeQualified(location).toString())
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
