@@ -22,22 +22,28 @@ def constant(value: list, kind: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), kind)
 
 
+def array_sum(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    """The sum of ``term`` over an array of doubles, added from left to right."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+
+
 def value_counts(values: Column) -> Column:
-    """The distinct elements of an array without nulls, as sorted ``(value, count)`` structs."""
+    """The distinct elements of an array without nulls, as sorted ``(value, count)`` structs.
+
+    Each count is the length of a run in the sorted array, so long arrays take n log n time.
+    """
 
     def count_runs(ordered: Column) -> Column:
-        ends = F.array_compact(
-            F.transform(ordered, lambda v, i: F.when(~v.eqNullSafe(F.get(ordered, i + 1)), i))
-        )
-        return bind(
-            ends,
-            lambda run_ends: F.transform(
-                run_ends,
-                lambda end, run: F.struct(
-                    ordered[end].alias("value"),
-                    (end - F.coalesce(F.get(run_ends, run - 1), F.lit(-1))).alias("count"),
-                ),
-            ),
-        )
+        def run_end(value: Column, index: Column) -> Column:
+            return F.when(~value.eqNullSafe(F.get(ordered, index + 1)), index)
+
+        def describe(ends: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("value"), length.alias("count"))
+
+            return F.transform(ends, run)
+
+        return bind(F.array_compact(F.transform(ordered, run_end)), describe)
 
     return bind(F.sort_array(values), count_runs)

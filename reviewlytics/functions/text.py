@@ -13,6 +13,10 @@ SPACE_CHARACTERS = r"\p{Z}\t-\r\x1c-\x1f\x85"
 _TAG = rf"[@#][{WORD_CHARACTERS}]+"
 _LINK = rf"(?:http|www)[^{SPACE_CHARACTERS}]+"
 _SYMBOL = rf"[^{WORD_CHARACTERS}{SPACE_CHARACTERS}]"
+_UNUSUAL_SPACE = rf"[\P{{Print}}&&[{SPACE_CHARACTERS}]]"
+
+# The look-ahead only saves time: no alternative starts at a blank or at a letter other than h or w.
+_NOISE = f"(?![abcdefgijklmnopqrstuvxyz ])(?:{_TAG}|{_LINK}|{_SYMBOL})"
 
 _ETHIOPIC_RANGE = r"\x{1200}-\x{139F}"
 _LATIN_RANGE = r"\x{0000}-\x{024F}"
@@ -25,13 +29,13 @@ def normalize_text(text: Column) -> Column:
     "It's" becomes "its".
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    bare = F.regexp_replace(lowered, f"{_TAG}|{_LINK}|{_SYMBOL}", "")
-    return F.trim(F.regexp_replace(bare, f"[{SPACE_CHARACTERS}]+", " "))
+    bare = F.regexp_replace(F.regexp_replace(lowered, _NOISE, ""), _UNUSUAL_SPACE, " ")
+    return F.trim(F.regexp_replace(bare, "  +", " "))
 
 
 def words(normalized: Column) -> Column:
-    """The blank-separated words of normalised text; none for the empty string."""
-    return F.array_remove(F.split(normalized, " "), "")
+    """The blank-separated pieces of normalised text. Empty text is one empty piece."""
+    return F.split(normalized, " ")
 
 
 def tokenize(text: Column) -> Column:
@@ -42,12 +46,17 @@ def tokenize(text: Column) -> Column:
 
 def word_pairs(tokens: Column) -> Column:
     """Each two neighbouring tokens, joined by a blank."""
-    return bind(
-        tokens,
-        lambda each: F.transform(
-            F.slice(each, 2, F.size(each)), lambda second, i: F.concat(each[i], F.lit(" "), second)
-        ),
-    )
+
+    def pairs(each: Column) -> Column:
+        seconds = F.slice(each, 2, F.size(each))
+        return F.transform(seconds, lambda second, i: F.concat(each[i], F.lit(" "), second))
+
+    return bind(tokens, pairs)
+
+
+def words_and_pairs(tokens: Column) -> Column:
+    """The tokens followed by their ``word_pairs``."""
+    return bind(tokens, lambda each: F.concat(each, word_pairs(each)))
 
 
 def dominant_script(text: Column) -> Column:

@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 from reviewlytics.functions.arrays import bind
 from reviewlytics.functions.numbers import total
+from reviewlytics.functions.vectors import entries, squared_length
 from reviewlytics.operators import sparse_blocks
+from reviewlytics.operators.frames import evaluate_once, salted_join
 from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, TIE, Cells, Layout
 from reviewlytics.sources.scratch import materialize
 
+VECTOR_COLUMNS = ("group", "features", "weights")
 CELL_SCHEMA = "cell bigint, value double"
 
 # Non-zero centroid weights, at 16 bytes each.
 MAX_BROADCAST_CELLS = 12_000_000
 
+_CELLS_PER_ROW = 20_000
+
 
 class Centroids:
     """Up to ``layout.clusters`` centroids per group, as one value per non-zero cell.
@@ -71,9 +76,7 @@ class Centroids:
     @cached_property
     def table(self) -> DataFrame:
         """``(group, feature, cluster, weight)`` rows, the constant feature's included."""
-        cells = self.cells
-        if self.is_small:
-            cells = self.spark.createDataFrame(pa.table(cells, ["cell", "value"]), CELL_SCHEMA)
+        cells = _distribute(self.spark, self.cells) if self.is_small else self.cells
         parts = self.layout.split(F.col("cell"), _divide)
         return cells.select(*(part.cast("int") for part in parts), "value").toDF(
             "group", "feature", "cluster", "weight"
@@ -115,16 +118,18 @@ class Centroids:
         layout, scorer = self.layout, self.scorer
 
         @F.arrow_udf("array<double>")
-        def distances(groups: pa.Array, features: pa.Array, weights: pa.Array) -> pa.Array:
-            block = sparse_blocks.pack(layout, groups, features, weights)
+        def distances(vector: pa.Array) -> pa.Array:
+            block = sparse_blocks.pack(layout, *vector.flatten())
             squared = sparse_blocks.distances(layout, block, scorer.value).clip(min=0.0).T.ravel()
             offsets = np.arange(0, len(squared) + 1, layout.clusters, dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, squared)
 
-        return vectors.withColumn("distances", distances("group", "features", "weights"))
+        # Spark fails to plan a Python function into whose argument it has inlined nested lambdas.
+        packed = evaluate_once(vectors, "_vector", F.struct(*VECTOR_COLUMNS))
+        return packed.withColumn("distances", distances("_vector")).drop("_vector")
 
     def _measure_by_join(self, vectors: DataFrame, key: str) -> DataFrame:
-        """Both sides of the feature join are plain shuffles, so Spark can split hot features."""
+        """Dot products as a salted join by feature and a sum per vector."""
         clusters = range(self.layout.clusters)
 
         def per_cluster(name: str) -> Column:
@@ -134,9 +139,9 @@ class Centroids:
         by_feature = self.table.groupBy("group", "feature").agg(per_cluster("weight").alias("row"))
         lengths = self.summary().groupBy("group").agg(per_cluster("squared_length").alias("sizes"))
         products = (F.sum(F.col("weight") * F.col("row")[n]) for n in clusters)
+        uses = vectors.select(key, "group", entries(F.col("features"), F.col("weights")))
         dots = (
-            vectors.select(key, "group", _entries(F.col("features"), F.col("weights")))
-            .join(materialize(by_feature), ["group", "feature"])
+            salted_join(uses, materialize(by_feature), ["group", "feature"], spread_by=key)
             .groupBy(key)
             .agg(F.array(*products).alias("dots"))
         )
@@ -145,26 +150,22 @@ class Centroids:
             squared = own + F.col("sizes")[n] - 2 * F.coalesce(F.col("dots")[n], F.lit(0.0))
             return F.greatest(F.coalesce(squared, F.lit(float("inf"))), F.lit(0.0))
 
-        every = bind(squared_length(), lambda own: F.array(*(distance(own, n) for n in clusters)))
+        own_length = squared_length(F.col("weights"))
+        every = bind(own_length, lambda own: F.array(*(distance(own, n) for n in clusters)))
         joined = vectors.join(dots, key, "left").join(materialize(lengths), "group")
         return joined.select(*vectors.columns, every.alias("distances"))
 
 
-def squared_length() -> Column:
-    """The squared Euclidean length of a row's vector."""
-    return F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight * weight)
-
-
 def cluster_means(assigned: DataFrame) -> DataFrame:
     """The mean vector of each cluster that has members, in the form of ``Centroids.table``.
 
     ``review_count`` is the number of members with the feature, ``member_count`` that of all.
     """
-    entries = _entries(
+    with_constant = entries(
         F.array_prepend("features", CONSTANT_FEATURE), F.array_prepend("weights", 1.0)
     )
     sums = materialize(
-        assigned.select("group", "cluster", entries)
+        assigned.select("group", "cluster", with_constant)
         .groupBy("group", "cluster", "feature")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("review_count"))
     )
@@ -176,8 +177,12 @@ def cluster_means(assigned: DataFrame) -> DataFrame:
     return sums.join(members, ["group", "cluster"]).withColumn("weight", mean)
 
 
-def _entries(features: Column, weights: Column) -> Column:
-    return F.inline(F.arrays_zip(features, weights)).alias("feature", "weight")
+def _distribute(spark: SparkSession, cells: Cells) -> DataFrame:
+    """Cells in memory as a DataFrame. They travel as a few rows of arrays, which tasks unpack."""
+    count = len(cells[0])
+    offsets = np.append(np.arange(0, count, _CELLS_PER_ROW), count).astype(np.int32)
+    chunks = pa.table([pa.ListArray.from_arrays(offsets, part) for part in cells], ["cell", "value"])
+    return spark.createDataFrame(chunks).select(F.inline(F.arrays_zip("cell", "value")))
 
 
 def _divide(number: Column, divisor: int) -> tuple[Column, Column]:

@@ -30,6 +30,24 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    salts: int = 16,
+) -> DataFrame:
+    """Join rows that have hot keys to a ``table`` with unique keys that is too big to broadcast.
+
+    The rows of one key are dealt over ``salts`` tasks by their ``spread_by`` column, and adaptive
+    execution splits any share that is still too large.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def top_per_group(
     frame: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:

@@ -1,11 +1,15 @@
 """Looking up every word of every review in a word list."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from reviewlytics import schemas
 from reviewlytics.functions.arrays import constant
+from reviewlytics.functions.text import words
+from reviewlytics.operators.frames import salted_join
 
 # Limits of a list that travels with the tasks: at most 25 MB, typically a hundredth of that.
 MAX_INLINE_WORDS = 100_000
@@ -20,7 +24,7 @@ class WordList:
     """
 
     def __init__(self, table: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
-        self._table = table.select("word", "entry").filter(F.col("word").isNotNull())
+        self._table = table.select("word", "entry").filter(F.col("word") != "")
         self._buckets = _collect_buckets(self._table, max_inline_words)
 
     @property
@@ -28,23 +32,37 @@ class WordList:
         """Whether the list is small enough to travel with the tasks."""
         return self._buckets is not None
 
-    def attach(self, frame: DataFrame, words: str, entries: str, key: str) -> DataFrame:
-        """Add the array ``entries``, with the entry or null for each element of ``words``.
+    def map_words(
+        self,
+        reviews: DataFrame,
+        name: str,
+        convert: Callable[[Column, Column], Column],
+        *,
+        text: str,
+        key: str,
+    ) -> DataFrame:
+        """Add the array ``name`` with ``convert(word, entry)`` for each word, in order.
 
-        ``key`` names a column that is unique and never null.
+        Args:
+            convert: Receives a null entry for a word that is not listed.
+            text: The column with normalised text.
+            key: A column that is unique and never null.
         """
+        each_word = words(F.col(text))
         if self.is_inline:
-            return frame.withColumn(entries, F.transform(words, self._inline_entry))
-        found = (
-            frame.select(key, F.posexplode(words).alias("position", "word"))
-            .join(self._table, "word", "left")
+            converted = F.transform(each_word, lambda word: convert(word, self._entry(word)))
+            return reviews.withColumn(name, converted)
+
+        placed = F.struct("position", convert(F.col("word"), F.col("entry")).alias("value"))
+        occurrences = reviews.select(key, F.posexplode(each_word).alias("position", "word"))
+        in_order = (
+            salted_join(occurrences, self._table, ["word"], spread_by=key, how="left")
             .groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct("position", "entry"))).alias(entries))
+            .agg(F.sort_array(F.collect_list(placed))["value"].alias(name))
         )
-        in_order = F.coalesce(F.col(entries)["entry"], F.array())
-        return frame.join(found, key, "left").select(*frame.columns, in_order.alias(entries))
+        return reviews.join(in_order, key, "left").select(*reviews.columns, name)
 
-    def _inline_entry(self, word: Column) -> Column:
+    def _entry(self, word: Column) -> Column:
         kind = ArrayType(MapType(schemas.STRING, self._table.schema["entry"].dataType))
         bucket = constant(self._buckets, kind)[F.pmod(F.hash(word), F.lit(len(self._buckets)))]
         return bucket[word]

@@ -7,9 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlytics.functions.arrays import bind
 from reviewlytics.functions.ratings import implied_label
-from reviewlytics.functions.text import word_pairs, words
+from reviewlytics.functions.text import words, words_and_pairs
 from reviewlytics.schemas import NEGATIVE, POSITIVE
 
 # Terms are hashed to this many features, which fixes the model's size for any vocabulary.
@@ -58,5 +57,4 @@ def accuracy(predicted: DataFrame) -> float | None:
 
 
 def _with_terms(reviews: DataFrame) -> DataFrame:
-    terms = bind(words(F.col("review")), lambda tokens: F.concat(tokens, word_pairs(tokens)))
-    return reviews.withColumn("terms", terms)
+    return reviews.withColumn("terms", words_and_pairs(words(F.col("review"))))

@@ -60,7 +60,7 @@ def funnel(
         F.count("*").alias("deduplicated_count"),
         F.count_if("clean").alias("clean_count"),
         F.count_if(F.col("review") != "").alias("with_text_count"),
-        F.count_if(F.col("token_count") > 0).alias("with_tokens_count"),
+        F.count_if(F.col("review_processed") != "").alias("with_tokens_count"),
     )
     return counts.withColumn("meets_minimum", F.col("with_tokens_count") >= minimum)
 

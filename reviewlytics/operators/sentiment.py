@@ -3,12 +3,13 @@
 Only the word-level rules apply, since clean text has no capitals, punctuation or emoticons.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlytics.functions.arrays import bind
+from reviewlytics.functions.arrays import array_sum, bind
 from reviewlytics.functions.numbers import is_finite
 from reviewlytics.functions.text import words
 from reviewlytics.operators.frames import evaluate_once
@@ -52,7 +53,7 @@ class SentimentScorer:
         def or_zero(name: str) -> Column:
             return F.when(is_finite(F.col(name)), F.col(name)).otherwise(0.0).alias(name)
 
-        entry = F.struct(or_zero("valence"), or_zero("boost"), "negates")
+        entry = F.struct("token", or_zero("valence"), or_zero("boost"), "negates")
         table = lexicon.select(F.col("token").alias("word"), entry.alias("entry"))
         self._lexicon = WordList(table, max_inline_words)
         self.rules = rules
@@ -62,9 +63,9 @@ class SentimentScorer:
 
         ``scored_words`` counts the words that have a valence. Empty text is neutral.
         """
-        figures = _add_up(F.col("_valences"), F.size("_words"))
-        summed = evaluate_once(self._with_valences(reviews, text, key), "_sums", figures)
-        sums = F.col("_sums")
+        found = self._with_entries(reviews, text, key)
+        figures = bind(self._review(text), self._add_up)
+        summed, sums = evaluate_once(found, "_sums", figures), F.col("_sums")
         compound = sums["all"] / F.sqrt(sums["all"] * sums["all"] + self.rules.smoothing)
         summed = summed.withColumn("_compound", F.round(compound, 4))
 
@@ -85,69 +86,75 @@ class SentimentScorer:
 
     def explain(self, reviews: DataFrame, text: str = "review", key: str = "seq") -> DataFrame:
         """One row per word that has a valence, before and after the rules, in place of ``text``."""
+
+        def describe(review: Column, index: Column) -> Column:
+            return F.struct(
+                (index + 1).alias("word_no"),
+                review["entries"][index]["token"].alias("word"),
+                review["entries"][index]["valence"].alias("base_valence"),
+                self._is_negated(review, index).alias("negated"),
+                self._valence(review, index).alias("valence"),
+            )
+
+        described = bind(self._review(text), lambda review: _each_scored_word(review, describe))
         kept = [name for name in reviews.columns if name != text]
-        valences = self._with_valences(reviews, text, key)
         # The outer form keeps Spark from computing the array again in an "is not empty" filter.
-        explained = valences.select(*kept, F.inline_outer("_valences"))
+        explained = self._with_entries(reviews, text, key).select(*kept, F.inline_outer(described))
         return explained.filter(F.col("word_no").isNotNull())
 
-    def _with_valences(self, reviews: DataFrame, text: str, key: str) -> DataFrame:
-        split = evaluate_once(reviews, "_words", words(F.col(text)))
-        found = self._lexicon.attach(split, "_words", "_entries", key)
-        review = F.struct(
-            F.col("_words").alias("words"),
-            F.col("_entries").alias("entries"),
-            (F.array_position("_words", self.rules.contrast_word) - 1).alias("contrast"),
-        )
-
-        def valences(bound: Column) -> Column:
-            each = F.transform(
-                bound["entries"],
-                lambda entry, i: F.when(entry["valence"] != 0, self._in_context(bound, i)),
-            )
-            return F.array_compact(each)
+    def _with_entries(self, reviews: DataFrame, text: str, key: str) -> DataFrame:
+        return self._lexicon.map_words(reviews, "_entries", lambda _, e: e, text=text, key=key)
 
-        return found.withColumn("_valences", bind(review, valences))
+    def _review(self, text: str) -> Column:
+        """What the rules see: each word's lexicon entry, and the index of the contrast word."""
+        contrast_word = self.rules.contrast_word
+        position = F.array_position(words(F.col(text)), contrast_word)
+        contrast = F.when(F.col(text).contains(contrast_word), position - 1).otherwise(-1)
+        return F.struct(F.col("_entries").alias("entries"), contrast.alias("contrast"))
 
-    def _in_context(self, review: Column, index: Column) -> Column:
+    def _valence(self, review: Column, index: Column) -> Column:
         """The valence of the word at ``index`` after boosts, negation and contrast."""
         rules, entries, contrast = self.rules, review["entries"], review["contrast"]
-        base = entries[index]["valence"]
-        boosted, negated = base, F.lit(False)
+        boosted = entries[index]["valence"]
+        direction, zero = F.signum(boosted), F.lit(0.0)
         for distance, reach in enumerate(rules.boost_reach, start=1):
-            earlier = F.get(entries, index - distance)
-            boosted += F.signum(base) * F.coalesce(earlier["boost"], F.lit(0.0)) * reach
-            negated |= earlier["negates"].eqNullSafe(True)
+            boost = F.coalesce(F.get(entries, index - distance)["boost"], zero)
+            boosted += direction * boost * reach
+        negation = F.when(self._is_negated(review, index), rules.negation).otherwise(1.0)
         emphasis = (
             F.when((contrast < 0) | (index == contrast), 1.0)
             .when(index < contrast, rules.before_contrast)
             .otherwise(rules.after_contrast)
         )
-        return F.struct(
-            (index + 1).alias("word_no"),
-            review["words"][index].alias("word"),
-            base.alias("base_valence"),
-            negated.alias("negated"),
-            (boosted * F.when(negated, rules.negation).otherwise(1.0) * emphasis).alias("valence"),
-        )
+        return boosted * negation * emphasis
 
+    def _is_negated(self, review: Column, index: Column) -> Column:
+        reach = F.least(index, F.lit(len(self.rules.boost_reach)))
+        preceding = F.slice(review["entries"], index - reach + 1, reach)
+        return F.array_contains(preceding["negates"], True).eqNullSafe(True)
 
-def _add_up(valences: Column, word_count: Column) -> Column:
-    """The valence sum and the three masses of a review.
+    def _add_up(self, review: Column) -> Column:
+        """The valence sum and the three masses of a review.
 
-    A word with a valence weighs its magnitude plus 1 on its side; any other word weighs 1.
-    """
+        A word with a valence weighs its magnitude plus 1 on its side; any other word weighs 1.
+        """
 
-    def sums(values: Column) -> Column:
-        def add(term) -> Column:
-            return F.aggregate(values, F.lit(0.0), lambda so_far, v: so_far + term(v))
+        def sums(values: Column) -> Column:
+            signed_words = F.size(F.filter(values, lambda v: v != 0))
+            return F.struct(
+                array_sum(values).alias("all"),
+                array_sum(values, lambda v: F.when(v > 0, v + 1).otherwise(0.0)).alias("positive"),
+                array_sum(values, lambda v: F.when(v < 0, 1 - v).otherwise(0.0)).alias("negative"),
+                (F.size(review["entries"]) - signed_words).alias("neutral"),
+                F.size(values).alias("scored_words"),
+            )
+
+        return bind(_each_scored_word(review, self._valence), sums)
 
-        return F.struct(
-            add(lambda v: v).alias("all"),
-            add(lambda v: F.when(v > 0, v + 1).otherwise(0.0)).alias("positive"),
-            add(lambda v: F.when(v < 0, 1 - v).otherwise(0.0)).alias("negative"),
-            (word_count - F.size(F.filter(values, lambda v: v != 0))).alias("neutral"),
-            F.size(values).alias("scored_words"),
-        )
 
-    return bind(valences["valence"], sums)
+def _each_scored_word(review: Column, value: Callable[[Column, Column], Column]) -> Column:
+    """``value(review, index)`` for each word that has a valence."""
+    each = F.transform(
+        review["entries"], lambda entry, index: F.when(entry["valence"] != 0, value(review, index))
+    )
+    return F.array_compact(each)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlytics.functions.arrays import bind, value_counts
-from reviewlytics.functions.text import word_pairs, words
+from reviewlytics.functions.arrays import value_counts
+from reviewlytics.functions.text import word_pairs, words, words_and_pairs
 from reviewlytics.operators.frames import evaluate_once
 from reviewlytics.operators.lookup import MAX_INLINE_WORDS, WordList
 
@@ -24,36 +24,33 @@ class Tokenizer:
         roles = stop_words.select("word", F.lit(True).alias("stop")).unionByName(
             lemmas.select(F.col("surface").alias("word"), "lemma"), allowMissingColumns=True
         )
-        entry = F.struct(F.max("stop").alias("stop"), F.max("lemma").alias("lemma"))
+        entry = F.struct(F.when(F.count("stop") == 0, F.max("lemma")).alias("token"))
         self._words = WordList(roles.groupBy("word").agg(entry.alias("entry")), max_inline_words)
 
     def attach(self, reviews: DataFrame, text: str = "review", key: str = "seq") -> DataFrame:
-        """Add ``review_processed``, the theme words joined by blanks, and ``token_count``.
+        """Add ``review_processed``: the theme words joined by blanks, or the empty string.
 
         Both tests look at a word as written; its base form is kept whatever it is.
         """
-        long_words = F.filter(words(F.col(text)), lambda word: F.length(word) >= MIN_WORD_LENGTH)
-        split = evaluate_once(reviews, "_words", long_words)
-        base_forms = F.zip_with(
-            "_words",
-            "_entries",
-            lambda word, entry: F.when(entry["stop"].isNull(), F.coalesce(entry["lemma"], word)),
-        )
-        found = self._words.attach(split, "_words", "_entries", key)
-        return evaluate_once(found, "_tokens", F.array_compact(base_forms)).select(
-            *reviews.columns,
-            F.array_join("_tokens", " ").alias("review_processed"),
-            F.size("_tokens").alias("token_count"),
-        )
+
+        def token_or_null(word: Column, entry: Column) -> Column:
+            token = F.coalesce(entry, F.struct(word.alias("token")))["token"]
+            return F.when(F.length(word) >= MIN_WORD_LENGTH, token)
+
+        found = self._words.map_words(reviews, "_tokens", token_or_null, text=text, key=key)
+        joined = evaluate_once(found, "review_processed", F.array_join("_tokens", " "))
+        return joined.drop("_tokens")
 
     def documents(self, reviews: DataFrame, text: str = "review", key: str = "seq") -> DataFrame:
-        """``attach`` for the reviews that have a theme word; the others are dropped."""
-        return self.attach(reviews, text, key).filter(F.col("token_count") > 0)
+        """``attach`` for the reviews that have a theme word, with their ``token_count``."""
+        processed = F.col("review_processed")
+        with_tokens = self.attach(reviews, text, key).filter(processed != "")
+        return with_tokens.withColumn("token_count", F.size(words(processed)))
 
 
 def single_terms() -> Column:
     """The one-word terms of a document, in order."""
-    tokens = F.split("review_processed", " ")
+    tokens = words(F.col("review_processed"))
     return F.filter(tokens, lambda token: F.length(token) >= MIN_TOKEN_LENGTH)
 
 
@@ -64,7 +61,7 @@ def pair_terms() -> Column:
 
 def all_terms() -> Column:
     """The one-word and two-word terms of a document, repeats included."""
-    return bind(single_terms(), lambda tokens: F.concat(tokens, word_pairs(tokens)))
+    return words_and_pairs(single_terms())
 
 
 def ngram(term: Column) -> Column:

@@ -1,17 +1,23 @@
 """The term vocabulary and the TF-IDF vectors over it.
 
-A vocabulary grows with the data and has no cap, so it is a table like any other.
+A vocabulary grows with the data and has no cap, so it is a table like any other. It is broadcast
+only as far as its measured size allows.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from reviewlytics.functions.arrays import bind
 from reviewlytics.operators.frames import number_rows
 from reviewlytics.operators.terms import all_terms, count_terms
 from reviewlytics.schemas import DOUBLE, INT, LONG, STRING, struct
@@ -39,6 +45,7 @@ class Vocabulary:
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.table = table
+        # At most 64 rows: one per power of two.
         bands = table.groupBy(F.floor(F.log2("doc_freq"))).agg(
             F.max("doc_freq").alias("top"),
             F.count("term_index").alias("kept"),
@@ -46,10 +53,11 @@ class Vocabulary:
         )
         self.size = 0
         self._rare_up_to = 0
+        bytes_left = max_broadcast_bytes
         for band in sorted(bands.collect(), key=lambda band: -band.top):
             self.size += band.kept
-            max_broadcast_bytes -= band.bytes
-            if max_broadcast_bytes < 0:
+            bytes_left -= band.bytes
+            if bytes_left < 0:
                 self._rare_up_to = max(self._rare_up_to, band.top)
 
     @classmethod
@@ -86,6 +94,11 @@ class Vocabulary:
         """The kept terms."""
         return self.table.filter(F.col("term_index").isNotNull())
 
+    @property
+    def is_small(self) -> bool:
+        """Whether all terms fit the byte limit for broadcasting."""
+        return self._rare_up_to == 0
+
     def look_up(self, counts: DataFrame) -> DataFrame:
         """Add ``term_index`` and ``idf`` to rows with a ``term``; both null if it is not kept.
 
@@ -94,7 +107,7 @@ class Vocabulary:
         """
         is_common = F.col("doc_freq") > self._rare_up_to
         common = F.broadcast(self.table.filter(is_common).drop("doc_freq"))
-        if not self._rare_up_to:
+        if self.is_small:
             return counts.join(common, "term", "left")
         rare = self.table.filter(~is_common).drop("doc_freq")
         unmatched = counts.dropna(subset="term").join(common, "term", "left_anti")
@@ -104,30 +117,72 @@ class Vocabulary:
 
     def weights(self, documents: DataFrame) -> DataFrame:
         """``(seq, term, weight)``: count times idf, scaled to unit length per document."""
+        if self.is_small:
+            # The broadcast join keeps this partitioning, so texts are shuffled instead of terms.
+            documents = documents.repartition("seq")
         known = self.look_up(count_terms(documents)).dropna(subset="idf")
-        raw = F.col("term_count") * F.col("idf")
-        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("seq")))
-        return known.select("seq", "term", (raw / length).alias("weight"))
+        return known.select("seq", "term", _unit_weight().alias("weight"))
 
     def vectors(self, documents: DataFrame, keep: Sequence[str] = ("seq",)) -> DataFrame:
-        """The ``weights`` as one sparse vector per document; see ``gather``."""
-        raw = self.gather(count_terms(documents, keep), F.col("term_count") * F.col("idf"))
-        length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda so_far, w: so_far + w * w))
-        unit = bind(length, lambda divisor: F.transform("weights", lambda w: w / divisor))
-        return raw.withColumn("weights", unit)
+        """The ``weights`` as one sparse vector per document, beside its ``keep`` columns.
 
-    def gather(self, counts: DataFrame, value: Column) -> DataFrame:
-        """Turn ``count_terms`` rows into one row per document with two arrays.
-
-        ``features`` holds the ascending indexes of its kept terms and ``weights`` the ``value``
-        of each. Both are empty for a document without kept terms.
+        ``features`` holds the ascending indexes of its kept terms and ``weights`` their values.
+        Both arrays are empty for a document without kept terms. ``keep`` must include ``seq``.
         """
-        keys = [name for name in counts.columns if name not in ("term", "term_count")]
-        entry = F.struct("term_index", value.cast("double").alias("value"))
-        entries = F.collect_list(F.when(F.col("term_index").isNotNull(), entry))
-        gathered = self.look_up(counts).groupBy(*keys).agg(F.sort_array(entries).alias("entries"))
-        return gathered.select(
-            *keys,
-            F.col("entries.term_index").alias("features"),
-            F.col("entries.value").alias("weights"),
+        return self._encode(documents, keep, all_terms(), tf_idf=True)
+
+    def count_vectors(
+        self, documents: DataFrame, terms: Column, keep: Sequence[str] = ("seq",)
+    ) -> DataFrame:
+        """Like ``vectors``, but a weight is how often the array ``terms`` holds the term."""
+        return self._encode(documents, keep, terms, tf_idf=False)
+
+    def _encode(
+        self, documents: DataFrame, keep: Sequence[str], terms: Column, tf_idf: bool
+    ) -> DataFrame:
+        if self.is_small:
+            return self._encode_in_tasks(documents.select(*keep, terms.alias("terms")), tf_idf)
+        weight = _unit_weight() if tf_idf else F.col("term_count").cast("double")
+        weighed = self.look_up(count_terms(documents, keep, terms)).withColumn("weight", weight)
+        entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "weight"))
+        entries = F.sort_array(F.collect_list(entry))
+        return weighed.groupBy(*keep).agg(
+            entries["term_index"].alias("features"), entries["weight"].alias("weights")
         )
+
+    def _encode_in_tasks(self, documents: DataFrame, tf_idf: bool) -> DataFrame:
+        """Replace ``terms`` by a vector batch by batch, which spares exploding and regrouping."""
+        broadcast = self._terms_and_idf
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, idf = broadcast.value
+            for batch in batches:
+                index = pc.index_in(batch["terms"].flatten(), known)
+                row = batch["terms"].value_parent_indices().filter(index.is_valid()).to_numpy()
+                occurrences = row * len(known) + index.drop_null().to_numpy()
+                distinct, counts = np.unique(occurrences, return_counts=True)
+                row, features = np.divmod(distinct, len(known))
+                weights = counts.astype(np.float64)
+                if tf_idf:
+                    weights *= idf[features]
+                    weights /= np.sqrt(np.bincount(row, weights * weights))[row]
+                offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+                for name, values in (("features", features.astype(np.int32)), ("weights", weights)):
+                    batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, values))
+                yield batch.drop_columns("terms")
+
+        kept = documents.drop("terms").schema
+        schema = struct(kept, features=ArrayType(INT), weights=ArrayType(DOUBLE))
+        return documents.mapInArrow(encode, schema)
+
+    @cached_property
+    def _terms_and_idf(self) -> Broadcast:
+        """A small vocabulary as two arrays in the order of ``term_index``."""
+        terms = self.terms.toArrow().sort_by("term_index")
+        arrays = terms["term"].combine_chunks(), terms["idf"].to_numpy()
+        return self.table.sparkSession.sparkContext.broadcast(arrays)
+
+
+def _unit_weight() -> Column:
+    raw = F.col("term_count") * F.col("idf")
+    return raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("seq")))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlytics.functions.ratings import is_rated
 from reviewlytics.functions.text import words
-from reviewlytics.functions.vectors import sparse_vector
-from reviewlytics.operators.terms import count_terms
+from reviewlytics.functions.vectors import ml_vector
 from reviewlytics.operators.vocabulary import Pruning, Vocabulary
 from reviewlytics.sources.scratch import discard, materialize
 
@@ -40,7 +39,7 @@ def learn_word_weights(
     with one to five stars, plus ``penalty`` times the squared weights.
     """
     rated = materialize(reviews.filter(is_rated(F.col("rating"))).select("seq", "rating", "review"))
-    each_word = words(F.col("review"))
+    each_word = F.array_distinct(words(F.col("review")))
     vocabulary = Vocabulary.build(rated, Pruning(min_reviews, max_df=1.0), each_word)
     listed = vocabulary.terms.select(
         F.col("term_index").alias("feature"),
@@ -49,8 +48,7 @@ def learn_word_weights(
     )
     weights, intercept = listed.select("feature", F.lit(0.0).alias("weight")), 0.0
     if vocabulary.size:
-        present = count_terms(rated, ["seq", "rating"], each_word)
-        rows = materialize(vocabulary.gather(present, F.lit(1.0)))
+        rows = materialize(vocabulary.count_vectors(rated, each_word, ["seq", "rating"]))
         ratings = _Ratings(*rows.agg(F.count("*"), F.avg("rating"), F.var_samp("rating")).first())
         if not ratings.variance:
             intercept = ratings.mean
@@ -73,7 +71,7 @@ def _fit_with_broadcast(
         solver="l-bfgs",
         maxIter=_MAX_ITERATIONS,
     )
-    features = sparse_vector(size, F.col("features"), F.col("weights"))
+    features = ml_vector(size, F.col("features"), F.col("weights"))
     model = regression.fit(rows.withColumn("features", features))
     weights = {"feature": np.arange(size, dtype=np.int32), "weight": model.coefficients.toArray()}
     return rows.sparkSession.createDataFrame(pa.table(weights)), model.intercept
