@@ -22,7 +22,7 @@ class EmptyTableError(ReviewlyticsError):
 
 
 class ConflictError(ReviewlyticsError):
-    """Saved tables are not in the state that the writer started from."""
+    """An output is already there, or saved tables changed while the writer was at work."""
 
 
 class StageError(ReviewlyticsError):

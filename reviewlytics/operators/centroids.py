@@ -18,8 +18,8 @@ from reviewlytics.functions.numbers import total
 from reviewlytics.functions.vectors import entries, squared_length
 from reviewlytics.operators import sparse_blocks
 from reviewlytics.operators.frames import evaluate_once, salted_join
-from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, TIE, Cells, Layout
-from reviewlytics.sources.scratch import materialize
+from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, TIE, Block, Cells, Layout
+from reviewlytics.sources.scratch import discard, materialize
 
 VECTOR_COLUMNS = ("group", "features", "weights")
 CELL_SCHEMA = "cell bigint, value double"
@@ -87,6 +87,13 @@ class Centroids:
         """Small centroids as a broadcast of ``sparse_blocks.as_scorer``."""
         return self.spark.sparkContext.broadcast(sparse_blocks.as_scorer(self.layout, self.cells))
 
+    def release(self) -> None:
+        """Free the executors' copies, or the scratch table, of centroids that are done with."""
+        if not self.is_small:
+            discard(self.cells)
+        elif "scorer" in vars(self):
+            self.scorer.unpersist()
+
     def summary(self) -> DataFrame:
         """``(group, cluster, member_count, squared_length)`` of every centroid."""
         weight, constant = F.col("weight"), F.col("feature") == CONSTANT_FEATURE
@@ -119,8 +126,8 @@ class Centroids:
 
         @F.arrow_udf("array<double>")
         def distances(vector: pa.Array) -> pa.Array:
-            block = sparse_blocks.pack(layout, *vector.flatten())
-            squared = sparse_blocks.distances(layout, block, scorer.value).clip(min=0.0).T.ravel()
+            block = Block.pack(layout, *vector.flatten())
+            squared = sparse_blocks.distances(layout, block, scorer.value).ravel()
             offsets = np.arange(0, len(squared) + 1, layout.clusters, dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, squared)
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlytics.functions.ratings import is_rated
 from reviewlytics.operators.frames import top_per_group
 
 # The fewest reviews that make a bank's figures worth reading.
@@ -97,6 +98,23 @@ def merge_current(overlapping: DataFrame) -> DataFrame:
     return _newest(overlapping.withColumnRenamed("last_fetched_at", "fetched_at"))
 
 
+def edit_outcomes(records: DataFrame) -> DataFrame:
+    """Per app, how the stars moved from each review's oldest rated record to its newest."""
+    version = F.struct("fetched_at", "posted_at", "score", "app_id")
+    histories = (
+        records.filter(is_rated(F.col("score")))
+        .groupBy("store_id")
+        .agg(F.min(version).alias("oldest"), F.max(version).alias("newest"))
+    )
+    change = F.col("newest.score") - F.col("oldest.score")
+    return histories.groupBy("newest.app_id").agg(
+        F.count("*").alias("review_count"),
+        F.count_if(change > 0).alias("raised_count"),
+        F.count_if(change < 0).alias("lowered_count"),
+        F.avg(F.when(change != 0, change)).alias("mean_change"),
+    )
+
+
 def _newest(records: DataFrame) -> DataFrame:
     newest = records.groupBy(F.xxhash64("store_id"), "store_id").agg(
         F.max(F.struct(*RECENCY)).alias("newest"),

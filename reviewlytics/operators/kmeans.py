@@ -3,13 +3,14 @@
 Spark ML's estimator cannot start from given centroids or fit groups side by side, broadcasts
 dense centroids whatever the vocabulary, and seeds differently when the partitioning changes.
 Here each iteration is one pass over all vectors in whatever partitions they lie, so the size of
-a group does not matter, and only sums per cluster and feature leave a task.
+a group does not matter, and only the sums of the vectors that changed cluster leave a task.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,19 +20,23 @@ from reviewlytics.operators import sparse_blocks
 from reviewlytics.operators.centroids import (
     CELL_SCHEMA,
     MAX_BROADCAST_CELLS,
+    VECTOR_COLUMNS,
     Centroids,
     cluster_means,
 )
 from reviewlytics.operators.frames import top_per_group
-from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Block, Layout
-from reviewlytics.sources.scratch import discard, materialize
+from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Block, Cells, Layout
+from reviewlytics.schemas import INT, struct
+from reviewlytics.sources.scratch import discard, materialize, scratch_scope
 
-_VECTOR = ("group", "features", "weights")
-_SEED_CANDIDATES_PER_CLUSTER = 32
+_SAMPLE_PER_CLUSTER = 500
 _BLOCK_BYTES = 16 * 2**20
 
-# Takes the current and the previous centroids. Gives the means of the clusters under the current
-# ones, and the largest share of any group whose cluster differs between the two.
+# A group with no more entries than this is never worth spreading over tasks.
+_TINY_GROUP_ENTRIES = 50_000
+
+# Takes the current centroids and those of the iteration before, if any. Gives the means of the
+# clusters under the current ones, and the largest share of any group that changed cluster.
 Step = Callable[[Centroids, Centroids | None], tuple[Centroids, float]]
 
 
@@ -54,12 +59,16 @@ class Clustering:
 class KMeans:
     """Lloyd's algorithm with squared Euclidean distance.
 
+    Its methods take materialised ``(seq, group, features, weights)`` rows, and ``features``, the
+    number of features.
+
     Attributes:
         k: Clusters per group. A group with fewer distinct vectors gets one for each.
         max_iterations: The most iterations to run.
         tolerance: Stop once at most this share of every group has a mean nearer than its own.
         seed: With the vectors' content, this decides the start; their order plays no part.
         max_cells: The most non-zero centroid weights to broadcast.
+        max_task_entries: The most vector entries of a group that one task clusters alone.
     """
 
     k: int = 10
@@ -67,10 +76,11 @@ class KMeans:
     tolerance: float = 0.002
     seed: int = 42
     max_cells: int = MAX_BROADCAST_CELLS
+    max_task_entries: int = 4_000_000
 
     def fit(self, vectors: DataFrame, features: int) -> Clustering:
-        """Cluster materialised vectors whose features are numbered below ``features``."""
-        return self.refine(vectors, self._seeds(vectors, Layout(self.k, features)))
+        """Cluster all vectors, starting from the clusters of a small sample."""
+        return self.refine(vectors, self._start(vectors, Layout(self.k, features)))
 
     def refine(self, vectors: DataFrame, start: Centroids) -> Clustering:
         """Iterate from given centroids, which keep their numbers."""
@@ -83,73 +93,117 @@ class KMeans:
             while iterations < self.max_iterations:
                 following, moved = step(current, previous)
                 if moved <= self.tolerance:
+                    following.release()
                     break
+                if previous is not start:
+                    previous.release()
                 previous, current = current, following
                 iterations += 1
         return Clustering(previous, current, iterations)
 
+    def cluster_groups(self, vectors: DataFrame, features: int) -> DataFrame:
+        """Add each vector's ``cluster`` within its group, for many groups of any sizes.
+
+        A group is clustered by one task if it is within ``max_task_entries`` and no more than one
+        core's share of the work. The other groups go through ``fit``, spread over all tasks.
+        """
+        entries = F.sum(F.size("features") + 1).alias("entries")
+        sizes = materialize(vectors.groupBy("group").agg(entries))
+        all_entries, largest = sizes.agg(total(F.col("entries")), F.max("entries")).first()
+        fair_share = all_entries // vectors.sparkSession.sparkContext.defaultParallelism
+        limit = min(self.max_task_entries, max(fair_share, _TINY_GROUP_ENTRIES))
+        layout = Layout(self.k, features)
+        if not largest or largest <= limit:
+            return self._cluster_in_tasks(vectors, layout)
+
+        hot = sizes.filter(F.col("entries") > limit)
+        small = self._cluster_in_tasks(vectors.join(hot, "group", "left_anti"), layout)
+        large = materialize(vectors.join(hot, "group", "left_semi"))
+        return small.unionByName(self.fit(large, features).assigner.assign(large).drop("distance"))
+
+    def _cluster_in_tasks(self, vectors: DataFrame, layout: Layout) -> DataFrame:
+        solve = self._solver(layout)
+
+        def with_cluster(group: pa.Table) -> pa.Table:
+            ordered = group.sort_by("seq")
+            return ordered.append_column("cluster", [solve(ordered)[0].astype(np.int32)])
+
+        return vectors.groupBy("group").applyInArrow(with_cluster, struct(vectors.schema, cluster=INT))
+
+    def _start(self, vectors: DataFrame, layout: Layout) -> Centroids:
+        """The means of a sample of each group's distinct vectors, drawn by their copies."""
+        rounded = F.col("weights").cast("array<float>")
+        fingerprint = F.xxhash64(F.lit(self.seed), "features", rounded).alias("fingerprint")
+        distinct = vectors.groupBy("group", fingerprint).agg(
+            F.min("seq").alias("seq"), F.count("*").alias("copies")
+        )
+        uniform = (F.shiftrightunsigned("fingerprint", 12) + 0.5) / 2.0**52
+        order = [-F.log(uniform) / F.col("copies"), F.col("fingerprint")]
+        drawn = top_per_group(distinct, ["group"], order, _SAMPLE_PER_CLUSTER * self.k)
+        sample = vectors.join(materialize(drawn.select("seq")), "seq", "left_semi")
+        solve = self._solver(layout)
+
+        def means(group: pa.Table) -> pa.Table:
+            return pa.table(solve(group.sort_by("seq"))[1], ["cell", "value"])
+
+        cells = sample.groupBy("group").applyInArrow(means, CELL_SCHEMA)
+        return Centroids.from_cells(cells, layout, self.max_cells)
+
+    def _solver(self, layout: Layout) -> Callable[[pa.Table], tuple[np.ndarray, Cells]]:
+        """``sparse_blocks.cluster_block`` with these settings, as a function for tasks."""
+        settings = self.seed, self.max_iterations, self.tolerance
+
+        def solve(group: pa.Table) -> tuple[np.ndarray, Cells]:
+            block = Block.pack(layout, *(group[name].combine_chunks() for name in VECTOR_COLUMNS))
+            return sparse_blocks.cluster_block(layout, block, *settings)
+
+        return solve
+
     def _stays_small(self, vectors: DataFrame, start: Centroids) -> bool:
         """Whether the centroids can be broadcast under every possible assignment."""
         if not start.is_small:
             return False
         layout, cells = start.layout, start.cells[0]
-        groups = layout.split(cells[-1])[0] + 1
+        groups = len(np.unique(layout.split(cells)[0]))
         if groups * (layout.features + 1) * layout.clusters <= self.max_cells:
             return True
         uses = vectors.select("group", F.explode("features")).groupBy("group", "col").count()
         reachable = uses.agg(total(F.least("count", F.lit(layout.clusters)))).first()[0]
         return reachable + len(cells) <= self.max_cells
 
-    def _seeds(self, vectors: DataFrame, layout: Layout) -> Centroids:
-        """K-means++ among a few distinct vectors per group, drawn in proportion to their copies."""
-        seed = self.seed
-        to_nine_decimals = F.transform("weights", lambda weight: F.rint(weight * 1e9))
-        fingerprint = F.xxhash64(F.lit(seed), "features", to_nine_decimals).alias("fingerprint")
-        uniform = (F.shiftrightunsigned("fingerprint", 12) + 0.5) / 2.0**52
-        distinct = vectors.groupBy("group", fingerprint).agg(
-            F.min("seq").alias("seq"), F.count("*").alias("copies")
-        )
-        order = [-F.log(uniform) / F.col("copies"), F.col("fingerprint")]
-        drawn = top_per_group(distinct, ["group"], order, _SEED_CANDIDATES_PER_CLUSTER * self.k)
-
-        def choose(candidates: pa.Table) -> pa.Table:
-            ranked = candidates.sort_by("rank_no")
-            block = sparse_blocks.pack(layout, *(ranked[n].combine_chunks() for n in _VECTOR))
-            return pa.table(sparse_blocks.choose_seeds(layout, block, seed), ["cell", "value"])
-
-        candidates = vectors.join(materialize(drawn.select("seq", "rank_no")), "seq")
-        by_group = candidates.select(*_VECTOR, "rank_no").groupBy("group")
-        return Centroids.from_cells(by_group.applyInArrow(choose, CELL_SCHEMA), layout, self.max_cells)
-
 
 @contextmanager
 def _broadcast_steps(vectors: DataFrame, layout: Layout, max_cells: int) -> Iterator[Step]:
-    """Iterations that send the centroids to cached blocks of vectors."""
+    """Iterations that send the centroids to cached blocks of vectors.
+
+    Tasks keep no state: they find a vector's earlier cluster again from the earlier centroids.
+    """
     blocks = _pack(vectors, layout).persist()
 
     def step(current: Centroids, previous: Centroids | None) -> tuple[Centroids, float]:
-        now, before = current.scorer, previous and previous.scorer
+        scorers = [centroids.scorer for centroids in (current, previous) if centroids]
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def find_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
-                    block = sparse_blocks.from_row(batch, row)
-                    earlier = before and before.value
-                    sums = sparse_blocks.cluster_sums(layout, block, now.value, earlier)
-                    yield pa.record_batch(list(sums), ["cell", "value"])
-
-        sums = blocks.mapInArrow(add_up, CELL_SCHEMA)
-        if many_sums:
-            sums = sums.groupBy("cell").agg(F.sum("value"))
-        fetched = tuple(column.to_numpy() for column in sums.toArrow().columns)
-        means, moved = sparse_blocks.next_centroids(layout, fetched, current.cells)
-        if before:
-            before.unpersist()
+                    block = Block.from_row(batch, row)
+                    clusters = sparse_blocks.nearest(layout, block, *(s.value for s in scorers))
+                    changed = sparse_blocks.changes(layout, block, *clusters)
+                    yield pa.record_batch(list(changed), ["cell", "value"])
+
+        changes = blocks.mapInArrow(find_changes, CELL_SCHEMA)
+        if most_changes > max_cells:
+            changes = changes.groupBy("cell").agg(F.sum("value"))
+        fetched = tuple(column.to_numpy() for column in changes.toArrow().columns)
+        cells, values = current.cells
+        if not previous:
+            values = np.where(layout.split(cells)[1] == CONSTANT_FEATURE, 0.0, values)
+        means, moved = sparse_blocks.apply_changes(layout, (cells, values), fetched)
         return Centroids(current.spark, layout, means), moved
 
     try:
-        per_block = F.least(F.length("keys") / 8 * layout.clusters, F.length("weights") / 8)
-        many_sums = blocks.agg(total(per_block)).first()[0] > max_cells
+        per_block = F.least(F.length("keys") / 8 * layout.clusters, F.length("weights") / 8 * 2)
+        most_changes = blocks.agg(total(per_block)).first()[0]
         yield step
     finally:
         blocks.unpersist()
@@ -161,22 +215,19 @@ def _join_steps(vectors: DataFrame, layout: Layout, max_cells: int) -> Iterator[
     assignments: list[DataFrame] = []
 
     def step(current: Centroids, previous: Centroids | None) -> tuple[Centroids, float]:
-        assigned = materialize(current.assign(vectors.select("seq", *_VECTOR)))
-        moved = 0.0
-        if previous:
-            earlier = assignments.pop()
-            both = assigned.join(earlier.select("seq", F.col("cluster").alias("earlier")), "seq")
-            differs = (F.col("cluster") != F.col("earlier")).cast("int")
-            shares = both.groupBy("group").agg(F.avg(differs).alias("share"))
-            moved = shares.agg(F.max("share")).first()[0] or 0.0
-            discard(earlier)
-        assignments.append(assigned)
-
-        means = cluster_means(assigned).select(*current.table.columns)
-        constant = F.col("feature") == CONSTANT_FEATURE
-        idle = current.table.join(means.filter(constant), ["group", "cluster"], "left_anti")
-        kept = idle.withColumn("weight", F.when(constant, 0.0).otherwise(F.col("weight")))
-        return Centroids.from_weights(means.unionByName(kept), layout, max_cells), moved
+        with scratch_scope() as scope:
+            assigned = materialize(current.assign(vectors.select("seq", *VECTOR_COLUMNS)))
+            moved = _largest_moved_share(assigned, assignments[0]) if previous else 1.0
+
+            means = cluster_means(assigned).select(*current.table.columns)
+            constant = F.col("feature") == CONSTANT_FEATURE
+            idle = current.table.join(means.filter(constant), ["group", "cluster"], "left_anti")
+            kept = idle.withColumn("weight", F.when(constant, 0.0).otherwise(F.col("weight")))
+            following = Centroids.from_weights(means.unionByName(kept), layout, max_cells)
+            scope.keep(assigned, following.cells)
+        discard(*assignments)
+        assignments[:] = [assigned]
+        return following, moved
 
     try:
         yield step
@@ -184,11 +235,18 @@ def _join_steps(vectors: DataFrame, layout: Layout, max_cells: int) -> Iterator[
         discard(*assignments)
 
 
+def _largest_moved_share(assigned: DataFrame, earlier: DataFrame) -> float:
+    both = assigned.join(earlier.select("seq", F.col("cluster").alias("earlier")), "seq")
+    moved = (F.col("cluster") != F.col("earlier")).cast("int")
+    shares = both.groupBy("group").agg(F.avg(moved).alias("share"))
+    return shares.agg(F.max("share")).first()[0] or 0.0
+
+
 def _pack(vectors: DataFrame, layout: Layout) -> DataFrame:
-    """The vectors as rows of ``sparse_blocks.to_row``, each of about ``_BLOCK_BYTES``."""
+    """The vectors as rows of ``Block.to_row``, each of about ``_BLOCK_BYTES``."""
 
     def as_row(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        return sparse_blocks.to_row(sparse_blocks.pack(layout, *pa.concat_batches(batches).columns))
+        return Block.pack(layout, *pa.concat_batches(batches).columns).to_row()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -201,4 +259,4 @@ def _pack(vectors: DataFrame, layout: Layout) -> DataFrame:
             yield as_row(waiting)
 
     schema = ", ".join(f"{name} binary" for name in Block._fields)
-    return vectors.select(*_VECTOR).mapInArrow(pack, schema)
+    return vectors.select(*VECTOR_COLUMNS).mapInArrow(pack, schema)

@@ -24,8 +24,10 @@ def missing_data(typed: DataFrame, target_pct: float = MISSING_TARGET_PCT) -> Da
     Each group of copies carries enough figures to stand for all its rows in the first stage.
     """
     varying = ("date", "source")
+    # Only a value's presence matters, and Spark aggregates a flag without the sort that text needs.
+    flagged = typed.withColumns({name: F.when(F.col(name).isNotNull(), True) for name in varying})
     firsts = deduplicate(
-        typed, **{f"without_{name}": F.count_if(F.col(name).isNull()) for name in varying}
+        flagged, **{f"without_{name}": F.count_if(F.col(name).isNull()) for name in varying}
     )
 
     def stage(label: str, rows: Column, **missing: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlytics.functions.numbers import count_text, percent, percent_text, rounded_mean, total
+from reviewlytics.functions.ratings import STARS, is_rated
 from reviewlytics.operators.frames import top_per_group
 from reviewlytics.schemas import LABELS, NEGATIVE, NEUTRAL, POSITIVE
 
@@ -84,14 +85,34 @@ def sentiment_counts(tallies: DataFrame, banks: DataFrame) -> DataFrame:
 def top_negative_topics(tallies: DataFrame, limit: int = TOP_TOPICS) -> DataFrame:
     """The topics with the most negative reviews, over all banks, known or not."""
     order = _largest_first("topic_label")
-    top = _negative(tallies).groupBy("topic_label").agg(_count()).orderBy(*order).limit(limit)
+    negative = tallies.filter(F.col("sentiment_label") == NEGATIVE)
+    top = negative.groupBy("topic_label").agg(_count()).orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
 
 
-def pain_points(tallies: DataFrame, banks: DataFrame, limit: int = TOP_TOPICS) -> DataFrame:
-    """Each bank's main complaint topics. ``lift`` compares their share with that at all banks."""
+def star_distribution(tallies: DataFrame, banks: DataFrame) -> DataFrame:
+    """Each bank's count and share of one to five stars, from tallies by bank and ``rating``."""
+    count, rating = F.col("review_count"), F.col("rating")
+    cells = [
+        F.struct(F.lit(stars).alias("rating"), total(count, rating == stars).alias("review_count"))
+        for stars in STARS
+    ]
+    per_bank = tallies.filter(is_rated(rating)).groupBy("bank_id")
+    spreads = per_bank.agg(F.array(*cells).alias("cells"), F.sum(count).alias("rated"))
+    bars = with_bank_name(spreads, banks).select("bank_name", F.inline("cells"), "rated")
+    return bars.withColumn("share_pct", percent(count, F.col("rated"))).drop("rated")
+
+
+def main_topics(
+    tallies: DataFrame, banks: DataFrame, label: str, limit: int = TOP_TOPICS
+) -> DataFrame:
+    """Each bank's commonest topics among its reviews with one sentiment ``label``.
+
+    ``lift`` is a topic's share at the bank over its share at all banks together.
+    """
     count = F.col("review_count")
-    cells = with_bank_name(_negative(tallies).groupBy("bank_id", "topic_label").agg(_count()), banks)
+    labelled = tallies.filter(F.col("sentiment_label") == label)
+    cells = with_bank_name(labelled.groupBy("bank_id", "topic_label").agg(_count()), banks)
     cells = cells.withColumn("of_topic", F.sum(count).over(Window.partitionBy("topic_label")))
     cells = cells.withColumn("of_bank", F.sum(count).over(Window.partitionBy("bank_name")))
     top = top_per_group(cells, ["bank_name"], _largest_first("topic_label"), limit)
@@ -158,10 +179,6 @@ def _ranked_banks(tallies: DataFrame, banks: DataFrame, *figures: Column) -> Dat
     return named.select("bank_name", rank.alias("rank_no"), *named.columns[1:])
 
 
-def _negative(tallies: DataFrame) -> DataFrame:
-    return tallies.filter(F.col("sentiment_label") == NEGATIVE)
-
-
 def _largest_first(name: str) -> list[Column]:
     return [F.desc("review_count"), F.asc_nulls_last(name)]
 

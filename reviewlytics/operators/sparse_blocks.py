@@ -1,8 +1,11 @@
 """The arithmetic that one clustering task does on its share of the sparse vectors.
 
-Every vector gets a leading constant feature of weight 1. Summed over a cluster it counts the
-members, and against minus half a centroid's squared length it turns a dot product into a
-distance ranking.
+Two conventions keep all of it in flat arrays:
+
+- A (group, feature, cluster) triple is numbered as one *cell*; see ``Layout``. Centroids are the
+  values of their non-zero cells.
+- Every vector gets a leading *constant feature* of weight 1. Summed over a cluster it counts the
+  members, so a centroid's cell for that feature holds its member count.
 """
 
 import sys
@@ -17,6 +20,12 @@ CONSTANT_FEATURE = -1
 # Squared distances this close to the least are tied, and the lowest cluster wins.
 TIE = 1e-9
 
+# What rounding may leave of a sum after all its terms were taken out again.
+_RESIDUE = 1e-10
+
+# Cell numbers and their values.
+Cells = tuple[np.ndarray, np.ndarray]
+
 
 class Layout(NamedTuple):
     """Numbers each (group, feature, cluster) as one cell. Works on arrays and on columns."""
@@ -26,7 +35,7 @@ class Layout(NamedTuple):
 
     def key(self, group, feature):
         """The number of a feature within a group."""
-        return group * (self.features + 1) + feature + 1
+        return group * (self.features + 1) + feature - CONSTANT_FEATURE
 
     def cell(self, key, cluster):
         """The number of a key within a cluster."""
@@ -36,139 +45,193 @@ class Layout(NamedTuple):
         """The group, feature and cluster of a cell."""
         key, cluster = divide(cell, self.clusters)
         group, shifted = divide(key, self.features + 1)
-        return group, shifted - 1, cluster
+        return group, shifted + CONSTANT_FEATURE, cluster
 
 
 class Block(NamedTuple):
-    """Vectors laid end to end: each begins at its ``starts``, and ``slots`` point into ``keys``."""
+    """Sparse vectors with their entries laid end to end.
+
+    Attributes:
+        keys: The distinct ``Layout.key`` values of all entries, ascending.
+        slots: For each entry, the place of its key in ``keys``.
+        weights: For each entry, its weight.
+        starts: For each vector, the place of its first entry, which is the constant feature.
+    """
 
     keys: np.ndarray
     slots: np.ndarray
     weights: np.ndarray
     starts: np.ndarray
 
-
-_BLOCK_TYPES = Block(np.int64, np.int32, np.float64, np.int64)
-
-# Ascending cell numbers and their values.
-Cells = tuple[np.ndarray, np.ndarray]
-
-
-def pack(layout: Layout, groups: pa.Array, features: pa.Array, weights: pa.Array) -> Block:
-    """A block from the three Arrow columns of some vectors."""
-    lengths = features.value_lengths().to_numpy().astype(np.int64)
-    firsts = np.cumsum(lengths) - lengths
-    every_feature = np.insert(features.flatten().to_numpy(), firsts, CONSTANT_FEATURE)
-    every_group = np.repeat(groups.to_numpy().astype(np.int64), lengths + 1)
-    keys, slots = np.unique(layout.key(every_group, every_feature), return_inverse=True)
-    every_weight = np.insert(weights.flatten().to_numpy(), firsts, 1.0)
-    return Block(keys, slots.astype(np.int32), every_weight, firsts + np.arange(len(firsts)))
-
-
-def to_row(block: Block) -> pa.RecordBatch:
-    """A block as one row of binary columns, which Spark caches and hands back without parsing."""
-    return pa.record_batch({name: [part.tobytes()] for name, part in block._asdict().items()})
-
-
-def from_row(batch: pa.RecordBatch, row: int) -> Block:
-    """The inverse of ``to_row``."""
-    buffers = (batch[name][row].as_buffer() for name in Block._fields)
-    return Block(*map(np.frombuffer, buffers, _BLOCK_TYPES))
+    @classmethod
+    def pack(cls, layout: Layout, groups: pa.Array, features: pa.Array, weights: pa.Array):
+        """A block from the three Arrow columns of some vectors."""
+        sizes = features.value_lengths().to_numpy().astype(np.int64)
+        firsts = np.cumsum(sizes) - sizes
+        every_feature = np.insert(features.flatten().to_numpy(), firsts, CONSTANT_FEATURE)
+        every_group = np.repeat(groups.to_numpy().astype(np.int64), sizes + 1)
+        distinct = pa.array(layout.key(every_group, every_feature)).dictionary_encode()
+        keys, ranks = np.unique(distinct.dictionary, return_inverse=True)
+        slots = ranks.astype(np.int32)[distinct.indices.to_numpy()]
+        every_weight = np.insert(weights.flatten().to_numpy(), firsts, 1.0)
+        return cls(keys, slots, every_weight, firsts + np.arange(len(firsts)))
+
+    @classmethod
+    def from_row(cls, batch: pa.RecordBatch, row: int):
+        """The inverse of ``to_row``."""
+        buffers = (batch[name][row].as_buffer() for name in cls._fields)
+        return cls(*map(np.frombuffer, buffers, (np.int64, np.int32, np.float64, np.int64)))
+
+    def to_row(self) -> pa.RecordBatch:
+        """One row of binary columns, which Spark caches and hands back without parsing."""
+        return pa.record_batch({name: [part.tobytes()] for name, part in self._asdict().items()})
+
+    def sizes(self) -> np.ndarray:
+        """The number of entries of each vector."""
+        return np.diff(self.starts, append=len(self.slots))
+
+    def squared_lengths(self) -> np.ndarray:
+        """The squared length of each vector, without the constant feature."""
+        return np.add.reduceat(self.weights * self.weights, self.starts) - 1.0
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a matrix that has a row per key. Vectors of one size go together."""
+        sizes = self.sizes()
+        by_size = np.argsort(sizes)
+        product = np.empty((len(sizes), matrix.shape[1]))
+        for alike in np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1):
+            entries = self.starts[alike, None] + np.arange(sizes[alike[0]])
+            rows = matrix.take(self.slots.take(entries), axis=0)
+            product[alike] = (self.weights.take(entries)[:, None] @ rows)[:, 0]
+        return product
 
 
 def as_scorer(layout: Layout, centroids: Cells) -> Cells:
-    """Centroids with minus half their squared length in place of their member count."""
+    """Centroids c in the form whose product with a vector x is |c|² - 2 x·c, or |x - c|² - |x|²."""
     cells, values = centroids
     owners, constant = _owners(layout, cells)
-    halves = np.bincount(owners, np.where(constant, 0.0, values * values)) / -2
-    return cells, np.where(constant, halves[owners], values)
+    squared_lengths = np.bincount(owners, np.where(constant, 0.0, values * values))
+    return cells, np.where(constant, squared_lengths[owners], -2 * values)
 
 
 def distances(layout: Layout, block: Block, scorer: Cells) -> np.ndarray:
-    """Squared distances, clusters by vectors; infinite for a cluster that the group lacks."""
-    cells, values = scorer
-    wanted = layout.cell(block.keys, np.arange(layout.clusters)[:, None])
-    found = np.searchsorted(cells, wanted).clip(max=len(cells) - 1)
-    absent = np.where(block.keys % (layout.features + 1) == 0, -np.inf, 0.0)
-    matrix = np.where(cells[found] == wanted, values[found], absent)
-    slots = block.slots.astype(np.intp)
-    scores = [np.add.reduceat(row.take(slots) * block.weights, block.starts) for row in matrix]
-    return _squared_lengths(block) - 2 * np.array(scores)
+    """Squared distances, vectors by clusters; infinite for a cluster that the group lacks."""
+    scores = block.times(_dense_rows(layout, block, scorer))
+    return (block.squared_lengths()[:, None] + scores).clip(min=0.0)
 
 
-def nearest(layout: Layout, block: Block, scorer: Cells) -> np.ndarray:
-    """The nearest cluster of each vector."""
-    squared = distances(layout, block, scorer)
-    return (squared <= squared.min(axis=0) + TIE).argmax(axis=0)
+def nearest(layout: Layout, block: Block, *scorers: Cells) -> np.ndarray:
+    """For each of the scorers, the nearest cluster of every vector."""
+    matrix = np.hstack([_dense_rows(layout, block, scorer) for scorer in scorers])
+    scores = block.times(matrix).T.copy().reshape(len(scorers), layout.clusters, -1)
+    return (scores <= scores.min(axis=1, keepdims=True) + TIE).argmax(axis=1)
 
 
-def cluster_sums(layout: Layout, block: Block, current: Cells, previous: Cells | None) -> Cells:
-    """The block's sums per cell under the ``current`` centroids.
+def changes(layout: Layout, block: Block, now: np.ndarray, before: np.ndarray | None = None) -> Cells:
+    """How the sum in each cell changes as vectors move to the clusters ``now``.
 
-    Cell ``-1 - group`` counts the group's vectors that ``previous`` had put elsewhere.
+    The extra cell ``-1 - group`` counts the vectors of the group that moved.
     """
-    chosen = nearest(layout, block, current)
-    each_entry = np.repeat(chosen, np.diff(block.starts, append=len(block.slots)))
-    sums = np.bincount(layout.cell(block.slots.astype(np.int64), each_entry), block.weights)
-    filled = np.flatnonzero(sums)
-    slots, clusters = np.divmod(filled, layout.clusters)
-
-    earlier = chosen if previous is None else nearest(layout, block, previous)
-    movers = block.keys[block.slots[block.starts[chosen != earlier]]] // (layout.features + 1)
+    sizes = block.sizes()
+    moved = np.full(len(now), True) if before is None else now != before
+    entries = np.repeat(moved, sizes)
+    slots, weights = block.slots[entries].astype(np.int64), block.weights[entries]
+
+    def sums(clusters: np.ndarray) -> np.ndarray:
+        places = layout.cell(slots, np.repeat(clusters[moved], sizes[moved]))
+        return np.bincount(places, weights, len(block.keys) * layout.clusters).astype(np.float64)
+
+    change = sums(now) if before is None else sums(now) - sums(before)
+    changed = np.flatnonzero(change)
+    cells = layout.cell(block.keys[changed // layout.clusters], changed % layout.clusters)
+    movers = block.keys[block.slots[block.starts[moved]]] // (layout.features + 1)
     groups, moves = np.unique(movers, return_counts=True)
-    cells = layout.cell(block.keys[slots], clusters)
-    return np.append(cells, -1 - groups), np.append(sums[filled], moves)
+    return np.append(cells, -1 - groups), np.append(change[changed], moves)
 
 
-def next_centroids(layout: Layout, partial_sums: Cells, old: Cells) -> tuple[Cells, float]:
-    """The means from all ``cluster_sums``, and the largest share of any group that moved.
+def apply_changes(layout: Layout, centroids: Cells, changed: Cells) -> tuple[Cells, float]:
+    """The means after all ``changes``, and the largest share of any group that moved.
 
-    A cluster without members keeps its ``old`` weights.
+    A cluster that has no members keeps its weights.
     """
-    cells, places = np.unique(partial_sums[0], return_inverse=True)
-    sums = np.bincount(places, partial_sums[1])
-    moved_groups, moves = -1 - cells[cells < 0], sums[cells < 0]
-    cells, sums = cells[cells >= 0], sums[cells >= 0]
+    old_cells, old_values = centroids
+    old_owners, old_constant = _owners(layout, old_cells)
+    old_members = np.bincount(old_owners, old_values * old_constant)
+    old_sums = np.where(old_constant, old_values, old_values * old_members[old_owners])
 
+    is_sum = changed[0] >= 0
+    cells, sums = _add_up((old_cells, old_sums), (changed[0][is_sum], changed[1][is_sum]))
     owners, constant = _owners(layout, cells)
-    old_owners, old_constant = _owners(layout, old[0])
-    members = np.bincount(owners[constant], sums[constant], minlength=old_owners.max() + 1)
-    group_sizes = np.bincount(owners[constant] // layout.clusters, sums[constant])
-    idle = members[old_owners] == 0
-    means = np.where(constant, sums, sums / members[owners])
-    cells = np.append(cells, old[0][idle])
-    values = np.append(means, np.where(old_constant, 0.0, old[1])[idle])
-    order = np.argsort(cells, kind="stable")
-    return (cells[order], values[order]), (moves / group_sizes[moved_groups]).max(initial=0.0)
-
-
-def choose_seeds(layout: Layout, block: Block, seed: int) -> Cells:
-    """Greedy k-means++ over a few distinct vectors of one group."""
+    members = np.bincount(owners, sums * constant)
+    filled = constant | ((np.abs(sums) > _RESIDUE) & (members[owners] > 0))
+    means = np.where(constant, sums, sums / members[owners].clip(min=1))
+    idle = ~old_constant & (members[old_owners] == 0)
+
+    group_sizes = np.bincount(np.arange(len(members)) // layout.clusters, members)
+    moves = np.bincount(-1 - changed[0][~is_sum], changed[1][~is_sum], len(group_sizes))
+    updated = _add_up((cells[filled], means[filled]), (old_cells[idle], old_values[idle]))
+    return updated, float((moves / group_sizes.clip(min=1)).max())
+
+
+def cluster_block(
+    layout: Layout, block: Block, seed: int, max_iterations: int, tolerance: float
+) -> tuple[np.ndarray, Cells]:
+    """K-means on one group's vectors in memory: the cluster of each, and the clusters' means."""
+    clusters = _seed_clusters(layout, block, seed)
+    nothing = layout.cell(block.keys[0], np.unique(clusters))
+    means, _ = apply_changes(layout, (nothing, 0.0 * nothing), changes(layout, block, clusters))
+    for _ in range(max_iterations - 1):
+        (following,) = nearest(layout, block, as_scorer(layout, means))
+        if np.mean(following != clusters) <= tolerance:
+            break
+        means, _ = apply_changes(layout, means, changes(layout, block, following, clusters))
+        clusters = following
+    return clusters, means
+
+
+def _seed_clusters(layout: Layout, block: Block, seed: int) -> np.ndarray:
+    """Each vector's nearest seed under greedy k-means++. Equal vectors give one seed at most."""
     random = np.random.default_rng(seed)
-    count, lengths = len(block.starts), _squared_lengths(block)
-    spans = [slice(*ends) for ends in zip(block.starts, [*block.starts[1:], len(block.slots)])]
-
-    def distances_from(vector: int) -> np.ndarray:
-        dense = np.zeros(len(block.keys))
-        dense[block.slots[spans[vector]][1:]] = block.weights[spans[vector]][1:]
-        dots = np.add.reduceat(dense[block.slots] * block.weights, block.starts)
-        return (lengths + lengths[vector] - 2 * dots).clip(min=TIE)
-
-    picked = [random.integers(count)]
-    gaps = distances_from(picked[0])
-    while len(picked) < min(count, layout.clusters):
-        gaps[picked] = 0.0
-        trials = random.choice(count, 2 + int(np.log(layout.clusters)), p=gaps / gaps.sum())
-        outcomes = [np.minimum(gaps, distances_from(trial)) for trial in trials]
-        best = int(np.argmin([outcome.sum() for outcome in outcomes]))
-        picked.append(trials[best])
-        gaps = outcomes[best]
-    cells = [layout.cell(block.keys[block.slots[spans[v]]], n) for n, v in enumerate(picked)]
-    return np.concatenate(cells), np.concatenate([block.weights[spans[v]] for v in picked])
-
-
-def _squared_lengths(block: Block) -> np.ndarray:
-    return np.add.reduceat(block.weights * block.weights, block.starts) - 1.0
+    lengths, ends = block.squared_lengths(), block.starts + block.sizes()
+
+    def distances_from(vectors: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((len(block.keys), len(vectors)))
+        for column, vector in enumerate(vectors):
+            entries = slice(block.starts[vector] + 1, ends[vector])
+            matrix[block.slots[entries], column] = block.weights[entries]
+        squared = lengths[:, None] + lengths[vectors] - 2 * block.times(matrix)
+        return np.where(squared > TIE, squared, 0.0)
+
+    clusters = np.zeros(len(lengths), dtype=np.int64)
+    gaps = distances_from(random.integers(len(lengths), size=1))[:, 0]
+    for cluster in range(1, layout.clusters):
+        if not gaps.any():
+            break
+        trials = random.choice(len(gaps), 2 + int(np.log(layout.clusters)), p=gaps / gaps.sum())
+        outcomes = np.minimum(gaps[:, None], distances_from(trials))
+        best = outcomes[:, outcomes.sum(axis=0).round(6).argmin()]
+        clusters[best < gaps - TIE] = cluster
+        gaps = best
+    return clusters
+
+
+def _dense_rows(layout: Layout, block: Block, scorer: Cells) -> np.ndarray:
+    """The scorer's values for the block's keys, as a matrix of keys by clusters."""
+    keys, clusters = np.divmod(scorer[0], layout.clusters)
+    slots = np.searchsorted(block.keys, keys).clip(max=len(block.keys) - 1)
+    used = block.keys[slots] == keys
+    matrix = np.zeros((len(block.keys), layout.clusters))
+    matrix[np.unique(block.slots[block.starts])] = np.inf
+    matrix[slots[used], clusters[used]] = scorer[1][used]
+    return matrix
+
+
+def _add_up(*parts: Cells) -> Cells:
+    """The sum per cell, in ascending order of cells."""
+    cells, values = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    return cells[order[firsts]], np.add.reduceat(values[order], firsts)
 
 
 def _owners(layout: Layout, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -91,40 +91,47 @@ class Themes:
 
 @dataclass(frozen=True)
 class FittedTopics:
-    """``members`` gives each ``seq`` a group and cluster; ``keywords`` names the clusters."""
+    """The outcome of ``fit_topics``.
+
+    Attributes:
+        members: The ``topic_cluster`` and ``topic_label`` of each ``seq``.
+        keywords: The topics as ``name_topics`` describes them.
+        themes: The topics' means, with which new reviews can be tagged.
+        iterations: The passes that k-means took.
+    """
 
     members: DataFrame
     keywords: DataFrame
+    themes: Themes
     iterations: int
 
-    def label(self, documents: DataFrame) -> DataFrame:
-        """Add ``topic_cluster`` and ``topic_label`` to the documents that were clustered."""
-        names = self.keywords.select("group", "topic_cluster", "topic_label")
-        labelled = self.members.join(names, ["group", "topic_cluster"]).drop("group")
-        return documents.join(labelled, "seq")
-
-
-def fit_topics(corpus: Corpus, kmeans: KMeans = KMeans(), by: str | None = None) -> FittedTopics:
-    """Cluster the corpus as a whole, or separately for each value of the column ``by``."""
-    if by is None:
-        vectors = corpus.vectors()
-    else:
-        values = corpus.documents.select(F.col(by).alias("value")).distinct()
-        groups = number_rows(values, ["value"], "group")
-        grouped = corpus.documents.join(groups, F.col(by).eqNullSafe(F.col("value")))
-        vectors = corpus.vocabulary.vectors(grouped, ["seq", "group"])
-    vectors = materialize(vectors)
-    clustering = kmeans.fit(vectors, corpus.vocabulary.size)
 
-    means = clustering.means.table.withColumnRenamed("cluster", "topic_cluster")
-    assigned = clustering.assigner.assign(vectors)
+def fit_topics(corpus: Corpus, kmeans: KMeans = KMeans()) -> FittedTopics:
+    """Cluster the whole corpus into topics, and name them."""
+    vectors = materialize(corpus.vectors())
+    clustering = kmeans.fit(vectors, corpus.vocabulary.size)
+    keywords = materialize(name_topics(_as_topics(clustering.means.table), corpus.vocabulary))
+    members = _with_labels(_as_topics(clustering.assigner.assign(vectors)), keywords)
     return FittedTopics(
-        assigned.select("seq", "group", F.col("cluster").alias("topic_cluster")),
-        materialize(name_topics(means, corpus.vocabulary)),
+        members.select("seq", "topic_cluster", "topic_label"),
+        keywords,
+        Themes(corpus.vocabulary, clustering.means, range(kmeans.k)),
         clustering.iterations,
     )
 
 
+def fit_topics_per_group(corpus: Corpus, by: str, kmeans: KMeans = KMeans()) -> DataFrame:
+    """Each document's topic among those fitted to the documents with its value of ``by``."""
+    value = F.col("value")
+    groups = number_rows(corpus.documents.select(F.col(by).alias("value")).distinct(), [value], "group")
+    grouped = corpus.documents.join(groups, F.col(by).eqNullSafe(value))
+    vectors = materialize(corpus.vocabulary.vectors(grouped, ["seq", by, "group"]))
+    assigned = materialize(kmeans.cluster_groups(vectors, corpus.vocabulary.size))
+    keywords = materialize(name_topics(_as_topics(cluster_means(assigned)), corpus.vocabulary))
+    labelled = _with_labels(_as_topics(assigned), keywords)
+    return labelled.select("seq", by, "topic_cluster", "topic_label")
+
+
 def with_terms(weights: DataFrame, vocabulary: Vocabulary, how: str = "inner") -> DataFrame:
     """Add the ``term`` that each row's ``feature`` stands for."""
     terms = vocabulary.terms.select(F.col("term_index").alias("feature"), "term")
@@ -212,6 +219,15 @@ def scorecard(assigned: DataFrame) -> DataFrame:
     return cells.withColumn("share_pct", percent(F.col("review_count"), bank_total))
 
 
+def _as_topics(clustered: DataFrame) -> DataFrame:
+    return clustered.withColumnRenamed("cluster", "topic_cluster")
+
+
+def _with_labels(assigned: DataFrame, keywords: DataFrame) -> DataFrame:
+    topic = ["group", "topic_cluster"]
+    return assigned.join(keywords.select(*topic, "topic_label"), topic)
+
+
 def _per_cluster(clusters: DataFrame, column: str, themes: Themes) -> Column:
     """A column of a frame with one row per theme, as a constant array indexed by cluster."""
     values = dict(clusters.select("cluster", column).collect())

@@ -70,6 +70,7 @@ def _fit_with_broadcast(
         standardization=False,
         solver="l-bfgs",
         maxIter=_MAX_ITERATIONS,
+        tol=_RELATIVE_LOSS_GAP / 10,
     )
     features = ml_vector(size, F.col("features"), F.col("weights"))
     model = regression.fit(rows.withColumn("features", features))

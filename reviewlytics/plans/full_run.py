@@ -131,7 +131,10 @@ class FullRun:
         return stages.run_topics(self.spark, scored, *word_lists, output, keywords).figures
 
     def _load(self, _output: str) -> dict:
+        # A label made of very long keywords must not fail the run; the keyword JSON has it whole.
+        label = F.left("topic_label", F.lit(schemas.REVIEW_WIDTHS["topic_label"]))
         analyzed = read_analyzed_reviews(self.spark, self.output("topics"))
+        analyzed = analyzed.withColumn("topic_label", label)
         apps = read_input(self.spark, self.inputs.apps, schemas.APPS, "the app configuration")
         load_id = self._records("topics")[0]["attempt"]
         result = load_reviews(self.warehouse, analyzed, apps, load_id=load_id)

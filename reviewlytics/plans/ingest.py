@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,15 +47,12 @@ def ingest_reviews(
 ) -> IngestResult:
     """Collect landed Parquet records into a new folder of raw CSV, newest first within each bank.
 
-    ``sources`` may name one place per app or one for all. A missing source or an unreadable file
-    is reported and skipped. Nothing is written if no review was collected.
+    ``sources`` may name one place per app or one for all. A missing source, or a file that cannot
+    be read to its end, is reported and skipped. Nothing is written if no review was collected.
     """
-    present = [source for source in sources if files.exists(spark, source)]
-    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    records = reader.schema(schemas.STORE_REVIEWS).parquet(*present)
-    skipped = [source for source in sources if source not in present] + _silent_files(records)
+    records, skipped = _read_landed(spark, sources)
     for source in skipped:
-        log.warning("Skipped %s: it is missing or holds no readable record", source)
+        log.warning("Skipped %s: it is missing, empty or damaged", source)
 
     placed = records.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     reviews = ingest.collect_reviews(placed, apps, feed, keep=("place",))
@@ -69,11 +67,31 @@ def ingest_reviews(
     return IngestResult(reviews.drop("place"), per_bank, skipped)
 
 
-def _silent_files(records: DataFrame) -> list[str]:
-    """The files of a scan that deliver no row."""
-    delivered = records.select("_metadata.file_path").distinct().collect()
-    heard = {files.without_scheme(row.file_path) for row in delivered}
-    return sorted(name for name in records.inputFiles() if files.without_scheme(name) not in heard)
+def _read_landed(spark: SparkSession, sources: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The records of the sound files, and the sources and files that were left out."""
+    missing = [source for source in sources if not files.exists(spark, source)]
+    present = [source for source in sources if source not in missing]
+    sound, damaged = _try_files(spark, present)
+    reader = spark.read.schema(schemas.STORE_REVIEWS)
+    return reader.parquet(*(sound if damaged else present)), missing + damaged
+
+
+def _try_files(spark: SparkSession, sources: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The files that deliver as many whole records as their footer states, and the others.
+
+    Spark's tolerance for bad files would keep half of a file without a word, so it serves for
+    this trial only. The checksum is what makes the trial read every column.
+    """
+    lenient = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    trial = lenient.schema(schemas.STORE_REVIEWS).parquet(*sources)
+    per_file = trial.groupBy(F.col("_metadata.file_path").alias("file"))
+    delivered = per_file.agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64(*trial.columns)))
+    passed = per_file.count().join(delivered, ["file", "count"]).collect()
+    whole = {files.without_scheme(row.file) for row in passed}
+    sound, damaged = [], []
+    for name in sorted(trial.inputFiles()):
+        (sound if files.without_scheme(name) in whole else damaged).append(unquote(name))
+    return sound, damaged
 
 
 def import_exports(landed: DataFrame, output: str) -> DataFrame:

@@ -16,7 +16,7 @@ from reviewlytics.operators.sentiment_insights import label_shares
 from reviewlytics.operators.terms import Tokenizer
 from reviewlytics.operators.topics import Corpus, fit_topics
 from reviewlytics.operators.vocabulary import Pruning
-from reviewlytics.plans.models import write_keyword_document
+from reviewlytics.plans.models import save_themes, write_keyword_document
 from reviewlytics.sources.inputs import read_input, read_raw_reviews
 from reviewlytics.sources.outputs import save
 
@@ -85,8 +85,12 @@ def run_topics(
     keywords: str,
     kmeans: KMeans = KMeans(),
     pruning: Pruning = Pruning(),
+    model: str | None = None,
 ) -> StageResult:
-    """Cluster the scored reviews, save them with their topic, and write the keyword JSON."""
+    """Cluster the scored reviews, save them with their topic, and write the keyword JSON.
+
+    With ``model``, the themes are saved in that folder for tagging later reviews.
+    """
     reviews = read_input(spark, scored, schemas.SCORED_REVIEWS, "the scored reviews")
     tokenizer = Tokenizer(
         read_input(spark, stop_words, schemas.STOP_WORDS, "the stop words"),
@@ -95,7 +99,9 @@ def run_topics(
     corpus = Corpus.build(reviews, tokenizer, pruning=pruning)
     topics = fit_topics(corpus, kmeans)
     write_keyword_document(topics.keywords, keywords, kmeans.k, pruning)
-    saved = save(topics.label(reviews).select(*schemas.THEMED_REVIEWS.names), output)
+    if model:
+        save_themes(topics.themes, model)
+    saved = save(reviews.join(topics.members, "seq"), output)
 
     figures = {
         "reviews": corpus.documents.count(),

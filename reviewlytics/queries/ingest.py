@@ -43,6 +43,11 @@ def merge_refetched_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return current.read()
 
 
+def review_edit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Count per app the customers who later raised or lowered their stars: who was won back."""
+    return ingest.edit_outcomes(Tables(spark, folder)["store_reviews"])
+
+
 def audit_review_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Find the CSV exports that are empty, broken, ambiguous or short of a column."""
     return exports.audit(spread(Tables(spark, folder)["review_exports"], "file_id"))

@@ -36,4 +36,14 @@ QUALIFY row_number() OVER (
     PARTITION BY store_id ORDER BY fetched_at DESC, posted_at DESC NULLS LAST,
         score DESC NULLS LAST, content DESC NULLS LAST, app_id DESC) = 1"""
 
+EDIT_OUTCOMES = """
+SELECT app_id, count(*) AS review_count, count(*) FILTER (change > 0) AS raised_count,
+       count(*) FILTER (change < 0) AS lowered_count, avg(nullif(change, 0)) AS mean_change
+FROM (SELECT app_id, score - first(score) OVER history AS change
+      FROM store_reviews WHERE score BETWEEN 1 AND 5
+      WINDOW history AS (
+          PARTITION BY store_id ORDER BY fetched_at, posted_at NULLS FIRST, score, app_id)
+      QUALIFY lead(store_id) OVER history IS NULL)
+GROUP BY app_id"""
+
 HANDED_OVER_REVIEWS = f"WITH {TYPED} SELECT seq, review, rating, date, bank, source FROM typed"

@@ -71,16 +71,27 @@ SELECT 4, rank_no, format('| {{}} | {{}} | {{:,}} |', rank_no,
                           replace(coalesce(topic_label, 'None'), '|', '\|'), review_count)
 FROM ({TOP_NEGATIVE_TOPICS})"""
 
-PAIN_POINTS = """
+_MAIN_TOPICS = """
 SELECT bank_name, row_number() OVER (
            PARTITION BY bank_name ORDER BY count(*) DESC, topic_label NULLS LAST
        )::INTEGER AS rank_no, topic_label, count(*) AS review_count,
        100.0::DOUBLE * count(*) / sum(count(*)) OVER (PARTITION BY bank_name) AS share_pct,
        share_pct / (100.0::DOUBLE * sum(count(*)) OVER (PARTITION BY topic_label)
                     / sum(count(*)) OVER ()) AS lift
-FROM stored_reviews JOIN banks USING (bank_id) WHERE sentiment_label = 'NEGATIVE'
+FROM stored_reviews JOIN banks USING (bank_id) WHERE sentiment_label = '{label}'
 GROUP BY bank_name, topic_label QUALIFY rank_no <= 5"""
 
+PAIN_POINTS = _MAIN_TOPICS.format(label="NEGATIVE")
+
+PRAISED_TOPICS = _MAIN_TOPICS.format(label="POSITIVE")
+
+STAR_DISTRIBUTION = """
+SELECT bank_name, stars AS rating, count(*) FILTER (given = stars) AS review_count,
+       100.0::DOUBLE * review_count / count(*) AS share_pct
+FROM (SELECT bank_name, rating AS given, unnest([1, 2, 3, 4, 5]) AS stars
+      FROM stored_reviews JOIN banks USING (bank_id) WHERE rating BETWEEN 1 AND 5)
+GROUP BY bank_name, stars"""
+
 DASHBOARD_CUBE = f"""
 SELECT grouping(bank_name, review_month, sentiment_label, topic_label)::INTEGER AS rolled_up,
        bank_name, review_month, sentiment_label, topic_label, count(*) AS review_count,

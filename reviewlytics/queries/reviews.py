@@ -1,7 +1,5 @@
 """The stages of the raw reviews, and other starting points that many queries share."""
 
-from dataclasses import fields
-
 from pyspark.sql import DataFrame
 
 from reviewlytics.operators import cleaning
@@ -56,7 +54,13 @@ class ReviewTables(Tables):
             reviews=self.path("stored_reviews") if reviews else None,
         )
 
-    def new_run(self) -> FullRun:
-        """A run over the folder's tables, at a new location and not started yet."""
-        inputs = RunInputs(*(self.path(table.name) for table in fields(RunInputs)))
+    def new_run(self, raw_reviews: str | None = None) -> FullRun:
+        """A run at a new location, not started yet, over the folder's or other raw reviews."""
+        inputs = RunInputs(
+            raw_reviews=raw_reviews or self.path("raw_reviews"),
+            sentiment_lexicon=self.path("sentiment_lexicon"),
+            stop_words=self.path("stop_words"),
+            lemmas=self.path("lemmas"),
+            apps=self.path("apps"),
+        )
         return FullRun(self.spark, inputs, new_folder(self.spark, "run"))

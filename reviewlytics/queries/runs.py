@@ -4,15 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlytics.operators import reporting
 from reviewlytics.plans.full_run import FullRun
+from reviewlytics.plans.ingest import ingest_reviews
 from reviewlytics.queries.reviews import ReviewTables
+from reviewlytics.sources import files
+from reviewlytics.sources.scratch import new_folder
 
 
 def raw_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, score, cluster, load and report in one go, and return the findings per bank."""
-    loaded = ReviewTables(spark, folder).new_run().run().warehouse.snapshot()
-    tallies = reporting.tally(loaded.read("reviews"), "bank_id", "sentiment_label")
-    findings = reporting.bank_findings(tallies, loaded.read("banks"))
-    return findings.drop("positive_pct", "neutral_pct")
+    return _findings(ReviewTables(spark, folder).new_run().run())
+
+
+def store_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed store records as raw CSV, and take that through to the report."""
+    tables = ReviewTables(spark, folder)
+    raw = files.join(new_folder(spark, "ingest"), "raw_reviews.csv")
+    collected = ingest_reviews(spark, [tables.path("store_reviews")], tables["apps"], raw)
+    run = tables.new_run(raw)
+    if any(collected.per_bank.values()):
+        run.run()
+    return _findings(run)
 
 
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +40,10 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     restart().run(until="topics").attempt("load")
     restart().run()
     return restart().run().progress()
+
+
+def _findings(run: FullRun) -> DataFrame:
+    loaded = run.warehouse.snapshot()
+    tallies = reporting.tally(loaded.read("reviews"), "bank_id", "sentiment_label")
+    findings = reporting.bank_findings(tallies, loaded.read("banks"))
+    return findings.drop("positive_pct", "neutral_pct")

@@ -1,6 +1,7 @@
 """What the whole runs return, in DuckDB SQL."""
 
 from reviewlytics.queries.cleaning_sql import tokenized
+from reviewlytics.queries.ingest_sql import COLLECTED
 from reviewlytics.queries.sentiment_sql import SCORED
 from reviewlytics.queries.shared_sql import mean_to_two_decimals
 
@@ -20,6 +21,14 @@ SELECT bank_name, row_number() OVER (ORDER BY count(*) DESC, bank_name)::INTEGER
        100.0::DOUBLE * negative_count / review_count AS negative_pct
 FROM loaded GROUP BY bank_name"""
 
+STORE_FINDINGS = f"""
+WITH {COLLECTED},
+raw_reviews AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY bank, c.date DESC NULLS LAST) AS seq, review,
+           rating::VARCHAR AS rating, strftime(c.date, '%Y-%m-%d %H:%M:%S') AS date, bank, source
+    FROM collected c)
+SELECT * FROM ({BANK_FINDINGS})"""
+
 _SAVED = "count(*) AS row_count, coalesce(sum(rating), 0)::BIGINT AS rating_sum, 1 AS completions"
 
 SAVED_STAGES = f"""

@@ -21,6 +21,11 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
+def is_csv(path: str) -> bool:
+    """Whether the name of a file or folder marks it as CSV."""
+    return path.rstrip("/").lower().endswith(".csv")
+
+
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files with headers; null is the empty field."""
     frame.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)

@@ -1,7 +1,8 @@
 """A relational database behind JDBC, and the bank and review tables in it."""
 
+import json
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -14,6 +15,10 @@ from reviewlytics import schemas
 from reviewlytics.errors import ConfigurationError
 from reviewlytics.schemas import BANK_WIDTHS, REVIEW_WIDTHS
 from reviewlytics.session import is_local
+from reviewlytics.sources import files
+
+# The Spark setting that names a file for ``Database.from_file``.
+SETTING = "spark.reviewlytics.database"
 
 _DERBY_DROPPED = "08006"
 
@@ -100,6 +105,16 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> "Database":
+        """Read a JSON object with the JDBC ``url`` and properties such as ``user``."""
+        files.require(spark, path, "the database settings")
+        settings = json.loads(files.read_text(spark, path))
+        if "url" not in settings:
+            raise ConfigurationError(f"The database settings at {path} name no url")
+        url = settings.pop("url")
+        return cls(spark, url, {name: str(value) for name, value in settings.items()})
+
     @property
     def dialect(self) -> Dialect:
         """The dialect that the URL names."""
@@ -185,6 +200,12 @@ class Database:
         return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def configured_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database that the session's ``SETTING`` names, or else an ``embedded_database``."""
+    path = spark.conf.get(SETTING, None)
+    return nullcontext(Database.from_file(spark, path)) if path else embedded_database(spark)
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database for the length of the block.
@@ -192,7 +213,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     It lives inside the Spark JVM, so only a local session's tasks can reach it.
     """
     if not is_local(spark):
-        raise ConfigurationError("Executors cannot reach an embedded database; pass a JDBC URL")
+        raise ConfigurationError(f"Executors cannot reach an embedded database; set {SETTING}")
     java = spark._jvm.java
     java.lang.System.getProperties().putIfAbsent(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

@@ -25,7 +25,7 @@ def without_scheme(uri: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,10 +47,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in one Parquet file."""
     system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

@@ -17,13 +17,13 @@ from reviewlytics.sources import csv_files, files
 _ROWS_PER_TASK = 2**33
 
 
-def normalize_columns(frame: DataFrame) -> DataFrame:
-    """Normalise all column names. Raises ``SchemaError`` if two become the same."""
-    names = [normalize_name(name) for name in frame.columns]
-    clashes = sorted(name for name, uses in Counter(names).items() if name and uses > 1)
+def normalize_names(names: Iterable[str]) -> list[str]:
+    """Normalise column names. Raises ``SchemaError`` if two become the same."""
+    normalized = [normalize_name(name) for name in names]
+    clashes = sorted(name for name, uses in Counter(normalized).items() if name and uses > 1)
     if clashes:
         raise SchemaError(f"More than one column is named {', '.join(clashes)}")
-    return frame.toDF(*names)
+    return normalized
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], description: str) -> None:
@@ -68,17 +68,17 @@ def _scan(
 ) -> DataFrame:
     """The files' own columns under normalised names, plus ``_file`` and ``_position``."""
     files.require(spark, path, description)
-    if path.rstrip("/").lower().endswith(".csv"):
+    if csv_files.is_csv(path):
         header = csv_files.read_header(spark, path)
+        names = normalize_names(header)
         as_text = StructType([StructField(name, schemas.STRING) for name in header])
         frame = csv_files.read_csv(spark, path, as_text)
         position = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
     else:
         frame = spark.read.parquet(path)
+        names = normalize_names(frame.columns)
         position = F.col("_metadata.row_index")
-    frame = normalize_columns(
-        frame.select("*", F.col("_metadata.file_path").alias("_file"), position.alias("_position"))
-    )
+    frame = frame.select("*", "_metadata.file_path", position).toDF(*names, "_file", "_position")
     required = [name for name in schema.names if name not in optional]
     require_columns(frame, required, f"{description} at {path}")
     return frame

@@ -2,8 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+from reviewlytics.errors import ConflictError
+from reviewlytics.sources import csv_files, files
+
 
 def save(frame: DataFrame, folder: str) -> DataFrame:
-    """Write a new Parquet folder and return what it holds. An existing one is never replaced."""
-    frame.write.mode("errorifexists").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    """Write a new folder and return what it holds. An existing one is never replaced.
+
+    The files are CSV if the folder's name ends in ``.csv``, else Parquet.
+    """
+    spark = frame.sparkSession
+    if files.exists(spark, folder):
+        raise ConflictError(f"{folder} already exists; name a new folder for the result")
+    if csv_files.is_csv(folder):
+        csv_files.write_csv(frame, folder)
+        return csv_files.read_csv(spark, folder, frame.schema)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

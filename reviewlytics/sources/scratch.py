@@ -16,7 +16,7 @@ from reviewlytics.sources import files
 _SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+_scope: ContextVar["Scope"] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +50,8 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     system.deleteOnExit(location)
     saved = spark.read.schema(frame.schema).parquet(path)
     _materialized[saved] = path
-    _scope.get([]).append(saved)
+    if scope := _scope.get(None):
+        scope.tables.append(saved)
     return saved
 
 
@@ -64,16 +65,24 @@ def discard(*frames: DataFrame) -> None:
             system.delete(location, True)
 
 
-@contextmanager
-def scratch_scope() -> Iterator[list[DataFrame]]:
-    """Discard what is materialised in the block when it ends, so that loops leave nothing behind.
+class Scope:
+    """The tables that were materialised within a ``scratch_scope``."""
 
-    Yields the list of those frames; one that is taken off the list stays.
-    """
-    made: list[DataFrame] = []
-    token = _scope.set(made)
+    def __init__(self) -> None:
+        self.tables: list[DataFrame] = []
+
+    def keep(self, *results: object) -> None:
+        """Let those of ``results`` that are such tables outlive the scope."""
+        self.tables = [made for made in self.tables if all(made is not kept for kept in results)]
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Discard what is materialised in the block when it ends, so that loops leave nothing."""
+    scope = Scope()
+    token = _scope.set(scope)
     try:
-        yield made
+        yield scope
     finally:
         _scope.reset(token)
-        discard(*made)
+        discard(*scope.tables)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlytics.schemas import INPUT_TABLES
 from reviewlytics.sources import files
 
-_ROW_GROUP_BYTES = 128 * 2**20
+_FEW_FILES = 4
 
 
 @dataclass(frozen=True)
@@ -28,13 +28,15 @@ class Tables:
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
-    """A scan for heavy per-row work, dealt out by the unique ``key`` if cores would sit idle.
+    """A Parquet scan for heavy per-row work, dealt out by the unique ``key`` if it must be.
 
-    Only a table with fewer files and row groups than there are cores is shuffled.
+    Only a table with so few splits or row groups that most cores would sit idle is shuffled.
     """
     spark = table.sparkSession
     cores, parts = spark.sparkContext.defaultParallelism, table.inputFiles()
-    if len(parts) >= cores:
+    if len(parts) > _FEW_FILES:
         return table
-    row_groups = sum(files.size(spark, unquote(part)) for part in parts) // _ROW_GROUP_BYTES
-    return table if row_groups >= cores else table.repartition(cores, key)
+    row_groups = sum(files.count_row_groups(spark, unquote(part)) for part in parts)
+    if 2 * row_groups < cores or 2 * table.rdd.getNumPartitions() < cores:
+        return table.repartition(cores, key)
+    return table

@@ -1,12 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,11 +22,24 @@ _SPARK_TYPE_NAMES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a process that is killed."""
+
+
+def stop(*_ignored) -> None:
+    raise Stopped
+
+
+def table(spark: SparkSession, schema: StructType | str, records) -> DataFrame:
+    """A DataFrame of tuples or dicts. Fields that a dict leaves out are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_as_arrow(schema, records), schema)
+
+
 def write_parquet(path: Path, schema: StructType, records) -> str:
-    """Write tuples or dicts as one Parquet file. Fields that a dict leaves out are null."""
-    named = [r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in records]
+    """Write such records as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(schema)), path)
+    pq.write_table(_as_arrow(schema, records), path)
     return str(path)
 
 
@@ -41,6 +56,27 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, selected.collect()))
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind="string"
+) -> list:
+    """The result of a column function for each of the values, in their order."""
+    given = table(spark, f"place int, value {kind}", enumerate(values))
+    return [result for _, result in rows(given.select("place", function(given["value"])))]
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
     """A DuckDB query over a folder of input tables."""
     connection = duckdb.connect()
@@ -65,6 +101,11 @@ def assert_same_rows(found, expected) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def _as_arrow(schema: StructType, records) -> pa.Table:
+    named = [r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in records]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-10)

@@ -1,0 +1,84 @@
+"""All-or-nothing table updates, and scratch space."""
+
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
+
+from reviewlytics.errors import ConflictError
+from reviewlytics.schemas import LONG, struct
+from reviewlytics.sources.outputs import save
+from reviewlytics.sources.scratch import discard, materialize, scratch_scope
+from reviewlytics.sources.store import Store
+from tests.support import rows
+
+TABLES = dict.fromkeys(["left", "right"], struct(id=LONG))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path), TABLES)
+
+
+def test_an_update_that_fails_changes_no_table(spark, store):
+    with store.update() as update:
+        update.append("left", spark.range(1))
+
+    with pytest.raises(KeyboardInterrupt), store.update() as update:
+        update.replace("left", spark.range(5))
+        update.append("right", spark.range(5))
+        assert update.read("right").count() == 5 and store.read("right").isEmpty()
+        raise KeyboardInterrupt
+
+    assert rows(store.read("left")) == [(0,)] and store.read("right").isEmpty()
+    assert len(store.unused_folders()) == 2
+
+
+def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
+    with store.update() as update:
+        update.append("left", spark.range(2))
+    earlier = store.read("left")
+
+    with store.update() as update:
+        update.replace("left", earlier.filter("id = 1"))
+
+    assert rows(earlier) == [(0,), (1,)] and rows(store.read("left")) == [(1,)]
+
+
+def test_the_later_of_two_writers_is_refused(store):
+    with pytest.raises(ConflictError), store.update() as slower:
+        slower.marks["writer"] = "slower"
+        with store.update() as faster:
+            faster.marks["writer"] = "faster"
+
+    assert store.snapshot().marks == {"writer": "faster"}
+
+
+def test_a_new_process_finds_the_last_of_many_commits(spark, store):
+    for number in range(1, 21):
+        with store.update() as update:
+            update.marks["number"] = number
+        assert Store(spark, store.location, TABLES).snapshot().marks == {"number": number}
+
+
+def first_file(frame) -> Path:
+    return Path(urlparse(frame.inputFiles()[0]).path)
+
+
+def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
+    with scratch_scope() as scope:
+        passing, lasting = materialize(spark.range(1)), materialize(spark.range(1))
+        scope.keep(lasting)
+
+    assert first_file(lasting).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert first_file(lasting).exists() and not first_file(passing).exists()
+
+
+def test_saved_results_are_neither_discarded_nor_overwritten(spark, tmp_path):
+    saved = save(spark.range(1), str(tmp_path / "result"))
+
+    discard(saved)
+    with pytest.raises(ConflictError, match="already exists"):
+        save(spark.range(5), str(tmp_path / "result"))
+
+    assert rows(saved) == [(0,)]
