@@ -22,7 +22,7 @@ def database(spark):
 
 def load(database: Database) -> int:
     reviews = [
-        {"batch_id": batch_id, "bank": "A", "rating": 5, "review": text}
+        {"batch_id": batch_id, "bank": "A", "rating": 0 if text == "refused" else 5, "review": text}
         for batch_id, texts in TEXTS.items()
         for text in texts
     ]
@@ -51,7 +51,7 @@ def test_retried_tasks_and_a_repeated_load_double_nothing(database, monkeypatch)
 
 def test_a_batch_that_the_database_refuses_leaves_nothing_and_can_follow_later(database):
     database.create_tables()
-    execute(database, "ALTER TABLE reviews ADD CONSTRAINT picky CHECK (LENGTH(review_text) <> 7)")
+    execute(database, "ALTER TABLE reviews ADD CONSTRAINT picky CHECK (rating > 0)")
 
     with pytest.raises(Py4JJavaError):
         load(database)
