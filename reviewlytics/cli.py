@@ -1,4 +1,4 @@
-"""The command line: every stage on its own, the whole run, and the ready-made queries."""
+"""The command line: the stages, the whole run, table upkeep, streams and ready-made queries."""
 
 import argparse
 import inspect
@@ -9,21 +9,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlytics import schemas
-from reviewlytics.errors import ReviewlyticsError
+from reviewlytics.errors import ConfigurationError, ReviewlyticsError
 from reviewlytics.operators.ingest import Feed
 from reviewlytics.operators.kmeans import KMeans
-from reviewlytics.plans import stages
+from reviewlytics.operators.sentiment import SentimentScorer
+from reviewlytics.plans import maintenance, stages
 from reviewlytics.plans.full_run import STAGES, FullRun, RunInputs
-from reviewlytics.plans.ingest import ingest_reviews
+from reviewlytics.plans.ingest import import_exports, ingest_reviews
 from reviewlytics.plans.load import load_reviews
+from reviewlytics.plans.models import load_themes
 from reviewlytics.plans.relational_load import load_into_database
 from reviewlytics.plans.report import Report
 from reviewlytics.queries.catalog import all_queries
+from reviewlytics.queries.reviews import ReviewTables
 from reviewlytics.session import build_session
+from reviewlytics.sources.csv_files import read_exports
 from reviewlytics.sources.database import Database
 from reviewlytics.sources.inputs import read_analyzed_reviews, read_input
 from reviewlytics.sources.outputs import save
 from reviewlytics.sources.warehouse import Warehouse
+from reviewlytics.streaming import analyzed_reviews, raw_reviews, store_reviews
+from reviewlytics.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +45,12 @@ _REQUIRED = {
     "database": "a JSON file with the JDBC url and further connection properties",
     "load-id": "names this load, so that starting it again adds nothing",
     "tables": "a folder with one <table>.parquet per input table",
+    "landing": "the folder in which Parquet files arrive",
+    "location": "the folder of the job's tables and progress",
 }
 
+_STREAMS = ("ingest", "clean", "daily-sentiment", "topic-counts", "load", "ratings", "alerts")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -61,6 +71,11 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ingest_reviews(spark, options.sources, _apps(spark, options), options.output, feed)
 
 
+def _import_exports(spark: SparkSession, options: Namespace) -> None:
+    """Read a folder of small CSV files with differing headers, setting unusable ones aside."""
+    import_exports(read_exports(spark, options.input), options.output)
+
+
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Type, deduplicate and normalise raw reviews."""
     stages.run_cleaning(spark, options.input, options.output, options.strict)
@@ -114,6 +129,51 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     FullRun(spark, RunInputs(*paths), options.output).run(options.until)
 
 
+def _rescore(spark: SparkSession, options: Namespace) -> None:
+    """Update the sentiment of all stored reviews with a lexicon."""
+    lexicon = read_input(spark, options.lexicon, schemas.SENTIMENT_LEXICON, "the sentiment lexicon")
+    warehouse = Warehouse(spark, options.warehouse)
+    changed = maintenance.rescore_reviews(warehouse, SentimentScorer(lexicon))
+    log.info("The sentiment of %d reviews changed", changed.count())
+
+
+def _delete_retired(spark: SparkSession, options: Namespace) -> None:
+    """Delete the banks that are no longer configured, with their reviews."""
+    maintenance.delete_retired_banks(Warehouse(spark, options.warehouse), _apps(spark, options))
+
+
+def _remove_repeats(spark: SparkSession, options: Namespace) -> None:
+    """Remove the copies that repeated loads left in the review table."""
+    maintenance.remove_repeated_reviews(Warehouse(spark, options.warehouse))
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current from a landing folder, going on from the saved progress."""
+    job = _stream_job(ReviewTables(spark, options.tables), options)
+    job.start(options.landing, options.every).awaitTermination()
+
+
+def _stream_job(tables: ReviewTables, options: Namespace) -> StreamJob:
+    place = tables.spark, options.location
+    match options.job:
+        case "ingest":
+            return store_reviews.IngestStream(*place, tables["apps"])
+        case "clean":
+            return raw_reviews.CleanStream(*place)
+        case "daily-sentiment":
+            return raw_reviews.DailySentimentStream(*place, tables.scorer())
+        case "load":
+            return analyzed_reviews.LoadStream(Warehouse(*place), tables["apps"])
+        case "ratings":
+            return store_reviews.CurrentRatingsStream(*place)
+        case "alerts":
+            return store_reviews.LowRatingAlertStream(*place)
+        case "topic-counts" if options.model:
+            themes = load_themes(tables.spark, options.model)
+            return store_reviews.TopicCountStream(*place, tables.tokenizer(), themes)
+    raise ConfigurationError(f"The stream {options.job} needs --model")
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made analyses over a folder of tables."""
     result = all_queries()[options.name](spark, options.tables)
@@ -153,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--country", default=Feed.country, help="the country that was fetched")
     ingest.add_argument("--score", type=int, help="take only reviews with this many stars")
 
+    add(_import_exports, "input", "output")
+
     clean = add(_clean, "input", "output")
     clean.add_argument("--strict", action="store_true", help="fail on a rating such as 4.5")
 
@@ -176,6 +238,15 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, "input", "lexicon", "stop-words", "lemmas", "apps", "output")
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
 
+    add(_rescore, "warehouse", "lexicon")
+    add(_delete_retired, "warehouse", "apps")
+    add(_remove_repeats, "warehouse")
+
+    stream = add(_stream, "landing", "location", "tables")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
+    stream.add_argument("--model", help="the saved themes, for topic-counts")
+
     query = add(_query, "tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
     query.add_argument("--output", help="a new folder for the result; else its start is printed")

@@ -41,6 +41,11 @@ def ratio_text(part: Column, whole: Column) -> Column:
     return F.concat(F.bround(exact, 1).cast("string"), F.lit("%"))
 
 
+def significant_digits(value: Column, digits: int) -> Column:
+    """A double rounded to so many digits, such as to hide the order in which a sum was added."""
+    return F.format_string(f"%.{digits - 1}e", value).cast("double")
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite. Spark sorts NaN above infinity."""
     return F.abs(value) < float("inf")

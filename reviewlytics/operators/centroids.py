@@ -188,8 +188,9 @@ def _distribute(spark: SparkSession, cells: Cells) -> DataFrame:
     """Cells in memory as a DataFrame. They travel as a few rows of arrays, which tasks unpack."""
     count = len(cells[0])
     offsets = np.append(np.arange(0, count, _CELLS_PER_ROW), count).astype(np.int32)
-    chunks = pa.table([pa.ListArray.from_arrays(offsets, part) for part in cells], ["cell", "value"])
-    return spark.createDataFrame(chunks).select(F.inline(F.arrays_zip("cell", "value")))
+    chunks = [pa.ListArray.from_arrays(offsets, part) for part in cells]
+    packed = spark.createDataFrame(pa.table(chunks, ["cell", "value"]))
+    return packed.select(F.inline(F.arrays_zip("cell", "value")))
 
 
 def _divide(number: Column, divisor: int) -> tuple[Column, Column]:

@@ -29,7 +29,9 @@ from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Block, Cells,
 from reviewlytics.schemas import INT, struct
 from reviewlytics.sources.scratch import discard, materialize, scratch_scope
 
-_SAMPLE_PER_CLUSTER = 500
+# The starting sample takes k vectors from each of this many random strata of a group.
+_STRATA = 500
+
 _BLOCK_BYTES = 16 * 2**20
 
 # A group with no more entries than this is never worth spreading over tasks.
@@ -128,7 +130,8 @@ class KMeans:
             ordered = group.sort_by("seq")
             return ordered.append_column("cluster", [solve(ordered)[0].astype(np.int32)])
 
-        return vectors.groupBy("group").applyInArrow(with_cluster, struct(vectors.schema, cluster=INT))
+        schema = struct(vectors.schema, cluster=INT)
+        return vectors.groupBy("group").applyInArrow(with_cluster, schema)
 
     def _start(self, vectors: DataFrame, layout: Layout) -> Centroids:
         """The means of a sample of each group's distinct vectors, drawn by their copies."""
@@ -139,7 +142,8 @@ class KMeans:
         )
         uniform = (F.shiftrightunsigned("fingerprint", 12) + 0.5) / 2.0**52
         order = [-F.log(uniform) / F.col("copies"), F.col("fingerprint")]
-        drawn = top_per_group(distinct, ["group"], order, _SAMPLE_PER_CLUSTER * self.k)
+        strata = distinct.withColumn("stratum", F.pmod("fingerprint", F.lit(_STRATA)))
+        drawn = top_per_group(strata, ["group", "stratum"], order, self.k)
         sample = vectors.join(materialize(drawn.select("seq")), "seq", "left_semi")
         solve = self._solver(layout)
 

@@ -107,7 +107,7 @@ class Block(NamedTuple):
 
 
 def as_scorer(layout: Layout, centroids: Cells) -> Cells:
-    """Centroids c in the form whose product with a vector x is |c|² - 2 x·c, or |x - c|² - |x|²."""
+    """Centroids c in the form whose product with a vector x is |x - c|² - |x|²."""
     cells, values = centroids
     owners, constant = _owners(layout, cells)
     squared_lengths = np.bincount(owners, np.where(constant, 0.0, values * values))
@@ -127,7 +127,9 @@ def nearest(layout: Layout, block: Block, *scorers: Cells) -> np.ndarray:
     return (scores <= scores.min(axis=1, keepdims=True) + TIE).argmax(axis=1)
 
 
-def changes(layout: Layout, block: Block, now: np.ndarray, before: np.ndarray | None = None) -> Cells:
+def changes(
+    layout: Layout, block: Block, now: np.ndarray, before: np.ndarray | None = None
+) -> Cells:
     """How the sum in each cell changes as vectors move to the clusters ``now``.
 
     The extra cell ``-1 - group`` counts the vectors of the group that moved.

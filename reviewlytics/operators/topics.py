@@ -86,7 +86,8 @@ class Themes:
         """The inverse of ``from_terms``. A zero vector keeps its number by an empty term."""
         named = with_terms(self.centroids.table, self.vocabulary)
         every = self.centroids.summary().select("cluster").join(named, "cluster", "left")
-        return every.select(self.topic_cluster(), "term", "weight").fillna({"term": "", "weight": 0})
+        filled = every.fillna({"term": "", "weight": 0})
+        return filled.select(self.topic_cluster(), "term", "weight")
 
 
 @dataclass(frozen=True)
@@ -122,9 +123,9 @@ def fit_topics(corpus: Corpus, kmeans: KMeans = KMeans()) -> FittedTopics:
 
 def fit_topics_per_group(corpus: Corpus, by: str, kmeans: KMeans = KMeans()) -> DataFrame:
     """Each document's topic among those fitted to the documents with its value of ``by``."""
-    value = F.col("value")
-    groups = number_rows(corpus.documents.select(F.col(by).alias("value")).distinct(), [value], "group")
-    grouped = corpus.documents.join(groups, F.col(by).eqNullSafe(value))
+    values = corpus.documents.select(F.col(by).alias("value")).distinct()
+    groups = number_rows(values, ["value"], "group")
+    grouped = corpus.documents.join(groups, F.col(by).eqNullSafe(F.col("value")))
     vectors = materialize(corpus.vocabulary.vectors(grouped, ["seq", by, "group"]))
     assigned = materialize(kmeans.cluster_groups(vectors, corpus.vocabulary.size))
     keywords = materialize(name_topics(_as_topics(cluster_means(assigned)), corpus.vocabulary))

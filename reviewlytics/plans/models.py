@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlytics import schemas
+from reviewlytics.functions.numbers import significant_digits
 from reviewlytics.operators import polarity
 from reviewlytics.operators.frames import union_all
 from reviewlytics.operators.kmeans import KMeans
@@ -99,7 +100,7 @@ def compare_topic_counts(
         .filter(size > 0)
         .groupBy("k")
         .agg(
-            inertia.alias("inertia"),
+            significant_digits(inertia, 12).alias("inertia"),
             F.min(size).alias("smallest_cluster"),
             F.max(size).alias("largest_cluster"),
         )

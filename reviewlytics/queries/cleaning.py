@@ -12,33 +12,56 @@ from reviewlytics.sources.tables import Tables, spread
 
 
 def parse_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Type every raw review, and flag ratings and dates that do not parse."""
+    """Type every raw review, and flag ratings and dates that do not parse.
+
+    Markers such as 'N/A' become null without a flag, which separates what was never given from what
+    arrived broken. No row is dropped.
+    """
     return ReviewTables(spark, folder).typed()
 
 
 def normalize_review_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Reduce every raw text to lower-case words, without links, tags or punctuation."""
+    """Reduce every raw text to lower-case words, without links, tags or punctuation.
+
+    Letters and digits of all scripts stay. A null review, or one of emoji only, gives ''.
+    """
     raw = spread(Tables(spark, folder)["raw_reviews"], "seq")
     return raw.select("seq", normalize_text(F.col("review")).alias("review"))
 
 
 def quarantine_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Save each raw review that cleaning drops to a quarantine folder, with the reason."""
+    """Save each raw review that cleaning drops to a quarantine folder, with the reason.
+
+    The rows keep their raw values so that they can be repaired, and a copy names the first arrival
+    in ``duplicate_of``. These rows and the clean ones together are the whole input.
+    """
     dropped = cleaning.dropped_reviews(Tables(spark, folder)["raw_reviews"])
     return save(dropped, new_folder(spark, "quarantine"))
 
 
 def duplicate_review_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Describe each group of copies, and flag those that a bad first date makes vanish."""
+    """Describe each group of copies, and flag those that a bad first date makes vanish.
+
+    Copies share text, bank and rating. Only the first is kept, so if its date is unusable the
+    review is lost although a later copy has one.
+    """
     return cleaning.copy_groups(ReviewTables(spark, folder).typed())
 
 
 def missing_data_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold the share of missing values against the 5% target at each step of cleaning."""
+    """Hold the share of missing values against the 5% target at each step of cleaning.
+
+    Three rows: after typing, after deduplication, and for the clean reviews. A value that did not
+    parse counts as missing.
+    """
     return quality.missing_data(ReviewTables(spark, folder).typed())
 
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each bank's reviews after every stage, and tell whether 400 remain."""
+    """Count each bank's reviews after every stage, and tell whether 400 remain.
+
+    Shows where a bank loses its reviews: to copies, to missing values, to texts without a word, or
+    to texts without a theme word. Unknown and null bank codes have rows too.
+    """
     tables = ReviewTables(spark, folder)
     return quality.funnel(tables.typed(), tables.tokenizer())

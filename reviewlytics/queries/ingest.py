@@ -14,26 +14,42 @@ from reviewlytics.sources.tables import Tables, spread
 
 
 def ingest_store_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Collect the configured apps' store records into the raw CSV, tagged with bank and source."""
+    """Collect the configured apps' store records into the raw CSV, tagged with bank and source.
+
+    Takes the English fetches for Ethiopia and returns the rows that it wrote. Values are left as
+    they came and repeats stay, because judging them is the clean stage's work.
+    """
     tables = Tables(spark, folder)
     output = files.join(new_folder(spark, "ingest"), "raw_reviews.csv")
     return ingest_reviews(spark, [tables.path("store_reviews")], tables["apps"], output).reviews
 
 
 def ingest_source_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for each configured app whether anything landed, and whether it is enough."""
+    """Tell for each configured app whether anything landed, and whether it is enough.
+
+    A silent scraper would otherwise look like a quiet app. One row per app, ranked by what was
+    collected: 'failed' without any record, 'short' below 400 collected ones, else 'ok'.
+    """
     tables = Tables(spark, folder)
     return ingest.source_status(tables["store_reviews"], tables["apps"])
 
 
 def newest_one_star_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """List the latest 400 one-star reviews of each bank, for its support team to read."""
+    """List the latest 400 one-star reviews of each bank, for its support team to read.
+
+    Repeated fetches of one version count once; an edit is an entry of its own. Reviews without a
+    time rank last.
+    """
     tables = Tables(spark, folder)
     return ingest.newest_reviews(tables["store_reviews"], tables["apps"], ingest.Feed(score=1))
 
 
 def merge_refetched_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the table of current reviews: a backfill, then the last 30 days of fetches on top."""
+    """Build the table of current reviews: a backfill, then the last 30 days of fetches on top.
+
+    Customers edit reviews and the scraper fetches them again, so only the latest fetch of each
+    ``store_id`` is kept, with the times it was first and last seen.
+    """
     records = Tables(spark, folder)["store_reviews"]
     fetch_day = F.unix_date(F.col("fetched_at").cast("date"))
     is_recent = fetch_day > (records.agg(F.max(fetch_day)).first()[0] or 0) - 30
@@ -44,23 +60,39 @@ def merge_refetched_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_edit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per app the customers who later raised or lowered their stars: who was won back."""
+    """Count per app the customers who later raised or lowered their stars: who was won back.
+
+    Compares the first and the last fetch of each review that has one to five stars. ``mean_change``
+    is taken over the reviews whose stars moved.
+    """
     return ingest.edit_outcomes(Tables(spark, folder)["store_reviews"])
 
 
 def audit_review_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the CSV exports that are empty, broken, ambiguous or short of a column."""
+    """Find the CSV exports that are empty, broken, ambiguous or short of a column.
+
+    One row per file with its status, so that senders can be told what to fix. Usable files state
+    their number of records, incomplete ones the columns they lack.
+    """
     return exports.audit(spread(Tables(spark, folder)["review_exports"], "file_id"))
 
 
 def read_review_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the records of all usable CSV exports as one typed table, and list the other files."""
+    """Save the records of all usable CSV exports as one typed table, and list the other files.
+
+    Columns are matched by header name, whatever their order, case or padding. A record is
+    identified by its file and its place in it.
+    """
     landed = spread(Tables(spark, folder)["review_exports"], "file_id")
     return import_exports(landed, new_folder(spark, "exports"))
 
 
 def csv_hand_over(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the typed reviews as CSV for another tool, and return what reads back from it."""
+    """Write the typed reviews as CSV for another tool, and return what reads back from it.
+
+    The rows equal those written: quotes, line breaks and outer spaces survive, ratings stay whole
+    numbers, and no time zone touches the dates.
+    """
     output = new_folder(spark, "hand-over")
     write_csv(ReviewTables(spark, folder).typed().select(*schemas.TYPED_REVIEWS.names), output)
     return read_csv(spark, output, schemas.TYPED_REVIEWS)

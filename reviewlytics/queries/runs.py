@@ -11,12 +11,20 @@ from reviewlytics.sources.scratch import new_folder
 
 
 def raw_to_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean, score, cluster, load and report in one go, and return the findings per bank."""
+    """Clean, score, cluster, load and report in one go, and return the findings per bank.
+
+    Every stage saves its output, the load starts from empty tables, and the findings are read back
+    from these. A review gets that far if it has theme words and its bank has a name.
+    """
     return _findings(ReviewTables(spark, folder).new_run().run())
 
 
 def store_to_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the landed store records as raw CSV, and take that through to the report."""
+    """Ingest the landed store records as raw CSV, and take that through to the report.
+
+    Returns findings like those of ``raw_to_report``. The CSV is newest first, so of several copies
+    of a review the newest stays.
+    """
     tables = ReviewTables(spark, folder)
     raw = files.join(new_folder(spark, "ingest"), "raw_reviews.csv")
     collected = ingest_reviews(spark, [tables.path("store_reviews")], tables["apps"], raw)

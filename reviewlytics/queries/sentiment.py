@@ -11,60 +11,101 @@ from reviewlytics.sources.scratch import new_folder
 
 
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the clean and sentiment stages, and return the scored reviews as they were saved."""
+    """Run the clean and sentiment stages, and return the scored reviews as they were saved.
+
+    One row per clean review that has text. It gets a compound score between -1 and 1, its positive,
+    negative and neutral shares, and a label that is neutral within 0.05 of zero.
+    """
     return ReviewTables(spark, folder).new_run().run(until="sentiment").saved("sentiment")
 
 
 def word_valences(spark: SparkSession, folder: str) -> DataFrame:
-    """Show what each word adds to its review's score, before and after the context rules."""
+    """Show what each word adds to its review's score, before and after the context rules.
+
+    One row per occurrence of a lexicon word, for tracing a surprising label. The three words before
+    it can strengthen or negate it, and 'but' moves weight to what follows.
+    """
     tables = ReviewTables(spark, folder)
     return tables.scorer().explain(tables.clean().select("seq", "review"))
 
 
 def sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the count and share of each sentiment label."""
+    """Give the count and share of each sentiment label.
+
+    Covers all scored reviews, whatever their bank. ``share_text`` is the share as reports print it.
+    """
     return insights.label_shares(ReviewTables(spark, folder).scored())
 
 
 def legacy_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Set today's label counts beside those of runs that scored empty reviews as 'nan'."""
+    """Set today's label counts beside those of runs that scored empty reviews as 'nan'.
+
+    Explains why older reports had more reviews. One row per bank and label; ``placeholder_count``
+    is the part of the old count that was scored as that word.
+    """
     tables = ReviewTables(spark, folder)
     return insights.legacy_counts(tables.clean(), tables.scorer())
 
 
 def sentiment_rating_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Tabulate stars against labels, to see where the lexicon and the customers disagree."""
+    """Tabulate stars against labels, to see where the lexicon and the customers disagree.
+
+    All fifteen combinations appear. One or two stars should be negative, three neutral, and four or
+    five positive.
+    """
     return insights.rating_agreement(ReviewTables(spark, folder).scored())
 
 
 def sentiment_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Try ten widths of the neutral band against the stars, and mark the best."""
+    """Try ten widths of the neutral band against the stars, and mark the best.
+
+    The widths run from 0.05 to 0.50. Of equally good ones the narrowest is best.
+    """
     return insights.threshold_sweep(ReviewTables(spark, folder).scored())
 
 
 def influential_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the ten words that most often raise each bank's sentiment, and that lower it."""
+    """Rank the ten words that most often raise each bank's sentiment, and that lower it.
+
+    Direction is taken after the context rules, so the 'good' of 'not good' counts downwards.
+    """
     tables = ReviewTables(spark, folder)
     return insights.influential_words(tables.scorer().explain(tables.clean()))
 
 
 def lexicon_gap_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Propose words for the lexicon: unlisted ones that go with very low or high ratings."""
+    """Propose words for the lexicon: unlisted ones that go with very low or high ratings.
+
+    A word needs five reviews that average at most two or at least four stars. Stop words and words
+    under three characters are passed over.
+    """
     tables = ReviewTables(spark, folder)
     return insights.lexicon_gaps(tables.clean(), tables["sentiment_lexicon"], tables["stop_words"])
 
 
 def sentiment_by_script(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per bank and writing system the reviews that the lexicon cannot score."""
+    """Count per bank and writing system the reviews that the lexicon cannot score.
+
+    Such reviews are labelled neutral whatever they say, which distorts the figures of banks whose
+    customers write in Ethiopic or other scripts.
+    """
     return insights.coverage_by_script(ReviewTables(spark, folder).scored())
 
 
 def predict_review_polarity(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn polarity from the stars of four reviews in five, save the model, predict the fifth."""
+    """Learn polarity from the stars of four reviews in five, save the model, predict the fifth.
+
+    Needs no lexicon, so it covers slang and any language. Three-star reviews take no side and are
+    left out; the held-out reviews are those whose ``seq`` is a multiple of 5.
+    """
     reviews = with_text(ReviewTables(spark, folder).clean())
     return learn_polarity(reviews, new_folder(spark, "polarity"))
 
 
 def learn_word_valences(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how many stars each word adds or takes away, as a draft lexicon."""
+    """Estimate how many stars each word adds or takes away, as a draft lexicon.
+
+    A ridge regression of the rating on the words present, so a word gets no credit for the company
+    it keeps. One row per word that five or more reviews hold.
+    """
     return learn_word_weights(with_text(ReviewTables(spark, folder).clean()))

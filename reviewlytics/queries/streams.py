@@ -1,4 +1,8 @@
-"""The streaming jobs, each run until it has caught up with an input table."""
+"""The streaming jobs, each run until it has caught up with an input table.
+
+Every job saves its progress beside its tables. Created again at the same location, it goes on
+where it stopped, and its result does not depend on how the input was cut into batches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,27 +21,40 @@ from reviewlytics.streaming.store_reviews import (
 
 
 def stream_ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream store records into the raw table, taking each version of a review once."""
+    """Stream store records into the raw table, taking each version of a review once.
+
+    A refetch adds nothing, however late; an edit adds a row.
+    """
     tables = Tables(spark, folder)
     job = IngestStream(spark, new_folder(spark, "raw-reviews"), tables["apps"])
     return job.catch_up(tables.path("store_reviews"))
 
 
 def stream_clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream raw reviews into the clean table, dropping copies of anything seen before."""
+    """Stream raw reviews into the clean table, dropping copies of anything seen before.
+
+    The table equals what the batch stage would make of all rows so far.
+    """
     job = CleanStream(spark, new_folder(spark, "clean-reviews"))
     return job.catch_up(Tables(spark, folder).path("raw_reviews"))
 
 
 def stream_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean and score raw reviews as they arrive, into daily totals per bank and label."""
+    """Clean and score raw reviews as they arrive, into daily totals per bank and label.
+
+    A review counts on the day it was written, so a late one corrects an old total.
+    """
     tables = ReviewTables(spark, folder)
     job = DailySentimentStream(spark, new_folder(spark, "daily-sentiment"), tables.scorer())
     return job.catch_up(tables.path("raw_reviews"))
 
 
 def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a topic model, then tag arriving store reviews with it and count them per app."""
+    """Save a topic model, then tag arriving store reviews with it and count them per app.
+
+    The model is the starting centroids over the vocabulary of the raw reviews, and is not refitted.
+    A rising ``unknown_count``, of reviews without any known term, says that it should be.
+    """
     tables = ReviewTables(spark, folder)
     model = new_folder(spark, "themes")
     save_themes(tables.themes(tables.corpus()), model)
@@ -47,18 +64,29 @@ def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_load_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream analysed reviews into the warehouse, setting bad rows aside, and count per batch."""
+    """Stream analysed reviews into the warehouse, setting bad rows aside, and count per batch.
+
+    Unlike the batch load, a bad row does not hold up its batch. The counts are read from the review
+    and reject tables as written.
+    """
     tables = ReviewTables(spark, folder)
     return LoadStream(tables.warehouse(), tables["apps"]).catch_up(tables.path("analyzed_reviews"))
 
 
 def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each app's rating right while reviews arrive and are edited."""
+    """Keep each app's rating right while reviews arrive and are edited.
+
+    An edit withdraws the review's earlier stars; an old version that lands late is ignored.
+    """
     job = CurrentRatingsStream(spark, new_folder(spark, "current-ratings"))
     return job.catch_up(Tables(spark, folder).path("store_reviews"))
 
 
 def stream_low_rating_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag the sliding days in which an app collects mostly low ratings."""
+    """Flag the sliding days in which an app collects mostly low ratings.
+
+    Periods of 24 hours start every 6. One row per app and period with a rating of one or two stars;
+    it is an alert if there are five such and they are the majority.
+    """
     job = LowRatingAlertStream(spark, new_folder(spark, "alerts"))
     return job.catch_up(Tables(spark, folder).path("store_reviews"))

@@ -7,31 +7,52 @@ from reviewlytics.queries.reviews import ReviewTables
 
 
 def topic_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep only the theme words of each clean review, in their base form."""
+    """Keep only the theme words of each clean review, in their base form.
+
+    Stop words and words under three characters say nothing about a theme and are dropped, as is a
+    review that has no other.
+    """
     return ReviewTables(spark, folder).documents().select("seq", "review_processed", "token_count")
 
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the words and two-word phrases within each review."""
+    """Count the words and two-word phrases within each review.
+
+    This is what the topic models learn from: one row per review and term, before any pruning.
+    Phrases join neighbouring theme words.
+    """
     return terms.term_counts(ReviewTables(spark, folder).documents())
 
 
 def term_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the terms that are neither rare nor everywhere, and give their idf."""
+    """Number the terms that are neither rare nor everywhere, and give their idf.
+
+    A term must be in at least 5 reviews and at most 85% of them to tell themes apart. Indexes run
+    from 0 in code-point order, and the number of terms has no limit.
+    """
     return ReviewTables(spark, folder).corpus().vocabulary.terms
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Weigh each review's vocabulary terms by TF-IDF, to unit length."""
+    """Weigh each review's vocabulary terms by TF-IDF, to unit length.
+
+    Unit length makes long and short reviews comparable. One row per review and vocabulary term.
+    """
     corpus = ReviewTables(spark, folder).corpus()
     return corpus.vocabulary.weights(corpus.documents)
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the distinct words and phrases per bank and overall, to size a model."""
+    """Estimate the distinct words and phrases per bank and overall, to size a model.
+
+    Occurrences are exact; the distinct counts come from sketches with a standard error of 0.8%.
+    """
     return sketches.vocabulary_size(ReviewTables(spark, folder).documents())
 
 
 def approx_frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the phrases that make up a thousandth of all, without counting the long tail."""
+    """Find the phrases that make up a thousandth of all, without counting the long tail.
+
+    No such phrase is missed, and each count is within a ten-thousandth of ``total_count``.
+    """
     return sketches.frequent_phrases(ReviewTables(spark, folder).documents())

@@ -8,22 +8,38 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs dozens of similar queries. These three let them share compiled code, and skip
+    # recording a Python call site for every column expression.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Text work allocates many short-lived objects. On a cluster, JVM options are the cluster's affair.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Create or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("reviewlytics")
+    builder = SparkSession.builder.appName("reviewlytics").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+        if _is_local_master(master):
+            builder = builder.config("spark.driver.extraJavaOptions", _LOCAL_JVM_OPTIONS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local_master(spark.sparkContext.master)
+
+
+def _is_local_master(master: str) -> bool:
+    return master.partition("[")[0] == "local"

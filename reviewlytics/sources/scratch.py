@@ -1,5 +1,6 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from reviewlytics.errors import ConfigurationError
 from reviewlytics.session import is_local
 from reviewlytics.sources import files
 
+log = logging.getLogger(__name__)
+
 _SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -32,8 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return files.join(shared_folder(spark), "reviewlytics", f"{purpose}-{uuid4().hex}")
+    """A place in the shared folder for a job's output, when the caller has named none."""
+    folder = _unused_path(spark, purpose)
+    log.info("The %s output goes to %s", purpose, folder)
+    return folder
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -44,7 +49,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     application. ``reader`` is the session to read it in, if not the frame's own.
     """
     spark = reader or frame.sparkSession
-    path = new_folder(spark, "intermediate")
+    path = _unused_path(spark, "intermediate")
     frame.write.parquet(path)
     system, location = files.resolve(spark, path)
     system.deleteOnExit(location)
@@ -86,3 +91,7 @@ def scratch_scope() -> Iterator[Scope]:
     finally:
         _scope.reset(token)
         discard(*scope.tables)
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return files.join(shared_folder(spark), "reviewlytics", f"{purpose}-{uuid4().hex}")

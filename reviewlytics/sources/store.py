@@ -67,6 +67,13 @@ class Store:
         if after != before:
             files.publish_text(self.spark, self._commits, _commit_name(update.version + 1), after)
 
+    def compact(self) -> None:
+        """Rewrite each table that appends have spread over several folders as one."""
+        with self.update() as update:
+            for table in self.tables:
+                if len(update.folders.get(table, [])) > 1:
+                    update.replace(table, update.read(table))
+
     def unused_folders(self) -> list[str]:
         """Folders that the last commit does not list, for a retention policy to expire."""
         used = self.snapshot().folders

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reviewlytics.errors import ConflictError
+from reviewlytics.session import is_local
 from reviewlytics.sources import files
 from reviewlytics.sources.scratch import materialize, scratch_scope
 from reviewlytics.sources.store import Store, Update
@@ -98,9 +99,13 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts; they are put back afterwards."""
-    unset = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition is a database of its own; one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = defaults.keys() - spark.conf.getAll.keys()
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -69,7 +69,7 @@ _TEXTS = [
     *("good", "Good", "good ", "barely faint", "not not good", "good but bad but good"),
     "Awww!! It's @x OK http://example.invalid/a?b=1",
     'she said "no",\r\nthen\nleft \\',
-    "very very\x1cgood İ é ²½",
+    "very\u00a0very\x1cgood\u2028İ e\u0301 ²½",
     "ab ጥሩ",
     "very slow login, transfers not good. " * 700,
 ]

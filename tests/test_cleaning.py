@@ -38,7 +38,7 @@ def test_copies_go_before_incomplete_rows_and_before_normalizing(spark):
 def test_csv_files_without_numbers_arrive_by_name_and_position(spark, tmp_path, caplog):
     folder = tmp_path / "raw reviews.csv"
     folder.mkdir()
-    header = "﻿,Bank, Source ,DATE,Rating!,review\r\n"
+    header = "\ufeff,Bank, Source ,DATE,Rating!,review\r\n"
     (folder / "b.csv").write_bytes(f"{header}0,A,late,{NOON},5,same\r\n".encode())
     (folder / "a.csv").write_bytes(
         f'{header}0,,,{NOON},1,"two\r\n""lines"""\r\n1,A,early,{NOON},5,same\r\n2,A,,,5,x'.encode()
@@ -54,7 +54,7 @@ def test_csv_files_without_numbers_arrive_by_name_and_position(spark, tmp_path,
 
 @pytest.mark.parametrize(
     ("header", "complaint"),
-    [("review,rating,bank\n", "date, source"), ("Review," + HEADER, "More than one"), ("", "review")],
+    [("review,rating,bank\n", "date, source"), (f"Date,{HEADER}", "More than one"), ("", "review")],
 )
 def test_an_unusable_header_stops_the_stage(spark, tmp_path, header, complaint):
     (tmp_path / "raw.csv").write_text(header)
@@ -77,7 +77,7 @@ def test_strict_typing_refuses_a_fractional_rating(spark):
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
     # Deliberately hostile text: quotes, separators, line ends and control characters.
     generator = random.Random(1)
-    alphabet = 'a ,"\\\t\n\r\x00\x1a#;\'﻿ ጥ👍'
+    alphabet = 'a ,"\\\t\n\r\x00\x1a#;\'\ufeff\u2028ጥ👍'
 
     def text() -> str | None:
         return "".join(generator.choices(alphabet, k=generator.randrange(6))) or None

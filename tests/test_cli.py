@@ -1,11 +1,10 @@
 import json
 
 from reviewlytics.cli import main
-from reviewlytics.plans.models import load_themes
 from reviewlytics.plans.report import REPORT_FILE
 from reviewlytics.queries import reports_sql, runs_sql
 from reviewlytics.sources.database import embedded_database
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, rows, run_sql
 
 
 def test_the_stages_chain_through_csv_files_to_both_kinds_of_table(spark, sample_tables, tmp_path):
@@ -21,6 +20,11 @@ def test_the_stages_chain_through_csv_files_to_both_kinds_of_table(spark, sample
         "load-database --input {w}/themed.csv --apps {t}/apps.parquet --load-id first"
         " --database {w}/database.json",
         "report --database {w}/database.json --output {w}/from-database",
+        "rescore --warehouse {w}/tables --lexicon {t}/sentiment_lexicon.parquet",
+        "delete-retired --warehouse {w}/tables --apps {t}/apps.parquet",
+        "remove-repeats --warehouse {w}/tables",
+        "stream topic-counts --landing {t}/store_reviews.parquet --location {w}/live --tables {t}"
+        " --model {w}/model",
     ]
     with embedded_database(spark) as database:
         (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
@@ -31,7 +35,8 @@ def test_the_stages_chain_through_csv_files_to_both_kinds_of_table(spark, sample
     assert report == (tmp_path / "from-database" / REPORT_FILE).read_text(encoding="utf-8")
     for name, _, count, *_ in run_sql(runs_sql.STORE_FINDINGS, sample_tables).fetchall():
         assert f"### {name} (Total: {count:,} Reviews)" in report
-    assert load_themes(spark, str(tmp_path / "model")).numbers == [0, 1, 2]
+    counted = spark.read.parquet(f"{tmp_path}/live/totals/*")
+    assert set(rows(counted, "topic_cluster")) == {(0,), (1,), (2,)}
 
 
 def test_a_query_is_saved_by_name(spark, sample_tables, tmp_path):

@@ -18,11 +18,11 @@ from tests.support import rows, run_sql, table, write_tables
 HEADER = "review,rating,date,bank,source"
 
 # Python takes a lone carriage return for a line end, so it is hidden from the reader.
-HIDDEN_RETURN = ""
+HIDDEN_RETURN = "\ue000"
 
 
 def parse(body: str | None) -> list[list[str]]:
-    text = (body or "").removeprefix("﻿")
+    text = (body or "").removeprefix("\ufeff")
     hidden = "\r\n".join(piece.replace("\r", HIDDEN_RETURN) for piece in text.split("\r\n"))
     lines = csv.reader(io.StringIO(hidden, newline=""), strict=True)
     return [[field.replace(HIDDEN_RETURN, "\r") for field in line] for line in lines if line]
@@ -50,9 +50,9 @@ def inspect(body: str | None) -> tuple[str, str | None, list[dict] | None]:
 def garbled_tables(tmp_path_factory) -> str:
     """Exports that are corrupted on purpose."""
     generator = random.Random(3)
-    headers = [HEADER, f"﻿{HEADER}", f",{HEADER},", f'"Bank ",{HEADER}', "date;bank", "", "\n"]
-    pieces = [*'a,,"\n\r \\﻿', '""', "\r\n", '"x,\r\ny"', "4.0", "N/A", "2024-01-01 10:00:00"]
-    bodies = [None, "", "﻿", '""', f'{HEADER}\n"' + 'long "" text\n' * 9000 + '"'] + [
+    headers = [HEADER, f"\ufeff{HEADER}", f",{HEADER},", f'"Bank ",{HEADER}', "date;bank", "", "\n"]
+    pieces = [*'a,,"\n\r \\\ufeff', '""', "\r\n", '"x,\r\ny"', "4.0", "N/A", "2024-01-01 10:00:00"]
+    bodies = [None, "", "\ufeff", '""', f'{HEADER}\n"' + 'long "" text\n' * 9000 + '"'] + [
         generator.choice(headers) + "\n" + "".join(generator.choices(pieces, k=n % 12))
         for n in range(3000)
     ]

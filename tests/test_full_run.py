@@ -43,7 +43,8 @@ def test_a_failed_stage_stops_the_later_ones(spark, awkward_tables, tmp_path):
 
 
 def test_very_long_keywords_do_not_fail_the_load(spark, tmp_path):
-    reviews = [(n, f"{'o' * 300 * (n % 2)} no{n}", "5", "2024-01-01 00:00:00", "A", "S") for n in range(12)]
+    texts = [f"{word} no{n}" for word in ("slow", "s" + "o" * 300) for n in range(6)]
+    reviews = [(n, text, "5", "2024-01-01 00:00:00", "A", "Store") for n, text in enumerate(texts)]
     folder = write_tables(tmp_path, raw_reviews=reviews, apps=[("A", "app.a", "Alder Bank")])
 
     assert rows(runs.raw_to_report(spark, folder), "review_count") == [(12,)]

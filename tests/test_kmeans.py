@@ -12,7 +12,9 @@ from tests.support import rows, table
 
 FEATURES = 12
 
-both_ways = pytest.mark.parametrize("max_cells", [MAX_BROADCAST_CELLS, 0], ids=["broadcast", "join"])
+both_ways = pytest.mark.parametrize(
+    "max_cells", [MAX_BROADCAST_CELLS, 0], ids=["broadcast", "join"]
+)
 
 
 def random_points(count: int, seed: int = 0) -> np.ndarray:
@@ -85,6 +87,22 @@ def test_refining_stops_at_the_iteration_limit(spark):
     assert (clusters_of(found.means.assign(vectors)) == dense.lloyd(points, start, 2)[0]).all()
 
 
+def test_losing_the_cached_vectors_after_every_pass_changes_nothing(spark, monkeypatch):
+    points = random_points(100)
+    vectors, start = as_vectors(spark, points), points[6:10]
+
+    def after_a_pass(*means) -> Centroids:
+        spark.catalog.clearCache()
+        return Centroids(*means)
+
+    monkeypatch.setattr("reviewlytics.operators.kmeans.Centroids", after_a_pass)
+    found = KMeans(tolerance=0.0).refine(vectors, as_centroids(spark, start, MAX_BROADCAST_CELLS))
+
+    clusters, _, iterations = dense.lloyd(points, start)
+    assert found.iterations == iterations > 1
+    assert (clusters_of(found.means.assign(vectors)) == clusters).all()
+
+
 def test_the_fit_does_not_depend_on_the_partitioning(spark):
     points = random_points(3000)
     outcomes = []

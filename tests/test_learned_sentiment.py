@@ -90,6 +90,8 @@ def test_equal_ratings_leave_nothing_to_the_words(spark):
     assert rows(learn_word_weights(reviews)) == [("fine", 6, 0.0, 4.0)]
 
 
-@pytest.mark.parametrize("query", [sentiment.predict_review_polarity, sentiment.learn_word_valences])
+@pytest.mark.parametrize(
+    "query", [sentiment.predict_review_polarity, sentiment.learn_word_valences]
+)
 def test_no_reviews_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []

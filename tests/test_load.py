@@ -43,7 +43,11 @@ def test_new_banks_inherit_no_orphaned_reviews_and_are_registered_once(tables):
     added = load.register_banks(warehouse, tables["apps"])
     version = warehouse.version
 
-    assert rows(added) == [(12, "Alder Bank ", "E"), (13, "Narra Bank", "NA"), (14, "alder bank", "b")]
+    assert rows(added) == [
+        (12, "Alder Bank ", "E"),
+        (13, "Narra Bank", "NA"),
+        (14, "alder bank", "b"),
+    ]
     assert load.register_banks(warehouse, tables["apps"]).isEmpty()
     assert warehouse.version == version
 

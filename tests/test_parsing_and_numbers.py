@@ -19,7 +19,7 @@ def test_whole_numbers(spark):
 
 
 def test_times_must_be_real_and_exactly_formatted(spark):
-    valid = ["2024-02-29 23:59:59", "2024-03-10 02:30:00", "1582-10-10 00:00:00", "0001-01-01 00:00:00"]
+    valid = [f"{day} 02:30:59" for day in ("2024-02-29", "2024-03-10", "1582-10-10", "0001-01-01")]
     invalid = [
         *("2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01"),
         *("0000-01-01 00:00:00", "2024-1-01 00:00:00", "2024-01-01T00:00:00", None),

@@ -51,7 +51,8 @@ def test_the_report_and_its_chart_data_replace_earlier_ones(spark, tmp_path):
     places = [text.index(passage) for passage in in_order]
     assert places == sorted(places) and "Unreviewed" not in text
     assert column(folder / VOLUME_CHART_FILE, "label_text") == ["1,200", "16"]
-    assert column(folder / SENTIMENT_CHART_FILE, "label_text") == ["", "", "6.2%", "75.0%", "", "20.8%"]
+    segment_labels = column(folder / SENTIMENT_CHART_FILE, "label_text")
+    assert segment_labels == ["", "", "6.2%", "75.0%", "", "20.8%"]
 
 
 def test_an_empty_table_writes_nothing(spark, tmp_path):

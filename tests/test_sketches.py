@@ -3,6 +3,7 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -57,12 +58,13 @@ def test_frequent_phrases_among_more_rare_ones_than_a_sketch_holds(spark):
 
 def test_score_quantiles(spark, folder):
     sql = """SELECT bank_name, list(sentiment_score ORDER BY sentiment_score)
-        FROM stored_reviews JOIN banks USING (bank_id) WHERE sentiment_score IS NOT NULL GROUP BY 1"""
+        FROM stored_reviews JOIN banks USING (bank_id) WHERE sentiment_score IS NOT NULL
+        GROUP BY bank_name"""
     scores = dict(run_sql(sql, folder).fetchall())
 
     found = rows(reports.approx_score_quantiles(spark, folder))
 
-    assert [row[:2] for row in found] == [(b, p) for b in sorted(scores) for p in sketches.PERCENTILES]
+    assert [row[:2] for row in found] == list(product(sorted(scores), sketches.PERCENTILES))
     for bank, percentile, count, score in found:
         first, last = bisect_left(scores[bank], score) + 1, bisect_right(scores[bank], score)
         slack = 0.01 * count + 1

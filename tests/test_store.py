@@ -45,6 +45,17 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
     assert rows(earlier) == [(0,), (1,)] and rows(store.read("left")) == [(1,)]
 
 
+def test_compacting_keeps_the_rows(spark, store):
+    for start in range(3):
+        with store.update() as update:
+            update.append("left", spark.range(start, start + 1))
+
+    store.compact()
+
+    assert rows(store.read("left")) == [(0,), (1,), (2,)]
+    assert len(store.snapshot().folders["left"]) == 1
+
+
 def test_the_later_of_two_writers_is_refused(store):
     with pytest.raises(ConflictError), store.update() as slower:
         slower.marks["writer"] = "slower"

@@ -68,9 +68,10 @@ def test_stops_around_a_commit_lose_and_double_nothing(
 
     def run_until_stopped(commit) -> None:
         job = restart()
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(files, "publish_text", commit)
-            job.catch_up(str(landing))
+            with pytest.raises(StreamingQueryException, match="Stopped"):
+                job.catch_up(str(landing))
 
     land()
     run_until_stopped(lambda *commit: stop(publish(*commit)))
@@ -90,7 +91,11 @@ def test_a_running_stream_follows_files_as_they_land(spark, tmp_path):
     job, landing = CleanStream(spark, str(tmp_path / "job")), tmp_path / "landing"
     landing.mkdir()
     query, seen = job.start(str(landing), every="50 milliseconds"), []
-    arrivals = [(1, "lost", "no date"), (2, "lost", "2024-01-01 00:00:00"), (3, "kept", "1999-01-01 00:00:00")]
+    arrivals = [
+        (1, "lost", "no date"),
+        (2, "lost", "2024-01-01 00:00:00"),
+        (3, "kept", "1999-01-01 00:00:00"),
+    ]
 
     try:
         for seq, text, date in arrivals:

@@ -10,7 +10,7 @@ from reviewlytics.functions.arrays import value_counts
 from reviewlytics.functions.text import dominant_script, normalize_text, tokenize, words_and_pairs
 from tests.support import evaluate
 
-FRAGMENTS = [*"ahwZ9_@#'.İΣß²é́ጥ።👍𝔘 \t\n\x1c\x85\xa0 ​", "http", "www", "  "]
+FRAGMENTS = [*"ahwZ9_@#'.İΣß²é\u0301ጥ።👍𝔘 \t\n\x1c\x85\xa0\u2028\u200b", "http", "www", "  "]
 
 
 def normalize_in_python(text: str) -> str:
@@ -24,7 +24,7 @@ def test_normalizing_by_example(spark):
         "Awww!! It's @x OK": "a its ok",
         "see http://example.invalid/a?b=1, #great www": "see www",
         "ጥሩ መተግበሪያ። GOOD_1": "ጥሩ መተግበሪያ good_1",
-        "ΟΔΟΣ İ é ²½": "οδος i e ²½",
+        "ΟΔΟΣ İ e\u0301 ²½": "οδος i e ²½",
         "a\xa0\x1c - b\r\n": "a b",
         "👍 !": "",
         None: "",
