@@ -17,7 +17,7 @@ from reviewlytics.functions.arrays import bind
 from reviewlytics.functions.numbers import total
 from reviewlytics.functions.vectors import entries, squared_length
 from reviewlytics.operators import sparse_blocks
-from reviewlytics.operators.frames import evaluate_once, salted_join
+from reviewlytics.operators.frames import join_lookup
 from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, TIE, Block, Cells, Layout
 from reviewlytics.sources.scratch import discard, materialize
 
@@ -46,10 +46,11 @@ class Centroids:
         cls, cells: DataFrame, layout: Layout, max_cells: int = MAX_BROADCAST_CELLS
     ) -> "Centroids":
         """Centroids from ``(cell, value)`` rows, fetched for broadcasting if they are few."""
-        fetched = cells.limit(max_cells + 1).toArrow()
-        if fetched.num_rows > max_cells:
-            return cls(cells.sparkSession, layout, materialize(cells))
-        numbers, values = (column.to_numpy() for column in fetched.sort_by("cell").columns)
+        if layout.size > max_cells:
+            cells = materialize(cells)
+            if cells.count() > max_cells:
+                return cls(cells.sparkSession, layout, cells)
+        numbers, values = (column.to_numpy() for column in cells.toArrow().sort_by("cell").columns)
         return cls(cells.sparkSession, layout, (numbers, values))
 
     @classmethod
@@ -125,18 +126,16 @@ class Centroids:
         layout, scorer = self.layout, self.scorer
 
         @F.arrow_udf("array<double>")
-        def distances(vector: pa.Array) -> pa.Array:
-            block = Block.pack(layout, *vector.flatten())
+        def distances(groups: pa.Array, features: pa.Array, weights: pa.Array) -> pa.Array:
+            block = Block.pack(layout, groups, features, weights)
             squared = sparse_blocks.distances(layout, block, scorer.value).ravel()
             offsets = np.arange(0, len(squared) + 1, layout.clusters, dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, squared)
 
-        # Spark fails to plan a Python function into whose argument it has inlined nested lambdas.
-        packed = evaluate_once(vectors, "_vector", F.struct(*VECTOR_COLUMNS))
-        return packed.withColumn("distances", distances("_vector")).drop("_vector")
+        return vectors.withColumn("distances", distances(*VECTOR_COLUMNS))
 
     def _measure_by_join(self, vectors: DataFrame, key: str) -> DataFrame:
-        """Dot products as a salted join by feature and a sum per vector."""
+        """Dot products as a join by feature and a sum per vector."""
         clusters = range(self.layout.clusters)
 
         def per_cluster(name: str) -> Column:
@@ -148,7 +147,7 @@ class Centroids:
         products = (F.sum(F.col("weight") * F.col("row")[n]) for n in clusters)
         uses = vectors.select(key, "group", entries(F.col("features"), F.col("weights")))
         dots = (
-            salted_join(uses, materialize(by_feature), ["group", "feature"], spread_by=key)
+            join_lookup(uses, materialize(by_feature), ["group", "feature"])
             .groupBy(key)
             .agg(F.array(*products).alias("dots"))
         )
@@ -159,7 +158,7 @@ class Centroids:
 
         own_length = squared_length(F.col("weights"))
         every = bind(own_length, lambda own: F.array(*(distance(own, n) for n in clusters)))
-        joined = vectors.join(dots, key, "left").join(materialize(lengths), "group")
+        joined = join_lookup(vectors.join(dots, key, "left"), materialize(lengths), ["group"])
         return joined.select(*vectors.columns, every.alias("distances"))
 
 
@@ -181,7 +180,7 @@ def cluster_means(assigned: DataFrame) -> DataFrame:
         "group", "cluster", F.col("review_count").alias("member_count")
     )
     mean = F.when(constant, weight).otherwise(weight / F.col("member_count"))
-    return sums.join(members, ["group", "cluster"]).withColumn("weight", mean)
+    return join_lookup(sums, members, ["group", "cluster"]).withColumn("weight", mean)
 
 
 def _distribute(spark: SparkSession, cells: Cells) -> DataFrame:

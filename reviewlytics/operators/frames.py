@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from reviewlytics.functions.arrays import constant
 from reviewlytics.sources.scratch import materialize
 
+MAX_LOOKUP_BYTES = 16 * 2**20
+
+_LOOKUP_SALTS = 16
+_RANKING_SALTS = 256
+
 
 def evaluate_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that later steps filter on or take apart.
@@ -30,22 +35,24 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
-def salted_join(
+def join_lookup(
     rows: DataFrame,
-    table: DataFrame,
+    lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
     how: str = "inner",
-    salts: int = 16,
+    max_broadcast_bytes: int = MAX_LOOKUP_BYTES,
 ) -> DataFrame:
-    """Join rows that have hot keys to a ``table`` with unique keys that is too big to broadcast.
+    """Join many rows, most of which may share one key, to a table with few rows per key.
 
-    The rows of one key are dealt over ``salts`` tasks by their ``spread_by`` column, and adaptive
-    execution splits any share that is still too large.
+    The table is broadcast if Spark's statistics put it within the limit. Otherwise each key's
+    rows are salted over several tasks, and adaptive execution splits a share that is still large.
+    ``how`` must not keep unmatched rows of ``lookup``.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_broadcast_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % _LOOKUP_SALTS)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def top_per_group(
@@ -57,7 +64,7 @@ def top_per_group(
     reaches one task whole. Larger limits get a first pass over salted groups to the same end.
     """
     cut_early = int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    salted = [*groups, F.pmod(F.xxhash64(*frame.columns), F.lit(256))]
+    salted = [*groups, F.pmod(F.xxhash64(*frame.columns), F.lit(_RANKING_SALTS))]
     for keys in [groups] if limit <= cut_early else [salted, groups]:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         frame = frame.withColumn("rank_no", rank).filter(F.col("rank_no") <= limit)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlytics.functions.ratings import is_rated
-from reviewlytics.operators.frames import top_per_group
+from reviewlytics.operators.frames import join_lookup, top_per_group
 
 # The fewest reviews that make a bank's figures worth reading.
 MIN_REVIEWS_PER_BANK = 400
@@ -36,7 +36,7 @@ def collect_reviews(
     records: DataFrame, apps: DataFrame, feed: Feed = Feed(), keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """The feed's records of all configured apps as raw reviews, after the ``keep`` columns."""
-    tagged = records.filter(feed.accepts()).join(apps.select("app_id", "bank"), "app_id")
+    tagged = join_lookup(records.filter(feed.accepts()), apps.select("app_id", "bank"), ["app_id"])
     return tagged.select(
         *keep,
         F.col("content").alias("review"),
@@ -116,6 +116,7 @@ def edit_outcomes(records: DataFrame) -> DataFrame:
 
 
 def _newest(records: DataFrame) -> DataFrame:
+    # This aggregation sorts by its keys, and a leading hash sorts much faster than text.
     newest = records.groupBy(F.xxhash64("store_id"), "store_id").agg(
         F.max(F.struct(*RECENCY)).alias("newest"),
         F.min("first_fetched_at").alias("first_fetched_at"),

@@ -24,7 +24,7 @@ from reviewlytics.operators.centroids import (
     Centroids,
     cluster_means,
 )
-from reviewlytics.operators.frames import top_per_group
+from reviewlytics.operators.frames import join_lookup, top_per_group
 from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Block, Cells, Layout
 from reviewlytics.schemas import INT, struct
 from reviewlytics.sources.scratch import discard, materialize, scratch_scope
@@ -81,7 +81,7 @@ class KMeans:
     max_task_entries: int = 4_000_000
 
     def fit(self, vectors: DataFrame, features: int) -> Clustering:
-        """Cluster all vectors, starting from the clusters of a small sample."""
+        """Cluster all vectors of a single group. A small sample only decides where to start."""
         return self.refine(vectors, self._start(vectors, Layout(self.k, features)))
 
     def refine(self, vectors: DataFrame, start: Centroids) -> Clustering:
@@ -107,7 +107,7 @@ class KMeans:
         """Add each vector's ``cluster`` within its group, for many groups of any sizes.
 
         A group is clustered by one task if it is within ``max_task_entries`` and no more than one
-        core's share of the work. The other groups go through ``fit``, spread over all tasks.
+        core's share of the work. The other groups are iterated together, over all tasks.
         """
         entries = F.sum(F.size("features") + 1).alias("entries")
         sizes = materialize(vectors.groupBy("group").agg(entries))
@@ -119,9 +119,10 @@ class KMeans:
             return self._cluster_in_tasks(vectors, layout)
 
         hot = sizes.filter(F.col("entries") > limit)
-        small = self._cluster_in_tasks(vectors.join(hot, "group", "left_anti"), layout)
-        large = materialize(vectors.join(hot, "group", "left_semi"))
-        return small.unionByName(self.fit(large, features).assigner.assign(large).drop("distance"))
+        small = self._cluster_in_tasks(join_lookup(vectors, hot, ["group"], "left_anti"), layout)
+        large = materialize(join_lookup(vectors, hot, ["group"], "left_semi"))
+        clustering = self.refine(large, self._start(large, Layout(self.k, features, hot.count())))
+        return small.unionByName(clustering.assigner.assign(large).drop("distance"))
 
     def _cluster_in_tasks(self, vectors: DataFrame, layout: Layout) -> DataFrame:
         solve = self._solver(layout)
@@ -168,8 +169,7 @@ class KMeans:
         if not start.is_small:
             return False
         layout, cells = start.layout, start.cells[0]
-        groups = len(np.unique(layout.split(cells)[0]))
-        if groups * (layout.features + 1) * layout.clusters <= self.max_cells:
+        if layout.size <= self.max_cells:
             return True
         uses = vectors.select("group", F.explode("features")).groupBy("group", "col").count()
         reachable = uses.agg(total(F.least("count", F.lit(layout.clusters)))).first()[0]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reviewlytics import schemas
 from reviewlytics.errors import ConfigurationError
 from reviewlytics.functions.parsing import null_if_missing, parse_time
+from reviewlytics.operators.frames import join_lookup
 from reviewlytics.schemas import REVIEW_WIDTHS
 
 DEFAULT_SOURCE = "Google Play Store"
@@ -43,7 +44,7 @@ def judge_rows(analyzed: DataFrame, apps: DataFrame) -> DataFrame:
         .when(F.length("topic_label") > REVIEW_WIDTHS["topic_label"], "topic_too_long")
         .when(overflows, "score_overflow")
     )
-    named = analyzed.join(names, "bank", "left")
+    named = join_lookup(analyzed, names, ["bank"], "left")
     return named.select(*analyzed.columns, "bank_name", reason.alias("reason"))
 
 
@@ -55,7 +56,7 @@ def failed_batches(judged: DataFrame) -> DataFrame:
 def roll_back(judged: DataFrame, failed: DataFrame) -> DataFrame:
     """Give the sound rows of the ``failed`` batches the reason 'batch_rolled_back'."""
     fate = failed.withColumn("batch_reason", F.lit("batch_rolled_back"))
-    joined = judged.join(fate, "batch_id", "left")
+    joined = join_lookup(judged, fate, ["batch_id"], "left")
     return joined.withColumn("reason", F.coalesce("reason", "batch_reason")).drop("batch_reason")
 
 
@@ -77,6 +78,11 @@ def accepted_rows(judged: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     )
 
 
+def with_bank_id(accepted: DataFrame, banks: DataFrame) -> DataFrame:
+    """Add the ``bank_id`` under which each row's bank is registered."""
+    return join_lookup(accepted, banks.select("bank_name", "bank_id"), ["bank_name"], "left")
+
+
 def rejected_rows(judged: DataFrame) -> DataFrame:
-    """The other rows, as they came, with their reason."""
+    """The rows that are not sound, as they came, with their reason."""
     return judged.dropna(subset="reason").select(*schemas.REJECTED_REVIEWS.names)

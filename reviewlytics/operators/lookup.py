@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, MapType
 from reviewlytics import schemas
 from reviewlytics.functions.arrays import constant
 from reviewlytics.functions.text import words
-from reviewlytics.operators.frames import salted_join
+from reviewlytics.operators.frames import join_lookup
 
 # Limits of a list that travels with the tasks: at most 25 MB, typically a hundredth of that.
 MAX_INLINE_WORDS = 100_000
@@ -56,7 +56,7 @@ class WordList:
         placed = F.struct("position", convert(F.col("word"), F.col("entry")).alias("value"))
         occurrences = reviews.select(key, F.posexplode(each_word).alias("position", "word"))
         in_order = (
-            salted_join(occurrences, self._table, ["word"], spread_by=key, how="left")
+            join_lookup(occurrences, self._table, ["word"], "left")
             .groupBy(key)
             .agg(F.sort_array(F.collect_list(placed))["value"].alias(name))
         )

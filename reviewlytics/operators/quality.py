@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlytics.functions.numbers import percent, total
 from reviewlytics.functions.text import normalize_text
 from reviewlytics.operators.cleaning import deduplicate, is_complete
-from reviewlytics.operators.frames import evaluate_once, union_all
+from reviewlytics.operators.frames import evaluate_once, join_lookup, union_all
 from reviewlytics.operators.ingest import MIN_REVIEWS_PER_BANK
 from reviewlytics.operators.terms import Tokenizer
 from reviewlytics.schemas import BANK_WIDTHS, REVIEW_WIDTHS
@@ -82,7 +82,7 @@ def audit_constraints(reviews: DataFrame, banks: DataFrame) -> DataFrame:
         _check_key(banks, "bank_name"),
         _check_rows(banks, _width_rules(BANK_WIDTHS)),
         _check_key(reviews, "review_id"),
-        _check_rows(reviews.join(known, "bank_id", "left"), review_rules),
+        _check_rows(join_lookup(reviews, known, ["bank_id"], "left"), review_rules),
     ]
     return union_all(checks).withColumn("passed", F.col("violations") == 0)
 

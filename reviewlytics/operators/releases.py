@@ -12,29 +12,28 @@ from pyspark.sql import functions as F
 from reviewlytics import schemas
 from reviewlytics.functions.numbers import total
 from reviewlytics.functions.ratings import is_low, is_rated
+from reviewlytics.operators.frames import join_lookup
 
 
 def release_impact(
     scored: DataFrame, apps: DataFrame, releases: DataFrame, days: int = 14
 ) -> DataFrame:
     """Review counts and net sentiment in the ``days`` before each release and from it on."""
-    step = F.col("step")
+    step, codes = F.col("step"), apps.select("app_id", "bank")
     edges = (
         releases.dropna(subset="released_at")
-        .join(apps.select("app_id", "bank"), "app_id")
         .withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .withColumn("moment", F.col("released_at") + F.make_dt_interval(step * days))
     )
-    slices = _sum_by_slice(
-        scored.withColumnRenamed("date", "moment"),
-        edges,
-        "bank",
+    reviews = join_lookup(scored.withColumnRenamed("date", "moment"), codes, ["bank"])
+    slices = _snap_to_slice(reviews, edges).groupBy("bank", "moment").agg(
         F.count("*").alias("reviews"),
         F.sum("sentiment_numeric").alias("net"),
     )
     edges_first = Window.partitionBy("bank").orderBy("moment", step.asc_nulls_last())
     so_far = (
-        edges.unionByName(slices, allowMissingColumns=True)
+        edges.join(codes, "app_id")
+        .unionByName(slices, allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(edges_first) for name in ("reviews", "net")})
         .dropna(subset="step")
     )
@@ -65,10 +64,8 @@ def ratings_by_release(current: DataFrame, releases: DataFrame) -> DataFrame:
         F.col("released_at").alias("moment"),
         F.struct("release_id", "version_name").alias("release"),
     )
-    slices = _sum_by_slice(
-        current.withColumnRenamed("posted_at", "moment"),
-        starts,
-        "app_id",
+    reviews = current.withColumnRenamed("posted_at", "moment")
+    slices = _snap_to_slice(reviews, starts).groupBy("app_id", "moment").agg(
         F.count("*").alias("review_count"),
         F.count_if(is_rated(score)).alias("rated_count"),
         F.count_if(is_low(score)).alias("low_count"),
@@ -87,11 +84,10 @@ def ratings_by_release(current: DataFrame, releases: DataFrame) -> DataFrame:
     )
 
 
-def _sum_by_slice(events: DataFrame, cuts: DataFrame, key: str, *sums: Column) -> DataFrame:
-    """Aggregate events per key and slice. The result's ``moment`` is the start of the slice."""
+def _snap_to_slice(reviews: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Move each review's ``moment`` back to its app's last cut of that day, or to midnight."""
     moment, day = F.col("moment"), F.col("moment").cast("date")
-    cuts_of_day = cuts.groupBy(key, day.alias("day")).agg(F.collect_set(moment).alias("cuts"))
+    of_day = cuts.groupBy("app_id", day.alias("day")).agg(F.collect_set(moment).alias("cuts"))
     last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= moment))
-    start = F.coalesce(last_cut, F.col("day").cast(schemas.TIME))
-    placed = events.withColumn("day", day).join(cuts_of_day, [key, "day"], "left")
-    return placed.withColumn("moment", start).groupBy(key, "moment").agg(*sums)
+    placed = join_lookup(reviews.withColumn("day", day), of_day, ["app_id", "day"], "left")
+    return placed.withColumn("moment", F.coalesce(last_cut, F.col("day").cast(schemas.TIME)))

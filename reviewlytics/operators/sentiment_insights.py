@@ -86,10 +86,10 @@ def threshold_sweep(scored: DataFrame, thresholds: tuple[Decimal, ...] = THRESHO
         .groupBy(implied_label(F.col("rating")).alias("implied"), "compound_score")
         .count()
     )
-    always = scored.sparkSession.range(0, 1, 1, 1).select()
-    tried = histogram.unionByName(always, allowMissingColumns=True).withColumn(
-        "threshold", each_threshold
-    )
+    # One row of nulls lets every threshold appear even if there are no reviews.
+    blank = scored.sparkSession.range(0, 1, 1, 1).select()
+    padded = histogram.unionByName(blank, allowMissingColumns=True)
+    tried = padded.withColumn("threshold", each_threshold)
     score, threshold = F.col("compound_score").cast(schemas.SCORE), F.col("threshold")
     label = (
         F.when(score >= threshold, POSITIVE).when(score <= -threshold, NEGATIVE).otherwise(NEUTRAL)

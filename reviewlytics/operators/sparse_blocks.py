@@ -23,6 +23,9 @@ TIE = 1e-9
 # What rounding may leave of a sum after all its terms were taken out again.
 _RESIDUE = 1e-10
 
+# Products are taken over about this many entries at a time, which bounds their memory.
+_CHUNK_ENTRIES = 8192
+
 # Cell numbers and their values.
 Cells = tuple[np.ndarray, np.ndarray]
 
@@ -32,6 +35,12 @@ class Layout(NamedTuple):
 
     clusters: int
     features: int
+    groups: int = 1
+
+    @property
+    def size(self) -> int:
+        """The most cells that centroids can fill."""
+        return self.groups * (self.features + 1) * self.clusters
 
     def key(self, group, feature):
         """The number of a feature within a group."""
@@ -98,8 +107,10 @@ class Block(NamedTuple):
         """The product with a matrix that has a row per key. Vectors of one size go together."""
         sizes = self.sizes()
         by_size = np.argsort(sizes)
+        next_size = np.diff(sizes[by_size])
+        next_chunk = np.diff(np.cumsum(sizes[by_size]) // _CHUNK_ENTRIES)
         product = np.empty((len(sizes), matrix.shape[1]))
-        for alike in np.split(by_size, np.flatnonzero(np.diff(sizes[by_size])) + 1):
+        for alike in np.split(by_size, np.flatnonzero(next_size + next_chunk) + 1):
             entries = self.starts[alike, None] + np.arange(sizes[alike[0]])
             rows = matrix.take(self.slots.take(entries), axis=0)
             product[alike] = (self.weights.take(entries)[:, None] @ rows)[:, 0]

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from reviewlytics.functions.arrays import constant
 from reviewlytics.functions.numbers import is_finite, percent
 from reviewlytics.operators.centroids import MAX_BROADCAST_CELLS, Centroids, cluster_means
-from reviewlytics.operators.frames import number_rows, top_per_group
+from reviewlytics.operators.frames import join_lookup, number_rows, top_per_group
 from reviewlytics.operators.kmeans import KMeans
 from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Layout
 from reviewlytics.operators.terms import Tokenizer
@@ -123,9 +123,10 @@ def fit_topics(corpus: Corpus, kmeans: KMeans = KMeans()) -> FittedTopics:
 
 def fit_topics_per_group(corpus: Corpus, by: str, kmeans: KMeans = KMeans()) -> DataFrame:
     """Each document's topic among those fitted to the documents with its value of ``by``."""
-    values = corpus.documents.select(F.col(by).alias("value")).distinct()
-    groups = number_rows(values, ["value"], "group")
-    grouped = corpus.documents.join(groups, F.col(by).eqNullSafe(F.col("value")))
+    # Within a struct, null is a value like any other and finds its match.
+    keyed = corpus.documents.withColumn("value", F.struct(by))
+    groups = number_rows(keyed.select("value").distinct(), ["value"], "group")
+    grouped = join_lookup(keyed, groups, ["value"])
     vectors = materialize(corpus.vocabulary.vectors(grouped, ["seq", by, "group"]))
     assigned = materialize(kmeans.cluster_groups(vectors, corpus.vocabulary.size))
     keywords = materialize(name_topics(_as_topics(cluster_means(assigned)), corpus.vocabulary))
@@ -225,8 +226,9 @@ def _as_topics(clustered: DataFrame) -> DataFrame:
 
 
 def _with_labels(assigned: DataFrame, keywords: DataFrame) -> DataFrame:
+    """An inner join would measure all distances twice, once for its "is not null" filter."""
     topic = ["group", "topic_cluster"]
-    return assigned.join(keywords.select(*topic, "topic_label"), topic)
+    return join_lookup(assigned, keywords.select(*topic, "topic_label"), topic, "left")
 
 
 def _per_cluster(clusters: DataFrame, column: str, themes: Themes) -> Column:

@@ -27,6 +27,7 @@ from reviewlytics.plans.load import load_reviews
 from reviewlytics.plans.report import Report
 from reviewlytics.sources import files
 from reviewlytics.sources.inputs import read_analyzed_reviews, read_input
+from reviewlytics.sources.scratch import scratch_scope
 from reviewlytics.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,8 @@ class FullRun:
         steps = (self._clean, self._score, self._cluster, self._load, self._report)
         work, attempt = steps[STAGES.index(stage)], uuid4().hex
         try:
-            figures = work(files.join(self.location, stage, attempt))
+            with scratch_scope():
+                figures = work(files.join(self.location, stage, attempt))
         except Exception as error:
             raise StageError(f"Stage '{stage}' failed, so the run stops here: {error}") from error
         return {"attempt": attempt, "figures": figures}

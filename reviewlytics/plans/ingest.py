@@ -14,7 +14,7 @@ from reviewlytics.schemas import INT, STRING, TIME
 from reviewlytics.sources import files
 from reviewlytics.sources.csv_files import write_csv
 from reviewlytics.sources.outputs import save
-from reviewlytics.sources.store import Snapshot, Store
+from reviewlytics.sources.versioned import Snapshot, VersionedTables
 
 log = logging.getLogger(__name__)
 
@@ -112,12 +112,13 @@ class CurrentReviews:
     """
 
     def __init__(self, spark: SparkSession, location: str, max_pending_share: float = 0.5):
-        self._store = Store(spark, location, dict.fromkeys(["settled", "pending"], CURRENT_REVIEWS))
+        parts = dict.fromkeys(["settled", "pending"], CURRENT_REVIEWS)
+        self._tables = VersionedTables(spark, location, parts)
         self._max_pending_share = max_pending_share
 
     def merge(self, records: DataFrame) -> None:
         """Insert new reviews and update known ones. Older and repeated records change nothing."""
-        with self._store.update() as update:
+        with self._tables.update() as update:
             marks, increment = update.marks, ingest.current_reviews(records)
             if not marks.get("settled"):
                 marks.update(settled=update.replace("settled", increment).count(), pending=0)
@@ -129,7 +130,7 @@ class CurrentReviews:
 
     def read(self) -> DataFrame:
         """One row per ``store_id``."""
-        return _resolve(self._store.snapshot())
+        return _resolve(self._tables.snapshot())
 
 
 def _resolve(snapshot: Snapshot) -> DataFrame:

@@ -78,8 +78,7 @@ def load_reviews(
     register_banks(warehouse, apps)
     judged, failed = judge_batches(analyzed, apps)
     with warehouse.update() as update:
-        bank_ids = update.read("banks").select("bank_name", "bank_id")
-        offered = loading.accepted_rows(judged, source).join(bank_ids, "bank_name")
+        offered = loading.with_bank_id(loading.accepted_rows(judged, source), update.read("banks"))
         if load_id in update.marks.get("loads", []):
             log.info("Load %s is already in the review table", load_id)
             nothing = schemas.struct(offered.schema, review_id=schemas.LONG)

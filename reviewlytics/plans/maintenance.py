@@ -9,13 +9,13 @@ from reviewlytics import schemas
 from reviewlytics.functions.numbers import total
 from reviewlytics.functions.text import normalize_text
 from reviewlytics.operators.copies import mark_copies
-from reviewlytics.operators.frames import add_up
+from reviewlytics.operators.frames import add_up, join_lookup
 from reviewlytics.operators.reporting import REPORT_DIMENSIONS, tally, with_bank_name
 from reviewlytics.operators.sentiment import SentimentScorer
 from reviewlytics.schemas import LONG, STRING
 from reviewlytics.sources.scratch import materialize
-from reviewlytics.sources.store import Store
 from reviewlytics.sources.tables import spread
+from reviewlytics.sources.versioned import VersionedTables
 from reviewlytics.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def delete_retired_banks(warehouse: Warehouse, apps: DataFrame) -> DataFrame:
         banks = materialize(update.read("banks").join(configured, "bank_name", "left").fillna(True))
         retired = banks.filter(deleted)
         if count := retired.count():
-            update.replace("reviews", reviews.join(retired, "bank_id", "left_anti"))
+            update.replace("reviews", join_lookup(reviews, retired, ["bank_id"], "left_anti"))
             update.replace("banks", banks.filter(~deleted).select(*schemas.BANKS.names))
     log.info("Deleted %d retired banks", count)
 
@@ -101,18 +101,18 @@ class ReportTotals:
     }
 
     def __init__(self, spark: SparkSession, location: str):
-        self._store = Store(spark, location, self._TABLES)
+        self._tables = VersionedTables(spark, location, self._TABLES)
 
     def rebuild(self, reviews: DataFrame, banks: DataFrame) -> None:
         """Count the whole review table. Batches that were added before stay known as counted."""
         named = with_bank_name(tally(reviews, *REPORT_DIMENSIONS), banks, "left")
-        with self._store.update() as update:
+        with self._tables.update() as update:
             update.replace("totals", add_up(named.withColumn("added_count", F.lit(0)), self._KEYS))
 
     def add(self, loaded: DataFrame) -> None:
         """Add newly loaded rows, which have ``batch_id`` and ``bank_name``; each batch once."""
         per_batch = materialize(tally(loaded, "batch_id", *self._KEYS))
-        with self._store.update() as update:
+        with self._tables.update() as update:
             new = per_batch.join(update.read("counted_batches"), "batch_id", "left_anti")
             if new.isEmpty():
                 return
@@ -122,4 +122,4 @@ class ReportTotals:
 
     def read(self) -> DataFrame:
         """The totals. ``added_count`` is the part of ``review_count`` added since the rebuild."""
-        return self._store.read("totals")
+        return self._tables.read("totals")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewlytics import schemas
 from reviewlytics.functions.numbers import significant_digits
 from reviewlytics.operators import polarity
-from reviewlytics.operators.frames import union_all
+from reviewlytics.operators.frames import join_lookup, union_all
 from reviewlytics.operators.kmeans import KMeans
 from reviewlytics.operators.mixtures import fit_mixtures
 from reviewlytics.operators.sparse_blocks import TIE
@@ -105,7 +105,7 @@ def compare_topic_counts(
             F.max(size).alias("largest_cluster"),
         )
     )
-    assigned = union_all(members).join(save(fits, output), "k")
+    assigned = join_lookup(union_all(members), save(fits, output), ["k"])
     return assigned.select("k", "seq", F.col("cluster").alias("topic_cluster"), "inertia")
 
 

@@ -99,3 +99,9 @@ SELECT grouping(bank_name, review_month, sentiment_label, topic_label)::INTEGER
 FROM (SELECT *, date_trunc('month', review_date)::DATE AS review_month
       FROM stored_reviews LEFT JOIN banks USING (bank_id))
 GROUP BY CUBE (bank_name, review_month, sentiment_label, topic_label) HAVING count(*) > 0"""
+
+# The exact ranks that the estimated percentiles are judged by.
+SORTED_SCORES = """
+SELECT bank_name, list(sentiment_score ORDER BY sentiment_score) AS scores
+FROM stored_reviews JOIN banks USING (bank_id) WHERE sentiment_score IS NOT NULL
+GROUP BY bank_name"""

@@ -135,3 +135,8 @@ SELECT bank, CASE most WHEN 0 THEN 'none' WHEN ethiopic THEN 'ethiopic' WHEN lat
        count(*) FILTER (seq NOT IN (SELECT seq FROM valences)) AS unscored_count,
        count(*) FILTER (sentiment_label = 'NEUTRAL') AS neutral_count, avg(rating) AS mean_rating
 FROM lettered GROUP BY bank, script"""
+
+# What the two learned models are fitted to.
+RATED_TEXTS = f"""
+WITH {CLEANED}
+SELECT seq, rating, review FROM clean WHERE review <> '' AND rating BETWEEN 1 AND 5"""

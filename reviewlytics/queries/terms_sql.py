@@ -36,3 +36,14 @@ THEME_WORDS = f"WITH {CLEANED}, {VECTORIZING} SELECT * FROM documents"
 TERM_COUNTS = f"WITH {CLEANED}, {VECTORIZING} SELECT * FROM counts"
 VOCABULARY = f"WITH {CLEANED}, {VECTORIZING} SELECT * FROM vocabulary"
 TERM_WEIGHTS = f"WITH {CLEANED}, {VECTORIZING} SELECT * FROM weights"
+
+# The exact figures that the two estimating queries approximate.
+VOCABULARY_SIZES = f"""
+WITH {CLEANED}, {VECTORIZING}
+SELECT if(grouping(bank) = 1, 'all', 'bank') AS scope, bank, ngram, sum(term_count) AS occurrences,
+       count(DISTINCT term) AS distinct_terms
+FROM counts JOIN clean USING (seq) GROUP BY GROUPING SETS ((bank, ngram), (ngram))"""
+
+PHRASE_COUNTS = f"""
+WITH {CLEANED}, {VECTORIZING}
+SELECT term AS phrase, sum(term_count) AS occurrences FROM counts WHERE ngram = 2 GROUP BY term"""

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV, scratch space, table stores and databases."""
+"""Reading and writing: input tables, CSV, scratch space, versioned tables and databases."""

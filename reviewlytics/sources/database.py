@@ -197,7 +197,8 @@ class Database:
     def _read(self, table: str, schema: StructType, **ranges) -> DataFrame:
         reader = self.spark.read.option("fetchsize", 10_000)
         rows = reader.jdbc(self.url, table, properties=dict(self.properties), **ranges)
-        return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+        named = rows.toDF(*map(str.lower, rows.columns))
+        return named.select(*(F.col(f.name).cast(f.dataType) for f in schema))
 
 
 def configured_database(spark: SparkSession) -> AbstractContextManager[Database]:

@@ -29,6 +29,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same to any later process."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = resolve(spark, path)
@@ -47,11 +53,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def count_row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in one Parquet file."""
+def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The bytes of each row group in one Parquet file."""
     system, location = resolve(spark, path)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(system.getConf(), location).getBlocks().size()
+    footer = reader.readFooter(system.getConf(), location)
+    return [group.getCompressedSize() for group in footer.getBlocks()]
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

@@ -9,6 +9,7 @@ from reviewlytics.schemas import INPUT_TABLES
 from reviewlytics.sources import files
 
 _FEW_FILES = 4
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,6 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     cores, parts = spark.sparkContext.defaultParallelism, table.inputFiles()
     if len(parts) > _FEW_FILES:
         return table
-    row_groups = sum(files.count_row_groups(spark, unquote(part)) for part in parts)
-    if 2 * row_groups < cores or 2 * table.rdd.getNumPartitions() < cores:
-        return table.repartition(cores, key)
-    return table
+    row_groups = [size for part in parts for size in files.row_group_sizes(spark, unquote(part))]
+    tasks = min(len(row_groups), sum(row_groups) // _SMALLEST_SPLIT_BYTES + 1)
+    return table.repartition(cores, key) if 2 * tasks <= cores else table

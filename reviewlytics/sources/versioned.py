@@ -1,7 +1,8 @@
 """Parquet tables that change all together or not at all.
 
-Spark writes every change to a new folder. The change takes effect when a small numbered commit
-file appears that lists the folders of each table::
+A plain overwrite destroys a table before it writes the new one, and cannot span two tables. So
+Spark writes every change to a new folder, and the change takes effect when a small numbered
+commit file appears that lists the folders of each table::
 
     <location>/reviews/<random>/part-*.parquet
     <location>/commits/000000000007.json
@@ -19,17 +20,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewlytics.errors import SchemaError
 from reviewlytics.sources import files
 from reviewlytics.sources.outputs import save
 
 
-class Store:
-    """The tables under one location. A table that was never written is empty."""
+class VersionedTables:
+    """The tables under one location, by name and schema. One that was never written is empty."""
 
-    def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, StructType]):
+    def __init__(self, spark: SparkSession, location: str, schemas: Mapping[str, StructType]):
         self.spark = spark
         self.location = location
-        self.tables = tables
+        self.schemas = schemas
         self._commits = files.join(location, "commits")
         self._version = 0
 
@@ -70,7 +72,7 @@ class Store:
     def compact(self) -> None:
         """Rewrite each table that appends have spread over several folders as one."""
         with self.update() as update:
-            for table in self.tables:
+            for table in self.schemas:
                 if len(update.folders.get(table, [])) > 1:
                     update.replace(table, update.read(table))
 
@@ -79,13 +81,13 @@ class Store:
         used = self.snapshot().folders
         return [
             files.join(self.location, table, name)
-            for table in self.tables
+            for table in self.schemas
             for name in files.names(self.spark, files.join(self.location, table))
             if name not in used.get(table, [])
         ]
 
     def read_commit(self, version: int) -> dict[str, Any]:
-        """The content of a commit file; version 0 is the empty store."""
+        """The content of a commit file. Before the first, all tables are empty."""
         if version == 0:
             return {"folders": {}, "adopted": {}, "marks": {}}
         return json.loads(files.read_text(self.spark, self._commit_path(version)))
@@ -95,11 +97,17 @@ class Store:
 
 
 class Snapshot:
-    """The tables at one commit, with the small values (``marks``) committed beside them."""
+    """The tables at one commit.
+
+    Attributes:
+        folders: Per table, the names of the folders that were written for it.
+        adopted: Per table, the paths of data that lies elsewhere.
+        marks: Small values that are committed with the tables, such as the last id used.
+    """
 
-    def __init__(self, store: Store, version: int):
-        commit = store.read_commit(version)
-        self.store = store
+    def __init__(self, tables: VersionedTables, version: int):
+        commit = tables.read_commit(version)
+        self.tables = tables
         self.version = version
         self.folders: dict[str, list[str]] = commit["folders"]
         self.adopted: dict[str, list[str]] = commit["adopted"]
@@ -107,9 +115,9 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows under its declared schema."""
-        store = self.store
-        own = [files.join(store.location, table, name) for name in self.folders.get(table, [])]
-        reader = store.spark.read.schema(store.tables[table])
+        tables = self.tables
+        own = [files.join(tables.location, table, name) for name in self.folders.get(table, [])]
+        reader = tables.spark.read.schema(tables.schemas[table])
         return reader.parquet(*self.adopted.get(table, []), *own)
 
     def as_json(self) -> str:
@@ -126,8 +134,12 @@ class Update(Snapshot):
 
         Columns beyond the table's schema are saved and returned, but are not part of the table.
         """
+        declared = {field.name: field.dataType for field in self.tables.schemas[table]}
+        found = {field.name: field.dataType for field in rows.schema}
+        if wrong := [column for column, kind in declared.items() if found.get(column) != kind]:
+            raise SchemaError(f"Rows for {table} lack, or mistype, {', '.join(wrong)}")
         name = uuid4().hex
-        written = save(rows, files.join(self.store.location, table, name))
+        written = save(rows, files.join(self.tables.location, table, name))
         self.folders.setdefault(table, []).append(name)
         return written
 
@@ -139,10 +151,8 @@ class Update(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written. They may derive from it."""
-        written = self.append(table, rows)
-        self.folders[table] = self.folders[table][-1:]
-        self.adopted.pop(table, None)
-        return written
+        self.clear(table)
+        return self.append(table, rows)
 
     def clear(self, table: str) -> None:
         """Leave the table without rows."""
@@ -151,9 +161,8 @@ class Update(Snapshot):
 
     def adopt(self, table: str, path: str) -> None:
         """Take existing Parquet data into the table where it lies, without copying it."""
-        files.require(self.store.spark, path, f"the {table} table")
-        system, location = files.resolve(self.store.spark, path)
-        self.adopted.setdefault(table, []).append(system.makeQualified(location).toString())
+        files.require(self.tables.spark, path, f"the {table} table")
+        self.adopted.setdefault(table, []).append(files.qualified(self.tables.spark, path))
 
 
 def _commit_name(version: int) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlytics import schemas
 from reviewlytics.errors import ConflictError
-from reviewlytics.sources.store import Store, Update
+from reviewlytics.sources.versioned import Update, VersionedTables
 
 # A review remembers the batch that it was loaded with; rows that the table began with have none.
 TABLES = {
@@ -19,7 +19,7 @@ LAST_BANK_ID = "last_bank_id"
 LAST_REVIEW_ID = "last_review_id"
 
 
-class Warehouse(Store):
+class Warehouse(VersionedTables):
     """``banks``, ``reviews`` and the ``rejects`` of loads. At a new location they are empty."""
 
     def __init__(self, spark: SparkSession, location: str):

@@ -7,7 +7,7 @@ from reviewlytics import schemas
 from reviewlytics.functions.numbers import total
 from reviewlytics.operators import loading
 from reviewlytics.plans.load import register_banks
-from reviewlytics.sources.store import Update
+from reviewlytics.sources.versioned import Update
 from reviewlytics.sources.warehouse import Warehouse, append_reviews
 from reviewlytics.streaming.job import StreamJob
 
@@ -31,14 +31,13 @@ class LoadStream(StreamJob):
         return loading.judge_rows(stream, self._apps)
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        bank_ids = update.read("banks").select("bank_name", "bank_id")
         accepted = loading.accepted_rows(batch, self._source_name)
-        append_reviews(update, accepted.join(bank_ids, "bank_name", "left"))
+        append_reviews(update, loading.with_bank_id(accepted, update.read("banks")))
         update.append("rejects", loading.rejected_rows(batch))
 
     def read(self) -> DataFrame:
         """Per ``batch_id``, what the two tables hold of it."""
-        tables = self.store.snapshot()
+        tables = self.tables.snapshot()
         loaded = tables.read("reviews").filter(F.col("batch_id").isNotNull())
         rows = loaded.select("batch_id", "rating", "review_date").unionByName(
             tables.read("rejects").select("batch_id", "reason"), allowMissingColumns=True

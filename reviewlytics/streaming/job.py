@@ -12,7 +12,7 @@ from reviewlytics.errors import ConflictError
 from reviewlytics.session import is_local
 from reviewlytics.sources import files
 from reviewlytics.sources.scratch import materialize, scratch_scope
-from reviewlytics.sources.store import Store, Update
+from reviewlytics.sources.versioned import Update, VersionedTables
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -35,9 +35,9 @@ class StreamJob(ABC):
     name: str
     source_schema: StructType
 
-    def __init__(self, store: Store):
-        self.store = store
-        self.spark = store.spark
+    def __init__(self, tables: VersionedTables):
+        self.tables = tables
+        self.spark = tables.spark
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(self._source(landing, max_batch_bytes))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", files.join(self.store.location, "progress", self.name))
+            .option("checkpointLocation", files.join(self.tables.location, "progress", self.name))
             .foreachBatch(self._commit)
             .trigger(**trigger)
         )
@@ -85,7 +85,7 @@ class StreamJob(ABC):
 
     def _commit(self, batch: DataFrame, batch_no: int) -> None:
         mark = f"{self.name}_batch"
-        with scratch_scope(), self.store.update() as update:
+        with scratch_scope(), self.tables.update() as update:
             # Also a repeated batch has to be computed, as that is what advances Spark's state.
             rows = materialize(batch, self.spark)
             applied = update.marks.get(mark, -1)

@@ -7,7 +7,7 @@ from reviewlytics import schemas
 from reviewlytics.operators import cleaning
 from reviewlytics.operators.sentiment import SentimentScorer
 from reviewlytics.schemas import BINARY, DATE, LONG, STRING, struct
-from reviewlytics.sources.store import Store, Update
+from reviewlytics.sources.versioned import Update, VersionedTables
 from reviewlytics.streaming.job import StreamJob
 from reviewlytics.streaming.state import new_winners, revise_totals
 
@@ -39,7 +39,7 @@ class CleanStream(_FirstCopies):
 
     def __init__(self, spark: SparkSession, location: str):
         tables = {"reviews": struct(schemas.CLEAN_REVIEWS, copy_key=BINARY)}
-        super().__init__(Store(spark, location, tables))
+        super().__init__(VersionedTables(spark, location, tables))
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         displaced = self.displaced(batch)
@@ -49,7 +49,7 @@ class CleanStream(_FirstCopies):
 
     def read(self) -> DataFrame:
         """The clean reviews so far."""
-        return self.store.read("reviews").drop("copy_key")
+        return self.tables.read("reviews").drop("copy_key")
 
 
 class DailySentimentStream(_FirstCopies):
@@ -62,7 +62,7 @@ class DailySentimentStream(_FirstCopies):
 
     def __init__(self, spark: SparkSession, location: str, scorer: SentimentScorer):
         tables = {"totals": self._TOTALS, "ledger": struct(self._TOTALS, copy_key=BINARY)}
-        super().__init__(Store(spark, location, tables))
+        super().__init__(VersionedTables(spark, location, tables))
         self._scorer = scorer
 
     def apply(self, batch: DataFrame, update: Update) -> None:
@@ -79,4 +79,4 @@ class DailySentimentStream(_FirstCopies):
 
     def read(self) -> DataFrame:
         """The daily totals so far."""
-        return self.store.read("totals")
+        return self.tables.read("totals")

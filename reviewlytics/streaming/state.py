@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlytics.operators.frames import add_up
-from reviewlytics.sources.store import Update
+from reviewlytics.sources.versioned import Update
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def revise_totals(
         negated = {name: -F.col(name) for name in standing.columns if name not in keys}
         reversals = standing.filter(F.col("review_count") != 0).withColumns(negated)
         figures = figures.unionByName(reversals)
-    entries = update.append("ledger", figures.to(update.store.tables["ledger"]))
+    entries = update.append("ledger", figures.to(update.tables.schemas["ledger"]))
     add_to_totals(update, entries, dimensions)
 
 

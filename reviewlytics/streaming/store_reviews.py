@@ -13,7 +13,7 @@ from reviewlytics.operators.terms import Tokenizer
 from reviewlytics.operators.topics import Corpus, Themes
 from reviewlytics.schemas import BOOLEAN, INT, LONG, STRING, TIME, struct
 from reviewlytics.sources.scratch import materialize
-from reviewlytics.sources.store import Store, Update
+from reviewlytics.sources.versioned import Update, VersionedTables
 from reviewlytics.streaming.job import StreamJob
 from reviewlytics.streaming.state import add_to_totals, first_sightings, new_winners, revise_totals
 
@@ -29,7 +29,7 @@ class IngestStream(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, location: str, apps: DataFrame, feed: Feed = Feed()):
-        super().__init__(Store(spark, location, {"reviews": self._REVIEWS}))
+        super().__init__(VersionedTables(spark, location, {"reviews": self._REVIEWS}))
         self._apps = apps
         self._feed = feed
 
@@ -41,7 +41,7 @@ class IngestStream(StreamJob):
 
     def read(self) -> DataFrame:
         """The raw reviews so far."""
-        return self.store.read("reviews")
+        return self.tables.read("reviews")
 
 
 class CurrentRatingsStream(StreamJob):
@@ -54,7 +54,7 @@ class CurrentRatingsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         tables = {"totals": self._TOTALS, "ledger": struct(self._TOTALS, store_id=STRING)}
-        super().__init__(Store(spark, location, tables))
+        super().__init__(VersionedTables(spark, location, tables))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         newest = new_winners(stream, ["store_id"], RECENCY, highest=True)
@@ -76,7 +76,7 @@ class CurrentRatingsStream(StreamJob):
     def read(self) -> DataFrame:
         """The counts and the mean score of every app that has a current review."""
         mean = rounded_mean(F.col("stars"), F.col("rated_count"))
-        return self.store.read("totals").withColumn("average_rating", mean).drop("stars")
+        return self.tables.read("totals").withColumn("average_rating", mean).drop("stars")
 
 
 class LowRatingAlertStream(StreamJob):
@@ -96,7 +96,7 @@ class LowRatingAlertStream(StreamJob):
         min_low: int = 5,
     ):
         periods = struct(self._PERIOD, review_count=LONG, low_count=LONG, alert=BOOLEAN)
-        super().__init__(Store(spark, location, {"periods": periods}))
+        super().__init__(VersionedTables(spark, location, {"periods": periods}))
         self._window = (length, slide)
         self._min_low = min_low
 
@@ -120,7 +120,7 @@ class LowRatingAlertStream(StreamJob):
 
     def read(self) -> DataFrame:
         """The periods so far that have a low score, open ones included."""
-        return self.store.read("periods").filter(F.col("low_count") > 0)
+        return self.tables.read("periods").filter(F.col("low_count") > 0)
 
 
 class TopicCountStream(StreamJob):
@@ -132,7 +132,7 @@ class TopicCountStream(StreamJob):
     _TOTALS = struct(app_id=STRING, topic_cluster=INT, review_count=LONG, unknown_count=LONG)
 
     def __init__(self, spark: SparkSession, location: str, tokenizer: Tokenizer, themes: Themes):
-        super().__init__(Store(spark, location, {"totals": self._TOTALS}))
+        super().__init__(VersionedTables(spark, location, {"totals": self._TOTALS}))
         self._tokenizer = tokenizer
         self._themes = themes
 
@@ -155,4 +155,4 @@ class TopicCountStream(StreamJob):
 
     def read(self) -> DataFrame:
         """The counts so far. ``unknown_count`` are reviews without any term of the vocabulary."""
-        return self.store.read("totals")
+        return self.tables.read("totals")

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,13 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
+def largest_task(frame: DataFrame) -> int:
+    """The most rows that one task yields when Spark does nothing about skew on its own."""
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(frame.sparkSession, unaided):
+        return max(count for _, count in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
     """A DuckDB query over a folder of input tables."""
     connection = duckdb.connect()

@@ -1,10 +1,9 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlytics.operators.copies import first_copies, mark_copies, without_known
-from tests.support import assert_same_rows, rows, spark_settings, table
+from tests.support import assert_same_rows, largest_task, rows, table
 
 SCHEMA = "id bigint, left string, right string"
 KEYS = ["left", "right"]
@@ -41,15 +40,8 @@ def test_every_later_copy_points_to_the_first(spark):
 
 
 def test_a_hot_group_is_shared_out_among_tasks(spark):
-    shuffle_join = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with spark_settings(spark, shuffle_join):
-        marked = mark_copies(table(spark, SCHEMA, records(6000, seed=5)), KEYS, "id", "original")
-        rows_per_task = dict(marked.groupBy(F.spark_partition_id()).count().collect())
-
-    assert max(rows_per_task.values()) < 6000 / 4
+    marked = mark_copies(table(spark, SCHEMA, records(6000, seed=5)), KEYS, "id", "original")
+    assert largest_task(marked) < 6000 / 4
 
 
 @pytest.mark.parametrize("max_broadcast_hashes", [10**6, 0], ids=["broadcast", "shuffle"])

@@ -91,11 +91,12 @@ def test_losing_the_cached_vectors_after_every_pass_changes_nothing(spark, monke
     points = random_points(100)
     vectors, start = as_vectors(spark, points), points[6:10]
 
-    def after_a_pass(*means) -> Centroids:
-        spark.catalog.clearCache()
-        return Centroids(*means)
+    class MeansOfAPass(Centroids):
+        def __init__(self, *means):
+            super().__init__(*means)
+            spark.catalog.clearCache()
 
-    monkeypatch.setattr("reviewlytics.operators.kmeans.Centroids", after_a_pass)
+    monkeypatch.setattr("reviewlytics.operators.kmeans.Centroids", MeansOfAPass)
     found = KMeans(tolerance=0.0).refine(vectors, as_centroids(spark, start, MAX_BROADCAST_CELLS))
 
     clusters, _, iterations = dense.lloyd(points, start)

@@ -10,15 +10,14 @@ from reviewlytics.operators import polarity
 from reviewlytics.operators.word_weights import learn_word_weights
 from reviewlytics.plans.models import learn_polarity
 from reviewlytics.queries import sentiment
-from reviewlytics.queries.cleaning_sql import CLEANED
+from reviewlytics.queries.sentiment_sql import RATED_TEXTS
 from tests.support import rows, run_sql, table
 
 REVIEWS = "seq bigint, rating int, review string"
 
 
 def rated_reviews(folder: str) -> list[tuple]:
-    select = "SELECT seq, rating, review FROM clean WHERE review <> '' AND rating BETWEEN 1 AND 5"
-    return sorted(run_sql(f"WITH {CLEANED} {select}", folder).fetchall())
+    return sorted(run_sql(RATED_TEXTS, folder).fetchall())
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "larger_tables"])

@@ -8,9 +8,7 @@ from itertools import product
 import pytest
 
 from reviewlytics.operators import sketches
-from reviewlytics.queries import reports, terms
-from reviewlytics.queries.cleaning_sql import CLEANED
-from reviewlytics.queries.terms_sql import VECTORIZING
+from reviewlytics.queries import reports, reports_sql, terms, terms_sql
 from tests.support import rows, run_sql, table
 
 
@@ -20,11 +18,8 @@ def folder(request) -> str:
 
 
 def test_vocabulary_sizes(spark, folder):
-    sql = f"""WITH {CLEANED}, {VECTORIZING}
-        SELECT if(grouping(bank) = 1, 'all', 'bank'), bank, ngram, sum(term_count),
-               count(DISTINCT term)
-        FROM counts JOIN clean USING (seq) GROUP BY GROUPING SETS ((bank, ngram), (ngram))"""
-    exact = {row[:4]: row[4] for row in run_sql(sql, folder).fetchall()}
+    sizes = run_sql(terms_sql.VOCABULARY_SIZES, folder).fetchall()
+    exact = {row[:4]: row[4] for row in sizes}
 
     estimated = {row[:4]: row[4] for row in rows(terms.approx_vocabulary_size(spark, folder))}
 
@@ -41,8 +36,7 @@ def check_phrases(found: list[tuple], exact: dict[str, int]) -> None:
 
 
 def test_frequent_phrases(spark, folder):
-    select = "SELECT term, sum(term_count) FROM counts WHERE ngram = 2 GROUP BY term"
-    exact = dict(run_sql(f"WITH {CLEANED}, {VECTORIZING} {select}", folder).fetchall())
+    exact = dict(run_sql(terms_sql.PHRASE_COUNTS, folder).fetchall())
     check_phrases(rows(terms.approx_frequent_phrases(spark, folder)), exact)
 
 
@@ -57,10 +51,7 @@ def test_frequent_phrases_among_more_rare_ones_than_a_sketch_holds(spark):
 
 
 def test_score_quantiles(spark, folder):
-    sql = """SELECT bank_name, list(sentiment_score ORDER BY sentiment_score)
-        FROM stored_reviews JOIN banks USING (bank_id) WHERE sentiment_score IS NOT NULL
-        GROUP BY bank_name"""
-    scores = dict(run_sql(sql, folder).fetchall())
+    scores = dict(run_sql(reports_sql.SORTED_SCORES, folder).fetchall())
 
     found = rows(reports.approx_score_quantiles(spark, folder))
 

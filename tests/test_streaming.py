@@ -81,9 +81,9 @@ def test_stops_around_a_commit_lose_and_double_nothing(
     job = restart()
 
     assert_matches_sql(job.catch_up(str(landing)), sql, awkward_tables)
-    assert job.store.snapshot().marks[f"{job.name}_batch"] == 2
+    assert job.tables.snapshot().marks[f"{job.name}_batch"] == 2
     if kind is LoadStream:
-        ids = rows(job.store.read("reviews"), "review_id")
+        ids = rows(job.tables.read("reviews"), "review_id")
         assert len(set(ids)) == len(ids)
 
 

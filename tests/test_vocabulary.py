@@ -3,7 +3,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlytics import schemas
-from reviewlytics.operators.frames import number_rows, top_per_group
 from reviewlytics.operators.lookup import MAX_INLINE_WORDS
 from reviewlytics.operators.terms import Tokenizer, all_terms, term_counts
 from reviewlytics.operators.vocabulary import MAX_BROADCAST_BYTES, Vocabulary
@@ -11,7 +10,7 @@ from reviewlytics.queries.reviews import ReviewTables
 from reviewlytics.queries.terms_sql import TERM_WEIGHTS
 from tests.awkward_rows import LEMMAS, STOP_WORDS
 from tests.dense import dense_corpus
-from tests.support import assert_matches_sql, rows, spark_settings, table
+from tests.support import assert_matches_sql, rows, table
 
 
 @pytest.mark.parametrize("max_inline_words", [MAX_INLINE_WORDS, 0], ids=["inline", "join"])
@@ -58,20 +57,3 @@ def test_weights_do_not_depend_on_how_much_is_broadcast(awkward_tables, corpus,
     np.testing.assert_allclose(as_matrix(vocabulary.vectors(documents)), expected.weights)
     counts = vocabulary.count_vectors(documents, all_terms())
     np.testing.assert_array_equal(as_matrix(counts), expected.counts)
-
-
-def test_rows_are_numbered_across_partitions(spark):
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(spark.range(1000), [F.desc("id")], "number")
-
-    assert len(numbered.inputFiles()) > 1
-    assert rows(numbered) == [(n, 999 - n) for n in range(1000)]
-
-
-@pytest.mark.parametrize("limit", [3, 1500])
-def test_the_top_of_each_group(spark, limit):
-    numbers = spark.range(4000).withColumn("odd", F.col("id") % 2)
-
-    top = top_per_group(numbers, ["odd"], [F.col("id")], limit)
-
-    assert rows(top) == [(n, n % 2, n // 2 + 1) for n in range(2 * limit)]
