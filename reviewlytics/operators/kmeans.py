@@ -80,9 +80,13 @@ class KMeans:
     max_cells: int = MAX_BROADCAST_CELLS
     max_task_entries: int = 4_000_000
 
-    def fit(self, vectors: DataFrame, features: int) -> Clustering:
-        """Cluster all vectors of a single group. A small sample only decides where to start."""
-        return self.refine(vectors, self._start(vectors, Layout(self.k, features)))
+    def fit(self, vectors: DataFrame, features: int, sample: DataFrame | None = None) -> Clustering:
+        """Cluster all vectors of a single group.
+
+        The clusters of a small sample, which several fits may share, decide only where to start.
+        """
+        sample = self.draw_sample(vectors) if sample is None else sample
+        return self.refine(vectors, self._start(sample, Layout(self.k, features)))
 
     def refine(self, vectors: DataFrame, start: Centroids) -> Clustering:
         """Iterate from given centroids, which keep their numbers."""
@@ -121,8 +125,21 @@ class KMeans:
         hot = sizes.filter(F.col("entries") > limit)
         small = self._cluster_in_tasks(join_lookup(vectors, hot, ["group"], "left_anti"), layout)
         large = materialize(join_lookup(vectors, hot, ["group"], "left_semi"))
-        clustering = self.refine(large, self._start(large, Layout(self.k, features, hot.count())))
-        return small.unionByName(clustering.assigner.assign(large).drop("distance"))
+        start = self._start(self.draw_sample(large), Layout(self.k, features, hot.count()))
+        return small.unionByName(self.refine(large, start).assigner.assign(large).drop("distance"))
+
+    def draw_sample(self, vectors: DataFrame) -> DataFrame:
+        """Some distinct vectors of each group; one with more copies is likelier to be drawn."""
+        rounded = F.col("weights").cast("array<float>")
+        fingerprint = F.xxhash64(F.lit(self.seed), "features", rounded).alias("fingerprint")
+        distinct = vectors.groupBy("group", fingerprint).agg(
+            F.min("seq").alias("seq"), F.count("*").alias("copies")
+        )
+        uniform = (F.shiftrightunsigned("fingerprint", 12) + 0.5) / 2.0**52
+        order = [-F.log(uniform) / F.col("copies"), F.col("fingerprint")]
+        strata = distinct.withColumn("stratum", F.pmod("fingerprint", F.lit(_STRATA)))
+        drawn = top_per_group(strata, ["group", "stratum"], order, self.k)
+        return join_lookup(vectors, materialize(drawn.select("seq")), ["seq"], "left_semi")
 
     def _cluster_in_tasks(self, vectors: DataFrame, layout: Layout) -> DataFrame:
         solve = self._solver(layout)
@@ -134,18 +151,7 @@ class KMeans:
         schema = struct(vectors.schema, cluster=INT)
         return vectors.groupBy("group").applyInArrow(with_cluster, schema)
 
-    def _start(self, vectors: DataFrame, layout: Layout) -> Centroids:
-        """The means of a sample of each group's distinct vectors, drawn by their copies."""
-        rounded = F.col("weights").cast("array<float>")
-        fingerprint = F.xxhash64(F.lit(self.seed), "features", rounded).alias("fingerprint")
-        distinct = vectors.groupBy("group", fingerprint).agg(
-            F.min("seq").alias("seq"), F.count("*").alias("copies")
-        )
-        uniform = (F.shiftrightunsigned("fingerprint", 12) + 0.5) / 2.0**52
-        order = [-F.log(uniform) / F.col("copies"), F.col("fingerprint")]
-        strata = distinct.withColumn("stratum", F.pmod("fingerprint", F.lit(_STRATA)))
-        drawn = top_per_group(strata, ["group", "stratum"], order, self.k)
-        sample = vectors.join(materialize(drawn.select("seq")), "seq", "left_semi")
+    def _start(self, sample: DataFrame, layout: Layout) -> Centroids:
         solve = self._solver(layout)
 
         def means(group: pa.Table) -> pa.Table:
@@ -201,6 +207,7 @@ def _broadcast_steps(vectors: DataFrame, layout: Layout, max_cells: int) -> Iter
         fetched = tuple(column.to_numpy() for column in changes.toArrow().columns)
         cells, values = current.cells
         if not previous:
+            # Every vector arrives in the first pass, so the start counts as having no members.
             values = np.where(layout.split(cells)[1] == CONSTANT_FEATURE, 0.0, values)
         means, moved = sparse_blocks.apply_changes(layout, (cells, values), fetched)
         return Centroids(current.spark, layout, means), moved

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from reviewlytics import schemas
-from reviewlytics.functions.arrays import constant
+from reviewlytics.functions.arrays import bind, constant
 from reviewlytics.functions.text import words
 from reviewlytics.operators.frames import join_lookup
 
@@ -15,6 +15,8 @@ from reviewlytics.operators.frames import join_lookup
 MAX_INLINE_WORDS = 100_000
 MAX_INLINE_ENTRY_BYTES = 256
 
+Conversion = Callable[[Column, Column], Column]
+
 
 class WordList:
     """A table of unique ``word`` values, each with a struct ``entry``.
@@ -36,7 +38,7 @@ class WordList:
         self,
         reviews: DataFrame,
         name: str,
-        convert: Callable[[Column, Column], Column],
+        convert: Conversion,
         *,
         text: str,
         key: str,
@@ -50,8 +52,7 @@ class WordList:
         """
         each_word = words(F.col(text))
         if self.is_inline:
-            converted = F.transform(each_word, lambda word: convert(word, self._entry(word)))
-            return reviews.withColumn(name, converted)
+            return reviews.withColumn(name, self._convert_inline(each_word, convert))
 
         placed = F.struct("position", convert(F.col("word"), F.col("entry")).alias("value"))
         occurrences = reviews.select(key, F.posexplode(each_word).alias("position", "word"))
@@ -62,10 +63,15 @@ class WordList:
         )
         return reviews.join(in_order, key, "left").select(*reviews.columns, name)
 
-    def _entry(self, word: Column) -> Column:
+    def _convert_inline(self, each_word: Column, convert: Conversion) -> Column:
+        def entry(buckets: Column, word: Column) -> Column:
+            return buckets[F.pmod(F.hash(word), F.lit(len(self._buckets)))][word]
+
         kind = ArrayType(MapType(schemas.STRING, self._table.schema["entry"].dataType))
-        bucket = constant(self._buckets, kind)[F.pmod(F.hash(word), F.lit(len(self._buckets)))]
-        return bucket[word]
+        return bind(
+            constant(self._buckets, kind),
+            lambda buckets: F.transform(each_word, lambda w: convert(w, entry(buckets, w))),
+        )
 
 
 def _collect_buckets(table: DataFrame, max_words: int) -> list[dict] | None:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlytics.operators.reporting import with_bank_name
@@ -21,9 +21,22 @@ def vocabulary_size(documents: DataFrame, precision: int = 14) -> DataFrame:
     HyperLogLog with ``2**precision`` registers; the default has a standard error of 0.8%. The
     overall figure is the union of the banks' sketches, so the text is read once.
     """
-    terms = documents.select("bank", F.explode(all_terms()).alias("term"))
-    sketches = terms.groupBy("bank", ngram(F.col("term")).alias("ngram")).agg(
-        F.count("*").alias("occurrences"), F.hll_sketch_agg("term", precision).alias("sketch")
+
+    def summary(words: int) -> Column:
+        term = F.when(ngram(F.col("term")) == words, F.col("term"))
+        return F.struct(
+            F.lit(words).alias("ngram"),
+            F.count(term).alias("occurrences"),
+            F.hll_sketch_agg(term, precision).alias("sketch"),
+        )
+
+    # One group per bank, since Spark sorts its input once a task holds sketches for many groups.
+    sketches = (
+        documents.select("bank", F.explode(all_terms()).alias("term"))
+        .groupBy("bank")
+        .agg(F.array(summary(1), summary(2)).alias("summaries"))
+        .select("bank", F.inline("summaries"))
+        .filter(F.col("occurrences") > 0)
     )
     levels = sketches.groupingSets([["bank", "ngram"], ["ngram"]], "bank", "ngram").agg(
         F.when(F.grouping("bank") == 1, "all").otherwise("bank").alias("scope"),

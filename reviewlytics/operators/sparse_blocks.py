@@ -26,7 +26,7 @@ _RESIDUE = 1e-10
 # Products are taken over about this many entries at a time, which bounds their memory.
 _CHUNK_ENTRIES = 8192
 
-# Cell numbers and their values.
+# Cell numbers and their values. Those of centroids are in ascending order.
 Cells = tuple[np.ndarray, np.ndarray]
 
 
@@ -191,8 +191,9 @@ def cluster_block(
 ) -> tuple[np.ndarray, Cells]:
     """K-means on one group's vectors in memory: the cluster of each, and the clusters' means."""
     clusters = _seed_clusters(layout, block, seed)
-    nothing = layout.cell(block.keys[0], np.unique(clusters))
-    means, _ = apply_changes(layout, (nothing, 0.0 * nothing), changes(layout, block, clusters))
+    count_cells = layout.cell(block.keys[0], np.unique(clusters))
+    without_members = count_cells, np.zeros(len(count_cells))
+    means, _ = apply_changes(layout, without_members, changes(layout, block, clusters))
     for _ in range(max_iterations - 1):
         (following,) = nearest(layout, block, as_scorer(layout, means))
         if np.mean(following != clusters) <= tolerance:
@@ -230,12 +231,14 @@ def _seed_clusters(layout: Layout, block: Block, seed: int) -> np.ndarray:
 
 def _dense_rows(layout: Layout, block: Block, scorer: Cells) -> np.ndarray:
     """The scorer's values for the block's keys, as a matrix of keys by clusters."""
-    keys, clusters = np.divmod(scorer[0], layout.clusters)
-    slots = np.searchsorted(block.keys, keys).clip(max=len(block.keys) - 1)
-    used = block.keys[slots] == keys
+    cells, values = scorer
+    firsts = np.searchsorted(cells, layout.cell(block.keys, 0))
+    counts = np.searchsorted(cells, layout.cell(block.keys + 1, 0)) - firsts
+    slots = np.repeat(np.arange(len(block.keys)), counts)
+    places = np.arange(len(slots)) + (firsts + counts - np.cumsum(counts))[slots]
     matrix = np.zeros((len(block.keys), layout.clusters))
     matrix[np.unique(block.slots[block.starts])] = np.inf
-    matrix[slots[used], clusters[used]] = scorer[1][used]
+    matrix[slots, cells[places] % layout.clusters] = values[places]
     return matrix
 
 

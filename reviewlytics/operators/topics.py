@@ -176,7 +176,7 @@ def exemplars(corpus: Corpus, themes: Themes, limit: int = 5) -> DataFrame:
     rated = means.measure(candidates).select("topic_cluster", "seq", cosine.alias("similarity"))
     order = [F.round("similarity", 9).desc(), F.col("seq")]
     best = materialize(top_per_group(rated, ["topic_cluster"], order, limit))
-    return corpus.documents.join(best, "seq")
+    return join_lookup(corpus.documents, best, ["seq"])
 
 
 def silhouettes(vectors: DataFrame, themes: Themes) -> DataFrame:

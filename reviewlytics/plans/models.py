@@ -84,10 +84,11 @@ def compare_topic_counts(
     """
     vectors = materialize(corpus.vectors())
     unit_vectors = vectors.filter(F.size("features") > 0).count()
+    sample = materialize(replace(kmeans, k=max(counts)).draw_sample(vectors))
 
     @inheritable_thread_target(vectors.sparkSession)
     def fit(k: int) -> list[DataFrame]:
-        clustering = replace(kmeans, k=k).fit(vectors, corpus.vocabulary.size)
+        clustering = replace(kmeans, k=k).fit(vectors, corpus.vocabulary.size, sample)
         outcome = clustering.assigner.assign(vectors), clustering.means.summary()
         return [frame.withColumn("k", F.lit(k)) for frame in outcome]
 
