@@ -64,13 +64,15 @@ def _fit_with_broadcast(
 ) -> tuple[DataFrame, float]:
     # Spark ML averages the errors and divides its penalty by the label's standard deviation.
     strength = penalty * ratings.variance**0.5 / ratings.reviews
+    # It stops on slow progress, and progress near the optimum is slower with more reviews.
+    tolerance = min(1e-5, max(1e-7, 1 / ratings.reviews))
     regression = LinearRegression(
         labelCol="rating",
         regParam=strength,
         standardization=False,
         solver="l-bfgs",
         maxIter=_MAX_ITERATIONS,
-        tol=_RELATIVE_LOSS_GAP / 10,
+        tol=tolerance,
     )
     features = ml_vector(size, F.col("features"), F.col("weights"))
     model = regression.fit(rows.withColumn("features", features))

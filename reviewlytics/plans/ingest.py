@@ -12,7 +12,6 @@ from reviewlytics import schemas
 from reviewlytics.operators import exports, ingest
 from reviewlytics.schemas import INT, STRING, TIME
 from reviewlytics.sources import files
-from reviewlytics.sources.csv_files import write_csv
 from reviewlytics.sources.outputs import save
 from reviewlytics.sources.versioned import Snapshot, VersionedTables
 
@@ -45,10 +44,11 @@ def ingest_reviews(
     output: str,
     feed: ingest.Feed = ingest.Feed(),
 ) -> IngestResult:
-    """Collect landed Parquet records into a new folder of raw CSV, newest first within each bank.
+    """Collect landed Parquet records into the raw review files, newest first within each bank.
 
     ``sources`` may name one place per app or one for all. A missing source, or a file that cannot
     be read to its end, is reported and skipped. Nothing is written if no review was collected.
+    ``output`` is a new folder; its files are CSV if its name ends in ``.csv``.
     """
     records, skipped = _read_landed(spark, sources)
     for source in skipped:
@@ -63,7 +63,7 @@ def ingest_reviews(
         log.warning("No reviews were collected for %s", ", ".join(without))
     if any(per_bank.values()):
         # Sorting by place as well lets the range partitioner split a mass of equal dates.
-        write_csv(reviews.orderBy("bank", F.desc_nulls_last("date"), "place").drop("place"), output)
+        save(reviews.orderBy("bank", F.desc_nulls_last("date"), "place").drop("place"), output)
     return IngestResult(reviews.drop("place"), per_bank, skipped)
 
 

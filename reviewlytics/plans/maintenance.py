@@ -13,8 +13,8 @@ from reviewlytics.operators.frames import add_up, join_lookup
 from reviewlytics.operators.reporting import REPORT_DIMENSIONS, tally, with_bank_name
 from reviewlytics.operators.sentiment import SentimentScorer
 from reviewlytics.schemas import LONG, STRING
+from reviewlytics.sources.parquet_files import spread
 from reviewlytics.sources.scratch import materialize
-from reviewlytics.sources.tables import spread
 from reviewlytics.sources.versioned import VersionedTables
 from reviewlytics.sources.warehouse import Warehouse
 

@@ -7,8 +7,9 @@ from reviewlytics.functions.text import normalize_text
 from reviewlytics.operators import cleaning, quality
 from reviewlytics.queries.reviews import ReviewTables
 from reviewlytics.sources.outputs import save
+from reviewlytics.sources.parquet_files import spread
 from reviewlytics.sources.scratch import new_folder
-from reviewlytics.sources.tables import Tables, spread
+from reviewlytics.sources.tables import Tables
 
 
 def parse_raw_reviews(spark: SparkSession, folder: str) -> DataFrame:

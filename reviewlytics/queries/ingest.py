@@ -9,8 +9,9 @@ from reviewlytics.plans.ingest import CurrentReviews, import_exports, ingest_rev
 from reviewlytics.queries.reviews import ReviewTables
 from reviewlytics.sources import files
 from reviewlytics.sources.csv_files import read_csv, write_csv
+from reviewlytics.sources.parquet_files import spread
 from reviewlytics.sources.scratch import new_folder
-from reviewlytics.sources.tables import Tables, spread
+from reviewlytics.sources.tables import Tables
 
 
 def ingest_store_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Declared schemas of the inputs and of every saved stage. Types are never inferred."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
+from reviewlytics.errors import SchemaError
+
 BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
@@ -25,6 +29,12 @@ def struct(base: T.StructType | None = None, /, **columns: T.DataType) -> T.Stru
     return T.StructType([*(base.fields if base else []), *added])
 
 
+def require_columns(found: Iterable[str], required: Iterable[str], description: str) -> None:
+    """Raise ``SchemaError``, naming all that is missing, unless the columns are there."""
+    if missing := sorted(set(required) - set(found)):
+        raise SchemaError(f"Required columns are missing from {description}: {', '.join(missing)}")
+
+
 STORE_REVIEWS = struct(
     store_id=STRING,
     app_id=STRING,

@@ -53,14 +53,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
-    """The bytes of each row group in one Parquet file."""
-    system, location = resolve(spark, path)
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(system.getConf(), location)
-    return [group.getCompressedSize() for group in footer.getBlocks()]
-
-
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     system, location = resolve(spark, folder)

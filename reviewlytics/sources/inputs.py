@@ -1,5 +1,6 @@
 """The input of a stage, from CSV or Parquet, checked and brought into a declared schema."""
 
+import re
 from collections import Counter
 from collections.abc import Collection, Iterable
 
@@ -12,6 +13,7 @@ from reviewlytics import schemas
 from reviewlytics.errors import SchemaError
 from reviewlytics.functions.parsing import normalize_name, parse_whole_number
 from reviewlytics.sources import csv_files, files
+from reviewlytics.sources.parquet_files import read_parquet
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -26,23 +28,21 @@ def normalize_names(names: Iterable[str]) -> list[str]:
     return normalized
 
 
-def require_columns(frame: DataFrame, required: Iterable[str], description: str) -> None:
-    """Raise ``SchemaError``, naming all that is missing, unless the columns are there."""
-    missing = [name for name in required if name not in frame.columns]
-    if missing:
-        raise SchemaError(f"Required columns are missing from {description}: {', '.join(missing)}")
-
-
 def read_input(spark: SparkSession, path: str, schema: StructType, description: str) -> DataFrame:
     """Read ``path`` as CSV if it ends in ``.csv``, else as Parquet, and return ``schema``.
 
-    Columns are found by normalised name, in any order; further ones are dropped.
+    CSV columns are found by normalised name, in any order. Further columns are dropped.
     """
-    return _conform(_scan(spark, path, schema, description), schema)
+    if csv_files.is_csv(path):
+        return _conform(_scan(spark, path, schema, description), schema)
+    return read_parquet(spark, path, schema, description)
 
 
 def read_raw_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reviews. Without a ``seq`` column, they arrive by file name, then position."""
+    """Raw reviews from any tool: names are normalised and types converted in both formats.
+
+    Without a ``seq`` column, the reviews arrive by file name, then position.
+    """
     raw = _scan(spark, path, schemas.RAW_REVIEWS, "the raw reviews", optional={"seq"})
     if "seq" not in raw.columns:
         seq = F.col("_file_no") * _ROWS_PER_TASK + F.col("_position")
@@ -51,7 +51,10 @@ def read_raw_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_analyzed_reviews(spark: SparkSession, path: str, batch_id: int = 1) -> DataFrame:
-    """Analysed reviews. Without a ``batch_id`` column, all rows form the batch ``batch_id``."""
+    """Analysed reviews from any tool: names are normalised and types converted in both formats.
+
+    Without a ``batch_id`` column, all rows form the batch ``batch_id``.
+    """
     schema = schemas.ANALYZED_REVIEWS
     rows = _scan(spark, path, schema, "the analysed reviews", optional={"batch_id"})
     if "batch_id" not in rows.columns:
@@ -80,19 +83,24 @@ def _scan(
         position = F.col("_metadata.row_index")
     frame = frame.select("*", "_metadata.file_path", position).toDF(*names, "_file", "_position")
     required = [name for name in schema.names if name not in optional]
-    require_columns(frame, required, f"{description} at {path}")
+    schemas.require_columns(names, required, f"{description} at {path}")
     return frame
 
 
 def _with_file_number(frame: DataFrame) -> DataFrame:
     """Add ``_file_no`` from the file listing that Spark made to plan the scan."""
-    names = sorted(map(files.without_scheme, frame.inputFiles()))
+    names = sorted(map(files.without_scheme, frame.inputFiles()), key=_with_padded_numbers)
     listing = pa.table({"_file": names, "_file_no": range(len(names))})
     numbers = frame.sparkSession.createDataFrame(listing, "_file string, _file_no bigint")
     name = F.regexp_replace("_file", files.URI_SCHEME, "")
     return frame.withColumn("_file", name).join(numbers, "_file")
 
 
+def _with_padded_numbers(name: str) -> str:
+    """A sort key under which part 9 comes before part 10."""
+    return re.sub("[0-9]+", lambda number: number[0].zfill(20), name)
+
+
 def _conform(frame: DataFrame, schema: StructType) -> DataFrame:
     found = {field.name: field.dataType for field in frame.schema}
     return frame.select(

@@ -1,15 +1,12 @@
 """A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlytics.schemas import INPUT_TABLES
 from reviewlytics.sources import files
-
-_FEW_FILES = 4
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+from reviewlytics.sources.parquet_files import read_parquet
 
 
 @dataclass(frozen=True)
@@ -24,19 +21,4 @@ class Tables:
         return files.join(self.folder, f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        files.require(self.spark, self.path(name), f"the {name} table")
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
-
-
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """A Parquet scan for heavy per-row work, dealt out by the unique ``key`` if it must be.
-
-    Only a table with so few splits or row groups that most cores would sit idle is shuffled.
-    """
-    spark = table.sparkSession
-    cores, parts = spark.sparkContext.defaultParallelism, table.inputFiles()
-    if len(parts) > _FEW_FILES:
-        return table
-    row_groups = [size for part in parts for size in files.row_group_sizes(spark, unquote(part))]
-    tasks = min(len(row_groups), sum(row_groups) // _SMALLEST_SPLIT_BYTES + 1)
-    return table.repartition(cores, key) if 2 * tasks <= cores else table
+        return read_parquet(self.spark, self.path(name), INPUT_TABLES[name], f"the {name} table")

@@ -26,7 +26,7 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Reads Parquet files as they land and applies each micro-batch to a store exactly once.
+    """Reads Parquet files as they land and applies each micro-batch to saved tables exactly once.
 
     The number of the micro-batch is committed together with its changes. When Spark repeats a
     batch after a stop, that number tells whether the tables already have it.

@@ -39,8 +39,8 @@ def test_csv_files_without_numbers_arrive_by_name_and_position(spark, tmp_path,
     folder = tmp_path / "raw reviews.csv"
     folder.mkdir()
     header = "\ufeff,Bank, Source ,DATE,Rating!,review\r\n"
-    (folder / "b.csv").write_bytes(f"{header}0,A,late,{NOON},5,same\r\n".encode())
-    (folder / "a.csv").write_bytes(
+    (folder / "part-10.csv").write_bytes(f"{header}0,A,late,{NOON},5,same\r\n".encode())
+    (folder / "part-9.csv").write_bytes(
         f'{header}0,,,{NOON},1,"two\r\n""lines"""\r\n1,A,early,{NOON},5,same\r\n2,A,,,5,x'.encode()
     )
 
