@@ -11,7 +11,8 @@ from reviewlytics.sources.scratch import materialize
 
 MAX_LOOKUP_BYTES = 16 * 2**20
 
-_LOOKUP_SALTS = 16
+_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 128
 _RANKING_SALTS = 256
 
 
@@ -44,14 +45,49 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows, most of which may share one key, to a table with few rows per key.
 
-    The table is broadcast if Spark's statistics put it within the limit. Otherwise each key's
-    rows are salted over several tasks, and adaptive execution splits a share that is still large.
-    ``how`` must not keep unmatched rows of ``lookup``.
+    The table is broadcast if Spark's statistics put it within the limit, and otherwise joined by
+    ``join_skewed``. ``how`` must not keep unmatched rows of ``lookup``.
     """
     if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % _LOOKUP_SALTS)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))
+    return join_skewed(rows, lookup, keys, how)
+
+
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    uses: DataFrame | None = None,
+    deal_by: Sequence[Column | str] = (),
+) -> DataFrame:
+    """A shuffle join that salts each frequent key of ``rows`` in proportion to its frequency.
+
+    ``uses`` holds the keys with their ``count`` in ``rows``, if the caller has it already. Only
+    the hashes of the 10,000 most frequent keys are broadcast; any other key holds at most a
+    ten-thousandth of the rows. A row's salt follows from its partition and ``deal_by``. ``how``
+    must not keep unmatched rows of ``lookup``.
+    """
+    uses = rows.groupBy(*keys).count() if uses is None else uses
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    wanted = F.least(F.ceil(F.max("count") / _ROWS_PER_SALT), F.lit(4 * partitions))
+    hot = F.broadcast(
+        uses.select(key_hash.alias("_hot_key"), "count")
+        .filter(F.col("count") > _ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(_HOT_KEYS)
+        .groupBy("_hot_key")
+        .agg(wanted.alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *deal_by), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
