@@ -70,8 +70,8 @@ class Documents:
 
     def restore(self, rows: DataFrame, /, **results: Column) -> DataFrame:
         """The caller's columns of ``rows`` under their own names, and then the results."""
-        kept = [F.col(k).alias(name) for k, name in self._names.items() if name.lower() not in results]
-        return rows.select(*kept, *(value.alias(name) for name, value in results.items()))
+        kept = {alias: name for alias, name in self._names.items() if name.lower() not in results}
+        return rows.select(*kept, *results.values()).toDF(*kept.values(), *results)
 
     def extend(self, result: Column) -> DataFrame:
         """The caller's columns, and then the fields of a struct that is computed once per row."""
