@@ -114,9 +114,7 @@ def _measures(
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": lines_like(r"\A\s*[-*•‣◦]\s"),
-        "n_ellipsis_lines": F.size(
-            F.filter(lines, lambda line: F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…"))
-        ),
+        "n_ellipsis_lines": lines_like(r"(\.\.\.|…)\s*+\z"),
     }
 
 
