@@ -140,9 +140,12 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` with at least ``min_score``.
 
-    By default all the model's languages are wanted. Texts that get ``und`` always go.
+    By default all the model's languages are wanted. Texts without a letter always go. A model that
+    knows no language cannot judge the others, so they stay.
     """
     documents = Documents(docs)
+    if not model.languages:
+        return documents.restore(documents.rows.filter(documents.text.rlike(_WORD)))
     judged = identify_languages(documents.rows.withColumn("text", documents.text), model)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)

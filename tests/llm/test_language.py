@@ -53,10 +53,13 @@ def test_texts_without_a_letter_are_undetermined_and_go(spark):
     assert column(keep_identified(docs, MODEL, languages=["yy"]), "doc_id") == [3]
 
 
-def test_without_labels_no_language_is_known(spark):
-    docs = table(spark, LABELLED, [(0, "some words", None)])
+def test_without_labels_no_language_is_known_and_none_is_rejected(spark):
+    docs = table(spark, LABELLED, [(0, "some words", None), (1, "123", None)])
 
-    assert rows(identify_languages(docs, fit_languages(docs)), "lang_pred", "score") == [("und", 0.0)]
+    model = fit_languages(docs)
+
+    assert rows(identify_languages(docs, model), "lang_pred", "score") == [("und", 0.0)] * 2
+    assert column(keep_identified(docs, model), "doc_id") == [0]
 
 
 def test_a_bounded_sample_keeps_a_rare_language(spark):
