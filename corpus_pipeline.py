@@ -19,7 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and keep those clearly in one of them.
 
     The text alone decides. Null texts and texts without a letter go. If no document has a
-    ``lang``, no language is known and none stays.
+    ``lang``, no language is known and all others stay.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
