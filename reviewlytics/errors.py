@@ -25,5 +25,9 @@ class ConflictError(ReviewlyticsError):
     """An output is already there, or saved tables changed while the writer was at work."""
 
 
+class ConvergenceError(ReviewlyticsError):
+    """A fit ran out of iterations before it could prove its accuracy."""
+
+
 class StageError(ReviewlyticsError):
     """A stage of a full run failed, so the later stages were not started."""

@@ -33,6 +33,12 @@ def normalize_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(bare, "  +", " "))
 
 
+def strip_spaces(text: Column) -> Column:
+    """The text without spaces of any kind at its ends."""
+    space = f"[{SPACE_CHARACTERS}]"
+    return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
+
+
 def words(normalized: Column) -> Column:
     """The blank-separated pieces of normalised text. Empty text is one empty piece."""
     return F.split(normalized, " ")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlytics import schemas
+from reviewlytics.functions.digests import digest
 from reviewlytics.functions.parsing import null_if_missing, parse_time, parse_whole_number
 from reviewlytics.functions.text import normalize_text
 from reviewlytics.operators.copies import first_copies, mark_copies
@@ -47,6 +48,11 @@ def deduplicate(typed: DataFrame, **group_figures: Column) -> DataFrame:
     return first_copies(rows, COPY_KEY, "seq", copies=F.count("*"), **group_figures)
 
 
+def copy_key() -> Column:
+    """What a typed row shares with its copies and with no other row, in 32 bytes."""
+    return digest(*COPY_KEY)
+
+
 def is_complete() -> Column:
     """Whether a typed row has the review, rating and date that analysis needs."""
     return F.col("review").isNotNull() & F.col("rating").isNotNull() & F.col("date").isNotNull()

@@ -30,6 +30,11 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def in_memory(few_rows: DataFrame) -> DataFrame:
+    """Compute a frame that is known to be small, and keep its rows in the plan itself."""
+    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
+
+
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with the sum of every other column under its own name."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]

@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -41,5 +43,12 @@ def is_local(spark: SparkSession) -> bool:
     return _is_local_master(spark.sparkContext.master)
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
+    """The results of independent jobs that run at once, filling each other's idle cores."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in started]
+
+
 def _is_local_master(master: str) -> bool:
     return master.partition("[")[0] == "local"

@@ -28,16 +28,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def given_tables(name: str) -> str:
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(folder, name))
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Tables with a thousand raw reviews."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
     """Tables with ten thousand raw reviews, enough to judge a fitted model."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
