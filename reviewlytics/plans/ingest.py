@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from reviewlytics import schemas
 from reviewlytics.operators import exports, ingest
+from reviewlytics.operators.frames import in_memory, join_lookup
 from reviewlytics.schemas import INT, STRING, TIME
 from reviewlytics.sources import files
 from reviewlytics.sources.outputs import save
+from reviewlytics.sources.parquet_files import absent_column, with_stand_ins
+from reviewlytics.sources.scratch import materialize
 from reviewlytics.sources.versioned import Snapshot, VersionedTables
 
 log = logging.getLogger(__name__)
@@ -46,16 +49,15 @@ def ingest_reviews(
 ) -> IngestResult:
     """Collect landed Parquet records into the raw review files, newest first within each bank.
 
-    ``sources`` may name one place per app or one for all. A missing source, or a file that cannot
-    be read to its end, is reported and skipped. Nothing is written if no review was collected.
-    ``output`` is a new folder; its files are CSV if its name ends in ``.csv``.
+    ``sources`` may name one place per app or one for all. A missing source, or a file that lacks
+    a column or cannot be read to its end, is reported and skipped. Nothing is written if no review
+    was collected. ``output`` is a new folder; its files are CSV if its name ends in ``.csv``.
     """
-    records, skipped = _read_landed(spark, sources)
-    for source in skipped:
-        log.warning("Skipped %s: it is missing, empty or damaged", source)
+    records, skipped = _read_landed(spark, sources, feed)
+    for source, reason in skipped.items():
+        log.warning("Skipped %s: %s", source, reason)
 
-    placed = records.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    reviews = ingest.collect_reviews(placed, apps, feed, keep=("place",))
+    reviews = ingest.collect_reviews(records, apps, feed, keep=("place",))
     counts = apps.select("bank").join(ingest.reviews_per_bank(reviews), "bank", "left").fillna(0)
     per_bank = dict(sorted(counts.collect(), key=lambda row: (-row.review_count, row.bank)))
     log.info("Collected %d reviews: %s", sum(per_bank.values()), per_bank)
@@ -64,34 +66,44 @@ def ingest_reviews(
     if any(per_bank.values()):
         # Sorting by place as well lets the range partitioner split a mass of equal dates.
         save(reviews.orderBy("bank", F.desc_nulls_last("date"), "place").drop("place"), output)
-    return IngestResult(reviews.drop("place"), per_bank, skipped)
+    return IngestResult(reviews.drop("place"), per_bank, list(skipped))
 
 
-def _read_landed(spark: SparkSession, sources: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The records of the sound files, and the sources and files that were left out."""
-    missing = [source for source in sources if not files.exists(spark, source)]
-    present = [source for source in sources if source not in missing]
-    sound, damaged = _try_files(spark, present)
-    reader = spark.read.schema(schemas.STORE_REVIEWS)
-    return reader.parquet(*(sound if damaged else present)), missing + damaged
+def _read_landed(
+    spark: SparkSession, sources: Sequence[str], feed: ingest.Feed
+) -> tuple[DataFrame, dict[str, str]]:
+    """The feed's records from the sound files, read once; and what was left out, with the reason.
 
-
-def _try_files(spark: SparkSession, sources: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The files that deliver as many whole records as their footer states, and the others.
-
-    Spark's tolerance for bad files would keep half of a file without a word, so it serves for
-    this trial only. The checksum is what makes the trial read every column.
+    Spark's tolerance for bad files would keep half of a file without a word. So a file is sound
+    only if it delivers as many records as its footer states. Only the others' names are fetched.
     """
+    skipped = {source: "it is missing" for source in sources if not files.exists(spark, source)}
     lenient = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    trial = lenient.schema(schemas.STORE_REVIEWS).parquet(*sources)
-    per_file = trial.groupBy(F.col("_metadata.file_path").alias("file"))
-    delivered = per_file.agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64(*trial.columns)))
-    passed = per_file.count().join(delivered, ["file", "count"]).collect()
-    whole = {files.without_scheme(row.file) for row in passed}
-    sound, damaged = [], []
-    for name in sorted(trial.inputFiles()):
-        (sound if files.without_scheme(name) in whole else damaged).append(unquote(name))
-    return sound, damaged
+    present = [source for source in sources if source not in skipped]
+    scan = lenient.schema(with_stand_ins(schemas.STORE_REVIEWS)).parquet(*present)
+    path = F.col("_metadata.file_path").alias("path")
+    place = F.xxhash64(path, "_metadata.row_index").alias("place")
+    record = F.struct("app_id", "lang", "country", "content", "score", "posted_at", place)
+    absent = absent_column(schemas.STORE_REVIEWS).alias("absent")
+    landed = materialize(scan.select(path, absent, F.when(feed.accepts(), record).alias("record")))
+
+    listed = files.listing(scan).select(F.col("uri").alias("path"))
+    stated = scan.groupBy(path).agg(F.count("*").alias("stated"))
+    delivered = landed.groupBy("path", "absent").agg(F.count("*").alias("delivered"))
+    reason = F.coalesce(
+        F.concat(F.lit("it lacks the column "), F.max("absent")),
+        F.when(F.sum("delivered") == F.sum("stated"), None).otherwise("it is empty or damaged"),
+    )
+    faulty = in_memory(
+        listed.unionByName(stated, allowMissingColumns=True)
+        .unionByName(delivered, allowMissingColumns=True)
+        .groupBy(files.without_scheme(F.col("path")).alias("file"))
+        .agg(F.max_by("path", F.col("delivered").isNotNull()).alias("path"), reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+    )
+    skipped |= {unquote(row.path): row.reason for row in sorted(faulty.collect())}
+    sound = join_lookup(landed, faulty, ["path"], "left_anti")
+    return sound.filter(F.col("record").isNotNull()).select("record.*"), skipped
 
 
 def import_exports(landed: DataFrame, output: str) -> DataFrame:

@@ -3,24 +3,32 @@
 Review data never passes through here; it is for commit records, keyword documents and reports.
 """
 
-import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlytics.errors import ConflictError, MissingInputError
 
-URI_SCHEME = "^[^/]*/+"
-
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])
 
 
-def without_scheme(uri: str) -> str:
+def without_scheme(uri: Column) -> Column:
     """A file's URI in a form that compares equal however Spark happens to print it."""
-    return re.sub(URI_SCHEME, "", uri)
+    return F.regexp_replace(uri, "^[^/]*/+", "")
+
+
+def listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, from the listing that Spark made to plan it."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    strings = getattr(java, "org.apache.spark.sql.Encoders").STRING()
+    sequences = getattr(java, "scala.collection.immutable.ArraySeq")
+    names = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(names, strings)
+    return DataFrame(uris.toDF(), spark).toDF("uri")
 
 
 def resolve(spark: SparkSession, path: str):
@@ -87,6 +95,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether this call was the first to do so."""
+    system, location = resolve(spark, path)
+    return system.createNewFile(location)
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a new file that readers see whole or not at all."""
     draft = join(folder, f"_draft-{uuid4().hex}")

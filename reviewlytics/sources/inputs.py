@@ -1,17 +1,16 @@
 """The input of a stage, from CSV or Parquet, checked and brought into a declared schema."""
 
-import re
 from collections import Counter
 from collections.abc import Collection, Iterable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField, StructType
 
 from reviewlytics import schemas
 from reviewlytics.errors import SchemaError
 from reviewlytics.functions.parsing import normalize_name, parse_whole_number
+from reviewlytics.operators.frames import join_lookup, number_rows
 from reviewlytics.sources import csv_files, files
 from reviewlytics.sources.parquet_files import read_parquet
 
@@ -62,6 +61,25 @@ def read_analyzed_reviews(spark: SparkSession, path: str, batch_id: int = 1) ->
     return _conform(rows, schema)
 
 
+def read_as_given(spark: SparkSession, path: str, required: str, description: str) -> DataFrame:
+    """All columns of another tool's file. Only the ``required`` one gets its normalised name."""
+    frame, names = _open(spark, path, description)
+    schemas.require_columns(names, [required], f"{description} at {path}")
+    return frame.withColumnRenamed(frame.columns[names.index(required)], required)
+
+
+def _open(spark: SparkSession, path: str, description: str) -> tuple[DataFrame, list[str]]:
+    """The files' own columns, as text if they are CSV, and their normalised names."""
+    files.require(spark, path, description)
+    if not csv_files.is_csv(path):
+        frame = spark.read.parquet(path)
+        return frame, normalize_names(frame.columns)
+    header = csv_files.read_header(spark, path)
+    names = normalize_names(header)
+    as_text = StructType([StructField(name, schemas.STRING) for name in header])
+    return csv_files.read_csv(spark, path, as_text), names
+
+
 def _scan(
     spark: SparkSession,
     path: str,
@@ -70,17 +88,9 @@ def _scan(
     optional: Collection[str] = (),
 ) -> DataFrame:
     """The files' own columns under normalised names, plus ``_file`` and ``_position``."""
-    files.require(spark, path, description)
-    if csv_files.is_csv(path):
-        header = csv_files.read_header(spark, path)
-        names = normalize_names(header)
-        as_text = StructType([StructField(name, schemas.STRING) for name in header])
-        frame = csv_files.read_csv(spark, path, as_text)
-        position = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
-    else:
-        frame = spark.read.parquet(path)
-        names = normalize_names(frame.columns)
-        position = F.col("_metadata.row_index")
+    frame, names = _open(spark, path, description)
+    in_task = F.monotonically_increasing_id().bitwiseAND(_ROWS_PER_TASK - 1)
+    position = in_task if csv_files.is_csv(path) else F.col("_metadata.row_index")
     frame = frame.select("*", "_metadata.file_path", position).toDF(*names, "_file", "_position")
     required = [name for name in schema.names if name not in optional]
     schemas.require_columns(names, required, f"{description} at {path}")
@@ -88,17 +98,12 @@ def _scan(
 
 
 def _with_file_number(frame: DataFrame) -> DataFrame:
-    """Add ``_file_no`` from the file listing that Spark made to plan the scan."""
-    names = sorted(map(files.without_scheme, frame.inputFiles()), key=_with_padded_numbers)
-    listing = pa.table({"_file": names, "_file_no": range(len(names))})
-    numbers = frame.sparkSession.createDataFrame(listing, "_file string, _file_no bigint")
-    name = F.regexp_replace("_file", files.URI_SCHEME, "")
-    return frame.withColumn("_file", name).join(numbers, "_file")
-
-
-def _with_padded_numbers(name: str) -> str:
-    """A sort key under which part 9 comes before part 10."""
-    return re.sub("[0-9]+", lambda number: number[0].zfill(20), name)
+    """Add ``_file_no``. Numbers in names are padded, so that part 9 comes before part 10."""
+    names = files.listing(frame).select(files.without_scheme(F.col("uri")).alias("_file"))
+    padded = F.regexp_replace("_file", "[0-9]+", "0" * 20 + "$0")
+    order = [F.regexp_replace(padded, "0*([0-9]{20,})", "$1"), "_file"]
+    named = frame.withColumn("_file", files.without_scheme(F.col("_file")))
+    return join_lookup(named, number_rows(names, order, "_file_no"), ["_file"])
 
 
 def _conform(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -113,4 +118,6 @@ def _convert(value: Column, found: DataType, wanted: DataType) -> Column:
         return value
     if found == schemas.STRING and isinstance(wanted, IntegralType):
         return F.coalesce(value.try_cast(wanted), parse_whole_number(value))
+    if isinstance(found, FractionalType) and isinstance(wanted, IntegralType):
+        return F.when(value % 1 == 0, value.try_cast(wanted))
     return value.try_cast(wanted)

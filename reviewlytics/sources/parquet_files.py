@@ -3,15 +3,25 @@
 from itertools import islice
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from reviewlytics.schemas import require_columns
+from reviewlytics.schemas import DOUBLE, INT, LONG, STRING, TIME, require_columns
 from reviewlytics.sources import files
 
 _FEW_FILES = 4
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# Values that no review has, as SQL. They stand in for a column that a file lacks.
+_STAND_INS = {
+    STRING: "'this column is absent from its file (5f0c1d7e)'",
+    INT: "-2147480533",
+    LONG: "-9223372036854770533L",
+    DOUBLE: "-1.0533E308D",
+    TIME: "TIMESTAMP_NTZ '0001-02-03 04:05:06.070533'",
+}
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, description: str) -> DataFrame:
     """Read ``schema`` from a file or folder. A column that it lacks is an error, not all null."""
@@ -27,6 +37,31 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, description
     return table
 
 
+def with_stand_ins(schema: StructType) -> StructType:
+    """The schema with defaults, so that tasks can tell a column that a file lacks from nulls."""
+
+    def marked(field: StructField) -> StructField:
+        default = {"EXISTS_DEFAULT": _STAND_INS[field.dataType]}
+        return StructField(field.name, field.dataType, metadata=default)
+
+    return StructType(list(map(marked, schema)))
+
+
+def absent_column(schema: StructType) -> Column:
+    """For a row that was read ``with_stand_ins``: the first column that its file lacks, or null."""
+    return F.coalesce(*(F.when(_is_stand_in(field), field.name) for field in schema))
+
+
+def present_columns(schema: StructType) -> list[Column]:
+    """The columns of such a scan. Using one from a file that lacks it fails the job."""
+
+    def checked(field: StructField) -> Column:
+        complaint = F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}"))
+        return F.when(_is_stand_in(field), F.raise_error(complaint)).otherwise(F.col(field.name))
+
+    return [checked(field).alias(field.name) for field in schema]
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """A Parquet scan for heavy per-row work, dealt out by the unique ``key`` if it must be.
 
@@ -41,6 +76,10 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(cores, key) if 2 * tasks <= cores else table
 
 
+def _is_stand_in(field: StructField) -> Column:
+    return F.col(field.name) == F.expr(_STAND_INS[field.dataType])
+
+
 def _footers(scan: DataFrame, limit: int) -> list:
     """The ``ParquetMetadata`` of the first files of a scan, without fetching its whole listing."""
     spark = scan.sparkSession

@@ -54,6 +54,35 @@ def test_bad_sources_are_skipped_whole_and_the_rest_is_written_newest_first(spar
     ]
 
 
+@pytest.mark.parametrize("column", ["content", "score", "lang", "fetched_at"])
+def test_a_file_that_lacks_a_column_is_skipped_but_one_with_nulls_is_not(
+    spark, tmp_path, caplog, column
+):
+    blank = (*record("app.a", 1)[:4], None, None, None, datetime(2024, 1, 1))
+    write_parquet(tmp_path / "in" / "blank.parquet", schemas.STORE_REVIEWS, [blank])
+    short = write_parquet(
+        tmp_path / "in" / "short.parquet", schemas.STORE_REVIEWS, [record("app.b", 1)]
+    )
+    pq.write_table(pq.read_table(short).drop_columns(column), short)
+    apps = table(spark, schemas.APPS, APPS)
+
+    result = ingest_reviews(spark, [str(tmp_path / "in")], apps, str(tmp_path / "raw.csv"))
+
+    assert rows(result.reviews) == [(None, None, None, "A", "Google Play")]
+    assert f"short.parquet: it lacks the column {column}" in caplog.text
+
+
+def test_the_result_is_what_was_written_whatever_becomes_of_the_source(spark, tmp_path):
+    source = write_parquet(tmp_path / "a.parquet", schemas.STORE_REVIEWS, [record("app.a", 1)])
+    result = ingest_reviews(
+        spark, [source], table(spark, schemas.APPS, APPS), str(tmp_path / "raw")
+    )
+
+    (tmp_path / "a.parquet").write_text("overwritten")
+
+    assert rows(result.reviews) == rows(spark.read.parquet(str(tmp_path / "raw"))) != []
+
+
 def test_nothing_is_written_when_nothing_is_collected(spark, tmp_path):
     source = write_parquet(tmp_path / "a.parquet", schemas.STORE_REVIEWS, [record("app.a", 1)])
     apps, output = table(spark, schemas.APPS, APPS), tmp_path / "raw.csv"
