@@ -1,11 +1,9 @@
 """Sparse vectors held as two arrays: ascending ``features`` and their ``weights``."""
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewlytics.functions.arrays import array_sum
-from reviewlytics.schemas import struct
 
 
 def squared_length(weights: Column) -> Column:
@@ -16,17 +14,3 @@ def squared_length(weights: Column) -> Column:
 def entries(features: Column, weights: Column) -> Column:
     """A generator of one ``(feature, weight)`` row per entry of a vector."""
     return F.inline(F.arrays_zip(features, weights)).alias("feature", "weight")
-
-
-def ml_vector(size: int, features: Column, weights: Column) -> Column:
-    """A vector in the type that Spark ML takes.
-
-    Spark has no cast to that type; its JSON reader is the one way there within the JVM.
-    """
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        features.alias("indices"),
-        weights.alias("values"),
-    )
-    return F.from_json(F.to_json(F.struct(fields.alias("v"))), struct(v=VectorUDT()))["v"]

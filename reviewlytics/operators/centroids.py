@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlytics.functions.arrays import bind
+from reviewlytics.functions.arrays import bind, constant
 from reviewlytics.functions.numbers import total
 from reviewlytics.functions.vectors import entries, squared_length
 from reviewlytics.operators import sparse_blocks
@@ -95,6 +95,23 @@ class Centroids:
         elif "scorer" in vars(self):
             self.scorer.unpersist()
 
+    def updated(self, newer: "Centroids", is_updated: np.ndarray) -> "Centroids":
+        """The centroids of ``newer`` for the groups that are marked, and these for the others."""
+        if is_updated.all():
+            return newer
+        sides = (self, ~is_updated), (newer, is_updated)
+        if self.is_small and newer.is_small:
+            marks = [mark[self.layout.split(side.cells[0])[0]] for side, mark in sides]
+            taken = np.concatenate(marks)
+            cells, values = (np.concatenate(parts)[taken] for parts in zip(self.cells, newer.cells))
+            order = np.argsort(cells, kind="stable")
+            return Centroids(self.spark, self.layout, (cells[order], values[order]))
+        kept, added = (
+            side.table.filter(constant(mark.tolist(), "array<boolean>")[F.col("group")])
+            for side, mark in sides
+        )
+        return Centroids.from_weights(kept.union(added), self.layout, max_cells=0)
+
     def summary(self) -> DataFrame:
         """``(group, cluster, member_count, squared_length)`` of every centroid."""
         weight, constant = F.col("weight"), F.col("feature") == CONSTANT_FEATURE

@@ -25,8 +25,7 @@ from reviewlytics.operators.centroids import (
     cluster_means,
 )
 from reviewlytics.operators.frames import join_lookup, top_per_group
-from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Block, Cells, Layout
-from reviewlytics.schemas import INT, struct
+from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Block, Layout
 from reviewlytics.sources.scratch import discard, materialize, scratch_scope
 
 # The starting sample takes k vectors from each of this many random strata of a group.
@@ -34,12 +33,9 @@ _STRATA = 500
 
 _BLOCK_BYTES = 16 * 2**20
 
-# A group with no more entries than this is never worth spreading over tasks.
-_TINY_GROUP_ENTRIES = 50_000
-
 # Takes the current centroids and those of the iteration before, if any. Gives the means of the
-# clusters under the current ones, and the largest share of any group that changed cluster.
-Step = Callable[[Centroids, Centroids | None], tuple[Centroids, float]]
+# clusters under the current ones, and the share of each group that changed cluster.
+Step = Callable[[Centroids, Centroids | None], tuple[Centroids, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -67,10 +63,9 @@ class KMeans:
     Attributes:
         k: Clusters per group. A group with fewer distinct vectors gets one for each.
         max_iterations: The most iterations to run.
-        tolerance: Stop once at most this share of every group has a mean nearer than its own.
+        tolerance: A group stops once at most this share of it has a mean nearer than its own.
         seed: With the vectors' content, this decides the start; their order plays no part.
         max_cells: The most non-zero centroid weights to broadcast.
-        max_task_entries: The most vector entries of a group that one task clusters alone.
     """
 
     k: int = 10
@@ -78,7 +73,6 @@ class KMeans:
     tolerance: float = 0.002
     seed: int = 42
     max_cells: int = MAX_BROADCAST_CELLS
-    max_task_entries: int = 4_000_000
 
     def fit(self, vectors: DataFrame, features: int, sample: DataFrame | None = None) -> Clustering:
         """Cluster all vectors of a single group.
@@ -98,35 +92,26 @@ class KMeans:
             iterations = 1
             while iterations < self.max_iterations:
                 following, moved = step(current, previous)
-                if moved <= self.tolerance:
+                going = moved > self.tolerance
+                if not going.any():
                     following.release()
                     break
-                if previous is not start:
-                    previous.release()
-                previous, current = current, following
+                spent = {previous, current, following}
+                previous = previous.updated(current, going)
+                current = current.updated(following, going)
+                for centroids in spent - {start, previous, current}:
+                    centroids.release()
                 iterations += 1
         return Clustering(previous, current, iterations)
 
-    def cluster_groups(self, vectors: DataFrame, features: int) -> DataFrame:
-        """Add each vector's ``cluster`` within its group, for many groups of any sizes.
+    def fit_groups(self, vectors: DataFrame, features: int, groups: int) -> Clustering:
+        """Cluster each of the groups, side by side in the same passes.
 
-        A group is clustered by one task if it is within ``max_task_entries`` and no more than one
-        core's share of the work. The other groups are iterated together, over all tasks.
+        A group starts and stops by its own vectors alone. Its clusters do not depend on the other
+        groups, on the partitions or on the number of cores.
         """
-        entries = F.sum(F.size("features") + 1).alias("entries")
-        sizes = materialize(vectors.groupBy("group").agg(entries))
-        all_entries, largest = sizes.agg(total(F.col("entries")), F.max("entries")).first()
-        fair_share = all_entries // vectors.sparkSession.sparkContext.defaultParallelism
-        limit = min(self.max_task_entries, max(fair_share, _TINY_GROUP_ENTRIES))
-        layout = Layout(self.k, features)
-        if not largest or largest <= limit:
-            return self._cluster_in_tasks(vectors, layout)
-
-        hot = sizes.filter(F.col("entries") > limit)
-        small = self._cluster_in_tasks(join_lookup(vectors, hot, ["group"], "left_anti"), layout)
-        large = materialize(join_lookup(vectors, hot, ["group"], "left_semi"))
-        start = self._start(self.draw_sample(large), Layout(self.k, features, hot.count()))
-        return small.unionByName(self.refine(large, start).assigner.assign(large).drop("distance"))
+        layout = Layout(self.k, features, groups)
+        return self.refine(vectors, self._start(self.draw_sample(vectors), layout))
 
     def draw_sample(self, vectors: DataFrame) -> DataFrame:
         """Some distinct vectors of each group; one with more copies is likelier to be drawn."""
@@ -139,37 +124,20 @@ class KMeans:
         order = [-F.log(uniform) / F.col("copies"), F.col("fingerprint")]
         strata = distinct.withColumn("stratum", F.pmod("fingerprint", F.lit(_STRATA)))
         drawn = top_per_group(strata, ["group", "stratum"], order, self.k)
-        return join_lookup(vectors, materialize(drawn.select("seq")), ["seq"], "left_semi")
-
-    def _cluster_in_tasks(self, vectors: DataFrame, layout: Layout) -> DataFrame:
-        solve = self._solver(layout)
-
-        def with_cluster(group: pa.Table) -> pa.Table:
-            ordered = group.sort_by("seq")
-            return ordered.append_column("cluster", [solve(ordered)[0].astype(np.int32)])
-
-        schema = struct(vectors.schema, cluster=INT)
-        return vectors.groupBy("group").applyInArrow(with_cluster, schema)
+        chosen = materialize(drawn.select("seq", "fingerprint"))
+        return join_lookup(vectors.select("seq", *VECTOR_COLUMNS), chosen, ["seq"])
 
     def _start(self, sample: DataFrame, layout: Layout) -> Centroids:
-        solve = self._solver(layout)
+        settings = self.seed, self.max_iterations, self.tolerance
 
         def means(group: pa.Table) -> pa.Table:
-            return pa.table(solve(group.sort_by("seq"))[1], ["cell", "value"])
+            ordered = group.sort_by("fingerprint")
+            block = Block.pack(layout, *(ordered[name].combine_chunks() for name in VECTOR_COLUMNS))
+            return pa.table(sparse_blocks.sample_means(layout, block, *settings), ["cell", "value"])
 
         cells = sample.groupBy("group").applyInArrow(means, CELL_SCHEMA)
         return Centroids.from_cells(cells, layout, self.max_cells)
 
-    def _solver(self, layout: Layout) -> Callable[[pa.Table], tuple[np.ndarray, Cells]]:
-        """``sparse_blocks.cluster_block`` with these settings, as a function for tasks."""
-        settings = self.seed, self.max_iterations, self.tolerance
-
-        def solve(group: pa.Table) -> tuple[np.ndarray, Cells]:
-            block = Block.pack(layout, *(group[name].combine_chunks() for name in VECTOR_COLUMNS))
-            return sparse_blocks.cluster_block(layout, block, *settings)
-
-        return solve
-
     def _stays_small(self, vectors: DataFrame, start: Centroids) -> bool:
         """Whether the centroids can be broadcast under every possible assignment."""
         if not start.is_small:
@@ -188,9 +156,9 @@ def _broadcast_steps(vectors: DataFrame, layout: Layout, max_cells: int) -> Iter
 
     Tasks keep no state: they find a vector's earlier cluster again from the earlier centroids.
     """
-    blocks = _pack(vectors, layout).persist()
+    blocks = pack_blocks(vectors, layout).persist()
 
-    def step(current: Centroids, previous: Centroids | None) -> tuple[Centroids, float]:
+    def step(current: Centroids, previous: Centroids | None) -> tuple[Centroids, np.ndarray]:
         scorers = [centroids.scorer for centroids in (current, previous) if centroids]
 
         def find_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,10 +193,12 @@ def _join_steps(vectors: DataFrame, layout: Layout, max_cells: int) -> Iterator[
     """Iterations in which the centroids are a table, of any size."""
     assignments: list[DataFrame] = []
 
-    def step(current: Centroids, previous: Centroids | None) -> tuple[Centroids, float]:
+    def step(current: Centroids, previous: Centroids | None) -> tuple[Centroids, np.ndarray]:
         with scratch_scope() as scope:
             assigned = materialize(current.assign(vectors.select("seq", *VECTOR_COLUMNS)))
-            moved = _largest_moved_share(assigned, assignments[0]) if previous else 1.0
+            moved = np.ones(layout.groups)
+            if previous:
+                moved = _moved_shares(assigned, assignments[0], layout.groups)
 
             means = cluster_means(assigned).select(*current.table.columns)
             constant = F.col("feature") == CONSTANT_FEATURE
@@ -246,14 +216,14 @@ def _join_steps(vectors: DataFrame, layout: Layout, max_cells: int) -> Iterator[
         discard(*assignments)
 
 
-def _largest_moved_share(assigned: DataFrame, earlier: DataFrame) -> float:
+def _moved_shares(assigned: DataFrame, earlier: DataFrame, groups: int) -> np.ndarray:
     both = assigned.join(earlier.select("seq", F.col("cluster").alias("earlier")), "seq")
     moved = (F.col("cluster") != F.col("earlier")).cast("int")
-    shares = both.groupBy("group").agg(F.avg(moved).alias("share"))
-    return shares.agg(F.max("share")).first()[0] or 0.0
+    shares = dict(both.groupBy("group").agg(F.avg(moved)).collect())
+    return np.array([shares.get(group, 0.0) for group in range(groups)])
 
 
-def _pack(vectors: DataFrame, layout: Layout) -> DataFrame:
+def pack_blocks(vectors: DataFrame, layout: Layout) -> DataFrame:
     """The vectors as rows of ``Block.to_row``, each of about ``_BLOCK_BYTES``."""
 
     def as_row(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

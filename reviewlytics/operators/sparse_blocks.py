@@ -162,8 +162,8 @@ def changes(
     return np.append(cells, -1 - groups), np.append(change[changed], moves)
 
 
-def apply_changes(layout: Layout, centroids: Cells, changed: Cells) -> tuple[Cells, float]:
-    """The means after all ``changes``, and the largest share of any group that moved.
+def apply_changes(layout: Layout, centroids: Cells, changed: Cells) -> tuple[Cells, np.ndarray]:
+    """The means after all ``changes``, and the share of each group that moved.
 
     A cluster that has no members keeps its weights.
     """
@@ -180,16 +180,16 @@ def apply_changes(layout: Layout, centroids: Cells, changed: Cells) -> tuple[Cel
     means = np.where(constant, sums, sums / members[owners].clip(min=1))
     idle = ~old_constant & (members[old_owners] == 0)
 
-    group_sizes = np.bincount(np.arange(len(members)) // layout.clusters, members)
+    group_sizes = np.bincount(np.arange(len(members)) // layout.clusters, members, layout.groups)
     moves = np.bincount(-1 - changed[0][~is_sum], changed[1][~is_sum], len(group_sizes))
     updated = _add_up((cells[filled], means[filled]), (old_cells[idle], old_values[idle]))
-    return updated, float((moves / group_sizes.clip(min=1)).max())
+    return updated, moves / group_sizes.clip(min=1)
 
 
-def cluster_block(
+def sample_means(
     layout: Layout, block: Block, seed: int, max_iterations: int, tolerance: float
-) -> tuple[np.ndarray, Cells]:
-    """K-means on one group's vectors in memory: the cluster of each, and the clusters' means."""
+) -> Cells:
+    """The means of the clusters of one group's small sample, from which its real fit starts."""
     clusters = _seed_clusters(layout, block, seed)
     count_cells = layout.cell(block.keys[0], np.unique(clusters))
     without_members = count_cells, np.zeros(len(count_cells))
@@ -200,7 +200,7 @@ def cluster_block(
             break
         means, _ = apply_changes(layout, means, changes(layout, block, following, clusters))
         clusters = following
-    return clusters, means
+    return means
 
 
 def _seed_clusters(layout: Layout, block: Block, seed: int) -> np.ndarray:

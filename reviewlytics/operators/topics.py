@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from reviewlytics.functions.arrays import constant
 from reviewlytics.functions.numbers import is_finite, percent
 from reviewlytics.operators.centroids import MAX_BROADCAST_CELLS, Centroids, cluster_means
-from reviewlytics.operators.frames import join_lookup, number_rows, top_per_group
+from reviewlytics.operators.frames import in_memory, join_lookup, number_rows, top_per_group
 from reviewlytics.operators.kmeans import KMeans
 from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Layout
 from reviewlytics.operators.terms import Tokenizer
@@ -32,15 +32,20 @@ class Corpus:
 
     @classmethod
     def build(
-        cls, reviews: DataFrame, tokenizer: Tokenizer, *keep: str, pruning: Pruning = Pruning()
+        cls,
+        reviews: DataFrame,
+        tokenizer: Tokenizer,
+        *keep: str,
+        pruning: Pruning = Pruning(),
+        text: str = "review",
     ) -> "Corpus":
-        """Prepare clean reviews. The documents have ``seq`` and the ``keep`` columns."""
-        tokenized = tokenizer.documents(reviews).select("seq", *keep, "review_processed")
+        """Prepare normalised texts. The documents have ``seq`` and the ``keep`` columns."""
+        tokenized = tokenizer.documents(reviews, text).select("seq", *keep, "review_processed")
         documents = materialize(tokenized)
         return cls(documents, Vocabulary.build(documents, pruning))
 
     def vectors(self, *keep: str) -> DataFrame:
-        """The TF-IDF vector of every document, all in one group. Keep only narrow columns."""
+        """The TF-IDF vector of every document, all in one group, beside the ``keep`` columns."""
         return self.vocabulary.vectors(self.documents, ["seq", *keep]).withColumn("group", F.lit(0))
 
 
@@ -95,7 +100,7 @@ class FittedTopics:
     """The outcome of ``fit_topics``.
 
     Attributes:
-        members: The ``topic_cluster`` and ``topic_label`` of each ``seq``.
+        members: The ``topic_cluster`` and ``topic_label`` of each ``seq``, and its kept columns.
         keywords: The topics as ``name_topics`` describes them.
         themes: The topics' means, with which new reviews can be tagged.
         iterations: The passes that k-means took.
@@ -107,14 +112,18 @@ class FittedTopics:
     iterations: int
 
 
-def fit_topics(corpus: Corpus, kmeans: KMeans = KMeans()) -> FittedTopics:
-    """Cluster the whole corpus into topics, and name them."""
-    vectors = materialize(corpus.vectors())
+def fit_topics(corpus: Corpus, kmeans: KMeans = KMeans(), keep: Sequence[str] = ()) -> FittedTopics:
+    """Cluster the whole corpus into topics, and name them.
+
+    The documents' ``keep`` columns are saved beside the vectors, where the iterations do not read
+    them, and reach the result without a shuffle.
+    """
+    vectors = materialize(corpus.vectors(*keep))
     clustering = kmeans.fit(vectors, corpus.vocabulary.size)
-    keywords = materialize(name_topics(_as_topics(clustering.means.table), corpus.vocabulary))
+    keywords = in_memory(name_topics(_as_topics(clustering.means.table), corpus.vocabulary))
     members = _with_labels(_as_topics(clustering.assigner.assign(vectors)), keywords)
     return FittedTopics(
-        members.select("seq", "topic_cluster", "topic_label"),
+        members.select("seq", *keep, "topic_cluster", "topic_label"),
         keywords,
         Themes(corpus.vocabulary, clustering.means, range(kmeans.k)),
         clustering.iterations,
@@ -128,9 +137,9 @@ def fit_topics_per_group(corpus: Corpus, by: str, kmeans: KMeans = KMeans()) ->
     groups = number_rows(keyed.select("value").distinct(), ["value"], "group")
     grouped = join_lookup(keyed, groups, ["value"])
     vectors = materialize(corpus.vocabulary.vectors(grouped, ["seq", by, "group"]))
-    assigned = materialize(kmeans.cluster_groups(vectors, corpus.vocabulary.size))
-    keywords = materialize(name_topics(_as_topics(cluster_means(assigned)), corpus.vocabulary))
-    labelled = _with_labels(_as_topics(assigned), keywords)
+    clustering = kmeans.fit_groups(vectors, corpus.vocabulary.size, groups.count())
+    keywords = materialize(name_topics(_as_topics(clustering.means.table), corpus.vocabulary))
+    labelled = _with_labels(_as_topics(clustering.assigner.assign(vectors)), keywords)
     return labelled.select("seq", by, "topic_cluster", "topic_label")
 
 

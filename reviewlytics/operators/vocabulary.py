@@ -11,14 +11,13 @@ from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from reviewlytics.operators.frames import number_rows
+from reviewlytics.operators.frames import evaluate_once, number_rows
 from reviewlytics.operators.terms import all_terms, count_terms
 from reviewlytics.schemas import DOUBLE, INT, LONG, STRING, struct
 
@@ -141,39 +140,43 @@ class Vocabulary:
         self, documents: DataFrame, keep: Sequence[str], terms: Column, tf_idf: bool
     ) -> DataFrame:
         if self.is_small:
-            return self._encode_in_tasks(documents.select(*keep, terms.alias("terms")), tf_idf)
+            listed = evaluate_once(documents, "_terms", terms)
+            vector = self._vector_in_tasks(F.col("_terms"), tf_idf)
+            return evaluate_once(listed, "_vector", vector).select(*keep, "_vector.*")
         weight = _unit_weight() if tf_idf else F.col("term_count").cast("double")
-        weighed = self.look_up(count_terms(documents, keep, terms)).withColumn("weight", weight)
+        weighed = self.look_up(count_terms(documents, terms=terms)).withColumn("weight", weight)
         entry = F.when(F.col("term_index").isNotNull(), F.struct("term_index", "weight"))
         entries = F.sort_array(F.collect_list(entry))
-        return weighed.groupBy(*keep).agg(
+        vectors = weighed.groupBy("seq").agg(
             entries["term_index"].alias("features"), entries["weight"].alias("weights")
         )
+        return documents.select(*keep).join(vectors, "seq") if len(keep) > 1 else vectors
 
-    def _encode_in_tasks(self, documents: DataFrame, tf_idf: bool) -> DataFrame:
-        """Replace ``terms`` by a vector batch by batch, which spares exploding and regrouping."""
+    def _vector_in_tasks(self, terms: Column, tf_idf: bool) -> Column:
+        """The vectors batch by batch, which spares exploding and regrouping."""
         broadcast = self._terms_and_idf
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, idf = broadcast.value
+        @F.arrow_udf("features array<int>, weights array<double>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            names, idf = broadcast.value
+            known = pd.Index(names.to_numpy(zero_copy_only=False), dtype=object)
             for batch in batches:
-                index = pc.index_in(batch["terms"].flatten(), known)
-                row = batch["terms"].value_parent_indices().filter(index.is_valid()).to_numpy()
-                occurrences = row * len(known) + index.drop_null().to_numpy()
-                distinct, counts = np.unique(occurrences, return_counts=True)
+                used = batch.flatten().dictionary_encode()
+                sought = pd.Index(used.dictionary.to_numpy(zero_copy_only=False), dtype=object)
+                index = known.get_indexer(sought)[used.indices.to_numpy()]
+                occurrences = batch.value_parent_indices().to_numpy() * len(known) + index
+                distinct, counts = np.unique(occurrences[index >= 0], return_counts=True)
                 row, features = np.divmod(distinct, len(known))
                 weights = counts.astype(np.float64)
                 if tf_idf:
                     weights *= idf[features]
                     weights /= np.sqrt(np.bincount(row, weights * weights))[row]
-                offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-                for name, values in (("features", features.astype(np.int32)), ("weights", weights)):
-                    batch = batch.append_column(name, pa.ListArray.from_arrays(offsets, values))
-                yield batch.drop_columns("terms")
-
-        kept = documents.drop("terms").schema
-        schema = struct(kept, features=ArrayType(INT), weights=ArrayType(DOUBLE))
-        return documents.mapInArrow(encode, schema)
+                offsets = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
+                parts = features.astype(np.int32), weights
+                lists = [pa.ListArray.from_arrays(offsets, values) for values in parts]
+                yield pa.StructArray.from_arrays(lists, ["features", "weights"])
+
+        return encode(terms)
 
     @cached_property
     def _terms_and_idf(self) -> Broadcast:

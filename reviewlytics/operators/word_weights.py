@@ -1,23 +1,31 @@
-"""A draft lexicon: ridge regression of the star rating on the words that a review holds."""
+"""A draft lexicon: ridge regression of the star rating on the words that a review holds.
 
+It is solved by preconditioned conjugate gradients on the centred normal equations. The loss
+exceeds its minimum by at most ``|residual|² / penalty``, which is the stopping rule at every size.
+The number of words decides only whether the solver's vectors are arrays or tables.
+"""
+
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlytics.errors import ConvergenceError
 from reviewlytics.functions.ratings import is_rated
 from reviewlytics.functions.text import words
-from reviewlytics.functions.vectors import ml_vector
+from reviewlytics.operators.frames import join_skewed
+from reviewlytics.operators.kmeans import pack_blocks
+from reviewlytics.operators.sparse_blocks import Block, Layout
 from reviewlytics.operators.vocabulary import Pruning, Vocabulary
 from reviewlytics.sources.scratch import discard, materialize
 
-# Spark ML broadcasts the coefficients and keeps some twenty vectors of their size in memory.
+# A vector of this many weights takes 16 MB.
 MAX_BROADCAST_WORDS = 2_000_000
 
-_MAX_ITERATIONS = 1000
+_MAX_ITERATIONS = 10_000
 _RELATIVE_LOSS_GAP = 1e-4
 
 
@@ -26,6 +34,15 @@ class _Ratings(NamedTuple):
     mean: float
     variance: float
 
+    def scale(self, uses, penalty: float):
+        """The diagonal of the normal equations, for words with these numbers of reviews."""
+        return uses * (1 - uses / self.reviews) + penalty
+
+    def is_solved(self, squared_residual: float, explained: float, penalty: float) -> bool:
+        """Whether the loss is proven to be within the allowed gap of its minimum."""
+        loss = self.variance * (self.reviews - 1) - explained
+        return squared_residual / penalty <= _RELATIVE_LOSS_GAP * loss
+
 
 def learn_word_weights(
     reviews: DataFrame,
@@ -53,54 +70,85 @@ def learn_word_weights(
         if not ratings.variance:
             intercept = ratings.mean
         elif vocabulary.size <= max_broadcast_words:
-            weights, intercept = _fit_with_broadcast(rows, ratings, vocabulary.size, penalty)
+            weights, intercept = _fit_with_broadcast(rows, ratings, penalty)
         else:
             weights, intercept = _fit_with_joins(rows, ratings, penalty)
     return listed.join(weights, "feature").drop("feature").withColumn("intercept", F.lit(intercept))
 
 
+def _iterations() -> Iterator[int]:
+    yield from range(_MAX_ITERATIONS)
+    raise ConvergenceError(f"The word weights did not settle in {_MAX_ITERATIONS} iterations")
+
+
+def _equations(rows: DataFrame, ratings: _Ratings) -> DataFrame:
+    """Each word's number of reviews and its right-hand side."""
+    return (
+        rows.select(F.explode("features").alias("feature"), "rating")
+        .groupBy("feature")
+        .agg(F.count("*").alias("uses"), F.sum(F.col("rating") - ratings.mean).alias("target"))
+    )
+
+
 def _fit_with_broadcast(
-    rows: DataFrame, ratings: _Ratings, size: int, penalty: float
+    rows: DataFrame, ratings: _Ratings, penalty: float
 ) -> tuple[DataFrame, float]:
-    # Spark ML averages the errors and divides its penalty by the label's standard deviation.
-    strength = penalty * ratings.variance**0.5 / ratings.reviews
-    # It stops on slow progress, and progress near the optimum is slower with more reviews.
-    tolerance = min(1e-5, max(1e-7, 1 / ratings.reviews))
-    regression = LinearRegression(
-        labelCol="rating",
-        regParam=strength,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=_MAX_ITERATIONS,
-        tol=tolerance,
-    )
-    features = ml_vector(size, F.col("features"), F.col("weights"))
-    model = regression.fit(rows.withColumn("features", features))
-    weights = {"feature": np.arange(size, dtype=np.int32), "weight": model.coefficients.toArray()}
-    return rows.sparkSession.createDataFrame(pa.table(weights)), model.intercept
+    fetched = _equations(rows, ratings).toArrow().sort_by("feature")
+    features, uses, target = (column.to_numpy() for column in fetched.columns)
+    weight, direction, residual = np.zeros(len(uses)), np.zeros(len(uses)), target
+    last_progress = float("inf")
+    blocks = pack_blocks(rows.withColumn("group", F.lit(0)), Layout(1, len(uses))).persist()
+    try:
+        few_sums = blocks.agg(F.sum(F.length("keys") / 8)).first()[0] <= MAX_BROADCAST_WORDS
+        for _ in _iterations():
+            if ratings.is_solved(residual @ residual, weight @ (target + residual), penalty):
+                break
+            scaled = residual / ratings.scale(uses, penalty)
+            progress = residual @ scaled
+            direction = scaled + direction * progress / last_progress
+            centring = uses * (direction @ uses) / ratings.reviews
+            curvature = _shifts(blocks, direction, few_sums) - centring + penalty * direction
+            step, last_progress = progress / (direction @ curvature), progress
+            weight, residual = weight + step * direction, residual - step * curvature
+    finally:
+        blocks.unpersist()
+    weights = rows.sparkSession.createDataFrame(pa.table({"feature": features, "weight": weight}))
+    return weights, float(ratings.mean - weight @ uses / ratings.reviews)
+
+
+def _shifts(blocks: DataFrame, direction: np.ndarray, few_sums: bool) -> np.ndarray:
+    """Per word, how far ``direction`` shifts the predictions of its reviews in all: one pass.
+
+    The blocks' sums are added up by Spark unless there are few of them.
+    """
+    by_key = blocks.sparkSession.sparkContext.broadcast(np.append(0.0, direction))
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = Block.from_row(batch, row)
+                per_review = np.add.reduceat(by_key.value[block.keys][block.slots], block.starts)
+                per_key = np.bincount(block.slots, per_review.repeat(block.sizes()))
+                yield pa.record_batch({"key": block.keys, "shift": per_key})
 
-def _fit_with_joins(rows: DataFrame, ratings: _Ratings, penalty: float) -> tuple[DataFrame, float]:
-    """Preconditioned conjugate gradients on the centred normal equations, all vectors as tables.
+    sums = blocks.mapInArrow(add_up, "key bigint, shift double")
+    keys, shifts = (sums if few_sums else sums.groupBy("key").sum("shift")).toArrow().columns
+    by_key.destroy()
+    return np.bincount(keys, shifts)[1:]
 
-    The loss exceeds its minimum by at most ``|residual|² / penalty``, which is the stopping rule.
-    """
+
+def _fit_with_joins(rows: DataFrame, ratings: _Ratings, penalty: float) -> tuple[DataFrame, float]:
     weight, residual, direction = F.col("weight"), F.col("residual"), F.col("direction")
     uses = F.col("uses")
-    scaled = residual / (uses * (1 - uses / ratings.reviews) + penalty)
-    state = materialize(
-        rows.select(F.explode("features").alias("feature"), "rating")
-        .groupBy("feature")
-        .agg(F.count("*").alias("uses"), F.sum(F.col("rating") - ratings.mean).alias("target"))
-        .withColumns({"weight": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)})
-    )
+    scaled = residual / ratings.scale(uses, penalty)
+    start = {"weight": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)}
+    state = materialize(_equations(rows, ratings).withColumns(start))
     last_progress = float("inf")
-    for _ in range(_MAX_ITERATIONS):
+    for _ in _iterations():
         progress, squared_residual, explained = _sums(
             state, residual * scaled, residual**2, weight * (F.col("target") + residual)
         )
-        loss = ratings.variance * (ratings.reviews - 1) - explained
-        if squared_residual / penalty <= _RELATIVE_LOSS_GAP * loss:
+        if ratings.is_solved(squared_residual, explained, penalty):
             break
         turned = state.withColumn("direction", scaled + direction * progress / last_progress)
         pushed = materialize(_with_curvature(turned, rows, ratings.reviews, penalty))
@@ -117,9 +165,10 @@ def _fit_with_joins(rows: DataFrame, ratings: _Ratings, penalty: float) -> tuple
 def _with_curvature(state: DataFrame, rows: DataFrame, reviews: int, penalty: float) -> DataFrame:
     """Add ``curvature``: the matrix of the normal equations times ``direction``."""
     direction, feature = F.col("direction"), F.explode("features").alias("feature")
+    occurrences, directions = rows.select("seq", feature), state.select("feature", direction)
+    uses = state.select("feature", F.col("uses").alias("count"))
     per_review = (
-        rows.select("seq", feature)
-        .join(state.select("feature", direction), "feature")
+        join_skewed(occurrences, directions, ["feature"], uses=uses, deal_by=["seq"])
         .groupBy("seq")
         .agg(F.sum(direction).alias("shift"))
     )

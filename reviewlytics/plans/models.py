@@ -3,10 +3,9 @@
 import json
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +16,9 @@ from reviewlytics.operators.frames import join_lookup, union_all
 from reviewlytics.operators.kmeans import KMeans
 from reviewlytics.operators.mixtures import fit_mixtures
 from reviewlytics.operators.sparse_blocks import TIE
-from reviewlytics.operators.topics import Corpus, Themes
+from reviewlytics.operators.topics import Corpus, FittedTopics, Themes
 from reviewlytics.operators.vocabulary import VOCABULARY, Pruning, Vocabulary
+from reviewlytics.session import side_by_side
 from reviewlytics.sources import files
 from reviewlytics.sources.inputs import read_input
 from reviewlytics.sources.outputs import save
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 TOPIC_COUNTS = (5, 10, 15, 20)
 
+_LABELS = schemas.struct(topic_cluster=schemas.INT, topic_label=schemas.STRING)
+
 
 def write_keyword_document(keywords: DataFrame, path: str, k: int, pruning: Pruning) -> None:
     """Write the JSON in which analysts name the ``k`` themes, from ``topics.name_topics``."""
@@ -51,6 +53,21 @@ def save_themes(themes: Themes, folder: str) -> None:
     save(themes.term_weights(), files.join(folder, "centroids"))
 
 
+def save_topics(topics: FittedTopics, folder: str) -> None:
+    """``save_themes``, and beside them the topics' ``labels``."""
+    labels = topics.keywords.select(_LABELS.names).coalesce(1)
+    side_by_side(
+        labels.sparkSession,
+        partial(save_themes, topics.themes, folder),
+        partial(save, labels, files.join(folder, "labels")),
+    )
+
+
+def load_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``topic_label`` of each ``topic_cluster`` that ``save_topics`` wrote."""
+    return read_input(spark, files.join(folder, "labels"), _LABELS, "the topic labels")
+
+
 def load_themes(spark: SparkSession, folder: str) -> Themes:
     """Read what ``save_themes`` wrote."""
     terms = read_input(spark, files.join(folder, "vocabulary"), VOCABULARY, "the vocabulary")
@@ -86,14 +103,12 @@ def compare_topic_counts(
     unit_vectors = vectors.filter(F.size("features") > 0).count()
     sample = materialize(replace(kmeans, k=max(counts)).draw_sample(vectors))
 
-    @inheritable_thread_target(vectors.sparkSession)
     def fit(k: int) -> list[DataFrame]:
         clustering = replace(kmeans, k=k).fit(vectors, corpus.vocabulary.size, sample)
         outcome = clustering.assigner.assign(vectors), clustering.means.summary()
         return [frame.withColumn("k", F.lit(k)) for frame in outcome]
 
-    with ThreadPoolExecutor(len(counts)) as pool:
-        members, clusters = zip(*pool.map(fit, counts))
+    members, clusters = zip(*side_by_side(vectors.sparkSession, *(partial(fit, k) for k in counts)))
     size = F.col("member_count")
     inertia = F.greatest(unit_vectors - F.sum(size * F.col("squared_length")), F.lit(0.0))
     fits = (

@@ -6,6 +6,7 @@ from functools import cache
 import numpy as np
 
 from reviewlytics.queries import terms_sql
+from reviewlytics.queries.cleaning_sql import CLEANED
 from tests.support import run_sql
 
 
@@ -20,20 +21,26 @@ class DenseCorpus:
 
 
 @cache
-def dense_corpus(folder: str) -> DenseCorpus:
-    seqs = sorted(row[0] for row in run_sql(terms_sql.THEME_WORDS, folder).fetchall())
-    terms = sorted(row[0] for row in run_sql(terms_sql.VOCABULARY, folder).fetchall())
+def dense_corpus(folder: str, clean: str = CLEANED) -> DenseCorpus:
+    """``clean`` defines a relation of that name, with ``seq`` and normalised ``review`` text."""
+
+    def fetch(relation: str) -> list[tuple]:
+        sql = f"WITH {clean}, {terms_sql.VECTORIZING} SELECT * FROM {relation}"
+        return run_sql(sql, folder).fetchall()
+
+    seqs = sorted(row[0] for row in fetch("documents"))
+    terms = sorted(row[0] for row in fetch("vocabulary"))
     row_of = {seq: n for n, seq in enumerate(seqs)}
     column_of = {term: n for n, term in enumerate(terms)}
 
-    def matrix(sql: str) -> np.ndarray:
+    def matrix(relation: str) -> np.ndarray:
         filled = np.zeros((len(seqs), len(terms)))
-        for seq, term, *_, value in run_sql(sql, folder).fetchall():
+        for seq, term, *_, value in fetch(relation):
             if term in column_of:
                 filled[row_of[seq], column_of[term]] = value
         return filled
 
-    return DenseCorpus(seqs, terms, matrix(terms_sql.TERM_COUNTS), matrix(terms_sql.TERM_WEIGHTS))
+    return DenseCorpus(seqs, terms, matrix("counts"), matrix("weights"))
 
 
 def distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -79,3 +86,8 @@ def clusters_of_equal_points(points: np.ndarray, clusters) -> list[set]:
     for point, cluster in zip(points.round(9), clusters):
         found.setdefault(point.tobytes(), set()).add(cluster)
     return list(found.values())
+
+
+def check_labels(points: np.ndarray, terms: list[str], clusters, labels) -> None:
+    for cluster, given in set(zip(clusters, labels)):
+        assert given == label(cluster, points[np.array(clusters) == cluster], terms)

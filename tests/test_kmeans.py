@@ -1,5 +1,7 @@
 """The broadcast and the join way of clustering both agree with dense arithmetic."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -115,17 +117,36 @@ def test_the_fit_does_not_depend_on_the_partitioning(spark):
     assert dense.judge(points, outcomes[0])[1] >= 1 - KMeans().tolerance
 
 
-@pytest.mark.parametrize("max_task_entries", [10**6, 300, 0], ids=["tasks", "mixed", "spread"])
-def test_groups_are_clustered_apart_whatever_their_size(spark, max_task_entries):
-    few_distinct = np.vstack([np.tile(np.eye(FEATURES)[0], (200, 1)), random_points(6)])
-    parts = [random_points(300, seed=1), random_points(30, seed=2), few_distinct, few_distinct[:1]]
+FEW_DISTINCT = np.vstack([np.tile(np.eye(FEATURES)[0], (200, 1)), random_points(6)])
+GROUPS = [random_points(300, seed=1), random_points(30, seed=2), FEW_DISTINCT, FEW_DISTINCT[:1]]
+
+
+def cluster_groups(spark, kmeans: KMeans, parts: list, partitions: int = 3) -> list[list[int]]:
     groups = [group for group, part in enumerate(parts) for _ in part]
-    vectors = as_vectors(spark, np.vstack(parts), groups)
+    vectors = as_vectors(spark, np.vstack(parts), groups, partitions)
+    clusters = clusters_of(
+        kmeans.fit_groups(vectors, FEATURES, len(parts)).assigner.assign(vectors)
+    )
+    return [clusters[np.array(groups) == group].tolist() for group in range(len(parts))]
+
+
+def test_groups_are_clustered_apart_whatever_their_size(spark):
+    found = cluster_groups(spark, KMeans(k=4), GROUPS)
+
+    for points, clusters, expected_clusters in zip(GROUPS, found, [4, 4, 3, 1]):
+        assert set(clusters) == set(range(expected_clusters))
+        assert dense.judge(points, clusters)[1] == 1.0
+
+
+def test_a_group_gets_the_same_clusters_wherever_and_with_whomever_it_is_fitted(spark, monkeypatch):
+    monkeypatch.setattr("reviewlytics.operators.kmeans._STRATA", 3)
+    kmeans, parts = KMeans(k=4, tolerance=0.04), [*GROUPS, random_points(200, seed=3)]
 
-    kmeans = KMeans(k=4, max_task_entries=max_task_entries)
-    clusters = clusters_of(kmeans.cluster_groups(vectors, FEATURES))
+    together = cluster_groups(spark, kmeans, parts, partitions=1)
 
-    for group, expected_clusters in enumerate([4, 4, 3, 1]):
-        own = clusters[np.array(groups) == group]
-        assert set(own) == set(range(expected_clusters))
-        assert dense.judge(parts[group], own)[1] == 1.0
+    assert cluster_groups(spark, kmeans, parts, partitions=7) == together
+    assert cluster_groups(spark, replace(kmeans, max_cells=0), parts) == together
+    for group in (0, 1, 4):
+        (backwards,) = cluster_groups(spark, kmeans, [parts[group][::-1]])
+        assert backwards[::-1] == together[group]
+    assert cluster_groups(spark, replace(kmeans, tolerance=0.0), parts) != together

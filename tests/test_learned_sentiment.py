@@ -7,11 +7,12 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from reviewlytics.operators import polarity
+from reviewlytics.operators.frames import join_skewed
 from reviewlytics.operators.word_weights import learn_word_weights
 from reviewlytics.plans.models import learn_polarity
 from reviewlytics.queries import sentiment
 from reviewlytics.queries.sentiment_sql import RATED_TEXTS
-from tests.support import rows, run_sql, table
+from tests.support import largest_task, rows, run_sql, table
 
 REVIEWS = "seq bigint, rating int, review string"
 
@@ -84,6 +85,24 @@ def test_so_do_weights_that_are_too_many_to_broadcast(spark):
     check_ridge_solution(rows(found), reviews)
 
 
+@pytest.mark.parametrize("max_broadcast_words", [100, 0], ids=["broadcast", "join"])
+def test_a_word_in_every_review_is_shared_out(spark, monkeypatch, max_broadcast_words):
+    reviews = [(n, 1 + n % 3 + (n % 7 == 0), f"app {'abc'[n % 3]}") for n in range(4000)]
+    largest = []
+
+    def watched_join(*sides, **settings):
+        largest.append(largest_task(joined := join_skewed(*sides, **settings)))
+        return joined
+
+    monkeypatch.setattr("reviewlytics.operators.word_weights.join_skewed", watched_join)
+    found = learn_word_weights(
+        table(spark, REVIEWS, reviews), max_broadcast_words=max_broadcast_words
+    )
+
+    check_ridge_solution(rows(found), reviews)
+    assert bool(largest) != bool(max_broadcast_words) and all(size < 2000 for size in largest)
+
+
 def test_equal_ratings_leave_nothing_to_the_words(spark):
     reviews = table(spark, REVIEWS, [(n, 4, "fine") for n in range(6)])
     assert rows(learn_word_weights(reviews)) == [("fine", 6, 0.0, 4.0)]

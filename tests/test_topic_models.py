@@ -10,7 +10,7 @@ from reviewlytics.plans import models
 from reviewlytics.queries import sentiment_sql, topics
 from reviewlytics.queries.reviews import ReviewTables
 from tests import dense
-from tests.support import assert_same_rows, rows, run_sql, write_tables
+from tests.support import assert_same_rows, rows, run_sql, spark_settings, write_tables
 
 FITTING_QUERIES = [
     topics.model_topics,
@@ -26,11 +26,6 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def check_labels(points, terms, clusters, labels) -> None:
-    for cluster, label in set(zip(clusters, labels)):
-        assert label == dense.label(cluster, points[np.array(clusters) == cluster], terms)
-
-
 def test_ten_themes_fit_and_are_named_by_their_means(spark, folder):
     corpus = dense.dense_corpus(folder)
 
@@ -44,7 +39,7 @@ def test_ten_themes_fit_and_are_named_by_their_means(spark, folder):
     assert settled >= 0.98
     assert inertia <= 0.98 * dense.judge(corpus.weights, [0] * len(found))[0]
     assert all(len(each) == 1 for each in dense.clusters_of_equal_points(corpus.weights, clusters))
-    check_labels(corpus.weights, corpus.terms, clusters, labels)
+    dense.check_labels(corpus.weights, corpus.terms, clusters, labels)
 
 
 def test_refined_themes_equal_dense_lloyd(spark, folder):
@@ -109,7 +104,7 @@ def test_every_bank_gets_themes_of_its_own(spark, folder):
         assert set(clusters) == set(range(min(10, len(distinct))))
         assert all(len(each) == 1 for each in distinct)
         assert dense.judge(points, clusters)[1] >= 0.95
-        check_labels(points, corpus.terms, clusters, labels)
+        dense.check_labels(points, corpus.terms, clusters, labels)
 
 
 def perplexity_ratio(counts: np.ndarray, topics_by_terms: np.ndarray) -> float:
@@ -134,10 +129,12 @@ def as_distributions(terms, corpus: dense.DenseCorpus) -> np.ndarray:
     return distributions
 
 
-def test_overlapping_topics_explain_the_reviews(spark, sample_tables, tmp_path):
-    corpus = dense.dense_corpus(sample_tables)
+@pytest.mark.parametrize("tables", ["sample_tables", "larger_tables"])
+def test_overlapping_topics_explain_the_reviews(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    corpus = dense.dense_corpus(folder)
 
-    terms = models.learn_mixtures(ReviewTables(spark, sample_tables).corpus(), str(tmp_path))
+    terms = models.learn_mixtures(ReviewTables(spark, folder).corpus(), str(tmp_path))
 
     assert perplexity_ratio(corpus.counts, as_distributions(terms, corpus)) <= 0.7
     keywords = rows(spark.read.parquet(str(tmp_path / "keywords")))
@@ -148,13 +145,19 @@ def test_overlapping_topics_explain_the_reviews(spark, sample_tables, tmp_path):
         assert leading == (np.argmax(mixture) if counts.any() else None)
 
 
-def test_a_vocabulary_wider_than_the_model_loses_no_term(spark, sample_tables):
-    corpus = dense.dense_corpus(sample_tables)
+def test_a_model_too_large_to_broadcast_learns_the_same_for_every_term(spark, sample_tables):
+    expected = dense.dense_corpus(sample_tables)
+    corpus = ReviewTables(spark, sample_tables).corpus()
+    broadcast = fit_mixtures(corpus, iterations=4)
 
-    fitted = fit_mixtures(ReviewTables(spark, sample_tables).corpus(), max_model_terms=400)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        joined = fit_mixtures(corpus, iterations=4, max_cells=0)
 
-    assert len(corpus.terms) > 400
-    assert perplexity_ratio(corpus.counts, as_distributions(fitted.terms, corpus)) <= 0.7
+    distributions = as_distributions(joined.terms, expected)
+    assert perplexity_ratio(expected.counts, distributions) <= 0.7
+    np.testing.assert_allclose(distributions, as_distributions(broadcast.terms, expected))
+    mixtures = ([row[1] for row in rows(fitted.mixtures)] for fitted in (joined, broadcast))
+    np.testing.assert_allclose(*mixtures)
 
 
 def test_the_keyword_document_keeps_other_scripts_and_an_empty_theme(spark, awkward_tables):
