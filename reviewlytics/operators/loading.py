@@ -1,5 +1,7 @@
 """The rules by which analysed reviews enter the bank and review tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from reviewlytics.operators.frames import join_lookup
 from reviewlytics.schemas import REVIEW_WIDTHS
 
 DEFAULT_SOURCE = "Google Play Store"
+MAX_TOPIC_LENGTH = REVIEW_WIDTHS["topic_label"]
 
 # Values that a database would refuse. One such row fails its whole batch.
 FATAL_REASONS = ("label_too_long", "topic_too_long", "score_overflow")
@@ -31,8 +34,13 @@ def number_banks(new_banks: DataFrame, last_id: int) -> DataFrame:
     return new_banks.withColumn("bank_id", place + last_id).select(*schemas.BANKS.names)
 
 
-def judge_rows(analyzed: DataFrame, apps: DataFrame) -> DataFrame:
-    """Add ``bank_name`` and the first ``reason`` not to load the row; null for a sound one."""
+def judge_rows(
+    analyzed: DataFrame, apps: DataFrame, max_topic_length: int | None = MAX_TOPIC_LENGTH
+) -> DataFrame:
+    """Add ``bank_name`` and the first ``reason`` not to load the row; null for a sound one.
+
+    Without ``max_topic_length``, a topic label may be of any length.
+    """
     names = apps.select(null_if_missing(F.col("bank")).alias("bank"), "bank_name")
     score = F.col("compound_score")
     overflows = score.isNotNull() & ~F.isnan(score) & score.try_cast(schemas.SCORE).isNull()
@@ -41,7 +49,7 @@ def judge_rows(analyzed: DataFrame, apps: DataFrame) -> DataFrame:
         .when(F.col("rating").isNull(), "no_rating")
         .when(F.col("bank_name").isNull(), "unknown_bank")
         .when(F.length("sentiment_label") > REVIEW_WIDTHS["sentiment_label"], "label_too_long")
-        .when(F.length("topic_label") > REVIEW_WIDTHS["topic_label"], "topic_too_long")
+        .when(F.length("topic_label") > F.lit(max_topic_length), "topic_too_long")
         .when(overflows, "score_overflow")
     )
     named = join_lookup(analyzed, names, ["bank"], "left")
@@ -60,7 +68,9 @@ def roll_back(judged: DataFrame, failed: DataFrame) -> DataFrame:
     return joined.withColumn("reason", F.coalesce("reason", "batch_reason")).drop("batch_reason")
 
 
-def accepted_rows(judged: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+def accepted_rows(
+    judged: DataFrame, source: str = DEFAULT_SOURCE, keep: Sequence[str] = ()
+) -> DataFrame:
     """The sound rows in the types of the review table, with batch and bank name but no ids."""
     if len(source) > REVIEW_WIDTHS["source"]:
         raise ConfigurationError(f"The source name exceeds {REVIEW_WIDTHS['source']} characters")
@@ -75,6 +85,7 @@ def accepted_rows(judged: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
         "topic_cluster",
         null_if_missing(F.col("topic_label")).alias("topic_label"),
         F.lit(source).alias("source"),
+        *keep,
     )
 
 

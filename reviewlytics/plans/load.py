@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from reviewlytics import schemas
 from reviewlytics.operators import loading
 from reviewlytics.operators.copies import without_known
+from reviewlytics.operators.frames import in_memory
 from reviewlytics.sources.scratch import materialize
 from reviewlytics.sources.warehouse import LAST_BANK_ID, Warehouse, append_reviews
 
 log = logging.getLogger(__name__)
 
-_FAILED_BATCHES_IN_LOG = 50
+# This many failed batches are held in memory and named in the log; more are kept as a table.
+_FEW_BATCHES = 100
 
 
 @dataclass(frozen=True)
@@ -38,20 +40,24 @@ def register_banks(warehouse: Warehouse, apps: DataFrame) -> DataFrame:
     with warehouse.update() as update:
         last_id = update.marks.get(LAST_BANK_ID, 0)
         missing = loading.missing_banks(apps, update.read("banks"))
-        added = update.append("banks", loading.number_banks(missing, last_id))
-        if count := added.count():
+        added = in_memory(loading.number_banks(missing, last_id))
+        if count := len(added.collect()):
+            update.append("banks", added.coalesce(1))
             update.marks[LAST_BANK_ID] = last_id + count
-        else:
-            update.withdraw("banks")
     log.info("Registered %d new banks", count)
     return added
 
 
-def judge_batches(analyzed: DataFrame, apps: DataFrame) -> tuple[DataFrame, DataFrame]:
+def judge_batches(
+    analyzed: DataFrame, apps: DataFrame, max_topic_length: int | None = loading.MAX_TOPIC_LENGTH
+) -> tuple[DataFrame, DataFrame]:
     """All rows with the reason, if any, to leave them out, and the batches that fail."""
-    judged = loading.judge_rows(analyzed, apps)
-    failed = materialize(loading.failed_batches(judged))
-    if examples := sorted(row.batch_id for row in failed.take(_FAILED_BATCHES_IN_LOG)):
+    judged = loading.judge_rows(analyzed, apps, max_topic_length)
+    failed = in_memory(loading.failed_batches(judged).limit(_FEW_BATCHES + 1))
+    examples = sorted(row.batch_id for row in failed.collect())
+    if len(examples) > _FEW_BATCHES:
+        failed = materialize(loading.failed_batches(judged))
+    if examples:
         log.warning("Batches with values too big for the table load nothing, such as %s", examples)
         judged = loading.roll_back(judged, failed)
     return judged, failed
@@ -66,6 +72,7 @@ def load_reviews(
     keep_rejects: bool = False,
     load_id: str | None = None,
     source: str = loading.DEFAULT_SOURCE,
+    max_topic_length: int | None = loading.MAX_TOPIC_LENGTH,
 ) -> LoadResult:
     """Register missing banks, then append the batches that pass their checks, in one commit.
 
@@ -74,9 +81,10 @@ def load_reviews(
         keep_rejects: Add the rows that are left out to the ``rejects`` table.
         load_id: Makes the call safe to repeat: a load with an id that was committed adds nothing.
         source: The value of the ``source`` column.
+        max_topic_length: A longer topic label fails its batch. With None, any is stored whole.
     """
     register_banks(warehouse, apps)
-    judged, failed = judge_batches(analyzed, apps)
+    judged, failed = judge_batches(analyzed, apps, max_topic_length)
     with warehouse.update() as update:
         offered = loading.with_bank_id(loading.accepted_rows(judged, source), update.read("banks"))
         if load_id in update.marks.get("loads", []):

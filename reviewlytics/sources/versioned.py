@@ -1,10 +1,10 @@
 """Parquet tables that change all together or not at all.
 
 A plain overwrite destroys a table before it writes the new one, and cannot span two tables. So
-Spark writes every change to a new folder, and the change takes effect when a small numbered
-commit file appears that lists the folders of each table::
+Spark writes every change as the next numbered part of a folder, and the change takes effect when
+a small commit file appears that counts the parts of each table::
 
-    <location>/reviews/<random>/part-*.parquet
+    <location>/reviews/<random>/part_no=3/*.parquet
     <location>/commits/000000000007.json
 
 A job that stops earlier leaves files that no reader looks at. Nothing is ever overwritten or
@@ -14,6 +14,7 @@ deleted, so DataFrames on an older commit stay valid. One job should write at a
 import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewlytics.errors import SchemaError
+from reviewlytics.schemas import LONG, struct
 from reviewlytics.sources import files
 from reviewlytics.sources.outputs import save
 
@@ -70,10 +72,10 @@ class VersionedTables:
             files.publish_text(self.spark, self._commits, _commit_name(update.version + 1), after)
 
     def compact(self) -> None:
-        """Rewrite each table that appends have spread over several folders as one."""
+        """Rewrite each table that appends have spread over several parts as one."""
         with self.update() as update:
             for table in self.schemas:
-                if len(update.folders.get(table, [])) > 1:
+                if sum(update.folders.get(table, {}).values()) > 1:
                     update.replace(table, update.read(table))
 
     def unused_folders(self) -> list[str]:
@@ -100,7 +102,7 @@ class Snapshot:
     """The tables at one commit.
 
     Attributes:
-        folders: Per table, the names of the folders that were written for it.
+        folders: Per table, its folders with their numbers of parts: one, and one more per failure.
         adopted: Per table, the paths of data that lies elsewhere.
         marks: Small values that are committed with the tables, such as the last id used.
     """
@@ -109,16 +111,21 @@ class Snapshot:
         commit = tables.read_commit(version)
         self.tables = tables
         self.version = version
-        self.folders: dict[str, list[str]] = commit["folders"]
+        self.folders: dict[str, dict[str, int]] = commit["folders"]
         self.adopted: dict[str, list[str]] = commit["adopted"]
         self.marks: dict[str, Any] = commit["marks"]
 
     def read(self, table: str) -> DataFrame:
         """The table's rows under its declared schema."""
-        tables = self.tables
-        own = [files.join(tables.location, table, name) for name in self.folders.get(table, [])]
-        reader = tables.spark.read.schema(tables.schemas[table])
-        return reader.parquet(*self.adopted.get(table, []), *own)
+        spark, schema = self.tables.spark, self.tables.schemas[table]
+        reader = spark.read.schema(struct(schema, part_no=LONG))
+        place = files.join(self.tables.location, table)
+        own = (
+            reader.parquet(files.join(place, name)).filter(f"part_no < {parts}")
+            for name, parts in self.folders.get(table, {}).items()
+        )
+        adopted = spark.read.schema(schema).parquet(*self.adopted.get(table, []))
+        return reduce(DataFrame.union, (rows.drop("part_no") for rows in own), adopted)
 
     def as_json(self) -> str:
         """The text of a commit file for this state."""
@@ -138,17 +145,16 @@ class Update(Snapshot):
         found = {field.name: field.dataType for field in rows.schema}
         if wrong := [column for column, kind in declared.items() if found.get(column) != kind]:
             raise SchemaError(f"Rows for {table} lack, or mistype, {', '.join(wrong)}")
-        name = uuid4().hex
-        written = save(rows, files.join(self.tables.location, table, name))
-        self.folders.setdefault(table, []).append(name)
+        spark, place = self.tables.spark, files.join(self.tables.location, table)
+        folders = self.folders.setdefault(table, {})
+        name, number = next(reversed(folders.items()), (None, 0))
+        # A number that an unfinished change has taken is never used again.
+        if not name or not files.claim(spark, files.join(place, name, f"_taken-{number}")):
+            name, number = uuid4().hex, 0
+        written = save(rows, files.join(place, name, f"part_no={number}"))
+        folders[name] = number + 1
         return written
 
-    def withdraw(self, table: str) -> None:
-        """Take back the last ``append``, such as one that turned out to hold no rows."""
-        self.folders[table].pop()
-        if not self.folders[table]:
-            del self.folders[table]
-
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as written. They may derive from it."""
         self.clear(table)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlytics import schemas
 from reviewlytics.errors import ConflictError
@@ -22,8 +23,8 @@ LAST_REVIEW_ID = "last_review_id"
 class Warehouse(VersionedTables):
     """``banks``, ``reviews`` and the ``rejects`` of loads. At a new location they are empty."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, TABLES)
+    def __init__(self, spark: SparkSession, location: str, **further_tables: StructType):
+        super().__init__(spark, location, TABLES | further_tables)
 
     def start_from(self, banks: str | None = None, reviews: str | None = None) -> "Warehouse":
         """Begin with existing Parquet tables. They are read where they lie and never changed.
@@ -53,6 +54,4 @@ def append_reviews(update: Update, rows: DataFrame) -> tuple[DataFrame, int]:
     count, highest = written.agg(F.count("*"), F.max("review_id")).first()
     if count:
         update.marks[LAST_REVIEW_ID] = highest
-    else:
-        update.withdraw("reviews")
     return written, count

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from reviewlytics.errors import ConflictError
 from reviewlytics.session import is_local
 from reviewlytics.sources import files
+from reviewlytics.sources.parquet_files import present_columns, with_stand_ins
 from reviewlytics.sources.scratch import materialize, scratch_scope
 from reviewlytics.sources.versioned import Update, VersionedTables
 
@@ -29,7 +30,8 @@ class StreamJob(ABC):
     """Reads Parquet files as they land and applies each micro-batch to saved tables exactly once.
 
     The number of the micro-batch is committed together with its changes. When Spark repeats a
-    batch after a stop, that number tells whether the tables already have it.
+    batch after a stop, that number tells whether the tables already have it. A file that lacks a
+    column which the job needs stops it, with the file's name, before the batch is applied.
     """
 
     name: str
@@ -80,8 +82,9 @@ class StreamJob(ABC):
         if files.is_file(self.spark, landing):
             # The file source takes folders and patterns only, so a lone file becomes a pattern.
             landing = f"{landing[:-1]}[{landing[-1]}]"
-        reader = self.spark.readStream.schema(self.source_schema)
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(landing)
+        reader = self.spark.readStream.schema(with_stand_ins(self.source_schema))
+        rows = reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(landing)
+        return rows.select(present_columns(self.source_schema))
 
     def _commit(self, batch: DataFrame, batch_no: int) -> None:
         mark = f"{self.name}_batch"

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from reviewlytics import schemas
 from reviewlytics.operators import cleaning
+from reviewlytics.operators.copies import first_copies
+from reviewlytics.operators.frames import add_up
 from reviewlytics.operators.sentiment import SentimentScorer
 from reviewlytics.schemas import BINARY, DATE, LONG, STRING, struct
 from reviewlytics.sources.versioned import Update, VersionedTables
+from reviewlytics.streaming import state
 from reviewlytics.streaming.job import StreamJob
-from reviewlytics.streaming.state import new_winners, revise_totals
 
 
 class _FirstCopies(StreamJob):
@@ -21,39 +23,59 @@ class _FirstCopies(StreamJob):
     source_schema = schemas.RAW_REVIEWS
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        typed = cleaning.type_reviews(stream)
-        firsts = new_winners(typed, cleaning.COPY_KEY, ["seq", "date", "source"], highest=False)
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*cleaning.COPY_KEY)), 256))
-        return firsts.withColumn("copy_key", digest)
+        typed = cleaning.type_reviews(stream).select(*schemas.TYPED_REVIEWS.names)
+        keyed = typed.withColumn("copy_key", cleaning.copy_key())
+        return state.with_history(keyed, "copy_key", lowest_seq=F.min("seq"))
 
     @staticmethod
-    def displaced(batch: DataFrame) -> DataFrame:
-        """The ``copy_key`` of each group whose earlier winner no longer counts."""
-        return batch.filter(~F.col("is_new")).select("copy_key")
+    def winners(batch: DataFrame) -> DataFrame:
+        """The batch's rows that now lead their group, with the group's history."""
+        rows, history = state.rows_and_history(batch, "copy_key")
+        firsts = first_copies(rows, ["copy_key"], "seq")
+        return firsts.join(history, "copy_key").filter(F.col("seq") <= F.col("lowest_seq"))
+
+    @classmethod
+    def displaced(cls, batch: DataFrame) -> DataFrame:
+        """The groups whose earlier winner no longer counts."""
+        return cls.winners(batch).filter(~F.col("is_new")).select("copy_key", "first_batch")
 
 
 class CleanStream(_FirstCopies):
-    """Keeps the clean review table current. It is only rewritten if a row is displaced."""
+    """Keeps the clean review table current by appending alone.
+
+    A displaced row stays where it is. An entry in ``tombstones`` hides it from readers.
+    """
 
     name = "clean"
 
     def __init__(self, spark: SparkSession, location: str):
-        tables = {"reviews": struct(schemas.CLEAN_REVIEWS, copy_key=BINARY)}
+        tables = {
+            "reviews": struct(schemas.CLEAN_REVIEWS, copy_key=BINARY, added_in=LONG),
+            "tombstones": struct(hidden_key=BINARY, hidden_in=LONG),
+        }
         super().__init__(VersionedTables(spark, location, tables))
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        displaced = self.displaced(batch)
-        if not displaced.isEmpty():
-            update.replace("reviews", update.read("reviews").join(displaced, "copy_key", "anti"))
-        update.append("reviews", cleaning.finish(batch, "copy_key"))
+        commit = F.lit(update.version).cast(LONG)
+        tombstones = self.displaced(batch).select("copy_key", commit)
+        if not tombstones.isEmpty():
+            update.append("tombstones", tombstones.toDF("hidden_key", "hidden_in"))
+        clean = cleaning.finish(self.winners(batch), "copy_key")
+        update.append("reviews", clean.withColumn("added_in", commit))
 
     def read(self) -> DataFrame:
         """The clean reviews so far."""
-        return self.tables.read("reviews").drop("copy_key")
+        tables = self.tables.snapshot()
+        hidden = F.expr("copy_key = hidden_key AND added_in < hidden_in")
+        standing = tables.read("reviews").join(tables.read("tombstones"), hidden, "left_anti")
+        return standing.select(*schemas.CLEAN_REVIEWS.names)
 
 
 class DailySentimentStream(_FirstCopies):
-    """Keeps counts and rating sums per bank, day and label. A late review updates its own day."""
+    """Keeps counts and rating sums per bank, day and label. A late review updates its own day.
+
+    The table ``ledger`` records by key all that was added and taken back.
+    """
 
     name = "daily_sentiment"
 
@@ -61,21 +83,28 @@ class DailySentimentStream(_FirstCopies):
     _TOTALS = struct(_DIMENSIONS, review_count=LONG, rating_sum=LONG)
 
     def __init__(self, spark: SparkSession, location: str, scorer: SentimentScorer):
-        tables = {"totals": self._TOTALS, "ledger": struct(self._TOTALS, copy_key=BINARY)}
+        ledger = struct(self._TOTALS, copy_key=BINARY, first_batch=LONG)
+        tables = {"totals": self._TOTALS, "ledger": ledger}
         super().__init__(VersionedTables(spark, location, tables))
         self._scorer = scorer
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        scored = self._scorer.score(cleaning.with_text(cleaning.finish(batch, "copy_key")))
+        keys = ("copy_key", "first_batch")
+        scored = self._scorer.score(cleaning.with_text(cleaning.finish(self.winners(batch), *keys)))
         figures = scored.select(
-            "copy_key",
+            *keys,
             "bank",
             F.col("date").cast("date").alias("review_date"),
             "sentiment_label",
             F.lit(1).alias("review_count"),
             F.col("rating").alias("rating_sum"),
         )
-        revise_totals(update, figures, self.displaced(batch), self._DIMENSIONS.names)
+        earlier = state.earlier_entries(update, self.displaced(batch), "copy_key")
+        if earlier is not None:
+            cells = [*keys, *self._DIMENSIONS.names]
+            standing = add_up(earlier, cells).filter(F.col("review_count") != 0)
+            figures = figures.unionByName(state.negated(standing, cells))
+        state.add_to_totals(update, state.append_to_ledger(update, figures), self._DIMENSIONS.names)
 
     def read(self) -> DataFrame:
         """The daily totals so far."""

@@ -1,9 +1,7 @@
 """Remembering every key that a stream has seen, and keeping totals right when a key changes.
 
-Both stateful steps are streaming aggregations rather than ``dropDuplicates`` or custom state
-functions. An aggregation combines rows before the shuffle, so a flood of copies of one review
-costs one row per task, and it runs without Python workers. There is no watermark, because a copy
-must be recognised however late it comes.
+State holds a digest or an id and a few numbers per key, never a review's text. There is no
+watermark, because a copy must be recognised however late it comes.
 """
 
 from collections.abc import Sequence
@@ -11,67 +9,71 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlytics.functions.digests import digest
 from reviewlytics.operators.frames import add_up
 from reviewlytics.sources.versioned import Update
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch where it first occurs."""
-    seen = _stamped(stream).groupBy(*stream.columns).agg(_is_new().alias("is_new"))
-    return seen.filter("is_new").drop("is_new")
+    """Each distinct row once, in the micro-batch where it first occurs.
+
+    Repeats of a row meet in one task, so this is for rows that hold an id.
+    """
+    keyed = stream.withColumn("_digest", digest(*stream.columns))
+    return keyed.dropDuplicates(["_digest"]).drop("_digest")
 
 
-def new_winners(
-    stream: DataFrame, keys: Sequence[str], ranking: Sequence[str], highest: bool
-) -> DataFrame:
-    """A key's best row so far, in each micro-batch that brings a better one than before.
+def with_history(stream: DataFrame, key: str, **figures: Column) -> DataFrame:
+    """The rows of each micro-batch, and one more for each of its keys with that key's history.
 
-    The best row is the ``highest``, or else the lowest, by the ``ranking`` columns. ``is_new`` is
-    false where the row displaces one that was emitted earlier.
+    The history has the ``figures`` over all rows so far, the time of the key's ``first_batch``,
+    and whether the key ``is_new``. As an aggregation it combines rows before the shuffle, so a
+    flood of copies costs one row per task. ``rows_and_history`` takes the two kinds apart.
     """
-    # Of equal rows the earlier has to win, or a mere repeat would count as a change.
-    best, seniority = (F.max, -F.col("_batch_time")) if highest else (F.min, F.col("_batch_time"))
-    entry = F.struct(*ranking, seniority.alias("_seniority"))
-    winners = (
-        _stamped(stream).groupBy(*keys).agg(best(entry).alias("_best"), _is_new().alias("is_new"))
+    # The time is the same for all rows of a micro-batch, and again if the batch is repeated.
+    stamped = stream.withColumn("_batch", F.unix_micros(F.current_timestamp()))
+    history = stamped.groupBy(key).agg(
+        F.struct(
+            F.min("_batch").alias("first_batch"),
+            (F.min("_batch") == F.max("_batch")).alias("is_new"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        ).alias("_history")
     )
-    just_arrived = F.abs("_best._seniority") == _batch_time()
-    return winners.filter(just_arrived).select(*keys, *(f"_best.{n}" for n in ranking), "is_new")
+    return stream.unionByName(history, allowMissingColumns=True)
 
 
-def add_to_totals(update: Update, changes: DataFrame, dimensions: Sequence[str]) -> None:
-    """Add signed figures to the table ``totals``; a row whose ``review_count`` is 0 goes away."""
-    totals = update.read("totals")
-    merged = add_up(totals.unionByName(changes.select(*totals.columns)), dimensions)
-    update.replace("totals", merged.filter(F.col("review_count") != 0))
+def rows_and_history(batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The two parts of a micro-batch of ``with_history``."""
+    is_row = F.col("_history").isNull()
+    return batch.filter(is_row).drop("_history"), batch.filter(~is_row).select(key, "_history.*")
 
 
-def revise_totals(
-    update: Update, figures: DataFrame, displaced: DataFrame, dimensions: Sequence[str]
-) -> None:
-    """Add each winner's ``figures`` to the totals, and take back those of ``displaced`` keys.
+def append_to_ledger(update: Update, entries: DataFrame) -> DataFrame:
+    """Add to the table ``ledger``, in the order that lets ``earlier_entries`` skip most of it."""
+    ordered = entries.sortWithinPartitions("first_batch")
+    return update.append("ledger", ordered.to(update.tables.schemas["ledger"]))
 
-    The table ``ledger`` records, by key, all that was added and taken back. It is read only for
-    a batch that displaces something.
-    """
-    if not displaced.isEmpty():
-        keys = [*displaced.columns, *dimensions]
-        standing = add_up(update.read("ledger").join(displaced, displaced.columns, "semi"), keys)
-        negated = {name: -F.col(name) for name in standing.columns if name not in keys}
-        reversals = standing.filter(F.col("review_count") != 0).withColumns(negated)
-        figures = figures.unionByName(reversals)
-    entries = update.append("ledger", figures.to(update.tables.schemas["ledger"]))
-    add_to_totals(update, entries, dimensions)
 
+def earlier_entries(update: Update, wanted: DataFrame, key: str) -> DataFrame | None:
+    """The ledger's entries for some keys, or None if none is wanted.
 
-def _batch_time() -> Column:
-    """The same for all rows of a micro-batch, and the same again if the batch is repeated."""
-    return F.unix_micros(F.current_timestamp())
+    A key's first entry lies in the part that its ``first_batch`` wrote. Parquet's statistics
+    therefore skip the parts of all other batches.
+    """
+    batches = [batch for (batch,) in wanted.select("first_batch").distinct().collect()]
+    if not batches:
+        return None
+    nearby = update.read("ledger").filter(F.col("first_batch").isin(batches))
+    return nearby.join(wanted.select(key), key, "left_semi")
 
 
-def _stamped(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("_batch_time", _batch_time())
+def add_to_totals(update: Update, changes: DataFrame, dimensions: Sequence[str]) -> None:
+    """Add signed figures to the table ``totals``; a row whose ``review_count`` is 0 goes away."""
+    totals = update.read("totals")
+    merged = add_up(totals.unionByName(changes.select(*totals.columns)), dimensions)
+    update.replace("totals", merged.filter(F.col("review_count") != 0))
 
 
-def _is_new() -> Column:
-    return F.min("_batch_time") == F.max("_batch_time")
+def negated(figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that take these figures back."""
+    return figures.withColumns({name: -F.col(name) for name in figures.columns if name not in keys})

@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlytics import schemas
 from reviewlytics.functions.numbers import rounded_mean
 from reviewlytics.functions.ratings import is_low, is_rated
 from reviewlytics.functions.text import normalize_text
-from reviewlytics.operators.frames import add_up
+from reviewlytics.operators.frames import add_up, union_all
 from reviewlytics.operators.ingest import RECENCY, Feed, collect_reviews
 from reviewlytics.operators.terms import Tokenizer
 from reviewlytics.operators.topics import Corpus, Themes
 from reviewlytics.schemas import BOOLEAN, INT, LONG, STRING, TIME, struct
 from reviewlytics.sources.scratch import materialize
 from reviewlytics.sources.versioned import Update, VersionedTables
+from reviewlytics.streaming import state
 from reviewlytics.streaming.job import StreamJob
-from reviewlytics.streaming.state import add_to_totals, first_sightings, new_winners, revise_totals
 
 
 class IngestStream(StreamJob):
@@ -34,7 +35,8 @@ class IngestStream(StreamJob):
         self._feed = feed
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(collect_reviews(stream, self._apps, self._feed, keep=("store_id",)))
+        versions = collect_reviews(stream, self._apps, self._feed, keep=("store_id",))
+        return state.first_sightings(versions)
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         update.append("reviews", batch)
@@ -45,7 +47,11 @@ class IngestStream(StreamJob):
 
 
 class CurrentRatingsStream(StreamJob):
-    """Keeps each app's rating over the newest version of every review."""
+    """Keeps each app's rating over the newest version of every review.
+
+    The table ``ledger`` gets each batch's newest record of a review. It is consulted only for the
+    reviews whose records have ever differed in app or score, so a plain refetch reads nothing.
+    """
 
     name = "current_ratings"
     source_schema = schemas.STORE_REVIEWS
@@ -53,25 +59,44 @@ class CurrentRatingsStream(StreamJob):
     _TOTALS = struct(app_id=STRING, review_count=LONG, rated_count=LONG, low_count=LONG, stars=LONG)
 
     def __init__(self, spark: SparkSession, location: str):
-        tables = {"totals": self._TOTALS, "ledger": struct(self._TOTALS, store_id=STRING)}
+        record = StructType([schemas.STORE_REVIEWS[name] for name in ("store_id", *RECENCY)])
+        ledger = struct(record, first_batch=LONG, is_new=BOOLEAN, has_varied=BOOLEAN)
+        tables = {"totals": self._TOTALS, "ledger": ledger}
         super().__init__(VersionedTables(spark, location, tables))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        newest = new_winners(stream, ["store_id"], RECENCY, highest=True)
-        return newest.select("store_id", "app_id", "score", "is_new")
+        counted = F.xxhash64("app_id", "score")
+        records = stream.select("store_id", *RECENCY)
+        return state.with_history(records, "store_id", has_varied=F.min(counted) != F.max(counted))
 
     def apply(self, batch: DataFrame, update: Update) -> None:
+        records, history = state.rows_and_history(batch, "store_id")
+        is_contested = F.col("has_varied") & ~F.col("is_new")
+        earlier = state.earlier_entries(update, history.filter(is_contested), "store_id")
+        entries = state.append_to_ledger(update, self._newest(records).join(history, "store_id"))
+        changes = self._figures(entries.filter("is_new"))
+        if earlier is not None:
+            before = materialize(self._newest(earlier))
+            after = self._newest(entries.filter(is_contested).select(before.columns).union(before))
+            withdrawn = state.negated(self._figures(before), ["app_id"])
+            changes = union_all([changes, withdrawn, self._figures(after)])
+        state.add_to_totals(update, changes, ["app_id"])
+
+    @staticmethod
+    def _newest(records: DataFrame) -> DataFrame:
+        newest = records.groupBy("store_id").agg(F.max(F.struct(*RECENCY)).alias("newest"))
+        return newest.select("store_id", "newest.*")
+
+    @staticmethod
+    def _figures(records: DataFrame) -> DataFrame:
         score = F.col("score")
-        figures = batch.select(
-            "store_id",
+        return records.select(
             "app_id",
             F.lit(1).alias("review_count"),
             F.when(is_rated(score), 1).otherwise(0).alias("rated_count"),
             F.when(is_low(score), 1).otherwise(0).alias("low_count"),
             F.when(is_rated(score), score).otherwise(0).alias("stars"),
         )
-        displaced = batch.filter(~F.col("is_new")).select("store_id")
-        revise_totals(update, figures, displaced, ["app_id"])
 
     def read(self) -> DataFrame:
         """The counts and the mean score of every app that has a current review."""
@@ -102,7 +127,7 @@ class LowRatingAlertStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rated = stream.filter(F.col("posted_at").isNotNull() & is_rated(F.col("score")))
-        return first_sightings(rated.select("app_id", "store_id", "posted_at", "score"))
+        return state.first_sightings(rated.select("app_id", "store_id", "posted_at", "score"))
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         arrivals = batch.withColumn("period", F.window("posted_at", *self._window)).select(
@@ -137,7 +162,7 @@ class TopicCountStream(StreamJob):
         self._themes = themes
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream.select("app_id", "store_id", "content").dropna())
+        return state.first_sightings(stream.select("app_id", "store_id", "content").dropna())
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         numbered = materialize(
@@ -151,7 +176,7 @@ class TopicCountStream(StreamJob):
         counts = self._themes.assign(corpus.vectors("app_id")).withColumns(
             {"review_count": F.lit(1), "unknown_count": (F.size("features") == 0).cast("int")}
         )
-        add_to_totals(update, counts, ["app_id", "topic_cluster"])
+        state.add_to_totals(update, counts, ["app_id", "topic_cluster"])
 
     def read(self) -> DataFrame:
         """The counts so far. ``unknown_count`` are reviews without any term of the vocabulary."""

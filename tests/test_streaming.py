@@ -1,13 +1,18 @@
 """Streams give the batch result whatever the cuts, the order and the stops."""
 
 import random
+from datetime import datetime
 from itertools import count
+from pathlib import Path
+from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewlytics.queries import streams_sql
 from reviewlytics.queries.reviews import ReviewTables
+from reviewlytics.schemas import APPS
 from reviewlytics.sources import files
 from reviewlytics.sources.warehouse import Warehouse
 from reviewlytics.streaming.analyzed_reviews import LoadStream
@@ -19,7 +24,15 @@ from reviewlytics.streaming.store_reviews import (
     TopicCountStream,
 )
 from tests import awkward_rows
-from tests.support import assert_matches_sql, rows, spark_settings, stop, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    rows,
+    spark_settings,
+    stop,
+    table,
+    write_parquet,
+    write_tables,
+)
 
 # Each job's input table and the SQL of its result.
 JOBS = {
@@ -109,3 +122,102 @@ def test_a_running_stream_follows_files_as_they_land(spark, tmp_path):
         query.stop()
 
     assert seen == [[], [], [("kept",)]]
+
+
+def raw_review(seq: int, text: str, day: int = 1) -> dict:
+    return {"seq": seq, "review": text, "rating": "5", "date": f"2024-01-{day:02d} 00:00:00"}
+
+
+def store_record(
+    store_id: str, score: int, day: int, content: str = "text", app: str = "a"
+) -> tuple:
+    return store_id, app, "en", "et", content, score, None, datetime(2024, 1, day)
+
+
+def deliver(job, landing: Path, records: list):
+    """Land the records as one more file, and process it."""
+    write_parquet(landing / f"{uuid4().hex}.parquet", job.source_schema, records)
+    return job.catch_up(str(landing))
+
+
+def spoil_rows(folder: Path) -> None:
+    """Deliberately overwrite all but the footers, so that reading any row of these files fails."""
+    assert (parts := list(folder.rglob("*.parquet")))
+    for part in parts:
+        content = part.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        part.write_bytes(content[:4] + b"\xff" * (footer - 4) + content[footer:])
+        part.with_name(f".{part.name}.crc").unlink()
+
+
+def test_a_late_first_copy_leaves_earlier_files_alone_and_the_commit_short(spark, tmp_path):
+    job, landing = CleanStream(spark, str(tmp_path / "job")), tmp_path / "landing"
+    deliver(job, landing, [raw_review(n, f"text {n}") for n in range(10, 510)])
+    deliver(job, landing, [raw_review(2, "text 10", day=2)])
+
+    clean = rows(deliver(job, landing, [raw_review(1, "text 10", day=3)]), "seq")
+
+    assert clean == [(1,), *((n,) for n in range(11, 510))]
+    written = (
+        pq.read_metadata(part).num_rows for part in tmp_path.glob("job/reviews/**/*.parquet")
+    )
+    assert sum(written) == 502
+    assert list(job.tables.snapshot().folders["reviews"].values()) == [3]
+
+
+def test_a_displaced_review_is_looked_up_only_among_those_of_its_first_batch(
+    spark, empty_tables, tmp_path
+):
+    job = DailySentimentStream(
+        spark, str(tmp_path / "job"), ReviewTables(spark, empty_tables).scorer()
+    )
+    deliver(job, tmp_path / "landing", [raw_review(5, "old")])
+    spoil_rows(tmp_path / "job" / "ledger")
+    deliver(job, tmp_path / "landing", [raw_review(6, "newer", day=2)])
+
+    totals = deliver(job, tmp_path / "landing", [raw_review(1, "newer", day=3)])
+
+    assert [
+        (day.day, n) for day, n in rows(totals, "review_date", "review_count")
+    ] == [(1, 1), (3, 1)]
+
+
+def test_a_plain_refetch_reads_no_history_and_ties_go_by_text(spark, tmp_path):
+    job, landing = CurrentRatingsStream(spark, str(tmp_path / "job")), tmp_path / "landing"
+    deliver(job, landing, [store_record("steady", 5, 1)])
+    spoil_rows(tmp_path / "job" / "ledger")
+    deliver(
+        job, landing, [store_record("steady", 5, 2, "reworded"), store_record("moved", 1, 2, "a")]
+    )
+    deliver(job, landing, [store_record("moved", 1, 2, "c")])
+
+    lesser = rows(deliver(job, landing, [store_record("moved", 1, 2, "b", app="z")]))
+    greater = rows(deliver(job, landing, [store_record("moved", 1, 2, "d", app="y")]))
+
+    assert lesser == [("a", 2, 2, 1, 3)]
+    assert greater == [("a", 1, 1, 0, 5), ("y", 1, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("kind", [CleanStream, CurrentRatingsStream, IngestStream])
+def test_state_holds_no_review_text(spark, tmp_path, kind):
+    tables = ReviewTables(spark, write_tables(tmp_path, apps=[("A", "a", "Alder")]))
+    job = starter(kind, tables, str(tmp_path / "job"))()
+    record = raw_review(1, "wordy") if kind is CleanStream else store_record("id", 5, 1, "wordy")
+
+    deliver(job, tmp_path / "landing", [record])
+
+    (entry,) = spark.read.format("statestore").load(f"{tmp_path}/job/progress/{job.name}").collect()
+    assert "wordy" not in str(entry)
+
+
+def test_a_file_that_lacks_a_column_is_refused(spark, tmp_path):
+    job = IngestStream(spark, str(tmp_path / "job"), table(spark, APPS, [("A", "a", "Alder")]))
+    short = write_parquet(
+        tmp_path / "landing" / "short.parquet", job.source_schema, [store_record("x", 5, 1)]
+    )
+    pq.write_table(pq.read_table(short).drop_columns("lang"), short)
+
+    with pytest.raises(StreamingQueryException, match="short.parquet lacks the column lang"):
+        deliver(job, tmp_path / "landing", [store_record("y", 5, 1)])
+
+    assert job.read().isEmpty()
