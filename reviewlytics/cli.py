@@ -13,7 +13,9 @@ from reviewlytics.errors import ConfigurationError, ReviewlyticsError
 from reviewlytics.operators.ingest import Feed
 from reviewlytics.operators.kmeans import KMeans
 from reviewlytics.operators.sentiment import SentimentScorer
-from reviewlytics.plans import maintenance, stages
+from reviewlytics.operators.terms import Tokenizer
+from reviewlytics.plans import maintenance, outside, stages
+from reviewlytics.plans.deliveries import add_delivery
 from reviewlytics.plans.full_run import STAGES, FullRun, RunInputs
 from reviewlytics.plans.ingest import import_exports, ingest_reviews
 from reviewlytics.plans.load import load_reviews
@@ -38,17 +40,23 @@ _REQUIRED = {
     "output": "a new folder for the result",
     "apps": "the table of bank codes, app ids and bank names",
     "lexicon": "the sentiment lexicon",
-    "stop-words": "the words that never describe a theme",
-    "lemmas": "the base forms of nouns",
     "keywords": "the JSON file to write the themes' keywords to",
     "warehouse": "the folder of the bank and review tables",
     "database": "a JSON file with the JDBC url and further connection properties",
     "load-id": "names this load, so that starting it again adds nothing",
     "tables": "a folder with one <table>.parquet per input table",
     "landing": "the folder in which Parquet files arrive",
+    "run": "the folder of a finished run",
     "location": "the folder of the job's tables and progress",
 }
 
+_WORD_LISTS = {
+    "stop-words": "the words that never describe a theme; by default English ones and bank names",
+    "lemmas": "the base forms of nouns; by default words stay as written",
+}
+
+_AS_WRITTEN = "take another tool's uncleaned file, which needs only a review column"
+
 _STREAMS = ("ingest", "clean", "daily-sentiment", "topic-counts", "load", "ratings", "alerts")
 
 
@@ -82,15 +90,19 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sentiment(spark: SparkSession, options: Namespace) -> None:
-    """Score clean reviews with a lexicon."""
-    paths = options.input, options.lexicon, options.output
-    stages.run_sentiment(spark, *paths, legacy=options.legacy)
+    """Score reviews with a lexicon."""
+    if options.as_written:
+        outside.score_as_written(spark, options.input, _scorer(spark, options), options.output)
+    else:
+        paths = options.input, options.lexicon, options.output
+        stages.run_sentiment(spark, *paths, legacy=options.legacy)
 
 
 def _topics(spark: SparkSession, options: Namespace) -> None:
-    """Cluster scored reviews into themes."""
-    paths = options.input, options.stop_words, options.lemmas, options.output, options.keywords
-    stages.run_topics(spark, *paths, kmeans=KMeans(k=options.k), model=options.model)
+    """Cluster reviews into themes."""
+    stage = outside.cluster_as_written if options.as_written else stages.run_topics
+    arguments = options.input, _tokenizer(spark, options), options.output, options.keywords
+    stage(spark, *arguments, kmeans=KMeans(k=options.k), model=options.model)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -115,11 +127,10 @@ def _load_database(spark: SparkSession, options: Namespace) -> None:
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the Markdown report and its chart data."""
     if options.database:
-        database = Database.from_file(spark, options.database)
-        report = Report(database.read_reviews(), database.read_banks())
+        report = Report.from_database(Database.from_file(spark, options.database))
     else:
         tables = Warehouse(spark, options.warehouse).snapshot()
-        report = Report(tables.read("reviews"), tables.read("banks"))
+        report = Report.from_reviews(tables.read("reviews"), tables.read("banks"))
     report.publish(options.output)
 
 
@@ -129,14 +140,29 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     FullRun(spark, RunInputs(*paths), options.output).run(options.until)
 
 
+def _extend(spark: SparkSession, options: Namespace) -> None:
+    """Add a folder of CSV exports to a finished run, under its themes, and report again."""
+    add_delivery(FullRun.open(spark, options.run), read_exports(spark, options.input))
+
+
 def _rescore(spark: SparkSession, options: Namespace) -> None:
     """Update the sentiment of all stored reviews with a lexicon."""
-    lexicon = read_input(spark, options.lexicon, schemas.SENTIMENT_LEXICON, "the sentiment lexicon")
     warehouse = Warehouse(spark, options.warehouse)
-    changed = maintenance.rescore_reviews(warehouse, SentimentScorer(lexicon))
+    changed = maintenance.rescore_reviews(warehouse, _scorer(spark, options))
     log.info("The sentiment of %d reviews changed", changed.count())
 
 
+def _relabel(spark: SparkSession, options: Namespace) -> None:
+    """Replace the topics of all stored reviews by one new set of themes."""
+    warehouse, tokenizer = Warehouse(spark, options.warehouse), _tokenizer(spark, options)
+    maintenance.relabel_topics(warehouse, tokenizer, options.keywords, KMeans(k=options.k))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the many small files that frequent loads leave as fewer, larger ones."""
+    Warehouse(spark, options.warehouse).compact()
+
+
 def _delete_retired(spark: SparkSession, options: Namespace) -> None:
     """Delete the banks that are no longer configured, with their reviews."""
     maintenance.delete_retired_banks(Warehouse(spark, options.warehouse), _apps(spark, options))
@@ -187,6 +213,15 @@ def _apps(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_input(spark, options.apps, schemas.APPS, "the app configuration")
 
 
+def _scorer(spark: SparkSession, options: Namespace) -> SentimentScorer:
+    lexicon = read_input(spark, options.lexicon, schemas.SENTIMENT_LEXICON, "the sentiment lexicon")
+    return SentimentScorer(lexicon)
+
+
+def _tokenizer(spark: SparkSession, options: Namespace) -> Tokenizer:
+    return stages.read_tokenizer(spark, options.stop_words, options.lemmas, options.apps)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="reviewlytics",
@@ -219,10 +254,12 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--strict", action="store_true", help="fail on a rating such as 4.5")
 
     sentiment = add(_sentiment, "input", "lexicon", "output")
-    sentiment.add_argument("--legacy", action="store_true", help="score empty reviews as 'nan'")
+    wording = sentiment.add_mutually_exclusive_group()
+    wording.add_argument("--legacy", action="store_true", help="score empty reviews as 'nan'")
+    wording.add_argument("--as-written", action="store_true", help=_AS_WRITTEN)
 
-    topics = add(_topics, "input", "stop-words", "lemmas", "output", "keywords")
-    topics.add_argument("-k", type=int, default=KMeans.k, help="the number of themes")
+    topics = add(_topics, "input", "output", "keywords")
+    topics.add_argument("--as-written", action="store_true", help=_AS_WRITTEN)
     topics.add_argument("--model", help="a new folder to save the vocabulary and centroids in")
 
     load = add(_load, "input", "apps", "warehouse")
@@ -235,13 +272,23 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("warehouse", "database"):
         origin.add_argument(f"--{name}", help=_REQUIRED[name])
 
-    run = add(_run, "input", "lexicon", "stop-words", "lemmas", "apps", "output")
+    run = add(_run, "input", "lexicon", "apps", "output")
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
 
+    add(_extend, "run", "input")
     add(_rescore, "warehouse", "lexicon")
+    relabel = add(_relabel, "warehouse", "keywords")
+    add(_compact, "warehouse")
     add(_delete_retired, "warehouse", "apps")
     add(_remove_repeats, "warehouse")
 
+    for fitting in (topics, relabel):
+        fitting.add_argument("-k", type=int, default=KMeans.k, help="the number of themes")
+        fitting.add_argument("--apps", help="the banks whose names are stop words by default")
+    for tokenizing in (topics, relabel, run):
+        for name, meaning in _WORD_LISTS.items():
+            tokenizing.add_argument(f"--{name}", help=meaning)
+
     stream = add(_stream, "landing", "location", "tables")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")

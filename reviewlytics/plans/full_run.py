@@ -3,6 +3,7 @@
 Below the run's location::
 
     clean/<attempt>/  sentiment/<attempt>/  topics/<attempt>/    saved reviews
+    clean/<attempt>-keys/  topics/<attempt>-model/               for adding later deliveries
     topic_keywords.json   warehouse/   report/
     journal/<stage>-<attempt>.json                               one per finished stage
 
@@ -21,12 +22,17 @@ from pyspark.sql import functions as F
 from reviewlytics import schemas
 from reviewlytics.errors import ConfigurationError, EmptyTableError, MissingInputError, StageError
 from reviewlytics.functions.numbers import total
+from reviewlytics.operators import cleaning
 from reviewlytics.operators.frames import union_all
+from reviewlytics.operators.loading import MAX_TOPIC_LENGTH
 from reviewlytics.plans import stages
 from reviewlytics.plans.load import load_reviews
 from reviewlytics.plans.report import Report
+from reviewlytics.schemas import BINARY, LONG, struct
+from reviewlytics.session import side_by_side
 from reviewlytics.sources import files
-from reviewlytics.sources.inputs import read_analyzed_reviews, read_input
+from reviewlytics.sources.inputs import read_analyzed_reviews, read_input, read_raw_reviews
+from reviewlytics.sources.outputs import save
 from reviewlytics.sources.scratch import scratch_scope
 from reviewlytics.sources.warehouse import Warehouse
 
@@ -39,16 +45,21 @@ _SAVED_REVIEWS = {
     "sentiment": schemas.SCORED_REVIEWS,
     "topics": schemas.THEMED_REVIEWS,
 }
+_COPY_KEYS = struct(copy_key=BINARY)
+_DELIVERY_TABLES = {
+    "delivered_keys": _COPY_KEYS,
+    "delivered_counts": struct(batch_id=LONG, bank_id=LONG, added_count=LONG, unknown_count=LONG),
+}
 
 
 @dataclass(frozen=True)
 class RunInputs:
-    """Where the inputs of a run lie, each as CSV or Parquet."""
+    """Where the inputs of a run lie, each as CSV or Parquet. See ``stages.read_tokenizer``."""
 
     raw_reviews: str
     sentiment_lexicon: str
-    stop_words: str
-    lemmas: str
+    stop_words: str | None
+    lemmas: str | None
     apps: str
 
 
@@ -59,9 +70,18 @@ class FullRun:
         self.spark = spark
         self.inputs = inputs
         self.location = location
-        self.warehouse = Warehouse(spark, files.join(location, "warehouse"))
+        self.warehouse = Warehouse(spark, files.join(location, "warehouse"), **_DELIVERY_TABLES)
         self._journal = files.join(location, "journal")
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "FullRun":
+        """The run that was started at a location, with the inputs that its journal names."""
+        journal = files.join(location, "journal")
+        for name in files.names(spark, journal):
+            record = json.loads(files.read_text(spark, files.join(journal, name)))
+            return cls(spark, RunInputs(**record["inputs"]), location)
+        raise MissingInputError(f"There is no run at {location}")
+
     def run(self, until: str = STAGES[-1]) -> "FullRun":
         """Run the stages up to ``until`` that are not finished yet."""
         for stage in STAGES[: STAGES.index(until) + 1]:
@@ -84,12 +104,24 @@ class FullRun:
             raise StageError(f"Stage '{stage}' failed, so the run stops here: {error}") from error
         return {"attempt": attempt, "figures": figures}
 
-    def output(self, stage: str) -> str:
-        """The folder in which a finished analysis stage saved its reviews."""
+    def require(self, stage: str) -> dict:
+        """The journal's record of a stage, which has to be finished."""
         records = self._records(stage)
         if not records:
             raise MissingInputError(f"Stage '{stage}' has not finished at {self.location}")
-        return files.join(self.location, stage, records[0]["attempt"])
+        return records[0]
+
+    def output(self, stage: str) -> str:
+        """The folder in which a finished analysis stage saved its reviews."""
+        return files.join(self.location, stage, self.require(stage)["attempt"])
+
+    def model(self) -> str:
+        """The folder of the topic stage's vocabulary, centroids and labels."""
+        return f"{self.output('topics')}-model"
+
+    def copy_keys(self) -> DataFrame:
+        """The ``copy_key`` of every raw row that the run has seen, dropped ones included."""
+        return self.spark.read.schema(_COPY_KEYS).parquet(f"{self.output('clean')}-keys")
 
     def saved(self, stage: str) -> DataFrame:
         """The reviews that a stage has saved; none while an analysis stage is unfinished."""
@@ -120,31 +152,40 @@ class FullRun:
         return records
 
     def _clean(self, output: str) -> dict:
-        return stages.run_cleaning(self.spark, self.inputs.raw_reviews, output).figures
+        spark, raw = self.spark, self.inputs.raw_reviews
+
+        def save_keys() -> None:
+            typed = cleaning.type_reviews(read_raw_reviews(spark, raw))
+            save(typed.select(cleaning.copy_key().alias("copy_key")), f"{output}-keys")
+
+        cleaned, _ = side_by_side(spark, lambda: stages.run_cleaning(spark, raw, output), save_keys)
+        return cleaned.figures
 
     def _score(self, output: str) -> dict:
         lexicon = self.inputs.sentiment_lexicon
         return stages.run_sentiment(self.spark, self.output("clean"), lexicon, output).figures
 
     def _cluster(self, output: str) -> dict:
-        word_lists = self.inputs.stop_words, self.inputs.lemmas
-        keywords = files.join(self.location, "topic_keywords.json")
-        scored = self.output("sentiment")
-        return stages.run_topics(self.spark, scored, *word_lists, output, keywords).figures
+        inputs, scored = self.inputs, self.output("sentiment")
+        tokenizer = stages.read_tokenizer(self.spark, inputs.stop_words, inputs.lemmas, inputs.apps)
+        places = output, files.join(self.location, "topic_keywords.json")
+        result = stages.run_topics(self.spark, scored, tokenizer, *places, model=f"{output}-model")
+        return result.figures
 
     def _load(self, _output: str) -> dict:
-        # A label made of very long keywords must not fail the run; the keyword JSON has it whole.
-        label = F.left("topic_label", F.lit(schemas.REVIEW_WIDTHS["topic_label"]))
+        topics = self.require("topics")
+        if (longest := topics["figures"]["longest_label"]) > MAX_TOPIC_LENGTH:
+            log.warning("A topic label of %d characters is stored whole, over the limit", longest)
         analyzed = read_analyzed_reviews(self.spark, self.output("topics"))
-        analyzed = analyzed.withColumn("topic_label", label)
         apps = read_input(self.spark, self.inputs.apps, schemas.APPS, "the app configuration")
-        load_id = self._records("topics")[0]["attempt"]
-        result = load_reviews(self.warehouse, analyzed, apps, load_id=load_id)
+        result = load_reviews(
+            self.warehouse, analyzed, apps, load_id=topics["attempt"], max_topic_length=None
+        )
         return {"inserted": result.inserted_count}
 
     def _report(self, _output: str) -> dict:
         tables = self.warehouse.snapshot()
-        report = Report(tables.read("reviews"), tables.read("banks"))
+        report = Report.from_reviews(tables.read("reviews"), tables.read("banks"))
         try:
             report.publish(files.join(self.location, "report"))
         except EmptyTableError as nothing:

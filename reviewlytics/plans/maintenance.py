@@ -10,8 +10,13 @@ from reviewlytics.functions.numbers import total
 from reviewlytics.functions.text import normalize_text
 from reviewlytics.operators.copies import mark_copies
 from reviewlytics.operators.frames import add_up, join_lookup
+from reviewlytics.operators.kmeans import KMeans
 from reviewlytics.operators.reporting import REPORT_DIMENSIONS, tally, with_bank_name
 from reviewlytics.operators.sentiment import SentimentScorer
+from reviewlytics.operators.terms import Tokenizer
+from reviewlytics.operators.topics import Corpus, fit_topics
+from reviewlytics.operators.vocabulary import Pruning, Vocabulary
+from reviewlytics.plans.models import write_keyword_document
 from reviewlytics.schemas import LONG, STRING
 from reviewlytics.sources.parquet_files import spread
 from reviewlytics.sources.scratch import materialize
@@ -42,6 +47,32 @@ def rescore_reviews(warehouse: Warehouse, scorer: SentimentScorer) -> DataFrame:
     )
 
 
+def relabel_topics(
+    warehouse: Warehouse, tokenizer: Tokenizer, keywords: str, kmeans: KMeans = KMeans()
+) -> DataFrame:
+    """Fit one set of themes to all stored texts, update the reviews, and write the keyword JSON.
+
+    Returns every review's old and new topic. One without theme words stays, with neither cluster
+    nor label. The old topics have no bearing on the new ones.
+    """
+    old_names = {"topic_cluster": "old_cluster", "topic_label": "old_label"}
+    with warehouse.update() as update:
+        stored = spread(update.read("reviews"), "review_id")
+        former = stored.withColumnsRenamed(old_names)
+        keyed = former.withColumns(
+            {"seq": F.col("review_id"), "review": normalize_text(F.col("review_text"))}
+        )
+        tokenized = materialize(tokenizer.attach(keyed).drop("review"))
+        has_words = F.col("review_processed") != ""
+        documents = tokenized.filter(has_words)
+        topics = fit_topics(Corpus(documents, Vocabulary.build(documents)), kmeans, former.columns)
+        every = topics.members.unionByName(tokenized.filter(~has_words), allowMissingColumns=True)
+        widened = every.withColumn("topic_cluster", F.col("topic_cluster").cast(LONG))
+        saved = update.replace("reviews", widened.select(*stored.columns, *old_names.values()))
+    write_keyword_document(topics.keywords, keywords, kmeans.k, Pruning())
+    return saved.select("review_id", "old_cluster", "old_label", "topic_cluster", "topic_label")
+
+
 def delete_retired_banks(warehouse: Warehouse, apps: DataFrame) -> DataFrame:
     """Delete the banks that ``apps`` no longer names, and their reviews with them.
 

@@ -11,10 +11,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from reviewlytics.errors import EmptyTableError
 from reviewlytics.operators import report_lines, reporting
+from reviewlytics.operators.frames import in_memory
+from reviewlytics.operators.ingest import MIN_REVIEWS_PER_BANK
 from reviewlytics.sources import files
+from reviewlytics.sources.database import Database
 from reviewlytics.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -57,24 +61,40 @@ Chart data: [sentiment shares by bank]({sentiment_chart})
 
 
 class Report:
-    """The report on a review table and a bank table, wherever these are kept."""
+    """The report on a bank table and on reviews tallied by ``reporting.REPORT_DIMENSIONS``."""
 
-    def __init__(self, reviews: DataFrame, banks: DataFrame):
-        tallies = materialize(reporting.tally(reviews, *reporting.REPORT_DIMENSIONS))
-        self.overall = reporting.overall_rating(tallies)
+    def __init__(self, tallies: DataFrame, banks: DataFrame):
+        tallies = materialize(tallies)
+        self.overall = in_memory(reporting.overall_rating(tallies))
         self.findings = materialize(reporting.bank_findings(tallies, banks))
         self.topics = reporting.top_negative_topics(tallies)
         self.lines = report_lines.report_lines(self.overall, self.findings, self.topics)
 
+    @classmethod
+    def from_reviews(cls, reviews: DataFrame, banks: DataFrame) -> "Report":
+        """The report on a review table that Spark reads."""
+        return cls(reporting.tally(reviews, *reporting.REPORT_DIMENSIONS), banks)
+
+    @classmethod
+    def from_database(cls, database: Database) -> "Report":
+        """The report on a database, which counts for itself: no review leaves it."""
+        return cls(database.read_tallies(), database.read_banks())
+
+    @property
+    def is_populated(self) -> bool:
+        """Whether there is any review to report on."""
+        return self.overall.first().populated
+
     def publish(self, folder: str) -> None:
         """Write the three files, replacing earlier ones. Writes nothing for an empty table."""
-        overall = self.overall.first()
-        if not overall.populated:
+        if not self.is_populated:
             raise EmptyTableError("The review table is empty: load reviews before reporting")
+        overall = self.overall.first()
         sections = defaultdict(list)
         for section, _, line in sorted(self.lines.collect()):
             sections[section].append(line)
-        weakest = self.findings.orderBy(self.findings.negative_count.desc(), "rank_no").first()
+        comparable = self.findings.filter(F.col("review_count") >= MIN_REVIEWS_PER_BANK)
+        weakest = comparable.orderBy(F.desc("negative_pct"), "rank_no").first()
         contents = {
             VOLUME_CHART_FILE: _as_csv(reporting.volume_chart(self.findings)),
             SENTIMENT_CHART_FILE: _as_csv(reporting.sentiment_chart(self.findings)),
@@ -116,8 +136,8 @@ def _recommendations(has_complaints: bool, weakest: Row | None) -> str:
         advice.append("Work through section 4 from the top: those topics upset the most customers.")
     if weakest and weakest.negative_count:
         advice.append(
-            f"Begin with **{weakest.bank_name}**, which has the most negative reviews "
-            f"({weakest.negative_count:,} of its {weakest.review_count:,})."
+            f"Begin with **{weakest.bank_name}**: {weakest.negative_pct:.1f}% of its reviews are "
+            f"negative, the most among the banks with at least {MIN_REVIEWS_PER_BANK} reviews."
         )
     advice.append("Run this report again after each release, and tell customers what was fixed.")
     return "\n".join(f"{number}. {text}" for number, text in enumerate(advice, start=1))

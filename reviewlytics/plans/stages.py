@@ -2,9 +2,11 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlytics import schemas
 from reviewlytics.functions.numbers import total
@@ -13,10 +15,12 @@ from reviewlytics.operators.kmeans import KMeans
 from reviewlytics.operators.quality import MISSING_TARGET_PCT, REQUIRED_VALUES
 from reviewlytics.operators.sentiment import SentimentRules, SentimentScorer
 from reviewlytics.operators.sentiment_insights import label_shares
+from reviewlytics.operators.stop_words import default_stop_words
 from reviewlytics.operators.terms import Tokenizer
 from reviewlytics.operators.topics import Corpus, fit_topics
 from reviewlytics.operators.vocabulary import Pruning
-from reviewlytics.plans.models import save_themes, write_keyword_document
+from reviewlytics.plans.models import save_topics, write_keyword_document
+from reviewlytics.session import side_by_side
 from reviewlytics.sources.inputs import read_input, read_raw_reviews
 from reviewlytics.sources.outputs import save
 
@@ -76,11 +80,31 @@ def run_sentiment(
     return StageResult(saved, shares)
 
 
+def read_tokenizer(
+    spark: SparkSession, stop_words: str | None, lemmas: str | None, apps: str | None = None
+) -> Tokenizer:
+    """A tokenizer with the word lists at these paths, each of which may be left out.
+
+    Without stop words it uses English ones and those that name the ``apps``. Without lemmas,
+    words stay as they are written.
+    """
+
+    def read(path: str | None, schema: StructType, description: str) -> DataFrame:
+        if path is None:
+            return spark.read.schema(schema).parquet()
+        return read_input(spark, path, schema, description)
+
+    if stop_words is None:
+        stopped = default_stop_words(read(apps, schemas.APPS, "the app configuration"))
+    else:
+        stopped = read(stop_words, schemas.STOP_WORDS, "the stop words")
+    return Tokenizer(stopped, read(lemmas, schemas.LEMMAS, "the lemmas"))
+
+
 def run_topics(
     spark: SparkSession,
     scored: str,
-    stop_words: str,
-    lemmas: str,
+    tokenizer: Tokenizer,
     output: str,
     keywords: str,
     kmeans: KMeans = KMeans(),
@@ -92,21 +116,21 @@ def run_topics(
     With ``model``, the themes are saved in that folder for tagging later reviews.
     """
     reviews = read_input(spark, scored, schemas.SCORED_REVIEWS, "the scored reviews")
-    tokenizer = Tokenizer(
-        read_input(spark, stop_words, schemas.STOP_WORDS, "the stop words"),
-        read_input(spark, lemmas, schemas.LEMMAS, "the lemmas"),
-    )
-    corpus = Corpus.build(reviews, tokenizer, pruning=pruning)
-    topics = fit_topics(corpus, kmeans)
-    write_keyword_document(topics.keywords, keywords, kmeans.k, pruning)
+    carried = [name for name in reviews.columns if name != "seq"]
+    corpus = Corpus.build(reviews, tokenizer, *carried, pruning=pruning)
+    topics = fit_topics(corpus, kmeans, carried)
+    counts = Observation()
+    saving = [partial(save, topics.members.observe(counts, F.count("*").alias("reviews")), output)]
     if model:
-        save_themes(topics.themes, model)
-    saved = save(reviews.join(topics.members, "seq"), output)
+        saving.append(partial(save_topics, topics, model))
+    saved, *_ = side_by_side(spark, *saving)
+    write_keyword_document(topics.keywords, keywords, kmeans.k, pruning)
 
     figures = {
-        "reviews": corpus.documents.count(),
+        **counts.get,
         "terms": corpus.vocabulary.size,
         "iterations": topics.iterations,
+        "longest_label": max((len(t.topic_label) for t in topics.keywords.collect()), default=0),
     }
     log.info("Clustered %(reviews)d reviews over %(terms)d terms in %(iterations)d steps", figures)
     return StageResult(saved, figures)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlytics.operators import reporting
+from reviewlytics.plans.deliveries import add_delivery, delivery_findings
 from reviewlytics.plans.full_run import FullRun
 from reviewlytics.plans.ingest import ingest_reviews
 from reviewlytics.queries.reviews import ReviewTables
 from reviewlytics.sources import files
+from reviewlytics.sources.parquet_files import spread
 from reviewlytics.sources.scratch import new_folder
 
 
@@ -50,6 +52,19 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     return restart().run().progress()
 
 
+def extend_finished_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish a run, add the export files as a later delivery, and return the figures per bank.
+
+    New reviews take the run's themes, so nothing is fitted again and reports stay comparable. The
+    delivery is offered twice, each time from what lies in files, and the second adds nothing.
+    """
+    tables = ReviewTables(spark, folder)
+    location = tables.new_run().run().location
+    for _ in range(2):
+        add_delivery(FullRun.open(spark, location), spread(tables["review_exports"], "file_id"))
+    return delivery_findings(FullRun.open(spark, location))
+
+
 def _findings(run: FullRun) -> DataFrame:
     loaded = run.warehouse.snapshot()
     tallies = reporting.tally(loaded.read("reviews"), "bank_id", "sentiment_label")

@@ -2,8 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlytics.operators import sketches, terms
+from reviewlytics.operators import sketches, stop_words, terms
 from reviewlytics.queries.reviews import ReviewTables
+from reviewlytics.sources.outputs import save
+from reviewlytics.sources.scratch import materialize, new_folder
+
+
+def derive_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive stop words from the banks' codes and names, save them, and count their reviews.
+
+    Reviews that name their bank would otherwise cluster by bank instead of by complaint. A high
+    ``review_count`` for a 'name' hints at an ordinary word that should stay available for themes.
+    """
+    tables = ReviewTables(spark, folder)
+    derived = materialize(stop_words.domain_words(tables["apps"]))
+    save(stop_words.as_stop_words(derived), new_folder(spark, "stop-words"))
+    return stop_words.with_review_counts(derived, tables.clean())
 
 
 def topic_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the term queries return, in DuckDB SQL."""
 
-from reviewlytics.queries.cleaning_sql import CLEANED, tokenized
+from reviewlytics.queries.cleaning_sql import CLEANED, tokenized, words_of
+from reviewlytics.queries.shared_sql import normalized
 
 # Needs ``documents``.
 COUNTING = """
@@ -32,6 +33,18 @@ vocabulary AS MATERIALIZED (
     HAVING count(*) >= 5 AND 100 * count(*) <= 85 * (SELECT count(*) FROM documents)),
 {WEIGHING}"""
 
+DOMAIN_WORDS = f"""
+WITH {CLEANED},
+names AS (SELECT DISTINCT {normalized("bank_name")} AS name FROM apps),
+reasons AS (
+    SELECT unnest(['bank', 'mobile', 'app', 'next']) AS word, 1 AS place, 'generic' AS reason
+    UNION ALL SELECT unnest(string_split({normalized("bank")}, ' ')), 2, 'code' FROM apps
+    UNION ALL SELECT word, 3, 'name'
+    FROM (SELECT name, unnest(string_split(name, ' ')) AS word FROM names)
+    GROUP BY word HAVING count(DISTINCT name) = 1)
+SELECT word, arg_min(reason, place) AS reason, count(DISTINCT seq) AS review_count
+FROM reasons LEFT JOIN {words_of("clean")} USING (word) WHERE length(word) >= 3 GROUP BY word"""
+
 THEME_WORDS = f"WITH {CLEANED}, {VECTORIZING} SELECT * FROM documents"
 TERM_COUNTS = f"WITH {CLEANED}, {VECTORIZING} SELECT * FROM counts"
 VOCABULARY = f"WITH {CLEANED}, {VECTORIZING} SELECT * FROM vocabulary"

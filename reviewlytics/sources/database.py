@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlytics import schemas
-from reviewlytics.errors import ConfigurationError
-from reviewlytics.schemas import BANK_WIDTHS, REVIEW_WIDTHS
+from reviewlytics.errors import ConfigurationError, MissingInputError
+from reviewlytics.schemas import BANK_WIDTHS, LONG, REVIEW_WIDTHS, STRING
 from reviewlytics.session import is_local
 from reviewlytics.sources import files
 
@@ -22,6 +22,17 @@ SETTING = "spark.reviewlytics.database"
 
 _DERBY_DROPPED = "08006"
 
+# The lengths keep labels apart that a database would equate for their trailing blanks.
+_TALLIES = """(
+    SELECT bank_id, sentiment_label, topic_label,
+           SUM(CAST(1 AS BIGINT)) AS review_count, SUM(CAST(rating AS BIGINT)) AS rating_sum
+    FROM reviews
+    GROUP BY bank_id, sentiment_label, LENGTH(sentiment_label), topic_label, LENGTH(topic_label)
+) tallies"""
+_TALLY_SCHEMA = schemas.struct(
+    bank_id=LONG, sentiment_label=STRING, topic_label=STRING, review_count=LONG, rating_sum=LONG
+)
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -130,7 +141,12 @@ class Database:
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection = java.sql.DriverManager.getConnection(self.url, properties)
+        except Py4JJavaError as error:
+            # The original message may quote the URL, and with it a password.
+            state = error.java_exception.getSQLState()
+            raise MissingInputError(f"Cannot reach the database (SQL state {state})") from None
         try:
             connection.setAutoCommit(False)
             yield Transaction(connection)
@@ -141,8 +157,8 @@ class Database:
         finally:
             connection.close()
 
-    def create_tables(self) -> None:
-        """Create ``banks``, ``reviews`` and the ledger ``loaded_batches`` where they are absent."""
+    def table_definitions(self) -> dict[str, str]:
+        """The statements that create ``banks``, ``reviews`` and the ledger ``loaded_batches``."""
         text, varchar = self.dialect.long_text, self.dialect.varchar
         tables = {
             "banks": f"""
@@ -166,10 +182,15 @@ class Database:
                 batch_id BIGINT NOT NULL,
                 PRIMARY KEY (load_id, batch_id)""",
         }
+        return {name: f"CREATE TABLE {name} ({columns})" for name, columns in tables.items()}
+
+    def create_tables(self) -> None:
+        """Create those of the three tables that are absent."""
+        definitions = self.table_definitions()
         with self.transaction() as transaction:
-            for name, columns in tables.items():
+            for name, definition in definitions.items():
                 if not transaction.has_table(name):
-                    transaction.execute(f"CREATE TABLE {name} ({columns})")
+                    transaction.execute(definition)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows from parallel tasks. A task that is retried may insert its rows twice."""
@@ -180,6 +201,13 @@ class Database:
         """The bank table."""
         return self._read("banks", schemas.BANKS)
 
+    def read_tallies(self) -> DataFrame:
+        """Review counts and rating sums per bank, label and topic, as the database adds them up."""
+        with self.transaction() as transaction:
+            if absent := [name for name in ("banks", "reviews") if not transaction.has_table(name)]:
+                raise MissingInputError(f"The database has no table {' or '.join(absent)}")
+        return self._read(_TALLIES, _TALLY_SCHEMA)
+
     def read_reviews(self) -> DataFrame:
         """The review table, read over parallel connections by ranges of ``review_id``."""
         with self.transaction() as transaction:

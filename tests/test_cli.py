@@ -21,6 +21,8 @@ def test_the_stages_chain_through_csv_files_to_both_kinds_of_table(spark, sample
         " --database {w}/database.json",
         "report --database {w}/database.json --output {w}/from-database",
         "rescore --warehouse {w}/tables --lexicon {t}/sentiment_lexicon.parquet",
+        "relabel --warehouse {w}/tables --apps {t}/apps.parquet --keywords {w}/new.json -k 2",
+        "compact --warehouse {w}/tables",
         "delete-retired --warehouse {w}/tables --apps {t}/apps.parquet",
         "remove-repeats --warehouse {w}/tables",
         "stream topic-counts --landing {t}/store_reviews.parquet --location {w}/live --tables {t}"

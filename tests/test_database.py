@@ -6,8 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from reviewlytics import schemas
-from reviewlytics.errors import ConfigurationError
+from reviewlytics.errors import ConfigurationError, EmptyTableError, MissingInputError
 from reviewlytics.plans.relational_load import load_into_database
+from reviewlytics.plans.report import Report
 from reviewlytics.sources.database import Database, embedded_database
 from tests.support import rows, table
 
@@ -88,3 +89,51 @@ def test_settings_come_from_a_file_and_are_never_printed(spark, tmp_path):
     assert "made-up" not in repr(database) and "example" not in repr(database)
     with pytest.raises(ConfigurationError, match="postgresql"):
         Database(spark, "jdbc:unknown:").create_tables()
+
+
+def test_the_database_adds_up_the_report_itself_and_keeps_padded_labels_apart(
+    database, monkeypatch
+):
+    load(database)
+    execute(database, "UPDATE reviews SET sentiment_label = 'NEGATIVE', topic_label = 'slow'")
+    execute(database, "UPDATE reviews SET sentiment_label = 'NEGATIVE ' WHERE rating = 0")
+    monkeypatch.delattr(Database, "read_reviews")
+
+    report = Report.from_database(database)
+
+    tallies = rows(database.read_tallies().drop("bank_id"))
+    assert tallies == [("NEGATIVE", "slow", 4, 20), ("NEGATIVE ", "slow", 1, 0)]
+    assert rows(report.findings, "bank_name", "review_count", "negative_count") == [
+        ("Alder's Bank", 5, 4)
+    ]
+
+
+def test_no_report_comes_from_an_unreachable_or_empty_database(spark, database, tmp_path):
+    # The password is made up for the test.
+    with pytest.raises(MissingInputError, match="Cannot reach") as failure:
+        Report.from_database(Database(spark, "jdbc:unknown:reviews;password=made-up"))
+    assert "made-up" not in str(failure.value)
+    with pytest.raises(MissingInputError, match="no table banks or reviews"):
+        Report.from_database(database)
+    database.create_tables()
+    with pytest.raises(EmptyTableError):
+        Report.from_database(database).publish(str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
+def test_the_tables_for_postgresql(spark):
+    definitions = Database(spark, "jdbc:postgresql:reviews").table_definitions()
+
+    banks, reviews, _ = (" ".join(definition.split()) for definition in definitions.values())
+
+    assert banks == (
+        "CREATE TABLE banks ( bank_id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, "
+        "bank_name VARCHAR(255) NOT NULL, app_name VARCHAR(255), UNIQUE (bank_name))"
+    )
+    assert reviews == (
+        "CREATE TABLE reviews ( review_id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY, "
+        "bank_id BIGINT REFERENCES banks (bank_id) ON DELETE CASCADE, review_text TEXT NOT NULL, "
+        "rating INTEGER NOT NULL, review_date DATE, sentiment_label VARCHAR(50), "
+        "sentiment_score NUMERIC(5, 4), topic_cluster BIGINT, topic_label VARCHAR(255), "
+        "source VARCHAR(100))"
+    )

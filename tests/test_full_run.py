@@ -1,14 +1,24 @@
+"""Whole runs and later deliveries. The reviews are made up for the tests."""
+
 from dataclasses import replace
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from reviewlytics.errors import ConfigurationError, StageError
+from reviewlytics.errors import ConfigurationError, MissingInputError, StageError
+from reviewlytics.plans.deliveries import add_delivery, delivery_findings
 from reviewlytics.plans.full_run import FullRun
 from reviewlytics.plans.report import REPORT_FILE
-from reviewlytics.queries import runs, runs_sql
+from reviewlytics.queries import ingest, runs, runs_sql
 from reviewlytics.queries.reviews import ReviewTables
-from tests.support import assert_matches_sql, rows, write_tables
+from reviewlytics.schemas import INPUT_TABLES, REVIEW_EXPORTS
+from reviewlytics.sources import files
+from tests.support import Stopped, assert_matches_sql, rows, run_sql, stop, table, write_tables
+
+APPS = [("ALD", "app.a", "Alder Bank")]
+DAY = "2024-01-01 00:00:00"
 
 
 def listing(run: FullRun) -> dict[Path, int]:
@@ -42,9 +52,106 @@ def test_a_failed_stage_stops_the_later_ones(spark, awkward_tables, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["clean", "journal"]
 
 
-def test_very_long_keywords_do_not_fail_the_load(spark, tmp_path):
+def raw(texts: list[str]) -> list[tuple]:
+    return [(n, text, "5", DAY, "ALD", "Store") for n, text in enumerate(texts)]
+
+
+def exports(spark, *bodies: str):
+    landed = [
+        (n, f"{n}.csv", f"review,rating,date,bank,source\n{body}") for n, body in enumerate(bodies)
+    ]
+    return table(spark, REVIEW_EXPORTS, landed[::-1])
+
+
+def test_very_long_labels_are_stored_and_reported_whole(spark, tmp_path, caplog):
     texts = [f"{word} no{n}" for word in ("slow", "s" + "o" * 300) for n in range(6)]
-    reviews = [(n, text, "5", "2024-01-01 00:00:00", "A", "Store") for n, text in enumerate(texts)]
-    folder = write_tables(tmp_path, raw_reviews=reviews, apps=[("A", "app.a", "Alder Bank")])
+    lexicon = [("no1", -2.0, None, False)]
+    folder = write_tables(tmp_path, raw_reviews=raw(texts), apps=APPS, sentiment_lexicon=lexicon)
+
+    run = ReviewTables(spark, folder).new_run().run()
+
+    stored = rows(run.saved("load"), "review_text", "topic_label")
+    assert stored == rows(run.saved("topics"), "review", "topic_label") and len(stored) == 12
+    longest = max((label for _, label in stored), key=len)
+    assert longest in Path(run.location, "report", REPORT_FILE).read_text(encoding="utf-8")
+    assert len(longest) == 310 and "label of 310 characters" in caplog.text
+
+
+def test_a_run_needs_no_word_lists_for_its_topics(spark, tmp_path):
+    texts = [
+        f"the Alder app is {word} at ALD {n}" for word in ("slow", "crashing") for n in range(6)
+    ]
+    folder = write_tables(tmp_path, raw_reviews=raw([*texts, "my mobile bank"]), apps=APPS)
+    inputs = replace(ReviewTables(spark, folder).new_run().inputs, stop_words=None, lemmas=None)
+
+    run = FullRun(spark, inputs, str(tmp_path / "run")).run(until="topics")
+
+    keywords = sorted(
+        label.partition(": ")[2] for (label,) in rows(run.saved("topics"), "topic_label")
+    )
+    assert keywords == ["crashing"] * 6 + ["slow"] * 6
+
+
+def test_a_delivery_takes_the_themes_of_the_run_once_and_whole(spark, tmp_path, monkeypatch):
+    reviews = raw([f"{word} {n}" for word in ("slow", "crash") for n in range(6)])
+    undated = (99, "slow but lost", "5", "never", "ALD", "Store")
+    folder = write_tables(tmp_path, raw_reviews=[*reviews, undated], apps=APPS)
+    run = ReviewTables(spark, folder).new_run().run()
+    before = rows(run.saved("load"))
+    labels = dict(rows(run.saved("load"), "review_text", "topic_label"))
+    delivery = exports(
+        spark,
+        f"slow 0,5,{DAY},ALD,x\nslow but lost,5,{DAY},ALD,x\n"
+        f"Slow again!,1,{DAY},ALD,x\ncrash,2,,ALD,x",
+        f"crash,2,{DAY},ALD,x\nunheard,3,{DAY},ALD,x\nunheard,3,{DAY},ALD,x\nslow,3,{DAY},???,x",
+        '"cut off',
+    )
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "publish_text", stop)
+        add_delivery(run, delivery)
+    assert rows(run.saved("load")) == before
+    added = [add_delivery(FullRun.open(spark, run.location), delivery) for _ in range(2)]
+
+    after = rows(run.saved("load"))
+    assert added == [2, 0] and after[:12] == before and len({row[0] for row in after}) == 14
+    assert ("slow again", labels["slow 0"]) in rows(run.saved("load"), "review_text", "topic_label")
+    assert rows(delivery_findings(run)) == [("Alder Bank", 14, Decimal("4.57"), 0, 2, 1)]
+    assert "**14** reviews" in Path(run.location, "report", REPORT_FILE).read_text(encoding="utf-8")
+    unusable = spark.read.parquet(f"{run.location}/deliveries/*/unusable")
+    assert set(rows(unusable, "file_id")) == {(2,)}
+
+
+def test_a_run_without_themes_takes_a_delivery_untagged(spark, tmp_path):
+    run = ReviewTables(spark, write_tables(tmp_path, apps=APPS)).new_run()
+    delivery = exports(spark, f"slow,1,{DAY},ALD,x")
+    with pytest.raises(MissingInputError, match="has not finished"):
+        add_delivery(run, delivery)
+
+    add_delivery(run.run(), delivery)
+
+    assert rows(run.saved("load"), "review_text", "topic_cluster", "topic_label") == [
+        ("slow", None, None)
+    ]
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
+def test_an_extended_run_equals_one_run_over_both_inputs(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    given = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+    last = max(review["seq"] for review in given["raw_reviews"])
+    for seq, (_, _, *values) in enumerate(
+        rows(ingest.read_review_exports(spark, folder)), last + 1
+    ):
+        given["raw_reviews"].append(
+            (seq, *(None if value is None else str(value) for value in values))
+        )
+
+    found = rows(runs.extend_finished_run(spark, folder))
 
-    assert rows(runs.raw_to_report(spark, folder), "review_count") == [(12,)]
+    first = {row[0]: row[2] for row in run_sql(runs_sql.BANK_FINDINGS, folder).fetchall()}
+    both = run_sql(runs_sql.BANK_FINDINGS, write_tables(tmp_path, **given)).fetchall()
+    expected = [
+        (name, n, mean, bad, n - first.get(name, 0)) for name, _, n, mean, _, _, bad, _ in both
+    ]
+    assert [row[:5] for row in found] == sorted(expected)

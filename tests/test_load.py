@@ -1,5 +1,7 @@
 """Loading and maintaining the Parquet bank and review tables."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,11 +10,13 @@ from reviewlytics.errors import SchemaError
 from reviewlytics.operators import loading
 from reviewlytics.plans import load, maintenance
 from reviewlytics.queries.reviews import ReviewTables
+from reviewlytics.queries.shared_sql import normalized
 from reviewlytics.queries.warehouse_sql import REPORT_TOTALS
 from reviewlytics.sources import files
 from reviewlytics.sources.inputs import read_analyzed_reviews
 from reviewlytics.sources.warehouse import Warehouse
-from tests.support import Stopped, assert_matches_sql, rows, stop
+from tests import dense
+from tests.support import Stopped, assert_matches_sql, rows, stop, table
 
 STORED = schemas.STORED_REVIEWS.names
 
@@ -74,6 +78,45 @@ def test_analysed_csv_is_read_by_normalised_names_and_needs_its_score(spark, tmp
         read_analyzed_reviews(spark, str(tmp_path / "short.csv"))
 
 
+@pytest.mark.parametrize("kind", ["double", "decimal(4,1)"])
+def test_a_fractional_rating_in_parquet_is_no_rating(spark, tmp_path, kind):
+    given = table(
+        spark,
+        schemas.ANALYZED_REVIEWS,
+        [{"review": stars} for stars in ("4.0", "4.7", "NaN", "1e12")],
+    )
+    given.withColumn("rating", F.col("review").try_cast(kind)).write.parquet(str(tmp_path / "in"))
+
+    found = rows(read_analyzed_reviews(spark, str(tmp_path / "in")), "review", "rating")
+
+    assert found == [("1e12", None), ("4.0", 4), ("4.7", None), ("NaN", None)]
+
+
+@pytest.mark.parametrize("folder", ["sample_tables", "awkward_tables"])
+def test_relabelling_gives_one_label_per_theme_and_changes_nothing_else(
+    spark, request, folder, tmp_path
+):
+    tables = ReviewTables(spark, request.getfixturevalue(folder))
+    warehouse, keywords = tables.warehouse(), tmp_path / "keywords.json"
+    texts = f"SELECT review_id AS seq, {normalized('review_text')} AS review FROM stored_reviews"
+    corpus = dense.dense_corpus(tables.folder, f"clean AS ({texts})")
+
+    first = rows(maintenance.relabel_topics(warehouse, tables.tokenizer(), str(keywords)))
+    second = rows(maintenance.relabel_topics(warehouse, tables.tokenizer(), str(keywords)))
+
+    topic = ("review_id", "topic_cluster", "topic_label")
+    others = [name for name in STORED if name not in topic[1:]]
+    assert rows(warehouse.read("reviews"), *others) == rows(tables["stored_reviews"], *others)
+    assert [row[:3] for row in first] == rows(tables["stored_reviews"], *topic)
+    assert second == [(row[0], *row[3:], *row[3:]) for row in first]
+    ids, clusters, labels = zip(
+        *(row for row in rows(warehouse.read("reviews"), *topic) if any(row[1:]))
+    )
+    assert list(ids) == corpus.seqs and dense.judge(corpus.weights, clusters)[1] >= 0.98
+    dense.check_labels(corpus.weights, corpus.terms, clusters, labels)
+    assert len(json.loads(keywords.read_text(encoding="utf-8"))["topics"]) == len(set(labels))
+
+
 def test_rescoring_changes_only_the_sentiment_and_only_once(tables):
     warehouse = tables.warehouse()
     others = [name for name in STORED if not name.startswith("sentiment")]

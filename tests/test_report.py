@@ -24,7 +24,7 @@ KINDS = [
 def report(spark, kinds) -> Report:
     reviews = [kind[:4] for kind in kinds for _ in range(kind[4])]
     schema = "bank_id bigint, rating int, sentiment_label string, topic_label string"
-    return Report(table(spark, schema, reviews), table(spark, schemas.BANKS, BANKS))
+    return Report.from_reviews(table(spark, schema, reviews), table(spark, schemas.BANKS, BANKS))
 
 
 def column(path, name: str) -> list[str]:
@@ -55,6 +55,16 @@ def test_the_report_and_its_chart_data_replace_earlier_ones(spark, tmp_path):
     assert segment_labels == ["", "", "6.2%", "75.0%", "", "20.8%"]
 
 
+def test_the_advice_goes_by_negative_share_among_banks_with_enough_reviews(spark, tmp_path):
+    smaller = [(2, 1, "NEGATIVE", None, 100), (2, 5, "POSITIVE", None, 300)]
+    too_small = [(3, 1, "NEGATIVE", None, 399)]
+
+    report(spark, KINDS[:3] + smaller + too_small).publish(str(tmp_path))
+
+    text = (tmp_path / REPORT_FILE).read_text(encoding="utf-8")
+    assert "Begin with **Alder Bank**: 25.0%" in text
+
+
 def test_an_empty_table_writes_nothing(spark, tmp_path):
     with pytest.raises(EmptyTableError):
         report(spark, []).publish(str(tmp_path / "report"))
