@@ -43,8 +43,8 @@ def test_wording_copies_and_foreign_columns_are_kept(spark, tmp_path, caplog):
 )
 def test_a_missing_file_or_review_column_is_a_clear_error(spark, tmp_path, caplog, name, message):
     (tmp_path / "given.csv").write_text("text\nslow\n")
-    command = f"topics --as-written --input {tmp_path}/{name} --output {tmp_path}/out --keywords k.json"
+    paths = f"--input {tmp_path}/{name} --output {tmp_path}/out --keywords {tmp_path}/k.json"
 
-    assert main(command.split()) == 1
+    assert main(["topics", "--as-written", *paths.split()]) == 1
 
     assert message in caplog.text and not (tmp_path / "out").exists()
