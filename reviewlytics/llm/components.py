@@ -1,50 +1,49 @@
 """Connected components of links between 64-bit numbers, in rounds that are saved as tables.
 
-Each round contracts the links that meet in a task, and then lets every node skip to its peer's
-own smallest peer. These are the small-star and large-star steps of Kiveris et al. (2014), so the
-number of rounds is polylogarithmic. No step gathers a component, or a hub's links, in one task.
+In a round each task reduces a bounded share of the links to stars. Unless that settles them, a
+large-star and a small-star step follow (Kiveris et al., 2014), which keep the number of rounds
+polylogarithmic. No step gathers a component, or a hub's links, in one task.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlytics.llm.batches import whole_groups
 from reviewlytics.operators.frames import join_skewed
 from reviewlytics.sources.scratch import discard, materialize
 
 LINKS = "node long, peer long"
 
-_CONTRACTED_BYTES = 2**24
 
+def connected_components(
+    links: DataFrame, expected_links: int, max_task_links: int = 1_000_000
+) -> DataFrame:
+    """Each linked ``node`` with the smallest ``peer`` it can reach, unless that is itself.
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links with ``node`` > ``peer``: each node with the smallest ``peer`` it can reach.
-
-    The smallest node of a component has no row.
+    ``expected_links`` only sizes the first round; it need not be right.
     """
     spent: list[DataFrame] = []
     while True:
-        gathered = links.repartition("node").sortWithinPartitions("node")
-        links = materialize(gathered.mapInArrow(_contract, LINKS))
+        shares = links.repartition(expected_links // max_task_links + 1)
+        stars = materialize(shares.mapInArrow(partial(_contract, limit=max_task_links), LINKS))
         discard(*spent)
-        as_node = links.select("node", F.col("peer").alias("next"))
-        as_peer = links.select("peer", F.lit(None))
-        nodes = (
+        as_node, as_peer = stars.select("node", "peer"), stars.select("peer", F.lit(None))
+        unsettled = (
             as_node.union(as_peer)
-            .groupBy(F.col("node").alias("peer"))
+            .toDF("peer", "next")
+            .groupBy("peer")
             .agg(F.min("next").alias("next"), F.count("*").alias("count"))
+            .filter("next IS NOT NULL AND count > 1")
         )
-        unsettled = materialize(nodes.filter("next IS NOT NULL AND count > 1"))
-        spent = [links, unsettled]
-        if unsettled.isEmpty():
-            discard(unsettled)
-            return links
-        skipping = join_skewed(links, unsettled, ["peer"], "left", deal_by=["node"])
-        links = skipping.select("node", F.coalesce("next", "peer").alias("peer"))
+        if not unsettled.count():
+            return stars
+        skipping = join_skewed(stars, unsettled, ["peer"], "left", deal_by=["node"])
+        links = _to_smallest_peer(skipping.select("node", F.coalesce("next", "peer").alias("peer")))
+        spent, expected_links = [stars], stars.count()
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,7 +62,16 @@ def as_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "peer": nodes[roots[linked]]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in whole_groups(batches, "node", _CONTRACTED_BYTES):
+def _to_smallest_peer(links: DataFrame) -> DataFrame:
+    """Links each node and its other peers to its smallest one. It has one per share at most."""
+    smallest = F.min("peer").over(Window.partitionBy("node"))
+    moved = F.when(F.col("peer") == smallest, F.col("node")).otherwise(F.col("peer"))
+    return links.select(moved, smallest).toDF("node", "peer").distinct()
+
+
+def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for links in batches:
+        while len(links) < limit and (more := next(batches, None)) is not None:
+            links = pa.concat_batches([links, more])
         nodes, ends = np.unique(np.concatenate([links["node"], links["peer"]]), return_inverse=True)
         yield as_links(nodes, unite(np.arange(len(nodes)), *np.split(ends, 2)))

@@ -7,6 +7,7 @@ from reviewlytics.operators.frames import evaluate_once
 from reviewlytics.schemas import INT, LONG, STRING, require_columns, struct
 from reviewlytics.sources import files
 from reviewlytics.sources.parquet_files import read_parquet, spread
+from reviewlytics.sources.scratch import materialize
 
 TABLES = {
     "documents": struct(doc_id=LONG, text=STRING, lang=STRING, source=STRING, n_chars=LONG),
@@ -16,6 +17,9 @@ TABLES = {
 
 ROW_KEY = ["id_hash", "text_hash"]
 
+_CORPUS_BYTES_PER_FILE = 64 * 2**20
+_FEWEST_FILES = 4
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables, from ``<name>.parquet`` in the folder."""
@@ -60,6 +64,17 @@ class Documents:
         hashes = (F.xxhash64(self["doc_id"]), F.xxhash64(self.text))
         return self.rows.withColumns(dict(zip(ROW_KEY, hashes)))
 
+    def save(self, derived: DataFrame) -> DataFrame:
+        """``materialize`` for a shuffled table that derives from these documents.
+
+        If the session has far more shuffle partitions than the corpus calls for, the result is
+        gathered first, since each file costs a commit and a footer however little it holds.
+        """
+        size = self.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        wanted = size // _CORPUS_BYTES_PER_FILE + _FEWEST_FILES
+        partitions = int(derived.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return materialize(derived.repartition(wanted) if 8 * wanted < partitions else derived)
+
     def without(self, name: str) -> list[Column]:
         """All columns but one."""
         return [F.col(alias) for alias in self._names if alias != self._alias(name)]

@@ -8,7 +8,7 @@ for one task are first taken apart by the same walk as Spark joins. Copies enter
 passes on a spanning forest instead of its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise, repeat
@@ -32,6 +32,8 @@ _LEVELS_AT_ONCE = 4
 _WALKED_BYTES = 4 * 2**20
 _NODE_PAIR = ["trie", "depth", "low", "high"]
 
+_Save = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -92,9 +94,9 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     return documents.restore(unrepeated.join(chosen, ROW_KEY))
 
 
-def link_fingerprints(prints: DataFrame, method: SimHash) -> DataFrame:
+def link_fingerprints(prints: DataFrame, method: SimHash, save: _Save = materialize) -> DataFrame:
     """Links between distinct ``fingerprint`` values that connect exactly what all close pairs do."""
-    members = _within_task_size(_in_tries(prints, method.max_distance), method)
+    members = _within_task_size(_in_tries(prints, method.max_distance), method, save)
     pair = F.xxhash64(*_NODE_PAIR).alias("pair")
     return (
         members.select(pair, *_NODE_PAIR, "code", "fingerprint")
@@ -110,17 +112,16 @@ def _classify(documents: Documents, method: SimHash) -> tuple[DataFrame, DataFra
     doc_id = documents["doc_id"].alias("doc_id")
     prints = materialize(documents.keyed().select(doc_id, *ROW_KEY, fingerprint))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY)
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min(precedence).alias("first"))
-    )
-    roots = connected_components(link_fingerprints(distinct, method)).toDF("fingerprint", "root")
-    rooted = materialize(
-        distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    )
-    components = rooted.groupBy("root").agg(F.count("*").alias("count"), F.min("first").alias("best"))
-    shared = materialize(components.filter("count > 1"))
+    count = F.count("*").alias("count")
+    distinct = documents.save(prints.groupBy("fingerprint").agg(count, F.min(precedence).alias("first")))
+    links = link_fingerprints(distinct, method, documents.save)
+    roots = connected_components(links, distinct.count()).toDF("fingerprint", "root")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = documents.save(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    components = rooted.groupBy("root").agg(count, F.min("first").alias("best"))
+    shared = documents.save(components.filter("count > 1"))
     classes = join_skewed(rooted, shared.drop("count"), ["root"], "left", shared, ["fingerprint"])
-    return prints, materialize(classes.withColumn("first", F.coalesce("best", "first")).drop("best"))
+    return prints, documents.save(classes.withColumn("first", F.coalesce("best", "first")).drop("best"))
 
 
 def _in_tries(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -140,7 +141,7 @@ def _in_tries(prints: DataFrame, max_distance: int) -> DataFrame:
     return placed.select("fingerprint", "trie", "entry.*").withColumn("partner", _prefix("depth"))
 
 
-def _within_task_size(members: DataFrame, method: SimHash) -> DataFrame:
+def _within_task_size(members: DataFrame, method: SimHash, save: _Save) -> DataFrame:
     """Replaces each crowded pair of nodes by the pairs of their descendants that are in budget.
 
     A row says that a code's node at ``depth`` is paired with the node ``partner``.
@@ -151,17 +152,17 @@ def _within_task_size(members: DataFrame, method: SimHash) -> DataFrame:
     while True:
         members = members.withColumns({"low": F.least(*sides), "high": F.greatest(*sides)})
         sizes = members.groupBy(*_NODE_PAIR).count()
-        crowded = materialize(sizes.filter(F.col("count") > method.max_task_codes).drop("count"))
+        crowded = save(sizes.filter(F.col("count") > method.max_task_codes).drop("count"))
         if crowded.isEmpty():
             return union_all([*settled, members])
         settled.append(join_lookup(members, crowded, _NODE_PAIR, "left_anti"))
-        members = materialize(join_lookup(members, crowded, _NODE_PAIR, "left_semi"))
+        members = save(join_lookup(members, crowded, _NODE_PAIR, "left_semi"))
         descendants = members.select(
             "trie", "depth", _prefix("depth").alias("partner"), _prefix(deeper).alias("descendant")
         )
         errors = F.bit_count(_prefix(deeper).bitwiseXOR(F.col("descendant")))
         members = (
-            join_lookup(members, materialize(descendants.distinct()), ["trie", "depth", "partner"])
+            join_lookup(members, save(descendants.distinct()), ["trie", "depth", "partner"])
             .filter(errors <= method.max_distance)
             .withColumns({"depth": F.expr(deeper), "partner": F.col("descendant")})
             .drop("descendant")

@@ -10,7 +10,7 @@ from reviewlytics.llm.components import LINKS, connected_components
 from reviewlytics.llm.hamming_trie import close_pairs
 from reviewlytics.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints, near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, prose, write_texts
-from tests.support import largest_task, rows, spark_settings, table
+from tests.support import largest_task, rows, table
 
 
 def fingerprint(text: str | None) -> int:
@@ -77,8 +77,7 @@ def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1600)), (900, 901), (900, 901)]
     nodes = sorted({node for link in links for node in link})
 
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = connected_components(table(spark, LINKS, [(max(link), min(link)) for link in links]))
+    found = connected_components(table(spark, LINKS, links), len(links), max_task_links=200)
 
     expected = zip(nodes, smallest_reachable(nodes, links))
     assert rows(found) == [(node, root) for node, root in expected if node != root]
