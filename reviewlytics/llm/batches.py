@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -102,10 +103,23 @@ def run_ends(starts: np.ndarray, total: int) -> np.ndarray:
     return ends
 
 
+def resident(spark: SparkSession, function: Callable) -> Callable:
+    """The function, unpickled once per Python worker, so that what it remembers outlasts a task."""
+    holder = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(function)})
+
+    def call(*arguments):
+        kept = holder.value
+        if "function" not in kept:
+            kept["function"] = cloudpickle.loads(kept["pickled"])
+        return kept["function"](*arguments)
+
+    return call
+
+
 class Memo(dict):
     """Results of ``compute`` by argument, all forgotten whenever they take about ``max_bytes``."""
 
-    def __init__(self, compute: Callable, max_bytes: int = 48 * 2**20) -> None:
+    def __init__(self, compute: Callable, max_bytes: int = 96 * 2**20) -> None:
         super().__init__()
         self._compute = compute
         self._max_bytes = self._room = max_bytes

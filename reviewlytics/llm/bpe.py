@@ -1,13 +1,14 @@
 """Encoding and decoding with byte-level BPE files of the tokenizers library, to the same result.
 
-The library only normalises and splits, so that its Unicode tables decide what a letter is. Ids
-come from the backtracking encoder. Decoding gathers from one buffer by a table of offsets.
+Ids come from the backtracking encoder, and decoding gathers from one buffer by a table of offsets.
+The library serves only to normalise and split, wherever its own Unicode tables could matter.
 """
 
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,14 @@ from tokenizers import Tokenizer
 
 from reviewlytics.errors import ConfigurationError
 from reviewlytics.llm.backtracking import BacktrackingEncoder
-from reviewlytics.llm.batches import Memo, per_slice
+from reviewlytics.llm.batches import Memo, per_slice, resident
 from reviewlytics.llm.documents import Documents
 from reviewlytics.llm.tokenizer_files import read_tokenizer
 
-# A word's last byte is a symbol of its own: its character, moved up by this much.
-_WORD_END = 0x200
+# A word's last byte is a symbol of its own: its value, moved up by this much.
+_WORD_END = 0x100
 
-# The normaliser and split pattern of word-level vocabularies, and that pattern for ASCII text.
+# The normaliser and split pattern of word-level vocabularies.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -40,7 +41,18 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+# ASCII, Latin and Cyrillic letters and common punctuation. Text of these is always in NFC, and
+# their cases and classes are the same in all current Unicode tables.
+_PLAIN_RANGES = ((0x09, 0x0D), (0x20, 0x7E), (0xA1, 0x17F), (0x400, 0x45F), (0x2010, 0x2027))
+_PLAIN = [chr(code) for first, last in _PLAIN_RANGES for code in range(first, last + 1)]
+_LETTERS, _NUMBERS = ("".join(filter(test, _PLAIN)) for test in (str.isalpha, str.isnumeric))
+_NOT_PLAIN = re.compile(f"[^{re.escape(''.join(_PLAIN))}]")
+_PLAIN_WORD = re.compile(
+    rf"[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{_NUMBERS}]|[^\t-\r {_LETTERS}{_NUMBERS}]+"
+)
+
+_CHUNK_MEMO_BYTES = 32 * 2**20
 
 
 class Codec:
@@ -58,12 +70,13 @@ class Codec:
 
         model = settings["model"]
         self._suffix = model.get("end_of_word_suffix")
+        self._bytes = str.maketrans(_byte_alphabet())
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._encoder = BacktrackingEncoder(
             {self._symbols(token): number for token, number in model["vocab"].items()},
             [(self._symbols(left), self._symbols(right)) for left, right in merges],
         )
-        self._chunk_ids = Memo(self._encode_chunk)
+        self._chunk_ids = Memo(self._encode_chunk, _CHUNK_MEMO_BYTES)
         self._word_ids = Memo(self._encode_word)
 
         self._added = {t["content"].encode(): _pack([t["id"]]) for t in settings["added_tokens"]}
@@ -71,7 +84,7 @@ class Codec:
         self._added_pattern = re.compile(b"(%b)" % (b"|".join(longest_first) or b"(?!)"))
 
         names = {number: token for token, number in library.get_vocab().items()}
-        spell = _byte_speller() if settings["decoder"] else str.encode
+        spell = self._spell if settings["decoder"] else str.encode
         spellings = (spell(names[n]) if n in names else None for n in range(max(names) + 2))
         self._spellings = pa.array(spellings, pa.binary())
         self._separator = b"" if settings["decoder"] else b" "
@@ -91,7 +104,8 @@ class Codec:
         known_before = np.cumulative_sum(np.asarray(tokens.is_valid()), include_initial=True)
         bounds = id_lists.offsets.to_numpy()
         offsets = pa.array(known_before[bounds - bounds[0]], pa.int32())
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), self._separator)
+        by_text = pa.ListArray.from_arrays(offsets, tokens.drop_null())
+        texts = pc.binary_join(by_text, self._separator)
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
@@ -103,7 +117,7 @@ class Codec:
         for place, part in enumerate(self._added_pattern.split(text)):
             if place % 2:
                 yield self._added[part]
-            elif self._is_word_level:
+            elif self._is_word_level and _NOT_PLAIN.search(part.decode(errors="replace")):
                 # White space is dropped and ends every word, so what it separates is independent.
                 yield b"".join(map(self._chunk_ids.__getitem__, part.split()))
             elif part:
@@ -111,21 +125,30 @@ class Codec:
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
-        if self._is_word_level and text.isascii() and text.isprintable():
-            words = _ASCII_WORD.findall(text.lower())
+        if self._is_word_level and not _NOT_PLAIN.search(text):
+            words = _PLAIN_WORD.findall(text.lower())
         else:
             if self._normalizer is not None:
                 text = self._normalizer.normalize_str(text)
-            words = [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
+            pre_tokens = self._pre_tokenizer.pre_tokenize_str(text)
+            words = [self._spell(word).decode() for word, _ in pre_tokens]
         return b"".join(map(self._word_ids.__getitem__, words))
 
     def _encode_word(self, word: str) -> bytes:
-        return _pack(self._encoder.encode(_mark_end(word) if self._suffix else word))
+        symbols = word.encode().decode("latin-1")
+        return _pack(self._encoder.encode(_mark_end(symbols) if self._suffix else symbols))
 
     def _symbols(self, token: str) -> str:
+        """A token of the vocabulary with one character for each byte."""
         if self._suffix and token.endswith(self._suffix) and token != self._suffix:
-            return _mark_end(token.removesuffix(self._suffix))
-        return token
+            return _mark_end(token.removesuffix(self._suffix).translate(self._bytes))
+        return token.translate(self._bytes)
+
+    def _spell(self, token: str) -> bytes:
+        """The bytes that a token stands for. One outside the alphabet stands for itself."""
+        if self._bytes.keys() >= set(map(ord, token)):
+            return token.translate(self._bytes).encode("latin-1")
+        return token.encode()
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -136,7 +159,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     result has their name.
     """
     documents = Documents(docs)
-    ids = per_slice(_load(docs, tokenizer_path).encode, documents.utf8, "array<int>")
+    ids = per_slice(_bound(Codec.encode, docs, tokenizer_path), documents.utf8, "array<int>")
     return documents.extend(F.struct(ids.alias("token_ids")))
 
 
@@ -148,22 +171,24 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     documents = Documents(encoded)
     ids = F.coalesce(documents["token_ids"].cast("array<long>"), F.array().cast("array<long>"))
-    texts = per_slice(_load(encoded, tokenizer_path).decode, ids, "string")
+    texts = per_slice(_bound(Codec.decode, encoded, tokenizer_path), ids, "string")
     return documents.extend(F.struct(texts.alias("decoded")))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``decode(encode(docs))`` in one pass, to see what a tokenizer keeps of each text."""
     documents = Documents(docs)
-    both = "token_ids array<int>, decoded string"
-    return documents.extend(per_slice(_load(docs, tokenizer_path).round_trip, documents.utf8, both))
+    both = _bound(Codec.round_trip, docs, tokenizer_path)
+    return documents.extend(per_slice(both, documents.utf8, "token_ids array<int>, decoded string"))
 
 
-def _load(frame: DataFrame, path: str) -> Codec:
+def _bound(method: Callable, frame: DataFrame, path: str) -> Callable:
+    """A method of the file's codec, for tasks."""
     try:
-        return Codec(read_tokenizer(frame.sparkSession, path))
+        codec = Codec(read_tokenizer(frame.sparkSession, path))
     except ValueError as error:
         raise ConfigurationError(f"Cannot use the tokenizer at {path}: {error}") from error
+    return resident(frame.sparkSession, partial(method, codec))
 
 
 def _require_supported(settings: dict) -> None:
@@ -190,11 +215,6 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + n): b for n, b in enumerate(others)}
 
 
-def _byte_speller():
-    alphabet = _byte_alphabet()
-    return lambda t: bytes(map(alphabet.get, t)) if alphabet.keys() >= set(t) else t.encode()
-
-
 def _mark_end(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _WORD_END)
 

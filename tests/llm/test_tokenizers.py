@@ -4,6 +4,7 @@ import hashlib
 import json
 import random
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,7 +63,9 @@ def codecs(name: str):
 
 def check_counts(texts) -> None:
     counter, library = counters()
-    assert counter.count(as_bytes(texts)).to_pylist() == [len(library.encode(t or "")) for t in texts]
+    assert counter.count(as_bytes(texts)).to_pylist() == [
+        len(library.encode(t or "")) for t in texts
+    ]
 
 
 def by_library(name: str, text: str | None) -> dict:
@@ -92,6 +95,10 @@ def test_every_character_of_the_first_planes():
     check_round_trip(WORD_TOKENIZER, texts)
 
 
+def test_every_pair_of_the_characters_that_need_no_library():
+    check_round_trip(WORD_TOKENIZER, [first.join(bpe._PLAIN) for first in bpe._PLAIN])
+
+
 def test_whole_tokens_are_exactly_those_that_encode_alone():
     counter, library = counters()
     words = [piece for piece in counter.pieces if piece.startswith("▁") and len(piece) > 1]
@@ -123,7 +130,7 @@ def test_backtracking_equals_merging_under_any_merge_table(seed):
 
     for size in range(60):
         parts = rng.choices("ab", [3, 1], k=size)
-        while due := [(merges.index(p), n) for n, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+        while due := [(merges.index(p), n) for n, p in enumerate(pairwise(parts)) if p in merges]:
             place = min(due)[1]
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         assert encoder.encode("".join(parts)) == [tokens[part] for part in parts]
