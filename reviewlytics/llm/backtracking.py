@@ -44,7 +44,8 @@ class BacktrackingEncoder:
         self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token, number in reachable.items():
             prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
-            self._next_shorter[number] = next((reachable[p] for p in prefixes if p in reachable), _NONE)
+            shorter = (reachable[prefix] for prefix in prefixes if prefix in reachable)
+            self._next_shorter[number] = next(shorter, _NONE)
             self._length[number] = len(token)
             self._matcher.add_word(token, number)
         self._matcher.make_automaton()
@@ -80,7 +81,7 @@ class BacktrackingEncoder:
         return chosen
 
     def are_compatible(self, left: int, right: int) -> bool:
-        """Undoes the merges on both sides, latest first, looking for one across that is due sooner."""
+        """Undoes both sides' merges, latest first, looking for one across that is due sooner."""
         made_at, parts, rank_of, never = self._made_at, self._parts, self._merge_rank, self._never
         deadline = never
         while rank_of.get(left * self._id_count + right, never) >= deadline:

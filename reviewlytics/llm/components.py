@@ -1,7 +1,7 @@
-"""Connected components of links between 64-bit numbers, in rounds that are saved as tables.
+"""Connected components of links between 64-bit numbers, in passes that are saved as tables.
 
-In a round each task reduces a bounded share of the links to stars. Unless that settles them, a
-large-star and a small-star step follow (Kiveris et al., 2014), which keep the number of rounds
+In a pass each task reduces a bounded share of the links to stars. Unless that settles them, a
+large-star and a small-star step follow (Kiveris et al., 2014), which keep the number of passes
 polylogarithmic. No step gathers a component, or a hub's links, in one task.
 """
 
@@ -24,7 +24,7 @@ def connected_components(
 ) -> DataFrame:
     """Each linked ``node`` with the smallest ``peer`` it can reach, unless that is itself.
 
-    ``expected_links`` only sizes the first round; it need not be right.
+    ``expected_links`` only sizes the first pass; it need not be right.
     """
     spent: list[DataFrame] = []
     while True:

@@ -11,7 +11,9 @@ import numpy as np
 _PAIRS_AT_ONCE = 2**14
 
 
-def close_pairs(codes: np.ndarray, roots: np.ndarray, depth: int, budget: int) -> Iterator[np.ndarray]:
+def close_pairs(
+    codes: np.ndarray, roots: np.ndarray, depth: int, budget: int
+) -> Iterator[np.ndarray]:
     """Yields the places of codes at most ``budget`` bits apart, as arrays of two rows.
 
     Each column of ``roots`` is a pair of nodes at ``depth``: the start and end of one range of
@@ -26,7 +28,7 @@ def close_pairs(codes: np.ndarray, roots: np.ndarray, depth: int, budget: int) -
             waiting += [(depth, half) for half in np.array_split(pairs, 2, axis=1)]
             continue
         start, end, other_start, other_end, _ = pairs
-        # Below two single codes the trie no longer branches, so their other bits are compared at once.
+        # Below single codes the trie no longer branches, so the other bits are compared at once.
         at_leaves = (end - start == 1) & (other_end - other_start == 1)
         leaves = pairs[0:3:2, at_leaves & (start != other_start)]
         yield leaves[:, np.bitwise_count(codes[leaves[0]] ^ codes[leaves[1]]) <= budget]

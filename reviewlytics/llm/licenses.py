@@ -114,7 +114,8 @@ class LicenseScanner:
             earlier[:] = (chain for chain in earlier if match.start - chain.end <= self._max_gap)
             best = match
             for chain in earlier:
-                gain = min(match.covered, match.end - chain.end, match.template_end - chain.template_end)
+                advances = match.end - chain.end, match.template_end - chain.template_end
+                gain = min(match.covered, *advances)
                 if gain > 0 and chain.covered + gain > best.covered:
                     best = match._replace(covered=chain.covered + gain, start=chain.start)
             earlier.append(best)

@@ -31,6 +31,7 @@ FEATURES = (
 )
 
 _SYMBOL, _LETTER, _CAPITAL, _DIGIT, _SPACE, _PUNCTUATION = _CLASSES = range(6)
+_MEASURED_CLASSES = (_CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL)
 _PROSE_PUNCTUATION = ".,;:'\"()-?’“”。、，"
 _SMALLEST_VARIANCE = 1e-4
 
@@ -164,7 +165,7 @@ def _measurer() -> Callable[[bytes], np.ndarray]:
                 (len(uses) + 1) / (words + 1),
                 odds(commonest, words, 0.05),
                 odds(len(lines) - len(set(lines)), len(lines), 0.1),
-                *(odds(classes[c], visible, 0.01) for c in (_CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL)),
+                *(odds(classes[kind], visible, 0.01) for kind in _MEASURED_CLASSES),
             ]
         )
 

@@ -102,7 +102,8 @@ def _measures(
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
-    spellings = sorted({form for w in stop_words for form in (w.lower(), w.capitalize(), w.upper())})
+    cases = (str.lower, str.capitalize, str.upper)
+    spellings = sorted({in_case(word) for word in stop_words for in_case in cases})
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),

@@ -78,11 +78,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language by its text; a fifth is held out to judge the model by."""
     docs = read_documents(spark, folder).withColumn("held_out", in_fold(5, 0))
     model = language.fit_languages(docs.filter("NOT held_out"))
-    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a passage of the benchmark, how many words, and of which items."""
+    """Whether each document holds a benchmark passage, of how many words and which items."""
     benchmark = read_table(spark, folder, "benchmark")
     return decontamination.mark_contaminated(read_documents(spark, folder), benchmark).select(
         "doc_id",

@@ -32,7 +32,8 @@ measured AS (
            len([word FOR word IN words IF list_contains({_STOP_WORDS}, word)]) AS stops,
            len(lines) AS n_lines,
            len([line FOR line IN lines
-                     IF regexp_matches(line, '^[\x20\x09-\x0D]*[-*•‣◦][\x20\x09-\x0D]')]) AS bullets,
+                     IF regexp_matches(line, '^[\x20\x09-\x0D]*[-*•‣◦][\x20\x09-\x0D]')])
+               AS bullets,
            len([line FOR line IN lines
                      IF regexp_matches(line, '(\.\.\.|…)[\x20\x09-\x0D]*$')]) AS ellipses
     FROM parts LEFT JOIN repeats USING (row_no)),

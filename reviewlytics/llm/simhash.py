@@ -95,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
 
 
 def link_fingerprints(prints: DataFrame, method: SimHash, save: _Save = materialize) -> DataFrame:
-    """Links between distinct ``fingerprint`` values that connect exactly what all close pairs do."""
+    """Links between distinct ``fingerprint`` values that connect just what all close pairs do."""
     members = _within_task_size(_in_tries(prints, method.max_distance), method, save)
     pair = F.xxhash64(*_NODE_PAIR).alias("pair")
     return (
@@ -107,13 +107,13 @@ def link_fingerprints(prints: DataFrame, method: SimHash, save: _Save = material
 
 
 def _classify(documents: Documents, method: SimHash) -> tuple[DataFrame, DataFrame]:
-    """All rows' fingerprints; and each distinct one with its component's ``root`` and ``first`` row."""
+    """All rows' fingerprints, and the distinct ones with their ``root`` and its ``first`` row."""
     fingerprint = per_text(method.fingerprint, documents.utf8, "long").alias("fingerprint")
     doc_id = documents["doc_id"].alias("doc_id")
     prints = materialize(documents.keyed().select(doc_id, *ROW_KEY, fingerprint))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY)
-    count = F.count("*").alias("count")
-    distinct = documents.save(prints.groupBy("fingerprint").agg(count, F.min(precedence).alias("first")))
+    count, first = F.count("*").alias("count"), F.min(precedence).alias("first")
+    distinct = documents.save(prints.groupBy("fingerprint").agg(count, first))
     links = link_fingerprints(distinct, method, documents.save)
     roots = connected_components(links, distinct.count()).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left")
@@ -121,20 +121,23 @@ def _classify(documents: Documents, method: SimHash) -> tuple[DataFrame, DataFra
     components = rooted.groupBy("root").agg(count, F.min("first").alias("best"))
     shared = documents.save(components.filter("count > 1"))
     classes = join_skewed(rooted, shared.drop("count"), ["root"], "left", shared, ["fingerprint"])
-    return prints, documents.save(classes.withColumn("first", F.coalesce("best", "first")).drop("best"))
+    classes = classes.withColumn("first", F.coalesce("best", "first")).drop("best")
+    return prints, documents.save(classes)
 
 
 def _in_tries(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each fingerprint's ``code`` in each trie, in the subtrie that is joined with itself."""
     count = max_distance + 2
-    blocks = [(low, high - low) for low, high in pairwise(64 * n // count for n in range(count + 1))]
+    edges = [64 * n // count for n in range(count + 1)]
+    blocks = [(low, high - low) for low, high in pairwise(edges)]
 
     def entry(top: tuple) -> str:
         parts, free = [], 64
         for low, width in [*top, *(block for block in blocks if block not in top)]:
             free -= width
             parts.append(f"shiftleft(shiftright(fingerprint, {low}) & {2**width - 1}L, {free})")
-        return f"named_struct('depth', {sum(width for _, width in top)}, 'code', {' | '.join(parts)})"
+        depth = sum(width for _, width in top)
+        return f"named_struct('depth', {depth}, 'code', {' | '.join(parts)})"
 
     entries = F.expr(f"array({', '.join(map(entry, combinations(blocks, 2)))})")
     placed = prints.select("fingerprint", F.posexplode(entries).alias("trie", "entry"))

@@ -59,7 +59,7 @@ class SuffixAutomaton:
         return added
 
     def _exact_successor(self, state: int, token: Hashable) -> int:
-        """The state whose longest stretch is that of ``state`` and the token, split off if need be."""
+        """The state whose longest stretch is that of ``state`` plus the token; maybe a clone."""
         target, length = self._next[state][token], self._longest[state] + 1
         if self._longest[target] == length:
             return target

@@ -2,7 +2,7 @@
 
 No token reaches across the start of a word, so a text's count is the sum over its pre-tokens.
 Before the job starts, every vocabulary string is merged once; those that come out as one token
-are *whole*. In the job a whole pre-token counts 1 at sight, and only the distinct others are merged.
+are *whole*. A whole pre-token then counts 1 at sight, and only the distinct others are merged.
 """
 
 import heapq
@@ -100,7 +100,8 @@ class TokenCounter:
         best = merges[np.arange(len(matrix)), place]
         goes_on = best >= 0
         matrix, place = matrix[goes_on], place[goes_on]
-        narrower = np.where(np.arange(keys.shape[1]) < place[:, None], matrix[:, :-1], matrix[:, 1:])
+        is_before = np.arange(keys.shape[1]) < place[:, None]
+        narrower = np.where(is_before, matrix[:, :-1], matrix[:, 1:])
         narrower[np.arange(len(matrix)), place] = self._merged[best[goes_on]]
         return goes_on, narrower
 

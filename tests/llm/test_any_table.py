@@ -16,11 +16,11 @@ from reviewlytics.llm import (
     simhash,
     token_counts,
 )
-from reviewlytics.llm.documents import TABLES
+from reviewlytics.llm.documents import TABLES, Documents
 from reviewlytics.llm.queries import PIECE_MODEL, WORD_TOKENIZER
 from reviewlytics.llm.tokenizer_files import tokenizer_path
 from tests.llm.corpus import prose
-from tests.support import rows, table
+from tests.support import rows, spark_settings, table
 
 RECORDS = [
     (1, prose(60), "en", "web", 1),
@@ -89,3 +89,13 @@ def test_every_row_gets_a_result_whatever_its_other_columns(spark, name):
 def test_a_table_without_texts_is_refused(spark, name):
     with pytest.raises(SchemaError, match="text"):
         OPERATORS[name](table(spark, TABLES["documents"], []).drop("text"))
+
+
+def test_a_small_corpus_does_not_leave_a_file_per_shuffle_partition(spark):
+    docs = spark.range(1000).toDF("doc_id")
+    many = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
+
+    with spark_settings(spark, many):
+        saved = Documents(docs).save(docs.groupBy(F.col("doc_id") % 500).count())
+
+    assert len(saved.inputFiles()) == 4 and saved.count() == 500

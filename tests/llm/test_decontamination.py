@@ -19,7 +19,9 @@ def matched_words(text: str, items: list[str]) -> list[int]:
     words, matched = re.findall(r"\w+", text.lower()), set()
     for item in (item.split() for item in items if len(item.split()) >= 7):
         for shift in range(-len(item), len(words)):
-            equal = [n for n, word in enumerate(item, shift) if 0 <= n < len(words) and words[n] == word]
+            equal = [
+                n for n, word in enumerate(item, shift) if 0 <= n < len(words) and words[n] == word
+            ]
             for start in equal:
                 window = [n for n in equal if start <= n < start + 13]
                 matched.update(window if len(window) >= min(11, len(item)) else [])
@@ -33,7 +35,9 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, is_large):
     texts = [" ".join(rng.choices("abc", [6, 6, 1], k=rng.randint(0, 40))) for _ in range(300)]
     if is_large:
         monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", 1)
-        monkeypatch.setattr(decontamination, "join_lookup", partial(join_lookup, max_broadcast_bytes=0))
+        monkeypatch.setattr(
+            decontamination, "join_lookup", partial(join_lookup, max_broadcast_bytes=0)
+        )
 
     marked = mark_contaminated(documents(spark, texts), table(spark, ITEMS, enumerate(items)))
 
@@ -45,7 +49,9 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, is_large):
 def test_any_two_substitutions_are_caught_and_no_three(spark):
     item = prose(13).split()
     edits = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    passages = (", ".join("zz" if n in edit else w.upper() for n, w in enumerate(item)) for edit in edits)
+    passages = (
+        ", ".join("zz" if n in edit else w.upper() for n, w in enumerate(item)) for edit in edits
+    )
     docs = documents(spark, [f"{prose(5, 1)} {passage}\n{prose(5, 2)}" for passage in passages])
 
     marked = mark_contaminated(docs, table(spark, ITEMS, [(7, " ".join(item))]))
@@ -59,7 +65,9 @@ def test_odd_rows_on_both_sides(spark):
     clean, leaking = [*ODD_TEXTS, *halves], [f"{prose(60_000)} {item}", nameless, item, item]
     ids = [0] * len(clean) + [0, 1, None, None]
     docs = documents(spark, clean + leaking, ids).coalesce(1)
-    benchmark = table(spark, ITEMS, [(5, item), (5, item), (9, item), (None, nameless), (1, None), (2, "")])
+    benchmark = table(
+        spark, ITEMS, [(5, item), (5, item), (9, item), (None, nameless), (1, None), (2, "")]
+    )
 
     marked = mark_contaminated(docs, benchmark).filter("contaminated")
 

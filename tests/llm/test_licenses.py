@@ -26,10 +26,13 @@ def test_matching_statistics_equal_brute_force(sequences, text):
         assert length == max(known, default=0)
         if length:
             places = [(n, e) for n, s in enumerate(sequences) for e in range(len(s) + 1)]
-            ends = [(n, e) for n, e in places if sequences[n][:e].endswith(text[end - length : end])]
+            ends = [
+                (n, e) for n, e in places if sequences[n][:e].endswith(text[end - length : end])
+            ]
             whole = [n for n, s in enumerate(sequences) if s and text[:end].endswith(s)]
             assert sorted(automaton.ends[state]) == ends
-            assert sorted(n for n in automaton.completed[state] if len(sequences[n]) <= length) == whole
+            fitting = [n for n in automaton.completed[state] if len(sequences[n]) <= length]
+            assert sorted(fitting) == whole
 
 
 def named_licences(text: str | None) -> tuple:
@@ -75,7 +78,9 @@ def test_an_edited_notice_is_one_span_and_two_notices_are_two():
     found = SCANNER.scan(f"{edited} {prose(30)} {edited}".encode())
 
     size = (found["n_words"] - 30) // 2
-    assert [n[:3] for n in found["notices"]] == [("mit", 0, size), ("mit", size + 30, 2 * size + 30)]
+    assert [n[:3] for n in found["notices"]] == [
+        ("mit", 0, size), ("mit", size + 30, 2 * size + 30)
+    ]
     assert found["labels"] == ["mit"] and found["n_phrases"] == 0
     assert 0.85 < found["coverage"] < 1
 

@@ -104,8 +104,14 @@ def test_a_value_on_a_bound_passes(spark):
 
 
 def test_verdicts_equal_their_sql(spark, tmp_path, sample_texts):
-    lists = [f"{start}the {prose(9, n)}{end}" for start, end in (("• ", ""), ("", "... ")) for n in range(9)]
-    texts = [*ODD_TEXTS, *sample_texts, "\n".join(lists[:9]), "\n".join(lists[9:]), prose(30_000) * 2]
+    lists = [
+        f"{start}the {prose(9, n)}{end}"
+        for start, end in (("• ", ""), ("", "... "))
+        for n in range(9)
+    ]
+    texts = [
+        *ODD_TEXTS, *sample_texts, "\n".join(lists[:9]), "\n".join(lists[9:]), prose(30_000) * 2
+    ]
     folder = write_texts(tmp_path, texts)
     connection = duckdb.connect()
     connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
@@ -121,4 +127,4 @@ def test_the_rules_need_neither_python_nor_a_shuffle(spark, sample_tables):
     steps = plan(apply_rules(read_table(spark, sample_tables, "documents")).filter("kept"))
 
     assert not any(word in steps for word in ("Python", "Arrow", "Exchange"))
-    assert steps.count("regexp_extract_all(coalesce(text") <= 4
+    assert steps.count("split(") <= 1

@@ -8,7 +8,12 @@ from xxhash import xxh64_intdigest
 from reviewlytics.llm import queries
 from reviewlytics.llm.components import LINKS, connected_components
 from reviewlytics.llm.hamming_trie import close_pairs
-from reviewlytics.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints, near_duplicates
+from reviewlytics.llm.simhash import (
+    SimHash,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicates,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, write_texts
 from tests.support import largest_task, rows, table
 
@@ -60,7 +65,9 @@ def test_the_trie_walk_finds_each_close_pair_once(budget):
     assert sorted(map(tuple, found.T.tolist())) == all_close_pairs(codes, budget)
 
 
-@pytest.mark.parametrize(("distance", "max_task_codes"), [(4, 20_000), (4, 30), (3, 20_000), (0, 2)])
+@pytest.mark.parametrize(
+    ("distance", "max_task_codes"), [(4, 20_000), (4, 30), (3, 20_000), (0, 2)]
+)
 def test_links_connect_what_all_pairs_do_wherever_they_are_found(spark, distance, max_task_codes):
     codes = sorted({*clustered_codes(700, 1), *(1 << bit for bit in range(64))})
     signed = np.array(codes, np.uint64).view(np.int64).tolist()
@@ -74,7 +81,12 @@ def test_links_connect_what_all_pairs_do_wherever_they_are_found(spark, distance
 
 def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
     chain = random.Random(4).sample(range(-100, 100), 200)
-    links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1600)), (900, 901), (900, 901)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((5000, leaf) for leaf in range(1000, 1600)),
+        (900, 901),
+        (900, 901),
+    ]
     nodes = sorted({node for link in links for node in link})
 
     found = connected_components(table(spark, LINKS, links), len(links), max_task_links=200)
@@ -85,7 +97,17 @@ def test_components_of_a_long_chain_and_a_hub_over_many_tasks(spark):
 
 def test_the_query_equals_brute_force(spark, tmp_path, sample_texts):
     long_text = prose(70_000)
-    texts = [*ODD_TEXTS, *sample_texts, "A b\tC", "a B c", "É", "é", "a b c d e", long_text, long_text[9:]]
+    texts = [
+        *ODD_TEXTS,
+        *sample_texts,
+        "A b\tC",
+        "a B c",
+        "É",
+        "é",
+        "a b c d e",
+        long_text,
+        long_text[9:],
+    ]
 
     found = rows(queries.near_duplicate_classes(spark, write_texts(tmp_path, texts)))
 
@@ -97,7 +119,15 @@ def test_the_query_equals_brute_force(spark, tmp_path, sample_texts):
 
 def test_null_and_repeated_ids(spark):
     a, b, c = (prose(50, seed) for seed in range(3))
-    records = [(None, a, "x"), (7, a, "z"), (7, a, "y"), (7, a, "y"), (7, b, "x"), (None, c, "x"), (None, c, "x")]
+    records = [
+        (None, a, "x"),
+        (7, a, "z"),
+        (7, a, "y"),
+        (7, a, "y"),
+        (7, b, "x"),
+        (None, c, "x"),
+        (None, c, "x"),
+    ]
     docs = table(spark, "doc_id long, text string, source string", records)
 
     classes = rows(near_duplicates(docs), "doc_id", "component_id")
