@@ -15,12 +15,13 @@ third of all documents share is one row from the first shuffle on, and never the
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlytics.functions.arrays import bind
@@ -29,12 +30,13 @@ from reviewlytics.llm.documents import ROW_KEY, Documents
 from reviewlytics.llm.minimizers import cut
 from reviewlytics.llm.suffix_array import repeated_windows
 from reviewlytics.operators.frames import join_lookup, union_all
-from reviewlytics.sources.scratch import materialize, scratch_scope
+from reviewlytics.sources.scratch import scratch_scope
 
 _RANGES = "id_hash long, text_hash long, first int, end int"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUFFIX_ARRAY_BYTES = 3 * 2**20
 
-# The gram lengths of the successive cuts, as shares of a window. By the last, an anchor is a window.
+# The gram lengths of the successive cuts, as shares of a window. The last anchor is the window.
 _GRAM_SHARES = (0.32, 0.72, 0.94, 1.0)
 
 
@@ -55,19 +57,22 @@ def remove_repeats(docs: DataFrame, width: int = 200, max_anchor_bytes: int = 2*
     documents = Documents(docs)
     texts = documents.keyed().select(*ROW_KEY, documents.utf8.alias("text"))
     first_gram, *longer_grams = sorted({max(round(share * width), 1) for share in _GRAM_SHARES})
-    with scratch_scope() as scope:
-        unshared = materialize(_by_document(_unshared_pieces(texts, width, first_gram)))
-        whole = texts.join(unshared, ROW_KEY, "left").withColumns({"first": F.lit(0), "copies": F.lit(1)})
-        pieces = materialize(_distinct_pieces(whole, width, first_gram))
+    with scratch_scope() as scope, _freeing_shuffles(docs.sparkSession):
+        unshared = documents.save(_by_document(_unshared_pieces(texts, width, first_gram)))
+        whole = texts.join(unshared, ROW_KEY, "left")
+        whole = whole.withColumns({"first": F.lit(0), "copies": F.lit(1)})
+        pieces = documents.save(_distinct_pieces(whole, width, first_gram))
         fitting = []
         for gram in longer_grams:
             sizes = pieces.groupBy("anchor").agg(F.sum("size").alias("size"))
-            crowded = materialize(sizes.filter(F.col("size") > max_anchor_bytes).select("anchor"))
+            crowded = documents.save(
+                sizes.filter(F.col("size") > max_anchor_bytes).select("anchor")
+            )
             if crowded.isEmpty():
                 break
             fitting.append(join_lookup(pieces, crowded, ["anchor"], "left_anti"))
             too_many = join_lookup(pieces, crowded, ["anchor"], "left_semi")
-            pieces = materialize(_distinct_pieces(too_many, width, gram))
+            pieces = documents.save(_distinct_pieces(too_many, width, gram))
 
         searched = (
             union_all([*fitting, pieces])
@@ -76,7 +81,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, max_anchor_bytes: int = 2*
             .mapInArrow(partial(_unique_windows, width=width), _RANGES)
         )
         cleared = unshared.select(*ROW_KEY, F.inline(F.arrays_zip("firsts", "ends")))
-        unique = materialize(_by_document(searched.union(cleared)))
+        unique = documents.save(_by_document(searched.union(cleared)))
         scope.keep(unique)
 
     rows = documents.keyed().join(unique, ROW_KEY, "left")
@@ -85,6 +90,17 @@ def remove_repeats(docs: DataFrame, width: int = 200, max_anchor_bytes: int = 2*
     return documents.restore(rows, removed=_gaps(size), kept=bind(documents.utf8, _kept_bytes))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Each step is saved, so its shuffle files need not wait for a garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def _unshared_pieces(texts: DataFrame, width: int, gram: int) -> DataFrame:
     """The windows of the pieces that are alone with their anchor. No text is shuffled for this."""
 
@@ -92,10 +108,11 @@ def _unshared_pieces(texts: DataFrame, width: int, gram: int) -> DataFrame:
         pieces = cut(rows["text"].to_pylist(), width, gram)
         return pieces.text_no, (pieces.anchor, pieces.first, pieces.end, pieces.may_repeat_itself)
 
+    alone = (F.count("*") == 1) & ~F.max("recurs")
     return (
         expand_texts(texts, anchors, ROW_KEY, "anchor long, first int, end int, recurs boolean")
         .groupBy("anchor")
-        .agg(((F.count("*") == 1) & ~F.max("recurs")).alias("alone"), *_sole(*ROW_KEY, "first", "end"))
+        .agg(alone.alias("alone"), *_sole(*ROW_KEY, "first", "end"))
         .filter("alone")
     )
 
@@ -108,9 +125,11 @@ def _distinct_pieces(rows: DataFrame, width: int, gram: int) -> DataFrame:
         text_no, anchor, first, end, _ = cut(texts, width, gram)
         if "firsts" in rows.schema.names:
             opened, closed = (_passed(rows[name], text_no, first) for name in ("firsts", "ends"))
-            text_no, anchor, first, end = (v[opened == closed] for v in (text_no, anchor, first, end))
+            is_shared = opened == closed
+            text_no, anchor, first, end = (v[is_shared] for v in (text_no, anchor, first, end))
         extents = zip(text_no.tolist(), first.tolist(), (end + width - 1).tolist())
-        return text_no, (anchor, first, [texts[number][start:stop] for number, start, stop in extents])
+        contents = [texts[number][start:stop] for number, start, stop in extents]
+        return text_no, (anchor, first, contents)
 
     carried = [*ROW_KEY, "first", "copies"]
     return (
@@ -130,7 +149,8 @@ def _sole(*names: str) -> list[Column]:
 def _passed(bounds: pa.ListArray, text_no: np.ndarray, places: np.ndarray) -> np.ndarray:
     """How many of all texts' sorted bounds lie at or before each place of a text."""
     owners = np.arange(len(bounds)).repeat(pc.list_value_length(bounds).fill_null(0))
-    return np.searchsorted(owners << 32 | bounds.flatten().to_numpy(), text_no << 32 | places, "right")
+    every_bound = owners << 32 | bounds.flatten().to_numpy()
+    return np.searchsorted(every_bound, text_no << 32 | places, "right")
 
 
 def _unique_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -140,21 +160,27 @@ def _unique_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
         for pieces in whole_groups(batches, "anchor", _SUFFIX_ARRAY_BYTES)
         for batch in _with_single_copies(pieces).to_batches()
     )
-    for pieces in whole_groups(undecided, "anchor", _SUFFIX_ARRAY_BYTES):
+    for by_anchor in whole_groups(undecided, "anchor", _SUFFIX_ARRAY_BYTES):
+        # Similar pieces side by side would link neighbouring groups, which shortens the steps.
+        pieces = by_anchor.take(np.random.default_rng(0).permutation(len(by_anchor)))
         sizes = pieces["size"].to_numpy()
         starts = np.cumsum(sizes) - sizes
         stretches = np.column_stack([sizes - (width - 1), np.full(len(sizes), width - 1)]).ravel()
         is_start = np.tile([True, False], len(sizes)).repeat(stretches)
         repeated = repeated_windows(b"".join(pieces["text"].to_pylist()), is_start, width)
-        places = np.flatnonzero(is_start & ~repeated & (pieces["copies"].to_numpy() == 1).repeat(sizes))
+        is_only_copy = (pieces["copies"].to_numpy() == 1).repeat(sizes)
+        yield _as_ranges(pieces, starts, np.flatnonzero(is_start & is_only_copy & ~repeated))
+
 
-        piece_no = np.searchsorted(starts, places, "right") - 1
-        runs = run_starts(piece_no, places - np.arange(len(places)))
-        owners = pieces.select([*ROW_KEY, "first"]).take(piece_no[runs])
-        first = owners["first"].to_numpy() + places[runs] - starts[piece_no[runs]]
-        bounds = {"first": first, "end": first + run_ends(runs, len(places)) - runs}
-        keys = {name: owners[name].to_numpy() for name in ROW_KEY}
-        yield pa.record_batch(keys | {name: value.astype(np.int32) for name, value in bounds.items()})
+def _as_ranges(pieces: pa.Table, starts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Sorted places in the pieces, laid end to end at ``starts``, as ranges in their documents."""
+    piece_no = np.searchsorted(starts, places, "right") - 1
+    runs = run_starts(piece_no, places - np.arange(len(places)))
+    owners = pieces.select([*ROW_KEY, "first"]).take(piece_no[runs])
+    first = owners["first"].to_numpy() + places[runs] - starts[piece_no[runs]]
+    end = first + run_ends(runs, len(places)) - runs
+    keys = {name: owners[name].to_numpy() for name in ROW_KEY}
+    return pa.record_batch({**keys, "first": first.astype(np.int32), "end": end.astype(np.int32)})
 
 
 def _with_single_copies(pieces: pa.Table) -> pa.Table:
@@ -165,7 +191,7 @@ def _with_single_copies(pieces: pa.Table) -> pa.Table:
 
 
 def _by_document(ranges: DataFrame) -> DataFrame:
-    """Each document's disjoint ranges as sorted ``firsts`` and ``ends``, joined where they touch."""
+    """A document's disjoint ranges as sorted ``firsts`` and ``ends``, joined where they touch."""
     firsts, ends = F.collect_list("first"), F.collect_list("end")
     return (
         ranges.repartition(*ROW_KEY)
@@ -193,7 +219,8 @@ def _kept_spans(size: Column, width: int) -> Column:
         return _span(start, F.when(end == size - (width - 1), size).otherwise(end))
 
     between_repeats = F.coalesce(F.zip_with("firsts", "ends", uncovered), F.array())
-    return _not_empty(F.when(size < width, F.array(_span(F.lit(0), size))).otherwise(between_repeats))
+    everything = F.array(_span(F.lit(0), size))
+    return _not_empty(F.when(size < width, everything).otherwise(between_repeats))
 
 
 def _gaps(size: Column) -> Column:
