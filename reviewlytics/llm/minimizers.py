@@ -14,8 +14,7 @@ from reviewlytics.llm.batches import run_ends
 _STRETCH_WINDOWS = 2**17
 _LONG_RUN_WINDOWS = 256
 
-# Odd multipliers that spread bits well.
-_MIXER, _JOINER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_BASE = 0x9E3779B97F4A7C15
 
 
 class Pieces(NamedTuple):
@@ -63,13 +62,12 @@ def _gram_hashes(text: bytes, gram: int) -> np.ndarray:
     covered = 8 if gram >= 8 else 1
     words = np.ndarray(len(text) - covered + 1, f"<u{covered}", text, strides=1)
     hashes = words.astype(np.uint64)
-    hashes *= _MIXER
+    hashes *= np.uint64(_BASE)
+    hashes ^= hashes >> 29
     while covered < gram:
         step = min(covered, gram - covered)
-        hashes ^= hashes >> 29
-        joined = hashes[:-step] * _JOINER
+        joined = hashes[:-step] * np.uint64(pow(_BASE, step, 2**64))
         joined += hashes[step:]
-        joined *= _MIXER
         hashes, covered = joined, covered + step
     return hashes.view(np.int64)
 

@@ -7,7 +7,7 @@ anchors decide their windows for the whole corpus:
 1. Count the anchors. A piece that shares its anchor with nothing has nothing to be compared with.
 2. Cut out the other pieces, and fold equal ones into one that knows its number of copies.
 3. Cut the pieces of crowded anchors again by longer grams, until each anchor fits a task.
-4. Deal out the anchors. Tasks sort the suffixes of a few megabytes of pieces at a time.
+4. Deal out the anchors. Tasks sort the suffixes of half a megabyte of pieces at a time.
 5. Gather each document's unique windows, and remove the bytes of all the others.
 
 Only unique windows travel back to their documents. They have one place each, so a passage that a
@@ -34,7 +34,9 @@ from reviewlytics.sources.scratch import scratch_scope
 
 _RANGES = "id_hash long, text_hash long, first int, end int"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SUFFIX_ARRAY_BYTES = 3 * 2**20
+
+# Larger arrays outgrow the processor's cache; a single anchor may still exceed this.
+_SUFFIX_ARRAY_BYTES = 2**19
 
 # The gram lengths of the successive cuts, as shares of a window. The last anchor is the window.
 _GRAM_SHARES = (0.32, 0.72, 0.94, 1.0)
@@ -59,8 +61,12 @@ def remove_repeats(docs: DataFrame, width: int = 200, max_anchor_bytes: int = 2*
     first_gram, *longer_grams = sorted({max(round(share * width), 1) for share in _GRAM_SHARES})
     with scratch_scope() as scope, _freeing_shuffles(docs.sparkSession):
         unshared = documents.save(_by_document(_unshared_pieces(texts, width, first_gram)))
-        whole = texts.join(unshared, ROW_KEY, "left")
-        whole = whole.withColumns({"first": F.lit(0), "copies": F.lit(1)})
+        shares_nothing = F.get("ends", 0) - F.get("firsts", 0) == F.length("text") - (width - 1)
+        whole = (
+            texts.join(unshared, ROW_KEY, "left")
+            .filter(~shares_nothing.eqNullSafe(True))
+            .withColumns({"first": F.lit(0), "copies": F.lit(1)})
+        )
         pieces = documents.save(_distinct_pieces(whole, width, first_gram))
         fitting = []
         for gram in longer_grams:
@@ -161,13 +167,14 @@ def _unique_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
         for batch in _with_single_copies(pieces).to_batches()
     )
     for by_anchor in whole_groups(undecided, "anchor", _SUFFIX_ARRAY_BYTES):
-        # Similar pieces side by side would link neighbouring groups, which shortens the steps.
+        # Only speed depends on the order and the separator: similar pieces that ran into each
+        # other would link neighbouring suffix groups, which shortens the construction's steps.
         pieces = by_anchor.take(np.random.default_rng(0).permutation(len(by_anchor)))
-        sizes = pieces["size"].to_numpy()
+        sizes = pieces["size"].to_numpy() + 1
         starts = np.cumsum(sizes) - sizes
-        stretches = np.column_stack([sizes - (width - 1), np.full(len(sizes), width - 1)]).ravel()
+        stretches = np.column_stack([sizes - width, np.full(len(sizes), width)]).ravel()
         is_start = np.tile([True, False], len(sizes)).repeat(stretches)
-        repeated = repeated_windows(b"".join(pieces["text"].to_pylist()), is_start, width)
+        repeated = repeated_windows(b"\0".join([*pieces["text"].to_pylist(), b""]), is_start, width)
         is_only_copy = (pieces["copies"].to_numpy() == 1).repeat(sizes)
         yield _as_ranges(pieces, starts, np.flatnonzero(is_start & is_only_copy & ~repeated))
 
