@@ -5,10 +5,10 @@ mean score of its known n-grams, of the greatest length that has one. The langua
 mean over all words wins (Jauhiainen et al., 2016).
 """
 
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -16,68 +16,103 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlytics.errors import ConfigurationError
-from reviewlytics.llm.batches import Memo, per_text
+from reviewlytics.llm.batches import per_slice
 from reviewlytics.llm.documents import Documents
-from reviewlytics.sources.scratch import materialize, scratch_scope
+from reviewlytics.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-_WORD = r"\p{L}[\p{L}\p{M}]*"
-_WORD_PATTERN = regex.compile(_WORD)
+_LETTER = r"\p{L}"
+_WORD = r"[\p{L}\p{M}]+"
 _WHOLE_WORD = 0
 _MAX_SCORES = 2**24
+_WORDS_AT_ONCE = 2**14
+_HASH_BASE = 0x9E3779B97F4A7C15
+
+
+class _Stretches:
+    """64-bit polynomial hashes of any stretches of some code points, each in constant time."""
+
+    def __init__(self, code_points: np.ndarray) -> None:
+        bases = _HASH_BASE, pow(_HASH_BASE, -1, 2**64)
+        powers, self._inverses = (np.full(len(code_points), b, np.uint64).cumprod() for b in bases)
+        self._sums = np.cumulative_sum(code_points * powers, include_initial=True)
+
+    def keys(self, starts: np.ndarray, ends: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """The keys of the stretches as features of that size, which tells words from n-grams."""
+        hashes = (self._sums.take(ends) - self._sums.take(starts)) * self._inverses.take(starts)
+        return (hashes * np.uint64(_HASH_BASE)).view(np.int64) + size
 
 
 class LanguageModel:
     """Log frequencies of words and n-grams, from rows of ``(lang, size, feature, share)``.
 
     ``size`` is an n-gram's length, or 0 for a word. ``languages`` come in the order in which they
-    win ties. A feature has the share ``unseen_share`` in the languages that lack it.
+    win ties. A feature has the share ``unseen_share`` in the languages that lack it. Features are
+    held by their hashes, so the model is two arrays.
     """
 
     def __init__(self, languages: Sequence[str], shares: pa.Table, unseen_share: float) -> None:
         self.languages = list(languages)
-        sizes, features = shares["size"].to_pylist(), shares["feature"].to_pylist()
-        numbers: dict[tuple[int, str], int] = {}
-        rows = [numbers.setdefault(entry, len(numbers)) for entry in zip(sizes, features)]
-        columns = pc.index_in(shares["lang"], pa.array(languages, pa.string())).to_numpy()
-        self._scores = np.full((len(numbers), len(languages)), np.log(unseen_share), np.float32)
-        self._scores[rows, columns] = np.log(shares["share"].to_numpy())
-        self._rows: list[dict[str, int]] = [{} for _ in range(max(sizes, default=0) + 1)]
-        for (size, feature), row in numbers.items():
-            self._rows[size][feature] = row
-        self._evidence = Memo(self._back_off)
-
-    def identify(self, text: bytes) -> tuple[str, float]:
-        """The likeliest language of a UTF-8 text, and the confidence in it."""
-        words = _WORD_PATTERN.findall(text.decode(errors="replace").lower())
-        if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        evidence = list(map(self._evidence.__getitem__, words))
-        rows = np.frombuffer(b"".join(evidence), np.int32)
-        per_word = np.fromiter(map(len, evidence), np.int64, len(words)) // rows.itemsize
-        totals = np.zeros(len(self.languages))
-        weights = 1 / per_word.repeat(per_word)
-        for start in range(0, len(rows), 4096):
-            part = slice(start, start + 4096)
-            totals += (self._scores.take(rows[part], axis=0) * weights[part, None]).sum(axis=0)
-        best = totals.argmax()
+        lengths = pc.utf8_length(shares["feature"]).to_numpy()
+        ends = np.cumsum(lengths)
+        features = _Stretches(_code_points("".join(shares["feature"].to_pylist())))
+        rows, keys = pd.factorize(features.keys(ends - lengths, ends, shares["size"].to_numpy()))
+        owners = pc.index_in(shares["lang"], pa.array(languages, pa.string())).to_numpy()
+        self._features = pd.Index(keys)
+        self._scores = np.full((len(languages), len(keys)), np.log(unseen_share), np.float32)
+        self._scores[owners, rows] = np.log(shares["share"].to_numpy())
+        self._longest_gram = int(shares["size"].to_numpy().max(initial=0))
+        self._is_letter, self._is_in_word = _matching(_LETTER), _matching(_WORD)
+
+    def identify(self, texts: pa.Array) -> pa.StructArray:
+        """The likeliest language of each of the texts, which are UTF-8 bytes, and its score."""
+        padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
+        text_starts = np.cumsum([0, *map(len, padded)])[:-1]
+        code_points = _code_points("".join(padded))
+        in_word = self._is_in_word.take(code_points)
+        blanked = np.where(in_word, code_points, ord(" "))
+        starts, ends = (np.flatnonzero(np.diff(in_word)) + 1).reshape(-1, 2).T
+        text_of = np.searchsorted(text_starts, starts, "right") - 1
+
+        totals = np.zeros((max(len(self.languages), 1), len(texts)))
+        for first in range(0, len(starts), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            for words, rows, weights in self._evidence(blanked, starts[some], ends[some]):
+                owners = text_of[some].take(words)
+                for total, scores in zip(totals, self._scores):
+                    total += np.bincount(owners, scores.take(rows) * weights, len(texts))
+
         # Words are far from independent, so evidence counts by the root of their number.
-        odds = np.exp((totals - totals[best]) / np.sqrt(len(words)))
-        return self.languages[best], float(1 / odds.sum())
-
-    def _back_off(self, word: str) -> bytes:
-        """The packed numbers of the rows whose mean scores the word."""
-        if (row := self._rows[_WHOLE_WORD].get(word)) is not None:
-            return array("i", [row]).tobytes()
-        padded = f" {word} "
-        for size in range(len(self._rows) - 1, 0, -1):
-            known = self._rows[size]
-            starts = range(len(padded) - size + 1)
-            if rows := [known[gram] for i in starts if (gram := padded[i : i + size]) in known]:
-                return array("i", rows).tobytes()
-        return b""
+        word_counts = np.bincount(text_of, minlength=len(texts)).clip(min=1)
+        odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(word_counts))
+        has_letter = np.logical_or.reduceat(self._is_letter.take(code_points), text_starts)
+        is_judged = has_letter & bool(self.languages)
+        best = np.where(is_judged, totals.argmax(axis=0), len(self.languages))
+        names = pa.array([*self.languages, UNDETERMINED]).take(best)
+        confidence = (is_judged / odds.sum(axis=0)).round(6)
+        return pa.StructArray.from_arrays([names, confidence], ["lang_pred", "score"])
+
+    def _evidence(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+        """For each step of the backoff: words, the features that score them, and their weights."""
+        offset = starts[0] - 1
+        stretches = _Stretches(text[offset : ends[-1] + 1])
+        starts, ends = starts - offset, ends - offset
+        rows = self._features.get_indexer(stretches.keys(starts, ends, _WHOLE_WORD))
+        yield np.flatnonzero(rows >= 0), rows[rows >= 0], 1.0
+
+        unseen = np.flatnonzero(rows < 0)
+        for size in range(self._longest_gram, 0, -1):
+            blanks = int(size > 1)
+            counts = (ends[unseen] - starts[unseen] + 2 * blanks - size + 1).clip(min=0)
+            firsts = starts[unseen] - blanks - (np.cumsum(counts) - counts)
+            places = firsts.repeat(counts) + np.arange(counts.sum())
+            rows = self._features.get_indexer(stretches.keys(places, places + size, size))
+            words = unseen.repeat(counts)[rows >= 0]
+            known_grams = np.bincount(words, minlength=len(starts))
+            yield words, rows[rows >= 0], 1 / known_grams.take(words)
+            unseen = unseen[known_grams[unseen] == 0]
 
 
 def fit_languages(
@@ -109,7 +144,7 @@ def fit_languages(
         labelled = _balanced_sample(labelled, volumes, max_documents)
 
     with scratch_scope():
-        counts = materialize(_count_features(labelled, longest_gram))
+        counts = documents.save(_count_features(labelled, longest_gram))
         totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
         shares = (
             counts.join(F.broadcast(totals), ["lang", "size"])
@@ -129,7 +164,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     name. Each row is judged on its own. Other columns pass through unless a result has their name.
     """
     documents = Documents(docs)
-    return documents.extend(per_text(model.identify, documents.utf8, "lang_pred string, score double"))
+    result = per_slice(model.identify, documents.utf8, "lang_pred string, score double")
+    return documents.extend(result)
 
 
 def keep_identified(
@@ -145,7 +181,7 @@ def keep_identified(
     """
     documents = Documents(docs)
     if not model.languages:
-        return documents.restore(documents.rows.filter(documents.text.rlike(_WORD)))
+        return documents.restore(documents.rows.filter(documents.text.rlike(_LETTER)))
     judged = identify_languages(documents.rows.withColumn("text", documents.text), model)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     accepted = F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)
@@ -177,3 +213,15 @@ def _count_features(labelled: DataFrame, longest_gram: int) -> DataFrame:
         .groupBy("lang", "size", "feature")
         .agg(F.sum("count").alias("count"))
     )
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _matching(pattern: str) -> np.ndarray:
+    """For every code point, whether the pattern matches it."""
+    table = np.zeros(0x110000, bool)
+    everything = np.arange(len(table), dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    table[_code_points("".join(regex.findall(pattern, everything)))] = True
+    return table

@@ -24,10 +24,17 @@ SHARES = [
     ("yy", 1, "a", 0.2),
 ]
 MODEL = LanguageModel(
-    ["yy", "xx"], pa.table(list(map(list, zip(*SHARES))), ["lang", "size", "feature", "share"]), 0.01
+    ["yy", "xx"], pa.table(
+        list(map(list, zip(*SHARES))), ["lang", "size", "feature", "share"]
+    ), 0.01
 )
 
 
+def identify(model: LanguageModel, text: str) -> tuple[str, float]:
+    """The result for a text between two others, which must not affect it."""
+    return tuple(model.identify(pa.array([b"abc", text.encode(), b"a"]))[1].as_py().values())
+
+
 @pytest.mark.parametrize(
     ("text", "language", "odds"),
     [
@@ -41,7 +48,7 @@ MODEL = LanguageModel(
     ids=["word", "trigram", "bigrams", "letter", "two words", "tie"],
 )
 def test_the_longest_known_evidence_decides(text, language, odds):
-    assert MODEL.identify(text.encode()) == (language, pytest.approx(odds / (odds + 1)))
+    assert identify(MODEL, text) == (language, pytest.approx(odds / (odds + 1)))
 
 
 def test_texts_without_a_letter_are_undetermined_and_go(spark):
@@ -64,11 +71,13 @@ def test_without_labels_no_language_is_known_and_none_is_rejected(spark):
 
 def test_a_bounded_sample_keeps_a_rare_language(spark):
     common = [(n, prose(5, n, "abcdef"), "common") for n in range(2000)]
-    docs = table(spark, LABELLED, [*common, (2000, prose(5, 0, "uvwxyz"), "rare"), (None, None, "rare")])
+    docs = table(
+        spark, LABELLED, [*common, (2000, prose(5, 0, "uvwxyz"), "rare"), (None, None, "rare")]
+    )
 
     model = fit_languages(docs, max_documents=20)
 
-    assert [model.identify(text)[0] for text in (b"faded", b"wuzzy")] == ["common", "rare"]
+    assert [identify(model, text)[0] for text in ("faded", "wuzzy")] == ["common", "rare"]
 
 
 def test_held_out_languages_are_predicted_but_never_learned(spark, larger_tables, tmp_path):
