@@ -46,7 +46,7 @@ class VersionedTables:
         """
         stride = 1
         while stride:
-            if files.exists(self.spark, self._commit_path(self._version + stride)):
+            if files.exists(self.spark, self.commit_path(self._version + stride)):
                 self._version += stride
                 stride *= 2
             else:
@@ -67,8 +67,7 @@ class VersionedTables:
         update = Update(self, self.version)
         before = update.as_json()
         yield update
-        after = update.as_json()
-        if after != before:
+        if (after := update.as_json()) != before:
             files.publish_text(self.spark, self._commits, _commit_name(update.version + 1), after)
 
     def compact(self) -> None:
@@ -88,13 +87,8 @@ class VersionedTables:
             if name not in used.get(table, [])
         ]
 
-    def read_commit(self, version: int) -> dict[str, Any]:
-        """The content of a commit file. Before the first, all tables are empty."""
-        if version == 0:
-            return {"folders": {}, "adopted": {}, "marks": {}}
-        return json.loads(files.read_text(self.spark, self._commit_path(version)))
-
-    def _commit_path(self, version: int) -> str:
+    def commit_path(self, version: int) -> str:
+        """Where the file of a commit lies."""
         return files.join(self._commits, _commit_name(version))
 
 
@@ -108,9 +102,10 @@ class Snapshot:
     """
 
     def __init__(self, tables: VersionedTables, version: int):
-        commit = tables.read_commit(version)
-        self.tables = tables
-        self.version = version
+        commit = {"folders": {}, "adopted": {}, "marks": {}}
+        if version:
+            commit = json.loads(files.read_text(tables.spark, tables.commit_path(version)))
+        self.tables, self.version = tables, version
         self.folders: dict[str, dict[str, int]] = commit["folders"]
         self.adopted: dict[str, list[str]] = commit["adopted"]
         self.marks: dict[str, Any] = commit["marks"]
@@ -141,9 +136,8 @@ class Update(Snapshot):
 
         Columns beyond the table's schema are saved and returned, but are not part of the table.
         """
-        declared = {field.name: field.dataType for field in self.tables.schemas[table]}
         found = {field.name: field.dataType for field in rows.schema}
-        if wrong := [column for column, kind in declared.items() if found.get(column) != kind]:
+        if wrong := [f.name for f in self.tables.schemas[table] if found.get(f.name) != f.dataType]:
             raise SchemaError(f"Rows for {table} lack, or mistype, {', '.join(wrong)}")
         spark, place = self.tables.spark, files.join(self.tables.location, table)
         folders = self.folders.setdefault(table, {})
