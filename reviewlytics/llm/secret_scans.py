@@ -1,4 +1,4 @@
-"""Secret scans that never read the same content twice for the same rule, in built-in functions only.
+"""Secret scans, in built-in functions, that never try a rule twice on the same content.
 
 Every version of every file is addressed by the SHA-256 of its text, its *blob*. A ledger records
 which rule versions each blob was scanned with, and where they matched. A scan covers the pairs of
@@ -17,7 +17,7 @@ from reviewlytics.functions.arrays import bind
 from reviewlytics.llm.documents import Documents
 from reviewlytics.operators.frames import join_skewed
 from reviewlytics.sources import files
-from reviewlytics.sources.scratch import materialize, scratch_scope
+from reviewlytics.sources.scratch import scratch_scope
 
 
 class SecretRule(NamedTuple):
@@ -37,20 +37,19 @@ class SecretRule(NamedTuple):
         return f"{self.kind}@{hashlib.sha256(repr(tuple(self)).encode()).hexdigest()[:16]}"
 
 
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{11,31}-----)?"
+)
+
 # Generic forms first, then the published formats of common keys and tokens.
 RULES = (
-    SecretRule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_length=12,
-    ),
+    SecretRule("assign", _ASSIGNMENT, group=2, min_length=12),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
-    SecretRule(
-        "private-key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{11,31}-----)?",
-    ),
+    SecretRule("private-key", _PRIVATE_KEY),
     SecretRule("url-password", r"://[^\s:/@]+:[^\s/@]+@"),
     SecretRule("web-token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
@@ -59,7 +58,7 @@ RULES = (
 
 _LEDGER = """
     blob binary, versions array<string>,
-    findings array<struct<version: string, start: long, end: long, byte_start: long, byte_end: long>>
+    findings array<struct<version string, start long, end long, byte_start long, byte_end long>>
 """
 
 
@@ -101,48 +100,48 @@ def redact_secrets(
         def between(start: Column, end: Column) -> Column:
             return data.substr((start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
-        opening = F.filter(findings, lambda found: found["byte_start"] >= found["masked_until"])
-        before = F.transform(opening, lambda found: between(found["masked_until"], found["byte_start"]))
+        opening = F.filter(findings, lambda hit: hit["byte_start"] >= hit["masked_until"])
+        before = F.transform(opening, lambda hit: between(hit["masked_until"], hit["byte_start"]))
         rest = between(F.array_max(findings["byte_end"]), F.length(data))
         return F.concat_ws(mask, before, rest)
 
     text = F.when(findings.isNotNull(), bind(documents.utf8, redact)).otherwise(documents["text"])
-    return documents.restore(documents.replace(_with_findings(documents, rules, ledger), "text", text))
+    rows = _with_findings(documents, rules, ledger)
+    return documents.restore(documents.replace(rows, "text", text))
 
 
-def _with_findings(documents: Documents, rules: Sequence[SecretRule], ledger: str | None) -> DataFrame:
+def _with_findings(
+    documents: Documents, rules: Sequence[SecretRule], ledger: str | None
+) -> DataFrame:
     """Every row with the ``findings`` of its blob, null if there are none."""
     if not rules:
         raise ValueError("A scan needs at least one rule")
-    spark = documents.rows.sparkSession
+    spark, versions = documents.rows.sparkSession, sorted({rule.version for rule in rules})
     rows = documents.rows.withColumns(
         {"blob": F.unhex(F.sha2(documents.text, 256)), "holder": F.xxhash64(documents["doc_id"])}
     )
     with scratch_scope() as scope:
-        blobs = materialize(
+        blobs = documents.save(
             rows.groupBy("blob").agg(F.count("*").alias("count"), F.min("holder").alias("holder"))
         )
-        is_begun = ledger is not None and files.exists(spark, ledger)
-        earlier = spark.read.schema(_LEDGER).parquet(ledger) if is_begun else None
-        unseen = _unseen(blobs, earlier, rules)
+        unseen = blobs.select("blob", "holder", F.lit(versions).alias("versions"))
+        if ledger is not None and files.exists(spark, ledger):
+            unseen = documents.save(_not_in(spark.read.schema(_LEDGER).parquet(ledger), unseen))
         entries = _scan(rows.select("blob", "holder", documents.text.alias("text")), unseen, rules)
         if ledger is not None:
             entries.write.mode("append").parquet(ledger)
             entries = spark.read.schema(_LEDGER).parquet(ledger)
-        found = materialize(_current_findings(entries, rules))
+        found = documents.save(_current_findings(entries, rules))
         scope.keep(found, blobs)
     return join_skewed(rows, found, ["blob"], "left", uses=blobs, deal_by=["holder"])
 
 
-def _unseen(blobs: DataFrame, ledger: DataFrame | None, rules: Sequence[SecretRule]) -> DataFrame:
+def _not_in(ledger: DataFrame, wanted: DataFrame) -> DataFrame:
     """The blobs that lack a scan by some rule, with the ``versions`` that they lack."""
-    wanted = F.lit(sorted({rule.version for rule in rules}))
-    if ledger is None:
-        return blobs.select("blob", "holder", wanted.alias("versions"))
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
-    lacking = F.array_except(wanted, F.coalesce("seen", F.array())).alias("versions")
-    pairs = blobs.join(seen, "blob", "left").select("blob", "holder", lacking)
-    return materialize(pairs.filter(F.size("versions") > 0))
+    lacking = F.array_except("versions", F.coalesce("seen", F.array())).alias("versions")
+    pairs = wanted.join(seen, "blob", "left").select("blob", "holder", lacking)
+    return pairs.filter(F.size("versions") > 0)
 
 
 def _scan(texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
@@ -153,7 +152,8 @@ def _scan(texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> D
 
     def attempt(rule: SecretRule) -> Column:
         due = F.array_contains("versions", rule.version) & F.col("text").rlike(rule.pattern)
-        return F.struct(F.lit(rule.version).alias("version"), F.when(due, _steps(rule)).alias("steps"))
+        steps = F.when(due, _steps(rule))
+        return F.struct(F.lit(rule.version).alias("version"), steps.alias("steps"))
 
     steps = (
         texts.join(unseen, ["blob", "holder"])
