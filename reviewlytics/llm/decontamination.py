@@ -20,13 +20,13 @@ from xxhash import xxh3_64_intdigest
 from reviewlytics.llm.batches import expand_texts
 from reviewlytics.llm.documents import ROW_KEY, Documents
 from reviewlytics.operators.frames import join_lookup
-from reviewlytics.sources.scratch import materialize
 
 # Scripts that are written without blanks count a word for each character.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[^\W_]")
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LONGEST_WINDOW = 31
 _MAX_FILTER_WORDS = 2**22
 _FILTER_SHIFTS = (58, 52, 46)
 
@@ -48,10 +48,13 @@ class SpacedSeeds:
     substitutions: int = 2
 
     def __post_init__(self) -> None:
-        if not all(re.fullmatch("1([01]*1)?", mask) and len(mask) <= self.window for mask in self.masks):
-            raise ValueError("Masks consist of 0 and 1, begin and end with 1, and fit the window")
-        if all("0" in mask for mask in self.masks) or not 0 <= self.substitutions < self.window <= 31:
-            raise ValueError("One mask has to be solid, and a window holds at most 31 words")
+        if not 0 <= self.substitutions < self.window <= _LONGEST_WINDOW:
+            raise ValueError(f"A window needs an equal word, and holds at most {_LONGEST_WINDOW}")
+        for mask in self.masks:
+            if not re.fullmatch("1([01]*1)?", mask) or len(mask) > self.window:
+                raise ValueError(f"The mask {mask} must begin and end with 1, and fit the window")
+        if all("0" in mask for mask in self.masks):
+            raise ValueError("One mask has to be without a 0")
         placed = [int(m, 2) << s for m in self.masks for s in range(self.window - len(m) + 1)]
         for unequal in combinations([1 << n for n in range(self.window)], self.substitutions):
             if all(mask & sum(unequal) for mask in placed):
@@ -124,7 +127,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, that ``mark_contaminated`` does not mark."""
     documents = Documents(docs)
-    marked = materialize(_overlaps(documents, benchmark, seeds).select(*ROW_KEY))
+    marked = _overlaps(documents, benchmark, seeds).select(*ROW_KEY)
     return documents.restore(documents.keyed().join(marked, ROW_KEY, "left_anti"))
 
 
@@ -133,7 +136,7 @@ def _overlaps(documents: Documents, benchmark: DataFrame, seeds: SpacedSeeds) ->
     items = Documents(benchmark)
     tests = items.rows.select(items["item_id"].alias("item_id"), items.utf8.alias("text"))
     needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions))
-    test_seeds = materialize(
+    test_seeds = items.save(
         seeds.of(tests, ["item_id"], _BEYOND_ITEM)
         .groupBy("seed", F.col("context").alias("expected"), needed.alias("needed"))
         .agg(F.min("item_id").alias("item_id"))
@@ -141,7 +144,7 @@ def _overlaps(documents: Documents, benchmark: DataFrame, seeds: SpacedSeeds) ->
     texts = documents.keyed().select(*ROW_KEY, documents.utf8.alias("text"))
     candidates = seeds.of(texts, ROW_KEY, _BEYOND_DOCUMENT, _bloom_filter(test_seeds))
     hits = join_lookup(candidates, test_seeds, ["seed"])
-    return materialize(
+    return documents.save(
         _matched_words(hits, seeds)
         .groupBy(*ROW_KEY, "word")
         .agg(F.min("item_id").alias("item_id"))
@@ -178,7 +181,7 @@ def _bloom_filter(test_seeds: DataFrame) -> np.ndarray:
     A benchmark that crowds it only lets more candidates through to the join.
     """
     size = min(2 ** (2 * test_seeds.count()).bit_length(), _MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(seed, {n}) & 63))" for n in _FILTER_SHIFTS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in _FILTER_SHIFTS)
     place = F.shiftrightunsigned("seed", 20).bitwiseAND(size - 1)
     filled = test_seeds.groupBy(place).agg(F.bit_or(F.expr(bits))).toArrow()
     bloom = np.zeros(size, np.int64)
