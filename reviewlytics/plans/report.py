@@ -17,6 +17,7 @@ from reviewlytics.errors import EmptyTableError
 from reviewlytics.operators import report_lines, reporting
 from reviewlytics.operators.frames import in_memory
 from reviewlytics.operators.ingest import MIN_REVIEWS_PER_BANK
+from reviewlytics.session import side_by_side
 from reviewlytics.sources import files
 from reviewlytics.sources.database import Database
 from reviewlytics.sources.scratch import materialize
@@ -90,14 +91,20 @@ class Report:
         if not self.is_populated:
             raise EmptyTableError("The review table is empty: load reviews before reporting")
         overall = self.overall.first()
+        comparable = self.findings.filter(F.col("review_count") >= MIN_REVIEWS_PER_BANK)
+        lines, weakest, volume_chart, sentiment_chart = side_by_side(
+            self.lines.sparkSession,
+            self.lines.collect,
+            comparable.orderBy(F.desc("negative_pct"), "rank_no").first,
+            lambda: _as_csv(reporting.volume_chart(self.findings)),
+            lambda: _as_csv(reporting.sentiment_chart(self.findings)),
+        )
         sections = defaultdict(list)
-        for section, _, line in sorted(self.lines.collect()):
+        for section, _, line in sorted(lines):
             sections[section].append(line)
-        comparable = self.findings.filter(F.col("review_count") >= MIN_REVIEWS_PER_BANK)
-        weakest = comparable.orderBy(F.desc("negative_pct"), "rank_no").first()
         contents = {
-            VOLUME_CHART_FILE: _as_csv(reporting.volume_chart(self.findings)),
-            SENTIMENT_CHART_FILE: _as_csv(reporting.sentiment_chart(self.findings)),
+            VOLUME_CHART_FILE: volume_chart,
+            SENTIMENT_CHART_FILE: sentiment_chart,
             REPORT_FILE: _as_markdown(overall, sections, weakest),
         }
         for name, text in contents.items():

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reviewlytics import schemas
 from reviewlytics.operators import cleaning
-from reviewlytics.operators.copies import first_copies
 from reviewlytics.operators.frames import add_up
 from reviewlytics.operators.sentiment import SentimentScorer
 from reviewlytics.schemas import BINARY, DATE, LONG, STRING, struct
@@ -24,20 +23,24 @@ class _FirstCopies(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         typed = cleaning.type_reviews(stream).select(*schemas.TYPED_REVIEWS.names)
-        keyed = typed.withColumn("copy_key", cleaning.copy_key())
-        return state.with_history(keyed, "copy_key", lowest_seq=F.min("seq"))
+        key = cleaning.copy_key().alias("copy_key")
+        return state.with_history(typed, key, seq=F.min("seq"))
 
     @staticmethod
     def winners(batch: DataFrame) -> DataFrame:
-        """The batch's rows that now lead their group, with the group's history."""
+        """The batch's rows that now lead their group, with the group's history.
+
+        They are found by their unique ``seq``, so a flood of copies is no hot key.
+        """
         rows, history = state.rows_and_history(batch, "copy_key")
-        firsts = first_copies(rows, ["copy_key"], "seq")
-        return firsts.join(history, "copy_key").filter(F.col("seq") <= F.col("lowest_seq"))
+        return rows.drop("copy_key").join(history.hint("merge"), "seq").distinct()
 
-    @classmethod
-    def displaced(cls, batch: DataFrame) -> DataFrame:
+    @staticmethod
+    def displaced(batch: DataFrame) -> DataFrame:
         """The groups whose earlier winner no longer counts."""
-        return cls.winners(batch).filter(~F.col("is_new")).select("copy_key", "first_batch")
+        rows, history = state.rows_and_history(batch, "copy_key")
+        overtaken = history.filter(~F.col("is_new")).join(rows, "seq", "left_semi")
+        return overtaken.select("copy_key", "first_batch")
 
 
 class CleanStream(_FirstCopies):

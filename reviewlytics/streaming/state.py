@@ -23,7 +23,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["_digest"]).drop("_digest")
 
 
-def with_history(stream: DataFrame, key: str, **figures: Column) -> DataFrame:
+def with_history(stream: DataFrame, key: Column | str, **figures: Column) -> DataFrame:
     """The rows of each micro-batch, and one more for each of its keys with that key's history.
 
     The history has the ``figures`` over all rows so far, the time of the key's ``first_batch``,
