@@ -1,9 +1,11 @@
 """The corpus tables, and the caller's columns while an operator is at work."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlytics.operators.frames import evaluate_once
+from reviewlytics.operators.frames import evaluate_once, join_skewed
 from reviewlytics.schemas import INT, LONG, STRING, require_columns, struct
 from reviewlytics.sources import files
 from reviewlytics.sources.parquet_files import read_parquet, spread
@@ -38,6 +40,29 @@ def in_fold(folds: int, fold: int) -> Column:
     return (checksum % folds).eqNullSafe(fold)
 
 
+def join_back(
+    rows: DataFrame,
+    derived: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    uses: DataFrame | None = None,
+    deal_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join corpus rows, any share of which may have one key, to a table that grows with them.
+
+    Within the session's broadcast threshold the rows stay where they are. Beyond it, this is
+    ``join_skewed``.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _estimated_bytes(derived) <= threshold:
+        return rows.join(F.broadcast(derived), list(keys), how)
+    return join_skewed(rows, derived, keys, how, uses, deal_by)
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 class Documents:
     """A caller's table with its columns renamed by position, so that no name can clash."""
 
@@ -70,8 +95,7 @@ class Documents:
         If the session has far more shuffle partitions than the corpus calls for, the result is
         gathered first, since each file costs a commit and a footer however little it holds.
         """
-        size = self.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        wanted = size // _CORPUS_BYTES_PER_FILE + _FEWEST_FILES
+        wanted = _estimated_bytes(self.rows) // _CORPUS_BYTES_PER_FILE + _FEWEST_FILES
         partitions = int(derived.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return materialize(derived.repartition(wanted) if 8 * wanted < partitions else derived)
 
