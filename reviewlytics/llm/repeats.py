@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewlytics.functions.arrays import bind
 from reviewlytics.llm.batches import expand_texts, run_ends, run_starts, whole_groups
-from reviewlytics.llm.documents import ROW_KEY, Documents
+from reviewlytics.llm.documents import ROW_KEY, Documents, join_back
 from reviewlytics.llm.minimizers import cut
 from reviewlytics.llm.suffix_array import repeated_windows
 from reviewlytics.operators.frames import join_lookup, union_all
@@ -59,11 +59,12 @@ def remove_repeats(docs: DataFrame, width: int = 200, max_anchor_bytes: int = 2*
     documents = Documents(docs)
     texts = documents.keyed().select(*ROW_KEY, documents.utf8.alias("text"))
     first_gram, *longer_grams = sorted({max(round(share * width), 1) for share in _GRAM_SHARES})
+    repeated_rows = documents.save(texts.groupBy(*ROW_KEY).count().filter("count > 1"))
     with scratch_scope() as scope, _freeing_shuffles(docs.sparkSession):
         unshared = documents.save(_by_document(_unshared_pieces(texts, width, first_gram)))
         shares_nothing = F.get("ends", 0) - F.get("firsts", 0) == F.length("text") - (width - 1)
         whole = (
-            texts.join(unshared, ROW_KEY, "left")
+            join_back(texts, unshared, ROW_KEY, "left", repeated_rows)
             .filter(~shares_nothing.eqNullSafe(True))
             .withColumns({"first": F.lit(0), "copies": F.lit(1)})
         )
@@ -90,7 +91,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, max_anchor_bytes: int = 2*
         unique = documents.save(_by_document(searched.union(cleared)))
         scope.keep(unique)
 
-    rows = documents.keyed().join(unique, ROW_KEY, "left")
+    rows = join_back(documents.keyed(), unique, ROW_KEY, "left", repeated_rows)
     size = F.octet_length(documents.text)
     rows = rows.withColumn("spans", _kept_spans(size, width))
     return documents.restore(rows, removed=_gaps(size), kept=bind(documents.utf8, _kept_bytes))
