@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reviewlytics.llm.batches import expand_texts
-from reviewlytics.llm.documents import ROW_KEY, Documents
+from reviewlytics.llm.documents import ROW_KEY, Documents, join_back
 from reviewlytics.operators.frames import join_lookup
 
 # Scripts that are written without blanks count a word for each character.
@@ -113,7 +113,7 @@ def mark_contaminated(
     columns pass through unless a result has their name.
     """
     documents = Documents(docs)
-    rows = documents.keyed().join(_overlaps(documents, benchmark, seeds), ROW_KEY, "left")
+    rows = join_back(documents.keyed(), _overlaps(documents, benchmark, seeds), ROW_KEY, "left")
     return documents.restore(
         rows,
         contaminated=F.col("matched_words").isNotNull(),
@@ -128,7 +128,7 @@ def drop_contaminated(
     """The rows, unchanged, that ``mark_contaminated`` does not mark."""
     documents = Documents(docs)
     marked = _overlaps(documents, benchmark, seeds).select(*ROW_KEY)
-    return documents.restore(documents.keyed().join(marked, ROW_KEY, "left_anti"))
+    return documents.restore(join_back(documents.keyed(), marked, ROW_KEY, "left_anti"))
 
 
 def _overlaps(documents: Documents, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
