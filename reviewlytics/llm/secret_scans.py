@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlytics.functions.arrays import bind
-from reviewlytics.llm.documents import Documents
-from reviewlytics.operators.frames import join_skewed
+from reviewlytics.llm.documents import Documents, join_back
 from reviewlytics.sources import files
 from reviewlytics.sources.scratch import scratch_scope
 
@@ -127,13 +126,15 @@ def _with_findings(
         unseen = blobs.select("blob", "holder", F.lit(versions).alias("versions"))
         if ledger is not None and files.exists(spark, ledger):
             unseen = documents.save(_not_in(spark.read.schema(_LEDGER).parquet(ledger), unseen))
-        entries = _scan(rows.select("blob", "holder", documents.text.alias("text")), unseen, rules)
+        texts = rows.select("blob", F.col("holder").alias("own"), documents.text.alias("text"))
+        due = join_back(texts, unseen, ["blob"], uses=blobs, deal_by=["own"])
+        entries = _scan(due.filter("own = holder"), unseen, rules)
         if ledger is not None:
             entries.write.mode("append").parquet(ledger)
             entries = spark.read.schema(_LEDGER).parquet(ledger)
         found = documents.save(_current_findings(entries, rules))
         scope.keep(found, blobs)
-    return join_skewed(rows, found, ["blob"], "left", uses=blobs, deal_by=["holder"])
+    return join_back(rows, found, ["blob"], "left", uses=blobs, deal_by=["holder"])
 
 
 def _not_in(ledger: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -144,8 +145,8 @@ def _not_in(ledger: DataFrame, wanted: DataFrame) -> DataFrame:
     return pairs.filter(F.size("versions") > 0)
 
 
-def _scan(texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """A ledger entry for each unseen blob, from the text of the one row that was picked to hold it.
+def _scan(holders: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """A ledger entry for each unseen blob, from the text of the row that was picked to hold it.
 
     Spark's patterns give no offsets, so these are running sums of the lengths of gaps and matches.
     """
@@ -156,8 +157,7 @@ def _scan(texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> D
         return F.struct(F.lit(rule.version).alias("version"), steps.alias("steps"))
 
     steps = (
-        texts.join(unseen, ["blob", "holder"])
-        .select("blob", F.inline(F.array(*map(attempt, rules))))
+        holders.select("blob", F.inline(F.array(*map(attempt, rules))))
         .select("blob", "version", F.posexplode("steps").alias("number", "step"))
         .select("blob", "version", "number", "step.*")
         .distinct()
