@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from reviewlytics import schemas
 from reviewlytics.errors import ConfigurationError, EmptyTableError, MissingInputError
+from reviewlytics.plans import relational_load
 from reviewlytics.plans.relational_load import load_into_database
 from reviewlytics.plans.report import Report
 from reviewlytics.sources.database import Database, embedded_database
@@ -62,6 +63,20 @@ def test_a_batch_that_the_database_refuses_leaves_nothing_and_can_follow_later(d
     assert load(database) == len(TEXTS[2])
 
 
+def test_many_batches_go_in_portions_that_skip_those_already_stored(spark, database, monkeypatch):
+    monkeypatch.setattr(relational_load, "_BATCHES_AT_ONCE", 2)
+    apps = table(spark, schemas.APPS, [("A", "app.a", "Alder's Bank")])
+    batches = [-(2**63), -1, 0, 3, 4, 2**40, 2**63 - 1]
+
+    def offer(numbers: list[int]) -> int:
+        reviews = [{"batch_id": n, "bank": "A", "rating": 5, "review": f"r{n}"} for n in numbers]
+        analyzed = table(spark, schemas.ANALYZED_REVIEWS, reviews)
+        return load_into_database(database, analyzed, apps, load_id="many")
+
+    assert [offer([0, 4]), offer(batches)] == [2, 5]
+    assert stored_texts(database) == sorted(f"r{n}" for n in batches)
+
+
 def test_the_tables_enforce_their_keys_and_cascade(database):
     load(database)
     refused = [
