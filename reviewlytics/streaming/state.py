@@ -13,6 +13,8 @@ from reviewlytics.functions.digests import digest
 from reviewlytics.operators.frames import add_up
 from reviewlytics.sources.versioned import Update
 
+_MAX_LISTED_BATCHES = 1000
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch where it first occurs.
@@ -58,13 +60,18 @@ def earlier_entries(update: Update, wanted: DataFrame, key: str) -> DataFrame |
     """The ledger's entries for some keys, or None if none is wanted.
 
     A key's first entry lies in the part that its ``first_batch`` wrote. Parquet's statistics
-    therefore skip the parts of all other batches.
+    therefore skip the parts of all other batches. Only the oldest thousand wanted batches are
+    listed; if there are more, all later parts are read as well.
     """
-    batches = [batch for (batch,) in wanted.select("first_batch").distinct().collect()]
+    first_batch = F.col("first_batch")
+    oldest = wanted.select(first_batch).distinct().orderBy(first_batch).limit(_MAX_LISTED_BATCHES)
+    batches = [batch for (batch,) in oldest.collect()]
     if not batches:
         return None
-    nearby = update.read("ledger").filter(F.col("first_batch").isin(batches))
-    return nearby.join(wanted.select(key), key, "left_semi")
+    is_nearby = first_batch.isin(batches)
+    if len(batches) == _MAX_LISTED_BATCHES:
+        is_nearby |= first_batch > batches[-1]
+    return update.read("ledger").filter(is_nearby).join(wanted.select(key), key, "left_semi")
 
 
 def add_to_totals(update: Update, changes: DataFrame, dimensions: Sequence[str]) -> None:

@@ -182,6 +182,17 @@ def test_a_displaced_review_is_looked_up_only_among_those_of_its_first_batch(
     ] == [(1, 1), (3, 1)]
 
 
+def test_edits_reach_more_earlier_batches_than_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reviewlytics.streaming.state._MAX_LISTED_BATCHES", 1)
+    job, landing = CurrentRatingsStream(spark, str(tmp_path / "job")), tmp_path / "landing"
+    for store_id in "xy":
+        deliver(job, landing, [store_record(store_id, 1, 1)])
+
+    totals = deliver(job, landing, [store_record(store_id, 5, 2) for store_id in "xy"])
+
+    assert rows(totals) == [("a", 2, 2, 0, 5)]
+
+
 def test_a_plain_refetch_reads_no_history_and_ties_go_by_text(spark, tmp_path):
     job, landing = CurrentRatingsStream(spark, str(tmp_path / "job")), tmp_path / "landing"
     deliver(job, landing, [store_record("steady", 5, 1)])
