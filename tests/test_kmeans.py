@@ -150,3 +150,31 @@ def test_a_group_gets_the_same_clusters_wherever_and_with_whomever_it_is_fitted(
         (backwards,) = cluster_groups(spark, kmeans, [parts[group][::-1]])
         assert backwards[::-1] == together[group]
     assert cluster_groups(spark, replace(kmeans, tolerance=0.0), parts) != together
+
+
+@pytest.mark.parametrize(("max_task_entries", "shared"), [(10_000, []), (200, [1, 2])])
+def test_groups_get_the_same_clusters_without_all_sharing_their_passes(
+    spark, monkeypatch, max_task_entries, shared
+):
+    monkeypatch.setattr("reviewlytics.operators.kmeans._STRATA", 3)
+    monkeypatch.setattr("reviewlytics.operators.kmeans._PORTION_ENTRIES", 1500)
+    kmeans = KMeans(k=4, tolerance=0.04, max_task_entries=max_task_entries)
+    parts = [*GROUPS, random_points(200, seed=3)]
+    expected = np.hstack(cluster_groups(spark, kmeans, parts))
+    points, groups = np.vstack(parts), [n for n, part in enumerate(parts) for _ in part]
+    fit_groups, fitted_together = KMeans.fit_groups, []
+
+    def watched(self, vectors, features, count):
+        fitted_together.append(count)
+        return fit_groups(self, vectors, features, count)
+
+    monkeypatch.setattr(KMeans, "fit_groups", watched)
+    members, means = kmeans.cluster_groups(as_vectors(spark, points, groups), FEATURES)
+
+    assert rows(members) == list(zip(range(len(points)), groups, expected))
+    assert sorted(fitted_together) == shared
+    weights = rows(means.filter("feature >= 0"))
+    assert {row[0] for row in weights} == set(groups)
+    for group, feature, cluster, weight in weights:
+        own = (np.array(groups) == group) & (expected == cluster)
+        assert weight == pytest.approx(points[own, feature].mean())
