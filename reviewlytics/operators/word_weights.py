@@ -3,13 +3,18 @@
 It is solved by preconditioned conjugate gradients on the centred normal equations. The loss
 exceeds its minimum by at most ``|residual|² / penalty``, which is the stopping rule at every size.
 The number of words decides only whether the solver's vectors are arrays or tables.
+
+Common words come in fixed phrases, which slows the solver the more reviews there are. Over arrays,
+where each iteration fetches a sum per word, the preconditioner therefore solves the equations of
+the commonest words exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +33,15 @@ MAX_BROADCAST_WORDS = 2_000_000
 _MAX_ITERATIONS = 10_000
 _RELATIVE_LOSS_GAP = 1e-4
 
+# The equations of this many words take 8 MB. Counting their pairs pays off once the commonest is
+# in so many reviews per unit of penalty.
+_COMMON_WORDS = 1024
+_MANY_USES = 1000
+_PAIRS_AT_ONCE = 500_000
+
+# More sums than this are added up by Spark before they are fetched.
+_FEW_SUMS = 50_000
+
 
 class _Ratings(NamedTuple):
     reviews: int
@@ -99,11 +113,12 @@ def _fit_with_broadcast(
     last_progress = float("inf")
     blocks = pack_blocks(rows.withColumn("group", F.lit(0)), Layout(1, len(uses))).persist()
     try:
-        few_sums = blocks.agg(F.sum(F.length("keys") / 8)).first()[0] <= MAX_BROADCAST_WORDS
+        few_sums = blocks.agg(F.sum(F.length("keys") / 8)).first()[0] <= _FEW_SUMS
+        precondition = _preconditioner(blocks, uses, ratings, penalty)
         for _ in _iterations():
             if ratings.is_solved(residual @ residual, weight @ (target + residual), penalty):
                 break
-            scaled = residual / ratings.scale(uses, penalty)
+            scaled = precondition(residual)
             progress = residual @ scaled
             direction = scaled + direction * progress / last_progress
             centring = uses * (direction @ uses) / ratings.reviews
@@ -116,6 +131,55 @@ def _fit_with_broadcast(
     return weights, float(ratings.mean - weight @ uses / ratings.reviews)
 
 
+def _preconditioner(
+    blocks: DataFrame, uses: np.ndarray, ratings: _Ratings, penalty: float
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Solves the normal equations as if only the commonest words ever occurred together."""
+    diagonal = ratings.scale(uses, penalty)
+    if uses.max() < _MANY_USES * penalty:
+        return lambda residual: residual / diagonal
+    common = np.argsort(-uses, kind="stable")[:_COMMON_WORDS]
+    by_chance = np.outer(uses[common] / ratings.reviews, uses[common])
+    equations = _pair_counts(blocks, common + 1) - by_chance
+    np.fill_diagonal(equations, diagonal[common])
+    inverse = np.linalg.inv(equations)
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        scaled = residual / diagonal
+        scaled[common] = inverse @ residual[common]
+        return scaled
+
+    return precondition
+
+
+def _pair_counts(blocks: DataFrame, keys: np.ndarray) -> np.ndarray:
+    """For each two different ``keys``, the number of reviews that hold both: one pass."""
+    width = len(keys)
+
+    def pairs(block: Block) -> Iterator[np.ndarray]:
+        ranks = pc.index_in(block.keys, pa.array(keys)).fill_null(-1).to_numpy()[block.slots]
+        sizes = np.add.reduceat(ranks >= 0, block.starts, dtype=np.int64)
+        ranks, starts = ranks[ranks >= 0], np.cumsum(sizes) - sizes
+        for size in np.unique(sizes[sizes > 1]):
+            first, second = np.triu_indices(size, 1)
+            held = ranks[starts[sizes == size, None] + np.arange(size)]
+            for some in np.array_split(held, len(held) * len(first) // _PAIRS_AT_ONCE + 1):
+                yield ((some * width)[:, first] + some[:, second]).ravel("K")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(width * width, np.int64)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                for found in pairs(Block.from_row(batch, row)):
+                    np.add.at(counts, found, 1)
+        yield pa.record_batch({"pair": np.flatnonzero(counts), "reviews": counts[counts > 0]})
+
+    counted = blocks.mapInArrow(count, "pair bigint, reviews bigint")
+    pair, reviews = counted.groupBy("pair").sum("reviews").toArrow().columns
+    one_way = np.bincount(pair.to_numpy(), reviews.to_numpy(), width * width).reshape(width, width)
+    return one_way + one_way.T
+
+
 def _shifts(blocks: DataFrame, direction: np.ndarray, few_sums: bool) -> np.ndarray:
     """Per word, how far ``direction`` shifts the predictions of its reviews in all: one pass.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from reviewlytics.operators import polarity
+from reviewlytics.operators import polarity, word_weights
 from reviewlytics.operators.frames import join_skewed
 from reviewlytics.operators.word_weights import learn_word_weights
 from reviewlytics.plans.models import learn_polarity
@@ -103,6 +103,27 @@ def test_a_word_in_every_review_is_shared_out(spark, monkeypatch, max_broadcast_
     assert bool(largest) != bool(max_broadcast_words) and all(size < 2000 for size in largest)
 
 
+def test_words_in_fixed_phrases_take_few_passes(spark, monkeypatch):
+    # The reviews are made up: overlapping runs of numbered words.
+    random = np.random.default_rng(0)
+    firsts = random.integers(80, size=12_000).tolist()
+    reviews = [
+        (n, 1 + first * first % 13 % 5, " ".join(["app", *(f"w{first + i}" for i in range(6))]))
+        for n, first in enumerate(firsts)
+    ]
+    shifts, passes = word_weights._shifts, []
+
+    def watched(*arguments):
+        passes.append(shifts(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(word_weights, "_shifts", watched)
+    found = learn_word_weights(table(spark, REVIEWS, reviews))
+
+    check_ridge_solution(rows(found), reviews)
+    assert len(passes) <= 3
+
+
 def test_equal_ratings_leave_nothing_to_the_words(spark):
     reviews = table(spark, REVIEWS, [(n, 4, "fine") for n in range(6)])
     assert rows(learn_word_weights(reviews)) == [("fine", 6, 0.0, 4.0)]
