@@ -22,7 +22,7 @@ from reviewlytics.errors import ConvergenceError
 from reviewlytics.functions.ratings import is_rated
 from reviewlytics.functions.text import words
 from reviewlytics.operators.frames import join_skewed
-from reviewlytics.operators.kmeans import pack_blocks
+from reviewlytics.operators.kmeans import cached_blocks
 from reviewlytics.operators.sparse_blocks import Block, Layout
 from reviewlytics.operators.vocabulary import Pruning, Vocabulary
 from reviewlytics.sources.scratch import discard, materialize
@@ -111,8 +111,7 @@ def _fit_with_broadcast(
     features, uses, target = (column.to_numpy() for column in fetched.columns)
     weight, direction, residual = np.zeros(len(uses)), np.zeros(len(uses)), target
     last_progress = float("inf")
-    blocks = pack_blocks(rows.withColumn("group", F.lit(0)), Layout(1, len(uses))).persist()
-    try:
+    with cached_blocks(rows.withColumn("group", F.lit(0)), Layout(1, len(uses))) as blocks:
         few_sums = blocks.agg(F.sum(F.length("keys") / 8)).first()[0] <= _FEW_SUMS
         precondition = _preconditioner(blocks, uses, ratings, penalty)
         for _ in _iterations():
@@ -125,8 +124,6 @@ def _fit_with_broadcast(
             curvature = _shifts(blocks, direction, few_sums) - centring + penalty * direction
             step, last_progress = progress / (direction @ curvature), progress
             weight, residual = weight + step * direction, residual - step * curvature
-    finally:
-        blocks.unpersist()
     weights = rows.sparkSession.createDataFrame(pa.table({"feature": features, "weight": weight}))
     return weights, float(ratings.mean - weight @ uses / ratings.reviews)
 

@@ -3,10 +3,11 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlytics.operators.centroids import MAX_BROADCAST_CELLS, Centroids
-from reviewlytics.operators.kmeans import KMeans
+from reviewlytics.operators.kmeans import KMeans, cached_blocks
 from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Layout
 from reviewlytics.sources.scratch import materialize
 from tests import dense
@@ -178,3 +179,24 @@ def test_groups_get_the_same_clusters_without_all_sharing_their_passes(
     for group, feature, cluster, weight in weights:
         own = (np.array(groups) == group) & (expected == cluster)
         assert weight == pytest.approx(points[own, feature].mean())
+
+
+def long_vectors(spark, count: int, length: int):
+    features, weights = f"sequence(0, {length - 1})", f"array_repeat(1D, {length})"
+    return spark.range(count, numPartitions=1).selectExpr(
+        "0 AS group", f"{features} AS features", f"{weights} AS weights"
+    )
+
+
+def test_a_worker_receives_the_blocks_of_a_large_partition_one_by_one(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    earlier = spark.conf.get(setting)
+
+    def count_blocks(batches):
+        return (pa.record_batch({"blocks": [batch.num_rows]}) for batch in batches)
+
+    with cached_blocks(long_vectors(spark, 60_000, 50), Layout(1, 50)) as blocks:
+        received = rows(blocks.mapInArrow(count_blocks, "blocks bigint"))
+
+    assert len(received) > 1 and set(received) == {(1,)}
+    assert spark.conf.get(setting) == earlier
