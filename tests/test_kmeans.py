@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reviewlytics.operators.centroids import MAX_BROADCAST_CELLS, Centroids
-from reviewlytics.operators.kmeans import KMeans, cached_blocks
+from reviewlytics.operators.kmeans import KMeans, cached_blocks, pack_blocks
 from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Layout
 from reviewlytics.sources.scratch import materialize
 from tests import dense
@@ -200,3 +200,12 @@ def test_a_worker_receives_the_blocks_of_a_large_partition_one_by_one(spark):
 
     assert len(received) > 1 and set(received) == {(1,)}
     assert spark.conf.get(setting) == earlier
+
+
+def test_long_vectors_do_not_make_larger_blocks(spark, monkeypatch):
+    vector_bytes = 100 * 12
+    monkeypatch.setattr("reviewlytics.operators.kmeans._BLOCK_BYTES", 10 * vector_bytes)
+
+    blocks = pack_blocks(long_vectors(spark, 95, 99), Layout(1, 99))
+
+    assert rows(blocks.selectExpr("length(starts) / 8")) == [(5,), *[(10,)] * 9]
