@@ -1,6 +1,7 @@
 """The fitted topic models have no single right answer, so they are held to their properties."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -160,6 +161,35 @@ def test_a_model_too_large_to_broadcast_learns_the_same_for_every_term(spark, sa
     np.testing.assert_allclose(*mixtures)
 
 
+def test_a_task_adds_up_the_counts_of_its_blocks(spark, sample_tables, monkeypatch):
+    whole = ReviewTables(spark, sample_tables).corpus()
+    corpus = replace(whole, documents=whole.documents.coalesce(1))
+    frame = type(corpus.documents)
+    map_in_arrow, handed_back = frame.mapInArrow, []
+
+    def watched(*arguments):
+        result = map_in_arrow(*arguments)
+        if "feature" in result.columns:
+            handed_back.append(result.count())
+        return result
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        fit_mixtures(corpus, iterations=1)
+
+    assert handed_back == [corpus.vocabulary.size]
+
+
+def test_broadcasting_only_the_commonest_terms_learns_the_same(spark, sample_tables):
+    corpus = ReviewTables(spark, sample_tables).corpus()
+
+    fits = fit_mixtures(corpus, iterations=2), fit_mixtures(corpus, iterations=2, max_cells=500)
+
+    assert corpus.vocabulary.size > 50
+    assert_same_rows(*(rows(fit.terms, "topic", "term", "probability") for fit in fits))
+    np.testing.assert_allclose(*([row[1] for row in rows(fit.mixtures)] for fit in fits))
+
+
 def test_the_keyword_document_keeps_other_scripts_and_an_empty_theme(spark, awkward_tables):
     run = ReviewTables(spark, awkward_tables).new_run().run(until="topics")
 
