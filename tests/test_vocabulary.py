@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +60,29 @@ def test_weights_do_not_depend_on_how_much_is_broadcast(awkward_tables, corpus,
     np.testing.assert_allclose(as_matrix(vocabulary.vectors(documents)), expected.weights)
     counts = vocabulary.count_vectors(documents, all_terms())
     np.testing.assert_array_equal(as_matrix(counts), expected.counts)
+
+
+def test_a_task_builds_nothing_of_the_size_of_the_vocabulary(spark, monkeypatch):
+    size = 100_000
+    terms = spark.range(size).selectExpr(
+        "concat('term', id) AS term", "int(id) AS term_index", "5L AS doc_freq", "1D AS idf"
+    )
+    batch = pa.array([["term7", "unknown", "term3", "term7"], []])
+    monkeypatch.setattr(F, "arrow_udf", lambda _schema: lambda function: function)
+    vocabulary = Vocabulary(terms)
+    # A worker's first task also reads the broadcast, which later ones share.
+    first, task = (vocabulary._vector_in_tasks(iter([batch]), tf_idf=False) for _ in range(2))
+    list(first)
+
+    tracemalloc.start()
+    try:
+        (vectors,) = task
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+    assert vectors.to_pylist() == [
+        {"features": [3, 7], "weights": [1.0, 2.0]},
+        {"features": [], "weights": []},
+    ]
+    assert peak < 8 * size
