@@ -16,11 +16,12 @@ from reviewlytics.operators.kmeans import KMeans
 from reviewlytics.operators.sentiment import SentimentScorer
 from reviewlytics.operators.terms import Tokenizer
 from reviewlytics.operators.topics import Corpus, fit_topics
-from reviewlytics.operators.vocabulary import Pruning
+from reviewlytics.operators.vocabulary import Pruning, Vocabulary
 from reviewlytics.plans.models import save_topics, write_keyword_document
 from reviewlytics.plans.stages import StageResult
 from reviewlytics.sources.inputs import read_as_given
 from reviewlytics.sources.outputs import save
+from reviewlytics.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -54,13 +55,16 @@ def cluster_as_written(
     """
     trimmed = _trimmed(spark, reviews)
     spaced = trimmed.withColumn("spaced", F.array_join(tokenize(F.col("review")), " "))
-    corpus = Corpus.build(spaced, tokenizer, "given", text="spaced")
+    attached = tokenizer.attach(spaced, text="spaced")
+    tokenized = materialize(attached.select("seq", "given", "review_processed"))
+    documents = tokenized.filter(F.col("review_processed") != "")
+    corpus = Corpus(documents, Vocabulary.build(documents))
     topics = fit_topics(corpus, kmeans, keep=["given", "review_processed"])
     write_keyword_document(topics.keywords, keywords, kmeans.k, Pruning())
     if model:
         save_topics(topics, model)
     saved = save(_unpacked(topics.members, _THEMES), output)
-    figures = {"trimmed": trimmed.count(), "tokenized": saved.count()}
+    figures = {"trimmed": tokenized.count(), "tokenized": saved.count()}
     log.info("%(trimmed)d reviews are left after trimming, %(tokenized)d after tokenising", figures)
     return StageResult(saved, figures)
 

@@ -3,8 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlytics.cli import main
+from reviewlytics.plans import outside
+from reviewlytics.plans.stages import read_tokenizer
 from tests.support import rows, write_tables
 
 
@@ -38,6 +41,23 @@ def test_wording_copies_and_foreign_columns_are_kept(spark, tmp_path, caplog):
     assert "11 reviews are left after trimming, 10 after tokenising" in caplog.text
 
 
+def test_the_topic_stage_trims_each_review_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "given.csv").write_text("review\n" + "slow login\n" * 6 + "!!!\n")
+    trims = spark.sparkContext.accumulator(0)
+
+    def counted_strip(text):
+        trims.add(1)
+        return text.strip()
+
+    monkeypatch.setattr(outside, "strip_spaces", F.udf(counted_strip))
+    given, output, keywords = (str(tmp_path / name) for name in ("given.csv", "out", "k.json"))
+    tokenizer = read_tokenizer(spark, None, None)
+    result = outside.cluster_as_written(spark, given, tokenizer, output, keywords)
+
+    assert result.figures == {"trimmed": 7, "tokenized": 6}
+    assert trims.value == 7
+
+
 @pytest.mark.parametrize(
     ("name", "message"), [("absent.csv", "Cannot find"), ("given.csv", ": review")]
 )
