@@ -38,6 +38,13 @@ def test_copies_are_combined_before_they_are_shuffled(spark, sample_tables, caps
     assert "partial_min(seq" in text and "Window" not in text
 
 
+def test_term_weights_are_neither_shuffled_nor_sorted(spark, sample_tables, capsys):
+    text = plan(capsys, terms.tfidf_weights(spark, sample_tables))
+
+    assert not re.search(r"\b(Exchange|Sort|Window) ", text)
+    assert text.count("ArrowEvalPython") == 1
+
+
 def test_a_report_reads_only_its_columns_and_rows(spark, sample_tables, capsys):
     text = plan(capsys, reports.top_negative_topics(spark, sample_tables))
 
