@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reviewlytics.operators.centroids import MAX_BROADCAST_CELLS, Centroids
+from reviewlytics.operators.centroids import MAX_BROADCAST_CELLS, Centroids, cluster_means
 from reviewlytics.operators.kmeans import KMeans, cached_blocks, pack_blocks
 from reviewlytics.operators.sparse_blocks import CONSTANT_FEATURE, Layout
 from reviewlytics.sources.scratch import materialize
@@ -79,6 +79,25 @@ def test_refining_follows_lloyd_and_an_empty_cluster_keeps_its_centroid(spark, m
     np.testing.assert_allclose(means, centroids)
 
 
+@pytest.mark.parametrize(("max_cells", "joined"), [(20, False), (10, True)])
+def test_joins_begin_only_once_the_centroids_outgrow_the_limit(
+    spark, monkeypatch, max_cells, joined
+):
+    points = np.tile(np.kron(np.eye(3), np.ones(4)), (5, 1))
+    start, joins = np.eye(FEATURES)[[0, 4, 8]], []
+
+    def watched(assigned):
+        joins.append(assigned)
+        return cluster_means(assigned)
+
+    monkeypatch.setattr("reviewlytics.operators.kmeans.cluster_means", watched)
+    vectors, kmeans = as_vectors(spark, points), KMeans(tolerance=0.0, max_cells=max_cells)
+    found = kmeans.refine(vectors, as_centroids(spark, start, max_cells))
+
+    assert bool(joins) == joined != found.means.is_small
+    assert (clusters_of(found.means.assign(vectors)) == dense.lloyd(points, start)[0]).all()
+
+
 def test_refining_stops_at_the_iteration_limit(spark):
     points = random_points(300)
     vectors, start = as_vectors(spark, points), points[6:12]

@@ -4,9 +4,11 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from reviewlytics.operators import sparse_blocks
 from reviewlytics.operators.sparse_blocks import Block, Layout
+from tests import dense
 
 
 def as_block(layout: Layout, features: np.ndarray, weights: np.ndarray) -> Block:
@@ -37,3 +39,25 @@ def test_one_moving_vector_needs_no_sums_for_the_features_of_the_others():
 
     assert dict(zip(cells, values)) == {0: -1, 3: 1, 20: -0.5, 23: 0.5, 40: -0.5, 43: 0.5, -1: 1}
     assert peak < 2 * layout.size
+
+
+@pytest.mark.parametrize(("step", "most_measured"), [(0.0, 0), (0.003, 500), (1.0, 2000)])
+def test_only_vectors_near_a_border_are_measured_twice(monkeypatch, step, most_measured):
+    random, layout = np.random.default_rng(0), Layout(4, 6)
+    points, before = random.random((2000, 6)), random.random((4, 6))
+    now = before + step * random.normal(size=before.shape)
+    block = as_block(layout, np.tile(np.arange(6), (len(points), 1)), points)
+    cells = [(np.arange(layout.size), np.append(np.ones(4), each.T)) for each in (now, before)]
+    scorers = [sparse_blocks.as_scorer(layout, each) for each in cells]
+    nearest, measured = sparse_blocks.nearest, []
+
+    def watched(layout, block, scorer):
+        measured.append(len(block.starts))
+        return nearest(layout, block, scorer)
+
+    monkeypatch.setattr(sparse_blocks, "nearest", watched)
+    drift = sparse_blocks.drift(layout, *cells)
+    found = sparse_blocks.nearest_now_and_before(layout, block, *scorers, drift)
+
+    np.testing.assert_array_equal(found, [dense.nearest(points, each) for each in (now, before)])
+    assert sum(measured) <= most_measured
